@@ -33,6 +33,14 @@ def has_direction(values: ColumnLike, length: int) -> Column:
     return is_complete(array, length) & ((F.array_min(array) != 0) | (F.array_max(array) != 0))
 
 
+def unit_length(values: ColumnLike) -> Column:
+    """An array that :func:`has_direction`, as doubles scaled to a Euclidean length of 1."""
+    array = column(values).cast("array<double>")
+    length = F.sqrt(F.aggregate(array, F.lit(0.0), lambda total, value: total + value * value))
+    # The outer lambda binds the length, so that it is not summed again for every element.
+    return F.transform(F.array(length), lambda norm: F.transform(array, lambda value: value / norm))[0]
+
+
 def leading(values: ColumnLike, count: int) -> Column:
     """The first ``count`` elements, or all if there are fewer."""
     return F.slice(column(values), 1, count)

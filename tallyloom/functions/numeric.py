@@ -20,11 +20,6 @@ TIE_DECIMALS = 9
 NOISE = 1e-9
 
 
-def decimal_pattern(marks: str = ".") -> str:
-    """The pattern of a signed number whose optional fraction follows one of ``marks``."""
-    return rf"\A[+-]?[0-9]+(?:[{re.escape(marks)}][0-9]+)?\z"
-
-
 def finite(value: ColumnLike) -> Column:
     """The value as a double, or null where it is NaN or infinite."""
     number = column(value).cast("double")
@@ -65,10 +60,14 @@ def parse_integer(text: ColumnLike, data_type: str = "int") -> Column:
 
 
 def parse_decimal(text: ColumnLike, marks: str = ".") -> Column:
-    """A plainly written number, or null. Unlike a cast, it refuses ``nan``, ``1d`` and ``1e3``."""
+    """A signed number whose optional fraction follows one of ``marks``, or null.
+
+    Unlike a cast, it refuses ``nan``, ``1d`` and ``1e3``.
+    """
+    pattern = rf"\A[+-]?[0-9]+(?:[{re.escape(marks)}][0-9]+)?\z"
     stripped = strip(text)
     with_point = F.replace(stripped, F.lit(","), F.lit(".")) if "," in marks else stripped
-    return F.when(stripped.rlike(decimal_pattern(marks)), with_point.try_cast("double"))
+    return F.when(stripped.rlike(pattern), with_point.try_cast("double"))
 
 
 def indicator(value: ColumnLike, positive: object) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 from string import Template
@@ -34,13 +35,20 @@ def purpose(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+@cache
+def _statements() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def has_check_sql(name: str) -> bool:
+    """Tell whether SQL can restate the job of this name."""
+    return name in _statements()
+
+
 def check_sql(name: str) -> str:
     """The DuckDB statement in ``<name>.sql``, which lies beside the job of that name.
 
     A statement includes another one by naming it as ``${other}``.
     """
-    path = next(Path(__file__).parent.rglob(f"{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"There is no SQL statement named {name}.")
-    template = Template(path.read_text(encoding="utf-8").strip())
+    template = Template(_statements()[name].read_text(encoding="utf-8").strip())
     return template.safe_substitute({other: check_sql(other) for other in template.get_identifiers()})

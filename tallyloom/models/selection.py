@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import statistics
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import product
 
@@ -26,9 +26,13 @@ from tallyloom.models.projection import Projection, preparation
 from tallyloom.models.stages import fitted_logistic, logistic, with_prediction
 from tallyloom.models.trees import grow
 from tallyloom.operators.cleaning import union_by_name
+from tallyloom.operators.roc import roc_auc
 from tallyloom.session import run_together
 from tallyloom.storage import checkpoint
 
+# The usual grid for a logistic model's inverse penalty strength.
+INVERSE_STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+
 _PREDICTION = ["candidate", "fold", "label", "probability", "predicted"]
 
 
@@ -57,6 +61,24 @@ class Standing:
     std: float | None
 
 
+@dataclass(frozen=True)
+class Search:
+    """A search's standings, best first, with the winner refitted on all training rows and tested."""
+
+    standings: list[Standing]
+    model: PipelineModel
+    test_auc: float | None
+
+    def table(self, examples: Examples) -> DataFrame:
+        """One row per ``candidate`` with its ``rank``; only the winner has a ``test_auc``."""
+        ranked = (
+            (*astuple(standing), rank, self.test_auc if rank == 1 else None)
+            for rank, standing in enumerate(self.standings, start=1)
+        )
+        schema = "candidate string, cv_auc_mean double, cv_auc_std double, rank int, test_auc double"
+        return examples.with_sizes(small_table(examples.rows.sparkSession, ranked, schema))
+
+
 def logistic_predictions(
     examples: Examples, candidates: Mapping[str, LogisticCandidate], folds: Sequence[int]
 ) -> tuple[DataFrame, dict[str, PipelineModel]]:
@@ -158,3 +180,27 @@ def rank_candidates(scores: DataFrame, metric: str, candidates: Sequence[str]) -
         figures = (statistics.fmean(values), statistics.pstdev(values)) if values else (None, None)
         standings.append(Standing(name, *figures))
     return sorted(standings, key=lambda standing: -(standing.mean or 0.0))
+
+
+def _areas(predictions: DataFrame) -> DataFrame:
+    return roc_auc(predictions, "label", "probability", ["candidate", "fold"])
+
+
+def search_penalty(examples: Examples, inverse_strengths: Sequence[float]) -> Search:
+    """Choose a scaled logistic model's ``c`` by cross-validated AUC; ties go to the smaller."""
+    candidates = {str(c): LogisticCandidate(c) for c in sorted(inverse_strengths)}
+    predictions, refitted = logistic_predictions(examples, candidates, [*examples.validation_folds, HOLDOUT])
+    areas = checkpoint(_areas(predictions))
+    standings = rank_candidates(areas, "auc", list(candidates))
+    best = standings[0].candidate
+    tested = areas.where((F.col("candidate") == best) & (F.col("fold") == HOLDOUT))
+    return Search(standings, refitted[best], tested.first().auc)
+
+
+def search_trees(examples: Examples, candidates: Mapping[str, Pipeline]) -> Search:
+    """Choose among trees or forests by cross-validated AUC; ties go to the one listed first."""
+    predictions = tree_predictions(examples, dict(reversed(candidates.items())), examples.validation_folds)
+    standings = rank_candidates(_areas(predictions), "auc", list(candidates))
+    model = grow(candidates[standings[0].candidate], examples.training_rows(), examples.n_train)
+    tested = roc_auc(model.transform(examples.scored_rows()), "label", "probability", ["fold"])
+    return Search(standings, model, tested.first().auc)

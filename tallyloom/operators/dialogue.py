@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import with_computed
-from tallyloom.functions.text import folded
+from tallyloom.functions.text import folded, strip
+from tallyloom.operators.ranking import list_in_order
+from tallyloom.operators.running import Running, with_running
 from tallyloom.operators.state_machine import with_state
 from tallyloom.operators.transcripts import CONVERSATION, MESSAGE_ORDER
 from tallyloom.storage import checkpoint
@@ -79,3 +81,29 @@ def replay_sessions(user_messages: DataFrame) -> DataFrame:
     walked = with_state(lines, [CONVERSATION], MESSAGE_ORDER, "symbol", transitions)
     route = F.get(F.get(routes, "symbol"), "state")
     return walked.select("message_id", CONVERSATION, "seq", route.alias("route"))
+
+
+def guided_tasks(user_messages: DataFrame) -> DataFrame:
+    """Gather what the user typed for each guided task, named by the ``message_id`` that opened it.
+
+    A ``rewrite`` task has ``bullets``; a ``cover_letter`` task has a ``job_title`` and, as
+    ``input_text``, a background. ``finished`` is false if the session ended half-way through.
+    """
+    route, place = F.col("route"), F.struct(*MESSAGE_ORDER)
+    opens, closes = route.isin("bullets", "cover_letter"), route.isin("bullets_done", "background")
+    steps = replay_sessions(user_messages).where(opens | closes | route.isin("bullet_line", "job_title"))
+    texts = user_messages.select("message_id", strip("content").alias("text")).dropDuplicates(["message_id"])
+    in_tasks = with_running(
+        checkpoint(steps.join(texts, "message_id")),
+        [CONVERSATION],
+        MESSAGE_ORDER,
+        opener=Running("max", F.when(opens, place)),
+    )
+    tasks = in_tasks.groupBy("opener", CONVERSATION).agg(
+        F.when(F.bool_or(route == "bullets"), "rewrite").otherwise("cover_letter").alias("task"),
+        list_in_order("text", rank=place, where=route == "bullet_line").alias("bullets"),
+        F.max(F.when(route == "job_title", F.col("text"))).alias("job_title"),
+        F.max(F.when(route == "background", F.col("text"))).alias("input_text"),
+        F.bool_or(closes).alias("finished"),
+    )
+    return tasks.select("opener.message_id", *tasks.columns[1:])

@@ -25,8 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.frames import with_computed
-from tallyloom.functions.arrays import from_matrix, to_matrix
+from tallyloom.functions.arrays import from_matrix, to_matrix, unit_length
 from tallyloom.functions.numeric import TIE_DECIMALS
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.tiles import best_per_query, meet_in_tiles, query_chunks, shortlist
@@ -134,11 +133,8 @@ def _standard_form(rows: DataFrame, metric: Metric) -> DataFrame:
         F.col("id").cast("bigint"),
         F.col("vector").cast("array<double>"),
     )
-    if metric == "euclidean":
-        return rows
     # Between unit vectors, the nearer has the greater cosine.
-    measured = with_computed(rows, norm=F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))"))
-    return measured.withColumn("vector", F.expr("transform(vector, x -> x / norm)")).drop("norm")
+    return rows.withColumn("vector", unit_length("vector")) if metric == "cosine" else rows
 
 
 def _fit_centres(vectors: DataFrame) -> dict[int, np.ndarray]:

@@ -103,11 +103,11 @@ def describe_columns(
     return describe_tally(counts, [*by, label])
 
 
-def describe_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per text column: ``n``, ``n_unique``, its most frequent value ``top`` and that ``freq``."""
-    counts = stack_columns(rows, names, data_type="string").groupBy("column_name", "value").count()
+def describe_text(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group of texts: ``n``, ``n_unique``, the most frequent one as ``top``, and its ``freq``."""
+    counts = rows.groupBy(*by, column(value).alias("value")).count()
     count = F.when(F.col("value").isNotNull(), F.col("count"))
-    return counts.groupBy("column_name").agg(
+    return counts.groupBy(*by).agg(
         F.coalesce(F.sum(count), F.lit(0)).alias("n"),
         F.count("value").alias("n_unique"),
         F.min(F.when(count > 0, F.struct(-count, "value")))["value"].alias("top"),
@@ -129,7 +129,8 @@ def describe_all(rows: DataFrame, names: Sequence[str] | None = None, places: in
         rounded = (F.bround(name, places).alias(name) for name in DESCRIBE_FIGURES)
         summaries.append(describe_columns(chosen, numeric).select("column_name", "n", *rounded))
     if textual:
-        summaries.append(describe_text(chosen, textual))
+        texts = stack_columns(chosen, textual, data_type="string")
+        summaries.append(describe_text(texts, "value", ["column_name"]))
     no_values = F.when(F.col("column_name").isin(textual), 0)
     return (
         table_profile(chosen)

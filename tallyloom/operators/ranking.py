@@ -84,7 +84,7 @@ def rank_groups(
     return ranked.withColumns({"rank": rank.cast("int"), **flags}).drop("_groups")
 
 
-def list_in_order(value: ColumnLike, rank: str = "rank", where: ColumnLike | None = None) -> Column:
+def list_in_order(value: ColumnLike, rank: ColumnLike = "rank", where: ColumnLike | None = None) -> Column:
     """Aggregate an already bounded group, such as a top-k, into an array in rank order."""
     entry = F.struct(column(rank).alias("rank"), column(value).alias("value"))
     entries = F.collect_list(entry if where is None else F.when(column(where), entry))

@@ -176,16 +176,12 @@ def embedding_vectors(rows: DataFrame, key: str, dimensions: int) -> DataFrame:
 
 
 def embedding_retrieve(
-    questions: DataFrame, documents: DataFrame, k: int, dimensions: int
+    questions: DataFrame, documents: DataFrame, k: int, dimensions: int, key: str = "document_id"
 ) -> DataFrame:
-    """Each question's ``k`` documents with the most similar stored embedding, found exactly."""
-    found = knn_join(
-        embedding_vectors(questions, "question_id", dimensions),
-        embedding_vectors(documents, "document_id", dimensions),
-        k,
-        "cosine",
-    )
-    return found.selectExpr("id as question_id", "rank", "neighbour_id as document_id", "score")
+    """The ``key`` of each question's ``k`` documents with the most similar embedding, found exactly."""
+    asked = embedding_vectors(questions, "question_id", dimensions)
+    found = knn_join(asked, embedding_vectors(documents, key, dimensions), k, "cosine")
+    return found.selectExpr("id as question_id", "rank", f"neighbour_id as {key}", "score")
 
 
 def assemble_context(questions: DataFrame, sources: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyloom.frames import ColumnLike, column
+from tallyloom.frames import ColumnLike, column, with_computed
 from tallyloom.session import setting
 
 PART = "_part"
@@ -66,11 +66,11 @@ def cut_slices(
     if not n_cuts:
         return _labelled(keyed, F.lit(0), F.lit(False), any_split=False)
 
-    number = F.col("_slice")
-    keyed = keyed.withColumn("_slice", F.lit(0))
-    for power in reversed(range(n_cuts.bit_length())):
-        beyond = F.col("_key") >= F.get(cuts, number + (2**power - 1))
-        keyed = keyed.withColumn("_slice", F.when(beyond, number + 2**power).otherwise(number))
+    def halve(passed: Column, step: Column) -> Column:
+        return F.when(F.col("_key") >= F.get(cuts, passed + step - 1), passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
+    keyed, number = with_computed(keyed, _slice=F.aggregate(steps, F.lit(0), halve)), F.col("_slice")
     below, above = (F.get(cuts, at)["_group"] for at in (number - 1, number))
     split = below.eqNullSafe(F.col("_group")) | above.eqNullSafe(F.col("_group"))
     return _labelled(keyed, number, split, any_split=True)

@@ -1,6 +1,7 @@
 """Jobs on chat transcripts and logged language-model calls."""
 
 from tallyloom.plans.assistant.calls import (
+    batch_text_generation,
     bullet_rewrite_pairs,
     completion_choices,
     prompt_requests_render,
@@ -11,6 +12,7 @@ from tallyloom.plans.assistant.calls import (
 from tallyloom.plans.assistant.chats import (
     agent_run_outcomes,
     coach_session_replay,
+    coach_task_requests,
     conversation_history,
     tool_call_trace,
 )
@@ -18,8 +20,10 @@ from tallyloom.plans.assistant.classifiers import message_moderation_filter, rev
 
 __all__ = [
     "agent_run_outcomes",
+    "batch_text_generation",
     "bullet_rewrite_pairs",
     "coach_session_replay",
+    "coach_task_requests",
     "completion_choices",
     "conversation_history",
     "message_moderation_filter",

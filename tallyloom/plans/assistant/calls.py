@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tallyloom.frames import with_computed
 from tallyloom.functions.text import strip
 from tallyloom.operators.completions import first_reply, flatten_completions, parse_replies
+from tallyloom.operators.generation import LanguageModel, generate
 from tallyloom.operators.metrics import classification_report, confusion_matrix, outcome_counts
 from tallyloom.operators.prompts import render_prompts
 from tallyloom.plans.assistant.templates import TEMPLATES, input_block
+from tallyloom.sources.sinks import write_table
 from tallyloom.sources.tables import read_table
+from tallyloom.storage import output_folder
 
 SENTIMENTS = ("positive", "negative", "mixed")
 OTHER = "other"
@@ -35,6 +38,19 @@ def prompt_requests_render(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_for(distinct_calls(spark, data_dir))
 
 
+def batch_text_generation(
+    spark: SparkSession, data_dir: str, model: LanguageModel, output_dir: str | None = None
+) -> DataFrame:
+    """Send all pending requests to a language model in bulk and store its replies.
+
+    Running again with the same ``output_dir`` sends only what is still unanswered.
+    """
+    folder = output_folder(spark, output_dir, "batch_text_generation")
+    pending = requests_for(distinct_calls(spark, data_dir).where(F.col("response").isNull()))
+    answered = generate(pending, "call_id", model, f"{folder}/replies")
+    return write_table(answered.select("call_id", "task", "model", "reply", "error"), f"{folder}/calls")
+
+
 def completion_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten stored responses into one row per choice, counting each response's tokens once."""
     return flatten_completions(distinct_calls(spark, data_dir), "call_id")

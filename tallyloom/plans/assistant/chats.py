@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.operators.dialogue import replay_sessions
+from tallyloom.operators.dialogue import guided_tasks, replay_sessions
 from tallyloom.operators.transcripts import agent_runs, conversation_histories, trace_tool_calls
+from tallyloom.plans.assistant.calls import requests_for
 from tallyloom.sources.tables import read_table
+from tallyloom.storage import checkpoint
 
 # The tools that the data agent may call, and how often it may call for tools in one run.
 AGENT_TOOLS = (
@@ -20,6 +23,7 @@ AGENT_TOOLS = (
 )
 TOOL_ROUND_LIMIT = 5
 COACH_USER_LINES = "app = 'coach' and role = 'user'"
+COVER_LETTER_EXAMPLES = 2
 
 
 def coach_session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +31,22 @@ def coach_session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_sessions(read_table(spark, data_dir, "chat_messages").where(COACH_USER_LINES))
 
 
+def coach_task_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the rewrite and cover-letter requests that job-coach sessions led to.
+
+    ``status`` is ``ready``, ``missing_input`` when the user left a needed part blank, or
+    ``abandoned`` when the session ended first. Only a ready task has a prompt.
+    """
+    tasks = checkpoint(guided_tasks(read_table(spark, data_dir, "chat_messages").where(COACH_USER_LINES)))
+    shots = F.when(F.col("task") == "cover_letter", COVER_LETTER_EXAMPLES).otherwise(0)
+    calls = tasks.where("finished").withColumns({"call_id": F.col("message_id"), "shots": shots})
+    requests = requests_for(calls).selectExpr("call_id as message_id", "input_block", "prompt")
+    status = F.when(~F.col("finished"), "abandoned").when(F.col("prompt").isNull(), "missing_input")
+    return tasks.join(requests, "message_id", "left").select(
+        "message_id", "conversation_id", "task", status.otherwise("ready").alias("status"), "input_block", "prompt"
+    )
+
+
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild for every user turn the ordered message list that a stateless model must be sent."""
     return conversation_histories(read_table(spark, data_dir, "chat_messages"))

@@ -1,8 +1,13 @@
 """Jobs that inspect delivered CSV files one by one."""
 
-from tallyloom.plans.csv_tools.inspection import commute_speed_correlation, csv_column_inference
+from tallyloom.plans.csv_tools.inspection import (
+    commute_speed_correlation,
+    csv_column_inference,
+    csv_column_summaries,
+)
 
 __all__ = [
     "commute_speed_correlation",
     "csv_column_inference",
+    "csv_column_summaries",
 ]

@@ -1,5 +1,10 @@
 """Jobs on knowledge bases and the questions put to them."""
 
+from tallyloom.plans.knowledge.answering import (
+    grounded_answer_generation,
+    model_judged_answers,
+    semantic_passage_embedding,
+)
 from tallyloom.plans.knowledge.indexing import (
     chunk_vector_index,
     corpus_folder_load,
@@ -23,9 +28,12 @@ __all__ = [
     "corpus_folder_load",
     "document_chunks",
     "embedding_top_documents",
+    "grounded_answer_generation",
     "keyword_best_document",
     "keyword_index_refresh",
+    "model_judged_answers",
     "question_context_prompts",
     "question_source_passages",
     "retrieval_method_agreement",
+    "semantic_passage_embedding",
 ]

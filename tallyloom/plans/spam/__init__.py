@@ -14,7 +14,9 @@ from tallyloom.plans.spam.gateways import gateway_auc_summary, gateway_best_f1_t
 from tallyloom.plans.spam.training import (
     spam_classifier_comparison,
     spam_feature_importances,
+    spam_logistic_grid_search,
     spam_model_save_reload,
+    spam_operating_points,
     spam_production_models,
     spam_tree_depth_sweep,
     spam_tree_grid_search,
@@ -34,7 +36,9 @@ __all__ = [
     "spam_classifier_comparison",
     "spam_feature_box_stats",
     "spam_feature_importances",
+    "spam_logistic_grid_search",
     "spam_model_save_reload",
+    "spam_operating_points",
     "spam_production_models",
     "spam_tree_depth_sweep",
     "spam_tree_grid_search",

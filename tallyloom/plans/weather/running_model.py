@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
 from tallyloom.functions.numeric import all_finite
-from tallyloom.models.examples import HOLDOUT, Examples
+from tallyloom.models.examples import Examples
 from tallyloom.models.persistence import SavedModel
-from tallyloom.models.selection import LogisticCandidate, Standing, logistic_predictions, rank_candidates
+from tallyloom.models.selection import INVERSE_STRENGTHS, Search, search_penalty
 from tallyloom.operators.cleaning import assemble_features, rule_label
 from tallyloom.operators.metrics import classification_report, outcome_counts
 from tallyloom.operators.profile import class_balance, describe_columns
-from tallyloom.operators.roc import roc_auc, roc_curve, score_steps
+from tallyloom.operators.roc import roc_curve, score_steps
 from tallyloom.plans.weather.archive import ARCHIVE_KEY, COORDINATES, MEASURES, latest_readings, load_readings
 from tallyloom.plans.weather.forecasts import GOOD_FOR_RUNNING, distinct_forecasts
 from tallyloom.sources.sinks import write_reports
@@ -24,18 +24,16 @@ from tallyloom.storage import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
-INVERSE_STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
-
 
 @dataclass(frozen=True)
 class Training:
-    """What a training run saved at ``model_dir``, the days it used, and the search, best first."""
+    """What a training run saved at ``model_dir``, the days it used, and its search."""
 
     model_dir: str
     saved: SavedModel
     days: DataFrame
     examples: Examples
-    standings: list[Standing]
+    search: Search
 
 
 def train_running_model(spark: SparkSession, data_dir: str, folder: str) -> Training:
@@ -44,24 +42,18 @@ def train_running_model(spark: SparkSession, data_dir: str, folder: str) -> Trai
     days = checkpoint(rule_label(archive.where(all_finite(MEASURES)), GOOD_FOR_RUNNING))
     labelled = assemble_features(days, MEASURES).select(*ARCHIVE_KEY, "features", "label")
     examples = Examples.split(labelled, ARCHIVE_KEY)
-
-    candidates = {str(c): LogisticCandidate(c) for c in INVERSE_STRENGTHS}
-    predictions, refitted = logistic_predictions(examples, candidates, [*examples.validation_folds, HOLDOUT])
-    areas = checkpoint(roc_auc(predictions, "label", "probability", ["candidate", "fold"]))
-    standings = rank_candidates(areas, "auc", list(candidates))
-    best = standings[0].candidate
-
+    search = search_penalty(examples, INVERSE_STRENGTHS)
     saved = SavedModel.of(
         spark,
-        refitted[best],
+        search.model,
         MEASURES,
-        best_c=candidates[best].c,
-        test_auc=areas.where((areas.candidate == best) & (areas.fold == HOLDOUT)).first().auc,
+        best_c=float(search.standings[0].candidate),
+        test_auc=search.test_auc,
         locations=_coverage(days),
         label_rules=[str(rule) for rule in GOOD_FOR_RUNNING],
     )
     saved.save(spark, f"{folder}/model")
-    return Training(f"{folder}/model", saved, days, examples, standings)
+    return Training(f"{folder}/model", saved, days, examples, search)
 
 
 def _coverage(days: DataFrame) -> dict:
@@ -89,16 +81,17 @@ def weather_model_training(spark: SparkSession, data_dir: str, output_dir: str |
         holdout_report=lambda: classification_report(outcome_counts(held_out, "label", "predicted")),
     )
 
-    n_good, test_auc = run.days.where("label = 1").count(), run.saved.metadata["test_auc"]
-    results = small_table(
-        spark,
-        (
-            (float(s.candidate), n_good, s.mean, s.std, place == 0, None if place else test_auc)
-            for place, s in enumerate(run.standings)
-        ),
-        "c double, n_good bigint, cv_auc_mean double, cv_auc_std double, is_best boolean, test_auc double",
+    n_good = run.days.where("label = 1").count()
+    return run.search.table(run.examples).selectExpr(
+        "double(candidate) as c",
+        "n_train",
+        "n_test",
+        f"{n_good}L as n_good",
+        "cv_auc_mean",
+        "cv_auc_std",
+        "rank = 1 as is_best",
+        "test_auc",
     )
-    return run.examples.with_sizes(results)
 
 
 def load_running_model(spark: SparkSession, model_dir: str) -> SavedModel:
