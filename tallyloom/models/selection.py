@@ -24,7 +24,6 @@ from tallyloom.models.knn import knn_classify
 from tallyloom.models.logistic import LogisticProblem, fit_logistic
 from tallyloom.models.projection import Projection, preparation
 from tallyloom.models.stages import fitted_logistic, logistic, with_prediction
-from tallyloom.models.trees import grow
 from tallyloom.operators.cleaning import union_by_name
 from tallyloom.operators.roc import roc_auc
 from tallyloom.session import run_together
@@ -127,7 +126,7 @@ def tree_predictions(
     """Out-of-fold predictions of trees and forests, which are grown side by side."""
 
     def predict(name: str, fold: int) -> DataFrame:
-        model = grow(candidates[name].copy(), examples.training_rows(fold), examples.n_train)
+        model = candidates[name].copy().fit(examples.training_rows(fold))
         scored = model.transform(examples.scored_rows(fold)).withColumn("candidate", F.lit(name))
         return checkpoint(scored.select(*_PREDICTION))
 
@@ -201,6 +200,6 @@ def search_trees(examples: Examples, candidates: Mapping[str, Pipeline]) -> Sear
     """Choose among trees or forests by cross-validated AUC; ties go to the one listed first."""
     predictions = tree_predictions(examples, dict(reversed(candidates.items())), examples.validation_folds)
     standings = rank_candidates(_areas(predictions), "auc", list(candidates))
-    model = grow(candidates[standings[0].candidate], examples.training_rows(), examples.n_train)
+    model = candidates[standings[0].candidate].fit(examples.training_rows())
     tested = roc_auc(model.transform(examples.scored_rows()), "label", "probability", ["fold"])
     return Search(standings, model, tested.first().auc)

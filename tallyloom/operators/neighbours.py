@@ -1,10 +1,9 @@
-"""Nearest-neighbour joins, exact or approximate, without comparing all pairs.
+"""Nearest-neighbour joins, exact or with a chosen recall, without a table of all pairs.
 
-Large groups of vectors are divided into cells around k-means centres. A query first searches its
-own cell, which gives it a search radius, and then only the cells whose border lies within that
-radius. No nearer neighbour can lie anywhere else, so the result is exact (Lu et al., "Efficient
-Processing of k Nearest Neighbor Joins using MapReduce", 2012). Shrinking the radius by ``reach``
-skips the cells that are unlikely to matter and makes the search approximate.
+A query first searches its own cell, which gives it a search radius, and then only the cells whose
+border lies within that radius. No nearer neighbour can lie anywhere else, so the result is exact
+(Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). The
+approximate search shrinks that radius as far as a sample of exactly answered queries allows.
 
 Tables of vectors have the columns ``id`` (bigint) and ``vector`` (finite numbers), and optionally:
 
@@ -15,32 +14,31 @@ Tables of vectors have the columns ``id`` (bigint) and ``vector`` (finite number
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import from_matrix, to_matrix, unit_length
+from tallyloom.functions.arrays import to_matrix, unit_length
 from tallyloom.functions.numeric import TIE_DECIMALS
+from tallyloom.operators.cells import CELLS_PER_BUNDLE, Cells, border_distances
 from tallyloom.operators.ranking import top_per_group
-from tallyloom.operators.tiles import best_per_query, meet_in_tiles, query_chunks, shortlist
-from tallyloom.session import setting
+from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, meet_in_tiles, query_chunks
 from tallyloom.storage import checkpoint
 
 Metric = Literal["euclidean", "cosine"]
 
-# Bounds the centres that are broadcast; beyond it cells grow instead, and are searched in tiles.
-MAX_CELLS = 16_384
-_SAMPLES_PER_CELL = 32
-_LLOYD_PASSES = 8
-# Cosines that tie when rounded differ by at most this much in squared distance.
-_COSINE_TIE_WIDTH = 4 * 10.0**-TIE_DECIMALS
-_HITS = "space bigint, id bigint, neighbour_id bigint, squared double, cost double"
+# How far apart the squared distances of two tied neighbours can be; cosines tie once rounded.
+_TIE_WIDTHS = {"euclidean": 0.0, "cosine": 4 * 10.0**-TIE_DECIMALS}
+_CALIBRATION_QUERIES = 1_000
+_BLOCK_ROWS = 4_096
+_HITS = "space bigint, id bigint, neighbour_id bigint, neighbour_cell int, squared double, cost double"
+_QUERY = ["space", "id"]
 
 
 @dataclass(frozen=True)
@@ -48,7 +46,7 @@ class NeighbourIndex:
     """Candidate vectors assigned to cells, ready to give any query its ``k`` nearest."""
 
     vectors: DataFrame
-    centres: Broadcast[dict[int, np.ndarray]]
+    cells: Cells
     k: int
     metric: Metric
 
@@ -56,198 +54,158 @@ class NeighbourIndex:
     def build(cls, candidates: DataFrame, k: int, metric: Metric = "euclidean") -> NeighbourIndex:
         """Index the candidates. Under the cosine metric no vector may be all zeros."""
         # Ties go to the smaller id, so only the first k of many equal vectors can ever be found.
-        copies = [F.xxhash64("vector"), "space", "fold", "vector"]
-        distinct = top_per_group(_standard_form(candidates, metric), copies, ["id"], k)
-        vectors = checkpoint(distinct.drop("rank"))
-        centres = vectors.sparkSession.sparkContext.broadcast(_fit_centres(vectors))
-        return cls(_with_home_cell(vectors, centres), centres, k, metric)
+        copies = [F.xxhash64("space", "vector"), "space", "fold", "vector"]
+        vectors = checkpoint(top_per_group(_standard_form(candidates, metric), copies, ["id"], k).drop("rank"))
+        cells = Cells.fit(vectors)
+        return cls(_with_home_cell(vectors, cells), cells, k, metric)
 
-    def search(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
         """Find each query's nearest candidates; ties go to the smaller ``neighbour_id``.
 
         Returns ``space``, ``id``, ``rank``, ``neighbour_id`` and ``distance`` or, under the cosine
-        metric, ``score``. With ``reach`` below 1 a true neighbour can be missed, but every query
-        still gets ``k`` results and their distances are exact.
+        metric, ``score``. With a ``recall`` below 1, about that share of the true neighbours is
+        found; every query still gets ``k`` results, and their distances are exact.
         """
-        homed = _with_home_cell(checkpoint(_standard_form(queries, self.metric)), self.centres)
-        found = self._best(self._scan(homed.withColumn("limit", F.lit(math.inf))))
-        if self.centres.value:
+        homed = _with_home_cell(checkpoint(_standard_form(queries, self.metric)), self.cells)
+        unlimited = homed.withColumns({"limit": F.lit(math.inf), "mask": F.lit(-1)})
+        found = self._best(self._scan(unlimited, "cell"))
+        if self.cells.divided_spaces:
             found = checkpoint(found)
-            further = self._scan(self._further_visits(homed, found, reach))
-            found = self._best(found.drop("rank").unionByName(further))
-        if self.metric == "cosine":
-            closeness = (1 - F.col("squared") / 2).alias("score")
-        else:
-            closeness = F.sqrt("squared").alias("distance")
-        return found.select("space", "id", "rank", "neighbour_id", closeness)
-
-    def _scan(self, visits: DataFrame) -> DataFrame:
+            limited = self._with_limits(homed, found)
+            reach = 1.0 if recall >= 1 else self._reach_for(recall, limited, found)
+            found = self._widened(found, limited, reach)
+        closeness = "1 - squared / 2 as score" if self.metric == "cosine" else "sqrt(squared) as distance"
+        return found.selectExpr(*_QUERY, "rank", "neighbour_id", closeness)
+
+    def _scan(self, visits: DataFrame, unit: str) -> DataFrame:
+        stored = self.vectors.withColumn("bundle", F.expr(f"cell div {CELLS_PER_BUNDLE}"))
         kernel = partial(_nearest_in_tile, k=self.k, metric=self.metric)
-        return meet_in_tiles(self.vectors, visits, ["space", "cell"], kernel, _HITS)
+        return meet_in_tiles(stored, visits, ["space", unit], kernel, _HITS)
 
     def _best(self, hits: DataFrame) -> DataFrame:
-        return top_per_group(hits, ["space", "id"], ["cost", "neighbour_id"], self.k)
-
-    def _further_visits(self, homed: DataFrame, found: DataFrame, reach: float) -> DataFrame:
-        """One row per query and foreign cell that could hold something nearer than ``limit``."""
-        tie_width = _COSINE_TIE_WIDTH if self.metric == "cosine" else 0.0
-        last = found.where(F.col("rank") == self.k).select("space", "id", "squared")
-        limited = (
-            homed.where(F.col("space").isin(*self.centres.value))
-            .join(last, ["space", "id"], "left")
-            .withColumn("limit", F.coalesce(F.col("squared") + tie_width, F.lit(math.inf)))
-        )
-        centres = self.centres
-
-        def reachable(space: pa.Array, vector: pa.Array, home: pa.Array, limit: pa.Array) -> pa.Array:
-            radius = np.sqrt(limit.to_numpy())
-            radius = np.multiply(radius, reach, out=radius, where=np.isfinite(radius))
-            return _cells_within(centres.value, space.to_numpy(), vector, home.to_numpy(), radius)
-
-        cells = F.arrow_udf(reachable, "array<int>")("space", "vector", "cell", "limit")
-        routed = checkpoint(limited.withColumn("cell", cells).drop("squared"))
-        return routed.withColumn("cell", F.explode("cell"))
-
-
-def knn_join(
-    queries: DataFrame, candidates: DataFrame, k: int, metric: Metric = "euclidean"
-) -> DataFrame:
+        return top_per_group(hits, ["id", "space"], ["cost", "neighbour_id"], self.k)
+
+    def _with_limits(self, homed: DataFrame, found: DataFrame) -> DataFrame:
+        """The queries of divided spaces, with the squared distance that a neighbour has to beat."""
+        last = found.where(F.col("rank") == self.k).select(*_QUERY, F.col("squared").alias("limit"))
+        divided = homed.where(F.col("space").isin(*self.cells.divided_spaces))
+        limit = F.coalesce(F.col("limit") + _TIE_WIDTHS[self.metric], F.lit(math.inf))
+        return divided.join(last, _QUERY, "left").withColumn("limit", limit)
+
+    def _widened(self, found: DataFrame, limited: DataFrame, reach: float) -> DataFrame:
+        """Improve the results from the foreign cells within ``reach`` times each query's radius."""
+        radius = F.when(F.col("limit") == math.inf, math.inf).otherwise(F.sqrt("limit") * reach)
+        routed = checkpoint(limited.withColumn("visits", self.cells.within(radius)))
+        further = self._scan(routed.select("*", F.inline("visits")).drop("visits"), "bundle")
+        return self._best(found.drop("rank").unionByName(further))
+
+    def _reach_for(self, recall: float, limited: DataFrame, found: DataFrame) -> float:
+        """The least share of the radius that finds ``recall`` of a sample's true neighbours."""
+        sample = checkpoint(limited.sample(_CALIBRATION_QUERIES / max(limited.count(), _CALIBRATION_QUERIES), 0))
+        exact = self._widened(found.join(sample, _QUERY, "left_semi"), sample, 1.0)
+        cells_needed = exact.groupBy(_QUERY).agg(F.collect_list("neighbour_cell").alias("needed"))
+        shares = [0.0]
+        for query in sample.where("limit > 0").join(cells_needed, _QUERY).collect():
+            centres = self.cells.centres.value[query.space][[query.cell, *query.needed]]
+            borders = border_distances(np.array([query.vector], dtype=float), np.array([0]), centres)
+            shares.extend(borders[0, 1:] / math.sqrt(query.limit))
+        return float(np.quantile(shares, recall, method="higher"))
+
+
+def knn_join(queries: DataFrame, candidates: DataFrame, k: int, metric: Metric = "euclidean") -> DataFrame:
     """The exact ``k`` nearest candidates of every query; see :meth:`NeighbourIndex.search`."""
     return NeighbourIndex.build(candidates, k, metric).search(queries)
 
 
-def knn_self_join(vectors: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+def knn_self_join(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
     """The ``k`` nearest other rows of every row, by Euclidean distance."""
-    found = NeighbourIndex.build(vectors, k + 1).search(vectors, reach)
+    # Each row also finds itself, which must not count towards the recall.
+    found = NeighbourIndex.build(vectors, k + 1).search(vectors, (recall * k + 1) / (k + 1))
     others = found.where(F.col("id") != F.col("neighbour_id")).withColumnRenamed("rank", "place")
-    return top_per_group(others, ["space", "id"], ["place"], k).select(*found.columns)
+    return top_per_group(others, ["id", "space"], ["place"], k).select(*found.columns)
 
 
 def _standard_form(rows: DataFrame, metric: Metric) -> DataFrame:
-    if metric not in ("euclidean", "cosine"):
-        raise ValueError(f"Unknown metric {metric!r}; choose 'euclidean' or 'cosine'.")
+    if metric not in _TIE_WIDTHS:
+        raise ValueError(f"Unknown metric {metric!r}; choose one of {list(_TIE_WIDTHS)}.")
     given = rows.columns
-    rows = rows.select(
+    return rows.select(
         (F.col("space") if "space" in given else F.lit(0)).cast("bigint").alias("space"),
         (F.col("fold") if "fold" in given else F.lit(None)).cast("int").alias("fold"),
         F.col("id").cast("bigint"),
-        F.col("vector").cast("array<double>"),
+        # Between unit vectors, the nearer has the greater cosine.
+        (unit_length("vector") if metric == "cosine" else F.col("vector")).alias("vector"),
     )
-    # Between unit vectors, the nearer has the greater cosine.
-    return rows.withColumn("vector", unit_length("vector")) if metric == "cosine" else rows
 
 
-def _fit_centres(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """Centres for each space that fills more than two cells, fitted on a bounded sample."""
-    total = vectors.count()
-    least = setting(vectors.sparkSession, "cellRows")
-    cell_rows = max(least, math.isqrt(total), math.ceil(total / MAX_CELLS))
-    if total <= 2 * cell_rows:
-        return {}
-    large = vectors.groupBy("space").count().where(F.col("count") > 2 * cell_rows)
-    n_cells = {space: size // cell_rows for space, size in large.collect()}
-    if not n_cells:
-        return {}
-
-    def fit(sample: pa.Table) -> pa.Table:
-        space = sample["space"][0].as_py()
-        centres = _lloyd(to_matrix(sample["vector"]), n_cells[space])
-        return pa.table({"space": [space] * len(centres), "centre": from_matrix(centres)})
-
-    fraction = min(1.0, _SAMPLES_PER_CELL / cell_rows)
-    sample = vectors.where(F.col("space").isin(*n_cells)).sample(fraction, seed=0)
-    fitted = sample.groupBy("space").applyInArrow(fit, "space bigint, centre array<double>")
-    per_space = fitted.groupBy("space").agg(F.sort_array(F.collect_list("centre")))
-    return {space: np.array(centres) for space, centres in per_space.collect()}
-
-
-def _lloyd(points: np.ndarray, n_centres: int) -> np.ndarray:
-    centres = np.random.default_rng(0).permutation(np.unique(points, axis=0))[:n_centres]
-    for _ in range(_LLOYD_PASSES):
-        home = _nearest_centre(points, centres)
-        sums, sizes = np.zeros_like(centres), np.bincount(home, minlength=len(centres))
-        np.add.at(sums, home, points)
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances by one matrix product, and a bound on each row's rounding error."""
-    left_norms, right_norms = (np.einsum("ij,ij->i", side, side) for side in (left, right))
-    squared = (-2 * left) @ right.T
-    squared += left_norms[:, None]
-    squared += right_norms
-    return squared, 1e-13 * (left_norms + right_norms.max())
-
-
-def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    chunks = query_chunks(len(points), len(centres))
-    return np.concatenate([_squared_distances(points[c], centres)[0].argmin(1) for c in chunks])
+def _with_home_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
+    if not cells.divided_spaces:
+        return vectors.withColumn("cell", F.lit(0))
+    return checkpoint(vectors.withColumn("cell", cells.home()))
 
 
-def _rows_by_space(centres: dict[int, np.ndarray], spaces: np.ndarray):
-    for space in centres.keys() & set(np.unique(spaces).tolist()):
-        yield centres[space], np.flatnonzero(spaces == space)
+@dataclass(frozen=True)
+class _Sieve:
+    """Single-precision factors whose product is a lower bound on the squared distances of a tile.
 
+    A query's true figure exceeds the bound by at most its ``slack`` and a share ``error`` of it.
+    Everything is in units of ``scale``.
+    """
 
-def _with_home_cell(vectors: DataFrame, centres: Broadcast[dict[int, np.ndarray]]) -> DataFrame:
-    if not centres.value:
-        return vectors.withColumn("cell", F.lit(0))
+    queries: np.ndarray
+    candidates: np.ndarray
+    slack: np.ndarray
+    error: float
+    scale: float
 
-    def home_cell(space: pa.Array, vector: pa.Array) -> pa.Array:
-        cells = np.zeros(len(space), dtype=np.int32)
-        for own, rows in _rows_by_space(centres.value, space.to_numpy()):
-            cells[rows] = _nearest_centre(to_matrix(vector.take(rows)), own)
-        return pa.array(cells)
-
-    return checkpoint(vectors.withColumn("cell", F.arrow_udf(home_cell, "int")("space", "vector")))
-
-
-def _cells_within(
-    centres: dict[int, np.ndarray],
-    spaces: np.ndarray,
-    vectors: pa.Array,
-    homes: np.ndarray,
-    radii: np.ndarray,
-) -> pa.Array:
-    """Per query, the other cells whose bisecting plane with its home cell lies within its radius."""
-    reached: list[np.ndarray | None] = [None] * len(spaces)
-    for own, rows in _rows_by_space(centres, spaces):
-        for chunk in query_chunks(len(rows), len(own)):
-            part = rows[chunk]
-            at_home = (np.arange(len(part)), homes[part])
-            to_centre, error = _squared_distances(to_matrix(vectors.take(part)), own)
-            between, between_error = _squared_distances(own[homes[part]], own)
-            spans = np.sqrt(np.maximum(between, 0) + between_error[:, None] + np.finfo(float).tiny)
-            excess = to_centre - (to_centre[at_home] + 4 * error)[:, None]
-            near = excess <= 2 * spans * radii[part, None] * (1 + 1e-9)
-            near[at_home] = False
-            for row, flags in zip(part, near):
-                reached[row] = np.flatnonzero(flags).astype(np.int32)
-    return pa.array(reached, pa.list_(pa.int32()))
+    @classmethod
+    def of(cls, queries: np.ndarray, candidates: np.ndarray) -> _Sieve:
+        both = np.concatenate([queries, candidates]) - np.median(candidates[:101], axis=0)
+        unit = np.abs(both).max() or 1.0
+        both /= unit
+        rounding = (both.shape[1] + 8) * float(np.finfo(np.float32).eps)
+        norms = np.square(both).sum(axis=1)
+        lowered, ones, split = norms * (1 - rounding) - 1e-35, np.ones(len(both)), len(queries)
+        left = np.column_stack([-2 * both[:split], lowered[:split], ones[:split]]).astype(np.float32)
+        right = np.column_stack([both[split:], ones[split:], lowered[split:]]).astype(np.float32)
+        return cls(left, right, 8 * rounding * norms[:split] + 1e-34, 8 * rounding, unit * unit)
+
+
+def _blocks(stored: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of visitors and of stored rows that together cover every cell each visitor asks for."""
+    cells, masks = stored["cell"].to_numpy(), visitors["mask"].to_numpy()
+    for cell in np.unique(cells).tolist():
+        members, asking = np.flatnonzero(cells == cell), np.flatnonzero(masks >> cell % CELLS_PER_BUNDLE & 1)
+        for held in np.array_split(members, math.ceil(len(members) / _BLOCK_ROWS)):
+            yield from ((asking[chunk], held) for chunk in query_chunks(len(asking), len(held)))
 
 
 def _nearest_in_tile(stored: pa.Table, visitors: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Rule out most pairs by a fast matrix product, then measure the few that remain exactly."""
     candidates, queries = to_matrix(stored["vector"]), to_matrix(visitors["vector"])
-    candidate_ids, limits = stored["id"].to_numpy(), visitors["limit"].to_numpy()
-    candidate_folds, query_folds = stored["fold"].to_numpy(), visitors["fold"].to_numpy()
-    has_folds = visitors["fold"].null_count < len(queries)
-    tie_width = _COSINE_TIE_WIDTH if metric == "cosine" else 0.0
+    candidate_ids, candidate_folds = stored["id"].to_numpy(), stored["fold"].to_numpy()
+    query_folds, has_folds = visitors["fold"].to_numpy(), visitors["fold"].null_count < len(queries)
+    sieve = _Sieve.of(queries, candidates)
+    limits = visitors["limit"].to_numpy() / sieve.scale
 
     hits = []
-    for chunk in query_chunks(len(queries), len(candidates)):
-        rough, error = _squared_distances(queries[chunk], candidates)
+    for asking, held in _blocks(stored, visitors):
+        bounds = sieve.queries[asking] @ sieve.candidates[held].T
         if has_folds:
-            np.putmask(rough, query_folds[chunk, None] == candidate_folds, np.inf)
-        query, candidate = shortlist(rough, k, limits[chunk], 2 * error + tie_width)
-        query += chunk.start
-        # Differences are exact where the matrix product is not: equal vectors get distance 0.
+            np.putmask(bounds, query_folds[asking, None] == candidate_folds[held], np.inf)
+        kth = (kth_cost_bound(bounds, k) + sieve.slack[asking]) * (1 + sieve.error)
+        limits[asking] = np.minimum(limits[asking], kth + _TIE_WIDTHS[metric] / sieve.scale)
+        row, column = entries_within(bounds, limits[asking])
+        query, candidate = asking[row], held[column]
         squared = np.square(queries[query] - candidates[candidate]).sum(axis=1)
         cost = -np.round(1 - squared / 2, TIE_DECIMALS) if metric == "cosine" else squared
         best = best_per_query(query, cost, candidate_ids[candidate], k)
         hits.append((query[best], candidate[best], squared[best], cost[best]))
+    if not hits:
+        return pa.table({})
 
     query, candidate, squared, cost = map(np.concatenate, zip(*hits))
-    asked = visitors.select(["space", "id"]).take(query)
-    names = ["space", "id", "neighbour_id", "squared", "cost"]
-    return pa.table([*asked.columns, candidate_ids[candidate], squared, cost], names)
+    best = best_per_query(query, cost, candidate_ids[candidate], k)
+    asked, near = visitors.select(_QUERY).take(query[best]), stored.select(["id", "cell"]).take(candidate[best])
+    names = [*_QUERY, "neighbour_id", "neighbour_cell", "squared", "cost"]
+    return pa.table([*asked.columns, *near.columns, squared[best], cost[best]], names)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyloom.frames import broadcast_if_small
 from tallyloom.functions.numeric import TIE_DECIMALS
 from tallyloom.operators.ranking import first_per_group, top_per_group
-from tallyloom.operators.tiles import best_per_query, meet_in_tiles, query_chunks, shortlist
+from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, meet_in_tiles, query_chunks
 from tallyloom.session import setting
 from tallyloom.storage import checkpoint
 
@@ -49,7 +49,7 @@ def top_documents(
     distinct = top_per_group(documents.select(*vector), copies, [preferred("id")], k)
     documents = checkpoint(distinct.drop("rank"))
 
-    shard_counts = F.ceil(F.count("*") / setting(documents.sparkSession, "tileRows") * 1.1)
+    shard_counts = F.ceil(F.count("*") / setting(documents.sparkSession, "shardRows"))
     sharded = broadcast_if_small(
         documents.groupBy("collection_id").agg(shard_counts.alias("shard")).where("shard > 1")
     )
@@ -138,9 +138,9 @@ def _best_in_shard(
         posting = np.arange(reads.sum()) + np.repeat(starts[own] - (reads.cumsum() - reads), reads)
         slots = np.repeat((asker[own] - chunk.start) * width, reads) + holder[posting]
         gains = np.repeat(asked_weights[own], reads) * held_weights[posting]
-        scores = np.bincount(slots, gains, (chunk.stop - chunk.start) * width).reshape(-1, width)
-        costs = np.where(scores > 0, -scores, np.inf)
-        question, document = shortlist(costs, k, ceilings[chunk], _TIE_WIDTH)
+        costs = np.bincount(slots, -gains, (chunk.stop - chunk.start) * width).astype(float, copy=False).reshape(-1, width)
+        cuts = np.minimum(kth_cost_bound(costs, k), ceilings[chunk]) + _TIE_WIDTH
+        question, document = entries_within(costs, np.minimum(cuts, -np.finfo(float).tiny))
         score = -costs[question, document]
         best = best_per_query(question, -np.round(score, TIE_DECIMALS), tie[document], k)
         hits.append((question[best] + chunk.start, document[best], score[best]))

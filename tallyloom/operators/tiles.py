@@ -11,14 +11,18 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.frames import broadcast_if_small
 from tallyloom.session import setting
+from tallyloom.storage import checkpoint
 
 # Queries are scored in chunks whose score matrix has at most about this many entries.
-_CHUNK_ENTRIES = 1 << 19
+_CHUNK_ENTRIES = 1 << 20
+# Splitting a cell into smaller tiles than this costs more in copies than it gains in parallelism.
+_SMALLEST_TILE_ROWS = 2_048
+_TILES_PER_TASK = 3
 
 
 def meet_in_tiles(
@@ -33,32 +37,20 @@ def meet_in_tiles(
     Both tables need an ``id`` column and are read twice. Either side of a call holds about
     ``spark.tallyloom.tileRows`` rows at most, and neither is empty.
     """
-    spark = stored.sparkSession
-    tile_rows = setting(spark, "tileRows")
-    sides = stored.select(*cell, F.lit(True).alias("is_stored")).unionByName(
-        visitors.select(*cell, F.lit(False).alias("is_stored"))
-    )
-    crowded = broadcast_if_small(
-        sides.groupBy(*cell)
-        .agg(
-            F.ceil(F.count_if("is_stored") / tile_rows).alias("_blocks"),
-            F.ceil(F.count_if(~F.col("is_stored")) / tile_rows).alias("_batches"),
-        )
-        .where("_blocks > 1 or _batches > 1")
-    )
-    tile = [*cell, "_blocks", "_batches"]
     # A tile is small in bytes but heavy in arithmetic, so its tasks must not be coalesced.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = broadcast_if_small(_crowded_cells(stored, visitors, cell, tasks))
+    tile = [*cell, "_blocks", "_batches"]
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         ways = {name: F.greatest(F.col(name), F.lit(1)) for name in (own, other)}
-        return (
+        placed = (
             rows.join(crowded, list(cell), "left")
             .withColumn(own, F.pmod(F.xxhash64("id"), ways[own]))
             .withColumn(other, F.explode(F.sequence(F.lit(0), ways[other] - 1)))
-            .repartition(tasks, *tile)
-            .groupBy(*tile)
         )
+        # Renaming tells the two sides apart when both come from one table.
+        return placed.toDF(*placed.columns).repartition(tasks, *tile).groupBy(*tile)
 
     def meet(held: pa.Table, visiting: pa.Table) -> pa.Table:
         return kernel(held, visiting) if held.num_rows and visiting.num_rows else pa.table({})
@@ -67,23 +59,44 @@ def meet_in_tiles(
     return blocks.cogroup(batches).applyInArrow(meet, schema)
 
 
+def _crowded_cells(stored: DataFrame, visitors: DataFrame, cell: Sequence[str], tasks: int) -> DataFrame:
+    """The cells too large for one tile or for a fair share of the work, and how to split each side."""
+    sides = stored.selectExpr(*cell, "true as held").unionByName(visitors.selectExpr(*cell, "false as held"))
+    loads = checkpoint(
+        sides.groupBy(*cell).agg(F.expr("count_if(held) as n_held"), F.expr("count_if(not held) as n_visiting"))
+    )
+    fair_side = loads.agg(F.sqrt(F.expr("sum(double(n_held) * n_visiting)") / (tasks * _TILES_PER_TASK))).scalar()
+    largest = setting(stored.sparkSession, "tileRows")
+    side = F.least(F.greatest(fair_side, F.lit(_SMALLEST_TILE_ROWS)), F.lit(largest))
+    splits = loads.withColumn("side", side).selectExpr(
+        *cell, "ceil(n_held / side) as _blocks", "ceil(n_visiting / side) as _batches"
+    )
+    return splits.where("_blocks > 1 or _batches > 1")
+
+
 def query_chunks(n_queries: int, n_stored: int) -> list[slice]:
     """Cut queries into runs whose scores against ``n_stored`` rows fit the processor's cache."""
     size = max(1, _CHUNK_ENTRIES // n_stored)
     return [slice(start, min(start + size, n_queries)) for start in range(0, n_queries, size)]
 
 
-def shortlist(
-    costs: np.ndarray, k: int, ceiling: np.ndarray, slack: np.ndarray | float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``k`` least finite costs, none above its ``ceiling``.
+def kth_cost_bound(costs: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a cost that at least ``k`` of its entries do not exceed, and few others.
 
-    Costs within ``slack`` of the cut are included, for the caller to settle exactly.
+    The minima of interleaved lanes of columns give it at a fraction of the price of a selection.
     """
-    if costs.shape[1] > k:
-        ceiling = np.minimum(ceiling, np.partition(costs, k - 1, axis=1)[:, k - 1])
-    cut = np.minimum(ceiling + slack, np.finfo(np.float64).max)
-    return np.divmod(np.flatnonzero(costs <= cut[:, None]), costs.shape[1])
+    height, width = costs.shape
+    lanes = min(width, max(64, 8 * k))
+    if lanes < k:
+        return np.full(height, np.inf)
+    minima = costs[:, : width // lanes * lanes].reshape(height, -1, lanes).min(axis=1)
+    return np.partition(minima, k - 1, axis=1)[:, k - 1]
+
+
+def entries_within(costs: np.ndarray, ceilings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the finite costs that do not exceed their row's ceiling."""
+    cuts = np.minimum(ceilings, np.finfo(costs.dtype).max).astype(costs.dtype)
+    return np.divmod(np.flatnonzero(costs <= cuts[:, None]), costs.shape[1])
 
 
 def best_per_query(query: np.ndarray, cost: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:

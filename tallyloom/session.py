@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 # of exact operators.
 DEFAULT_SETTINGS = {
     "sliceRows": 100_000,
-    "cellRows": 2_048,
-    "tileRows": 8_192,
+    "cellRows": 512,
+    "shardRows": 8_192,
+    "tileRows": 32_768,
     "broadcastRows": 100_000,
     "concurrentJobs": 8,
 }

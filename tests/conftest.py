@@ -12,7 +12,7 @@ from tallyloom.session import get_session
 from tests.awkward_tables import awkward_tables, write_tables
 
 # Limits small enough that a few dozen rows take the paths meant for hot keys and huge groups.
-TINY_LIMITS = {"sliceRows": 7, "cellRows": 8, "tileRows": 12, "broadcastRows": 2}
+TINY_LIMITS = {"sliceRows": 7, "cellRows": 8, "shardRows": 10, "tileRows": 12, "broadcastRows": 2}
 
 
 @pytest.fixture(scope="session")
