@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.session import setting
+from tallyloom.storage import checkpoint
 
 ColumnLike = Column | str
 
@@ -65,11 +66,12 @@ def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a narrow lookup table for broadcast if it proves to have few rows.
 
-    Beyond ``spark.tallyloom.broadcastRows`` it is returned as it is, for a shuffle join.
+    Beyond ``spark.tallyloom.broadcastRows`` it is stored instead, which makes the join a plain
+    shuffle join whose hot keys adaptive execution can split.
     """
     spark = lookup.sparkSession
     bound = setting(spark, "broadcastRows")
     probe = lookup.limit(bound + 1).toArrow()
     if probe.num_rows > bound:
-        return lookup
+        return checkpoint(lookup)
     return F.broadcast(spark.createDataFrame(probe, lookup.schema))

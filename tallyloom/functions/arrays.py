@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.frames import ColumnLike, column, quoted
-from tallyloom.functions.numeric import NOISE, denoise
+
+# Spelling out arithmetic on longer arrays generates methods too large for the JVM to compile, which
+# is several times slower than handing the arrays to NumPy.
+_UNROLLED_LENGTH = 16
 
 
 def pack(names: Iterable[str]) -> Column:
@@ -59,22 +62,17 @@ def sub_block(grid: ColumnLike, height: int, width: int, top: int = 0, left: int
     return F.transform(lines, lambda line: F.slice(line, left + 1, width))
 
 
-def denoise_each(values: ColumnLike, below: float = NOISE) -> Column:
-    """The array with magnitudes that are only rounding error set to 0."""
-    return F.transform(column(values), lambda value: denoise(value, below))
-
-
-def dot(name: str, weights: Iterable[float]) -> Column:
-    """The dot product of an array column with fixed weights, unrolled for code generation."""
-    products = [f"{quoted(name)}[{at}] * {float(weight)!r}D" for at, weight in enumerate(weights)]
-    return F.expr(_balanced_sum(products))
+def dot(name: str, weights: Sequence[float]) -> Column:
+    """The dot product of a column of complete arrays with fixed weights."""
+    vector = np.asarray(weights, dtype=np.float64)
+    if len(vector) <= _UNROLLED_LENGTH:
+        return F.expr(" + ".join(f"{quoted(name)}[{at}] * {weight!r}D" for at, weight in enumerate(vector.tolist())))
 
+    def product(arrays: pa.Array) -> pa.Array:
+        # Unlike a BLAS call, this gives equal rows equal sums wherever they stand in the batch.
+        return pa.array((to_matrix(arrays) * vector).sum(axis=1))
 
-def _balanced_sum(addends: list[str]) -> str:
-    if len(addends) <= 1:
-        return addends[0] if addends else "0D"
-    middle = len(addends) // 2
-    return f"({_balanced_sum(addends[:middle])} + {_balanced_sum(addends[middle:])})"
+    return F.arrow_udf(product, "double")(column(name))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

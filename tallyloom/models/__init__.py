@@ -1,6 +1,6 @@
 """Fitting, selecting, saving and applying models.
 
 Tables of *examples* have a ``features`` array of doubles and an integer ``label``. Fitted
-classifiers are ``pyspark.ml`` pipelines that take raw features and add ``probability`` and
+classifiers are ``pyspark.ml`` models that take raw features and add ``probability`` and
 ``predicted``.
 """

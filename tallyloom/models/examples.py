@@ -33,7 +33,10 @@ class Examples:
         """Hold out a fifth of each label, rounded up, and cut the rest into five stratified folds."""
         drawn = holdout(checkpoint(labelled), key, "label", seed=seed).drop("n_train", "n_test")
         rows = checkpoint(drawn.fillna({"fold": HOLDOUT}))
-        return cls(rows, moments_by(rows, "fold"))
+        examples = cls(rows, moments_by(rows, "fold"))
+        if len(examples.validation_folds) < 2:
+            raise ValueError(f"Only {examples.n_train} usable rows are left for training; that is too few.")
+        return examples
 
     @property
     def n_train(self) -> int:
@@ -43,13 +46,12 @@ class Examples:
     @property
     def n_test(self) -> int:
         """The number of held-out rows."""
-        return self.moments[HOLDOUT].n if HOLDOUT in self.moments else 0
+        return self.moments[HOLDOUT].n
 
     @property
     def validation_folds(self) -> list[int]:
-        """The training folds that hold rows and leave others to learn from."""
-        folds = sorted(self.moments.keys() - {HOLDOUT})
-        return folds if len(folds) > 1 else []
+        """The training folds that hold rows."""
+        return sorted(self.moments.keys() - {HOLDOUT})
 
     def training_rows(self, fold: int = HOLDOUT) -> DataFrame:
         """The rows that the model for a fold learns from."""
@@ -57,10 +59,7 @@ class Examples:
 
     def training_moments(self, fold: int = HOLDOUT) -> Moments:
         """The moments of :meth:`training_rows`, without another pass."""
-        parts = [part for other, part in self.moments.items() if other not in (HOLDOUT, fold)]
-        if not parts:
-            raise ValueError("There are too few examples to leave any for training.")
-        return reduce(operator.add, parts)
+        return reduce(operator.add, (part for other, part in self.moments.items() if other not in (HOLDOUT, fold)))
 
     def scored_rows(self, fold: int = HOLDOUT) -> DataFrame:
         """The rows that the model for a fold is scored on."""

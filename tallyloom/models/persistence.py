@@ -1,4 +1,4 @@
-"""Saving a fitted pipeline with its metadata, and scoring with it in a later run."""
+"""Saving a fitted model with its metadata, and scoring with it in a later run."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ import platform
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import __version__
-from tallyloom.functions.numeric import all_finite
-from tallyloom.operators.cleaning import assemble_features
+from tallyloom.frames import require_columns, with_computed
+from tallyloom.functions.arrays import is_complete, pack
 from tallyloom.storage import read_text, require_path, write_text
 
 _STAGES = "stages"
@@ -22,20 +22,21 @@ _METADATA = "metadata.json"
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A fitted pipeline, and metadata that names its ``features`` in order."""
+    """A fitted model, and metadata that names its ``features`` in order."""
 
-    model: PipelineModel
+    model: Model
     metadata: dict
 
     @classmethod
-    def of(cls, spark: SparkSession, model: PipelineModel, features: Sequence[str], **facts) -> SavedModel:
+    def of(cls, spark: SparkSession, model: Model, features: Sequence[str], **facts) -> SavedModel:
         """Describe a model by its features, the software versions and any other JSON ``facts``."""
         versions = {"python": platform.python_version(), "spark": spark.version, "tallyloom": __version__}
         return cls(model, {"versions": versions, "features": list(features), **facts})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store all stages together, then the metadata, replacing an earlier model."""
-        self.model.write().overwrite().save(f"{folder}/{_STAGES}")
+        pipeline = self.model if isinstance(self.model, PipelineModel) else PipelineModel([self.model])
+        pipeline.write().overwrite().save(f"{folder}/{_STAGES}")
         write_text(spark, f"{folder}/{_METADATA}", json.dumps(self.metadata, indent=2))
 
     @classmethod
@@ -53,7 +54,9 @@ class SavedModel:
         infinite feature is not scorable and gets nulls.
         """
         features = self.metadata["features"]
-        assembled = assemble_features(rows, features).withColumn("scorable", all_finite(features))
+        require_columns(rows, features)
+        assembled = with_computed(rows, features=pack(features))
+        assembled = assembled.withColumn("scorable", is_complete("features", len(features)))
         scorable, blank = F.col("scorable"), F.array_repeat(F.lit(0.0), len(features))
         safe = assembled.withColumn("features", F.when(scorable, F.col("features")).otherwise(blank))
         outputs = {name: F.when(scorable, F.col(name)) for name in ("probability", "predicted")}

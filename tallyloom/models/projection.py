@@ -37,18 +37,23 @@ class Projection:
         scaled = (vectors - self.centre) / self.scale
         return scaled if self.axes is None else scaled @ self.axes.T
 
-    def of_column(self, name: str) -> Column:
-        """Project an array column. Plain scaling stays in the JVM; axes need a matrix product."""
-        if self.axes is None:
-            steps = enumerate(zip(self.centre.tolist(), self.scale.tolist()))
-            cells = (f"({quoted(name)}[{at}] - {mean!r}D) / {size!r}D" for at, (mean, size) in steps)
-            return F.expr(f"array({', '.join(cells)})")
+    def of_column(self, name: str, noise: float = 0.0) -> Column:
+        """Project a column of complete arrays, reporting magnitudes below ``noise`` as 0."""
 
         def project(vectors: pa.Array) -> pa.Array:
-            return from_matrix(self.apply(to_matrix(vectors)))
+            return from_matrix(_denoised(self.apply(to_matrix(vectors)), noise))
 
         return F.arrow_udf(project, "array<double>")(name)
 
+    def pull_back(self, weights: np.ndarray) -> np.ndarray:
+        """Restate coefficients on projected vectors, followed by an intercept, for raw vectors."""
+        slopes = (weights[:-1] if self.axes is None else weights[:-1] @ self.axes) / self.scale
+        return np.append(slopes, weights[-1] - slopes @ self.centre)
+
+
+def _denoised(values: np.ndarray, noise: float) -> np.ndarray:
+    return np.where(np.abs(values) < noise, 0.0, values)
+
 
 def z_scores(summary: Moments) -> Projection:
     """Scaling to mean 0 and population deviation 1; a constant feature is only centred."""
@@ -124,8 +129,8 @@ def reconstruct(
                     {
                         key: batch[key],
                         "n_components": np.full(len(vectors), count, dtype=np.int32),
-                        "rebuilt": from_matrix(np.where(np.abs(rebuilt) < noise, 0.0, rebuilt)),
-                        "rmse": np.where(rmse < noise, 0.0, rmse),
+                        "rebuilt": from_matrix(_denoised(rebuilt, noise)),
+                        "rmse": _denoised(rmse, noise),
                     }
                 )
 

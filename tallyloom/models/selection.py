@@ -14,16 +14,18 @@ from functools import partial
 from itertools import product
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
+from pyspark.ml import Model, Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
+from tallyloom.functions.arrays import from_matrix, to_matrix
 from tallyloom.models.examples import HOLDOUT, Examples
 from tallyloom.models.knn import knn_classify
 from tallyloom.models.logistic import LogisticProblem, fit_logistic
-from tallyloom.models.projection import Projection, preparation
-from tallyloom.models.stages import fitted_logistic, logistic, with_prediction
+from tallyloom.models.projection import preparation
+from tallyloom.models.stages import ScaledLogisticModel, with_prediction
 from tallyloom.operators.cleaning import union_by_name
 from tallyloom.operators.roc import roc_auc
 from tallyloom.session import run_together
@@ -65,7 +67,7 @@ class Search:
     """A search's standings, best first, with the winner refitted on all training rows and tested."""
 
     standings: list[Standing]
-    model: PipelineModel
+    model: Model
     test_auc: float | None
 
     def table(self, examples: Examples) -> DataFrame:
@@ -80,7 +82,7 @@ class Search:
 
 def logistic_predictions(
     examples: Examples, candidates: Mapping[str, LogisticCandidate], folds: Sequence[int]
-) -> tuple[DataFrame, dict[str, PipelineModel]]:
+) -> tuple[DataFrame, dict[str, Model]]:
     """Out-of-fold predictions, and each candidate refitted on all training rows in the same passes."""
     shares = {candidate.variance_share for candidate in candidates.values()}
     fitted_folds = {*folds, HOLDOUT}
@@ -95,29 +97,26 @@ def logistic_predictions(
         for (name, candidate), fold in product(candidates.items(), fitted_folds)
     }
     weights = fit_logistic(examples.rows, problems)
+    on_raw = {
+        fold: np.array([problems[name, fold].projection.pull_back(weights[name, fold]) for name in candidates])
+        for fold in folds
+    }
 
-    asked = product(candidates, folds)
-    models = small_table(
-        examples.rows.sparkSession,
-        ((*key, *_on_raw_features(problems[key].projection, weights[key])) for key in asked),
-        "candidate string, fold int, slopes array<double>, constant double",
-    )
-    log_odds = F.expr(
-        "aggregate(zip_with(features, slopes, (x, slope) -> x * slope), constant, (a, b) -> a + b)"
-    )
-    scored = with_prediction(examples.rows.join(F.broadcast(models), "fold"), logistic(log_odds))
+    def log_odds(features: pa.Array, fold: pa.Array) -> pa.Array:
+        vectors, margins = to_matrix(features), np.empty((len(features), len(candidates)))
+        for number, models in on_raw.items():
+            own = fold.to_numpy() == number
+            margins[own] = np.einsum("rf,mf->rm", vectors[own], models[:, :-1]) + models[:, -1]
+        return from_matrix(margins)
+
+    per_candidate = F.posexplode(F.arrow_udf(log_odds, "array<double>")("features", "fold")).alias("at", "margin")
+    margins = examples.rows.where(F.col("fold").isin(*folds)).select("fold", "label", per_candidate)
+    named = margins.withColumn("candidate", F.get(F.lit(list(candidates)), "at"))
     refitted = {
-        name: fitted_logistic(problems[name, HOLDOUT].projection, weights[name, HOLDOUT])
+        name: ScaledLogisticModel.of(problems[name, HOLDOUT].projection, weights=weights[name, HOLDOUT])
         for name in candidates
     }
-    return scored.select(*_PREDICTION), refitted
-
-
-def _on_raw_features(projection: Projection, weights: np.ndarray) -> tuple[list[float], float]:
-    """Fold a model's projection into its weights."""
-    scaled = weights[:-1] if projection.axes is None else weights[:-1] @ projection.axes
-    slopes = scaled / projection.scale
-    return slopes.tolist(), float(weights[-1] - slopes @ projection.centre)
+    return with_prediction(named, F.expr("1 / (1 + exp(-margin))")).select(*_PREDICTION), refitted
 
 
 def tree_predictions(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from tallyloom.functions.text import terms
 from tallyloom.operators.splits import SEED, holdout
 from tallyloom.storage import checkpoint
 
-# Terms are hashed into this many weights per class, which fixes the size of the model.
-HASHED_TERMS = 1 << 16
+# The model keeps a weight for at most this many terms, and none for a term seen in fewer texts.
+VOCABULARY_SIZE = 1 << 18
+FEWEST_TEXTS = 3
 
 
 def classify_texts(
@@ -25,36 +26,28 @@ def classify_texts(
     """Learn ``label`` from ``text`` and give every row the ``probabilities`` of the classes.
 
     ``side`` is 'new' for rows whose label is not one of the classes, 'test' for a fifth of each
-    class, and 'train' for the rest, the only rows learned from. The model is an L2 logistic
-    regression on which terms occur, with classes weighed equally so that a rare one is not ignored.
+    class, and 'train' for the rest, the only rows learned from. The model is naive Bayes on
+    which terms occur, so learning is a matter of counting rather than of many passes.
     """
     require_columns(rows, [key, text, label])
     class_no = F.nullif(F.array_position(F.lit(list(classes)), column(label)), F.lit(0)) - 1
     drawn = holdout(checkpoint(rows.withColumn("_class", class_no)), [key], "_class", seed=seed)
     side = F.when(F.col("_class").isNull(), "new").otherwise(F.col("side"))
-    sided = drawn.select(*rows.columns, "_class", side.alias("side"), terms(text).alias("_terms"))
-    hashing = HashingTF(inputCol="_terms", outputCol="_vector", numFeatures=HASHED_TERMS, binary=True)
-    hashed = checkpoint(hashing.transform(sided).drop("_terms"))
-
-    training = hashed.where("side = 'train'")
-    counts = dict(training.groupBy("_class").count().collect())
-    sizes, total = [counts.get(at, 0) for at in range(len(classes))], sum(counts.values())
-    if len(counts) < 2:
-        shares = [size / total if total else 1 / len(classes) for size in sizes]
-        return hashed.select(*rows.columns, "side", F.lit(shares).alias("probabilities"))
-
-    weights = F.lit([total / len(counts) / max(size, 1) for size in sizes])
-    weighted = training.withColumn("_weight", F.get(weights, "_class"))
-    model = LogisticRegression(
-        featuresCol="_vector",
-        labelCol="_class",
-        weightCol="_weight",
-        probabilityCol="_shares",
-        rawPredictionCol="_margins",
-        predictionCol="_likeliest",
-        regParam=1 / total,
-        standardization=False,
-        tol=1e-4,
-    ).fit(weighted.withMetadata("_class", {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}))
-    probabilities = vector_to_array(F.col("_shares")).alias("probabilities")
-    return model.transform(hashed).select(*rows.columns, "side", probabilities)
+    sided = checkpoint(drawn.select(*rows.columns, "_class", side.alias("side"), terms(text).alias("_terms")))
+
+    training = sided.where("side = 'train'")
+    counts = dict(sorted(training.groupBy("_class").count().collect()))
+    vocabulary = CountVectorizer(
+        inputCol="_terms", outputCol="_vector", vocabSize=VOCABULARY_SIZE, minDF=FEWEST_TEXTS, binary=True
+    ).fit(training)
+    if len(counts) < 2 or not vocabulary.transform(training).first()["_vector"].size:
+        shares = [(counts.get(at, 0) + 1) / (sum(counts.values()) + len(classes)) for at in range(len(classes))]
+        return sided.select(*rows.columns, "side", F.lit(shares).alias("probabilities"))
+
+    learner = NaiveBayes(featuresCol="_vector", labelCol="_class", probabilityCol="_shares")
+    model = learner.fit(vocabulary.transform(training)).setRawPredictionCol("").setPredictionCol("")
+    scored = model.transform(vocabulary.transform(sided)).withColumn("_shares", vector_to_array(F.col("_shares")))
+    # The model knows only the classes that occur in training.
+    learned = {number: F.col("_shares")[at] for at, number in enumerate(counts)}
+    probabilities = F.array(*(learned.get(number, F.lit(0.0)) for number in range(len(classes))))
+    return scored.select(*rows.columns, "side", probabilities.alias("probabilities"))

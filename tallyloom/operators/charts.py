@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.frames import column, require_columns
+from tallyloom.frames import broadcast_if_small, column, require_columns
 from tallyloom.functions.numeric import NOISE, finite
 from tallyloom.operators.profile import describe_tally, tally
 from tallyloom.operators.running import with_position
@@ -70,7 +70,7 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str], reach: float = 1.5
         raise ValueError("Box figures need at least one grouping column.")
     counts = tally(rows.where(finite(value).isNotNull()), value, by)
     box = ["n", "q1", "median", "q3"]
-    quartiles = describe_tally(counts, by).select(*by, *box)
+    quartiles = broadcast_if_small(describe_tally(counts, by).select(*by, *box))
     number, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     too_low = number < q1 - reach * (q3 - q1) - NOISE
     too_high = number > q3 + reach * (q3 - q1) + NOISE

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import with_computed
+from tallyloom.frames import broadcast_if_small, with_computed
 from tallyloom.functions.arrays import has_direction
 from tallyloom.functions.numeric import share
 from tallyloom.functions.text import keyword_tokens, or_empty, present, strip, terms, words
@@ -120,7 +120,7 @@ class PassageIndex:
         vocabulary = write_table(
             counts.groupBy("collection_id", "term")
             .agg(F.count("*").alias("df"))
-            .join(sizes, "collection_id")
+            .join(broadcast_if_small(sizes), "collection_id")
             .withColumn("idf", 1 + F.ln((1 + F.col("n_passages")) / (1 + F.col("df")))),
             f"{folder}/vocabulary",
         )

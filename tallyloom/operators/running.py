@@ -25,6 +25,10 @@ SPLIT = "_split"
 
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -62,18 +66,22 @@ def cut_slices(
         return _labelled(keyed, slice_by, F.lit(True), any_split=True)
 
     keyed = keyed.withColumn("_key", F.struct("_group", PLACE))
-    cuts, n_cuts = _sample_cuts(keyed, grouped=bool(group))
-    if not n_cuts:
+    cuts = _sample_cuts(keyed, grouped=bool(group))
+    if not cuts:
         return _labelled(keyed, F.lit(0), F.lit(False), any_split=False)
+    keys_type, number = ArrayType(keyed.schema["_key"].dataType), F.col("_slice")
 
-    def halve(passed: Column, step: Column) -> Column:
-        return F.when(F.col("_key") >= F.get(cuts, passed + step - 1), passed + step).otherwise(passed)
+    def constant(keys: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), keys_type, _LOSSLESS_JSON)
 
-    steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
-    keyed, number = with_computed(keyed, _slice=F.aggregate(steps, F.lit(0), halve)), F.col("_slice")
-    below, above = (F.get(cuts, at)["_group"] for at in (number - 1, number))
-    split = below.eqNullSafe(F.col("_group")) | above.eqNullSafe(F.col("_group"))
-    return _labelled(keyed, number, split, any_split=True)
+    # A binary search, one bit of the slice number at a time.
+    keyed = keyed.withColumn("_slice", F.lit(0))
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        beyond = F.col("_key") >= F.get(constant(cuts[stride - 1 :: 2 * stride]), number)
+        keyed = keyed.withColumn("_slice", 2 * number + F.when(beyond, 1).otherwise(0))
+    groups = constant(cuts)["_group"]
+    below, above = (F.get(groups, at).eqNullSafe(F.col("_group")) for at in (number - 1, number))
+    return _labelled(with_computed(keyed, _slice=number), number, below | above, any_split=True)
 
 
 def _struct(values: Sequence[ColumnLike]) -> Column:
@@ -87,15 +95,15 @@ def _labelled(keyed: DataFrame, number: Column, split: Column, any_split: bool)
     return Slices(labelled, any_split)
 
 
-def _sample_cuts(keyed: DataFrame, grouped: bool) -> tuple[Column | None, int]:
-    """Return the keys at which slices start, as a sorted array literal, and their number."""
+def _sample_cuts(keyed: DataFrame, grouped: bool) -> list[str]:
+    """Return the keys at which slices start, in order, each written as JSON."""
     spark = keyed.sparkSession
     n_rows = keyed.count()
     wanted = min(math.ceil(n_rows / setting(spark, "sliceRows")), _MAX_SLICES)
     if not grouped:
         wanted = min(max(wanted, spark.sparkContext.defaultParallelism), n_rows)
     if wanted <= 1:
-        return None, 0
+        return []
 
     step = min(_SAMPLES_PER_SLICE, max(n_rows // wanted, 1))
     sample = keyed.select("_key").sample(min(1.0, wanted * step / n_rows), seed=0)
@@ -105,14 +113,8 @@ def _sample_cuts(keyed: DataFrame, grouped: bool) -> tuple[Column | None, int]:
         inside_large_group = F.get(keys, at - math.ceil(step / 2))["_group"] == key["_group"]
         return (F.pmod(at, F.lit(step)) == 0) & inside_large_group
 
-    written, n_cuts = (
-        sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-        .select(F.filter(keys, is_cut).alias("cuts"))
-        .select(F.to_json("cuts"), F.array_size("cuts"))
-        .first()
-    )
-    key_type = keyed.schema["_key"].dataType
-    return F.sort_array(F.from_json(F.lit(written), ArrayType(key_type))), n_cuts
+    ordered = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    return ordered.select(F.transform(F.filter(keys, is_cut), lambda key: F.to_json(key, _LOSSLESS_JSON))).first()[0]
 
 
 @dataclass(frozen=True)

@@ -138,7 +138,8 @@ def _best_in_shard(
         posting = np.arange(reads.sum()) + np.repeat(starts[own] - (reads.cumsum() - reads), reads)
         slots = np.repeat((asker[own] - chunk.start) * width, reads) + holder[posting]
         gains = np.repeat(asked_weights[own], reads) * held_weights[posting]
-        costs = np.bincount(slots, -gains, (chunk.stop - chunk.start) * width).astype(float, copy=False).reshape(-1, width)
+        totals = np.bincount(slots, -gains, (chunk.stop - chunk.start) * width)
+        costs = totals.astype(float, copy=False).reshape(-1, width)
         cuts = np.minimum(kth_cost_bound(costs, k), ceilings[chunk]) + _TIE_WIDTH
         question, document = entries_within(costs, np.minimum(cuts, -np.finfo(float).tiny))
         score = -costs[question, document]

@@ -9,7 +9,6 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.frames import small_table, spread
-from tallyloom.functions.arrays import dot
 from tallyloom.models.logistic import LogisticProblem, fit_logistic
 from tallyloom.models.moments import moments, moments_by
 from tallyloom.models.projection import PrincipalComponents, reconstruct, z_scores
@@ -26,12 +25,8 @@ def digit_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = moments(images)
     if summary is None or summary.n < 3:
         return small_table(spark, [], f"{KEY} bigint, label int, pc1 double, pc2 double")
-    axes = PrincipalComponents.of(summary, scaled=False).first(2).axes
-    scores = (
-        (dot("features", axis) - float(axis @ summary.mean)).alias(f"pc{number}")
-        for number, axis in enumerate(axes, start=1)
-    )
-    return images.select(KEY, "label", *scores)
+    scores = PrincipalComponents.of(summary, scaled=False).first(2).of_column("features")
+    return images.withColumn("scores", scores).selectExpr(KEY, "label", "scores[0] as pc1", "scores[1] as pc2")
 
 
 def digit_pca_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:

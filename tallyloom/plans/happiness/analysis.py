@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.frames import broadcast_if_small
 from tallyloom.functions.numeric import finite
 from tallyloom.models.clustering import kmeans_clusters
 from tallyloom.operators.charts import histogram, trend_pivot, xy_series
@@ -90,7 +91,7 @@ def regions_above_rolling_median(
         scored.dropna(subset=[REGION, "country"])
         .groupBy("year", REGION, "country")
         .agg(F.max(SCORE).alias("best"))
-        .join(medians, "year")
+        .join(broadcast_if_small(medians), "year")
         .groupBy("year", REGION, "rolling_median")
         .agg(F.count_if(F.col("best") > F.col("rolling_median")).alias("n_countries"))
         .where(F.col("n_countries") > more_than)

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import pack
-from tallyloom.functions.numeric import all_finite
+from tallyloom.frames import spread, with_computed
+from tallyloom.functions.arrays import is_complete, pack
 from tallyloom.models.examples import Examples
 from tallyloom.operators.cleaning import numeric_columns
 from tallyloom.sources.tables import read_table
@@ -33,9 +33,13 @@ class Emails:
         """The ids that are labelled 1 for spam or 0 for ham."""
         return self.labels.where(F.col("label").isin(0, 1)).select(KEY, "label")
 
+    def labelled_vectors(self) -> DataFrame:
+        """The complete emails that have a verdict."""
+        return spread(feature_vectors(self.features)).join(self.verdicts, KEY)
+
     def examples(self) -> Examples:
-        """The complete emails that have a verdict, split into a holdout and five folds."""
-        return Examples.split(feature_vectors(self.features).join(self.verdicts, KEY), [KEY])
+        """The labelled vectors, split into a holdout and five folds."""
+        return Examples.split(self.labelled_vectors(), [KEY])
 
 
 def feature_names(features: DataFrame) -> list[str]:
@@ -46,4 +50,5 @@ def feature_names(features: DataFrame) -> list[str]:
 def feature_vectors(features: DataFrame) -> DataFrame:
     """The emails whose features are all finite, with those packed into the array ``features``."""
     names = feature_names(features)
-    return features.where(all_finite(names)).select(KEY, pack(names).alias("features"))
+    packed = with_computed(features, features=pack(names)).select(KEY, "features")
+    return packed.where(is_complete("features", len(names)))

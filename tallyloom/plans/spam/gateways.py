@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.frames import broadcast_if_small
 from tallyloom.operators.roc import (
     area_under_curve,
     best_f1_threshold,
@@ -52,7 +53,7 @@ def gateway_best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = best.select(*_BY, F.struct("threshold", "f1", "tpr", "fpr").alias("best"))
     nearest = (
         _steps(spark, data_dir)
-        .join(chosen, _BY)
+        .join(broadcast_if_small(chosen), _BY)
         .groupBy(*_BY, "best")
         .agg(point_nearest(F.col("best.threshold")).alias("roc"))
     )

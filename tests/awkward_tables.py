@@ -140,7 +140,7 @@ def student_grades(draw: Random) -> list[tuple]:
     def whole(low: int, high: int) -> int | None:
         return None if draw.random() < 0.03 else draw.randint(low, high)
 
-    rows = [
+    return [
         (
             student_id,
             draw.choice([1] * 20 + [None, *range(2, 40)]),
@@ -160,7 +160,6 @@ def student_grades(draw: Random) -> list[tuple]:
         )
         for student_id in _ids(draw, 160)
     ]
-    return rows
 
 
 def email_features(draw: Random) -> list[tuple]:
@@ -267,7 +266,7 @@ def kb_questions(draw: Random) -> list[tuple]:
 
 
 def chat_messages(draw: Random) -> list[tuple]:
-    typed = [None, NBSP, "hello", "my RESUMEs", "résumé", "cover letter", "cover  letter", " Done\n", "done", "quit now"]
+    typed = [None, NBSP, "hi", "my RESUMEs", "résumé", "cover letter", "cover  letter", " Done\n", "done", "quit now"]
     results = [None, "Error: no", " Error:", '{"error": null}', '{"a": {"error": 1}}', '{"error": 1} x', '["error"]']
     arguments = [None, "", " ", "{}", '{"a": 1, "a": 2}', "[]", "{'a': 1}", "{} {}"]
 

@@ -6,12 +6,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 
 from tallyloom.models.clustering import kmeans_clusters
 from tallyloom.models.examples import HOLDOUT
 from tallyloom.models.linear import fit_least_squares
 from tallyloom.models.persistence import SavedModel
-from tallyloom.models.stages import logistic_classifier
+from tallyloom.models.stages import ScaledLogistic, Standardizer
 from tallyloom.models.trees import forest_classifier, tree_classifier
 from tallyloom.operators.cleaning import assemble_features
 from tallyloom.plans import assistant, digits, grades, happiness, spam
@@ -124,7 +125,13 @@ def test_logistic_models_reach_the_optimum(spark, data_dir):
     assert (scored.trained_on == trained_on).all() and (scored.predicted == (scored.probability > 0.5)).all()
 
 
-@pytest.mark.parametrize("classifier", [lambda: logistic_classifier(10, 0.99), lambda: forest_classifier(5)])
+@pytest.mark.parametrize(
+    "classifier",
+    [
+        lambda: ScaledLogistic(c=10, varianceShare=0.99),
+        lambda: Pipeline(stages=[Standardizer(), *forest_classifier(5).getStages()]),
+    ],
+)
 def test_saved_models_score_by_feature_name(spark, table, tmp_path, classifier):
     rows = table([(a, b, int(a > 4)) for a in range(10) for b in range(5)], "a int, b int, label int")
     model = classifier().fit(assemble_features(rows, ["a", "b"]))

@@ -1,5 +1,6 @@
 """The shared folder, size-checked broadcasts and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -7,6 +8,7 @@ import pytest
 
 from tallyloom import cli
 from tallyloom.frames import broadcast_if_small
+from tallyloom.jobs import all_jobs, purpose
 from tallyloom.storage import output_folder, shared_folder
 
 
@@ -28,10 +30,11 @@ def test_checkpoints_and_runs_go_to_the_named_folder():
     assert chosen[0] == "hdfs:///shared"
 
 
-def test_only_small_lookups_are_broadcast(cramped):
-    large = cramped.range(3)
-    assert broadcast_if_small(large) is large
-    assert broadcast_if_small(large.limit(2)).count() == 2
+def test_only_small_lookups_are_broadcast(cramped, capsys):
+    for size, is_broadcast in {2: True, 3: False}.items():
+        joined = cramped.range(10**9).join(broadcast_if_small(cramped.range(size)), "id")
+        joined.explain(extended=True)
+        assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 
 
 def test_the_command_line_runs_a_job_with_options(spark, tiny_data, tmp_path, capsys):
@@ -45,3 +48,8 @@ def test_the_command_line_lists_jobs_and_insists_on_a_model(capsys):
     with pytest.raises(SystemExit):
         cli.main(["batch_text_generation"])
     assert "--model" in capsys.readouterr().err
+
+
+def test_every_job_is_listed_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name, job in all_jobs().items() if f"| `{name}` | {purpose(job)} |" not in listing] == []
