@@ -25,6 +25,7 @@ def pack(names: Iterable[str]) -> Column:
 def is_complete(values: ColumnLike, length: int) -> Column:
     """True where the array holds exactly ``length`` finite numbers, else false."""
     array = column(values)
+    # A search that finds nothing gives null, rather than false, exactly when an element is null.
     no_nulls = F.array_contains(array.cast("array<double>"), math.inf).isNotNull()
     bounded = (F.array_min(array) > -math.inf) & (F.array_max(array) < math.inf)
     return F.coalesce((F.array_size(array) == length) & bounded & no_nulls, F.lit(False))

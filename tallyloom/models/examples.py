@@ -30,11 +30,14 @@ class Examples:
 
     @classmethod
     def split(cls, labelled: DataFrame, key: list[str], seed: int = SEED) -> Examples:
-        """Hold out a fifth of each label, rounded up, and cut the rest into five stratified folds."""
-        drawn = holdout(checkpoint(labelled), key, "label", seed=seed).drop("n_train", "n_test")
+        """Hold out a fifth of each label, rounded up, and cut the rest into five stratified folds.
+
+        ``labelled`` is read twice, so checkpoint it first if it is costly to compute.
+        """
+        drawn = holdout(labelled, key, "label", seed=seed).drop("n_train", "n_test")
         rows = checkpoint(drawn.fillna({"fold": HOLDOUT}))
         examples = cls(rows, moments_by(rows, "fold"))
-        if len(examples.validation_folds) < 2:
+        if len(examples.folds[1:]) < 2:
             raise ValueError(f"Only {examples.n_train} usable rows are left for training; that is too few.")
         return examples
 
@@ -49,9 +52,9 @@ class Examples:
         return self.moments[HOLDOUT].n
 
     @property
-    def validation_folds(self) -> list[int]:
-        """The training folds that hold rows."""
-        return sorted(self.moments.keys() - {HOLDOUT})
+    def folds(self) -> list[int]:
+        """The holdout, then the training folds that hold rows."""
+        return sorted(self.moments)
 
     def training_rows(self, fold: int = HOLDOUT) -> DataFrame:
         """The rows that the model for a fold learns from."""

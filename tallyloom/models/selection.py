@@ -8,7 +8,7 @@ Any metric can then be taken per candidate and fold, and summed up by :func:`ran
 from __future__ import annotations
 
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import product
@@ -24,8 +24,10 @@ from tallyloom.functions.arrays import from_matrix, to_matrix
 from tallyloom.models.examples import HOLDOUT, Examples
 from tallyloom.models.knn import knn_classify
 from tallyloom.models.logistic import LogisticProblem, fit_logistic
-from tallyloom.models.projection import preparation
+from tallyloom.models.moments import Moments
+from tallyloom.models.projection import Projection, preparation
 from tallyloom.models.stages import ScaledLogisticModel, with_prediction
+from tallyloom.models.trees import predict_by_depth
 from tallyloom.operators.cleaning import union_by_name
 from tallyloom.operators.roc import roc_auc
 from tallyloom.session import run_together
@@ -52,6 +54,12 @@ class KnnCandidate:
     scaled: bool = False
     variance_share: float | None = None
 
+    def projection(self, training: Moments) -> Projection:
+        """The preprocessing, as learned from training rows with these moments."""
+        if self.scaled:
+            return preparation(training, self.variance_share)
+        return Projection(np.zeros_like(training.mean), np.ones_like(training.mean))
+
 
 @dataclass(frozen=True)
 class Standing:
@@ -64,10 +72,9 @@ class Standing:
 
 @dataclass(frozen=True)
 class Search:
-    """A search's standings, best first, with the winner refitted on all training rows and tested."""
+    """A search's standings, best first, and the holdout AUC of its winner as fitted on all training rows."""
 
     standings: list[Standing]
-    model: Model
     test_auc: float | None
 
     def table(self, examples: Examples) -> DataFrame:
@@ -141,22 +148,23 @@ def knn_predictions(
     Every candidate and fold is a space of its own, holding the rows as its preprocessing sees them.
     """
     spaces = list(product(candidates, folds))
-
-    def view(space: int, name: str, fold: int) -> DataFrame:
-        candidate, vector = candidates[name], F.col("features")
-        if candidate.scaled:
-            projection = preparation(examples.training_moments(fold), candidate.variance_share)
-            vector = projection.of_column("features")
-        return examples.rows.where((F.col("fold") != HOLDOUT) | (F.col("fold") == fold)).select(
-            F.lit(space).alias("space"),
-            F.col(key).alias("id"),
-            vector.alias("vector"),
-            (F.col("fold") == fold).alias("is_query"),
-        )
-
-    views = checkpoint(union_by_name(view(space, *pair) for space, pair in enumerate(spaces)))
-    labels = examples.rows.select(F.col(key).alias("id"), "label", "fold")
-    votes = knn_classify(views.where("is_query"), views.where("not is_query"), labels, [k])
+    views = [(fold, candidates[name].projection(examples.training_moments(fold))) for name, fold in spaces]
+
+    def project(batches: Iterator[pa.RecordBatch], scored: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, row_folds = to_matrix(batch["features"]), batch["fold"].to_numpy()
+            for space, (fold, projection) in enumerate(views):
+                own = row_folds == fold if scored else ~np.isin(row_folds, (HOLDOUT, fold))
+                ids, vectors = batch["id"].filter(own), from_matrix(projection.apply(features[own]))
+                yield pa.record_batch({"space": np.full(len(ids), space), "id": ids, "vector": vectors})
+
+    rows = examples.rows.selectExpr(f"bigint({key}) as id", "fold", "label", "features")
+    queries, voters = (
+        rows.mapInArrow(partial(project, scored=scored), "space bigint, id bigint, vector array<double>")
+        for scored in (True, False)
+    )
+    labels = rows.drop("features")
+    votes = knn_classify(queries, voters, labels, [k])
     named = votes.join(labels, "id").withColumns(
         {
             "candidate": F.get(F.lit([name for name, _ in spaces]), "space"),
@@ -180,25 +188,28 @@ def rank_candidates(scores: DataFrame, metric: str, candidates: Sequence[str]) -
     return sorted(standings, key=lambda standing: -(standing.mean or 0.0))
 
 
-def _areas(predictions: DataFrame) -> DataFrame:
-    return roc_auc(predictions, "label", "probability", ["candidate", "fold"])
+def _search(predictions: DataFrame, candidates: Sequence[str]) -> Search:
+    areas = checkpoint(roc_auc(predictions, "label", "probability", ["candidate", "fold"]))
+    standings = rank_candidates(areas, "auc", candidates)
+    tested = areas.where((F.col("candidate") == standings[0].candidate) & (F.col("fold") == HOLDOUT))
+    return Search(standings, tested.first().auc)
 
 
-def search_penalty(examples: Examples, inverse_strengths: Sequence[float]) -> Search:
-    """Choose a scaled logistic model's ``c`` by cross-validated AUC; ties go to the smaller."""
+def search_penalty(examples: Examples, inverse_strengths: Sequence[float] = INVERSE_STRENGTHS) -> tuple[Search, Model]:
+    """Choose a scaled logistic model's ``c`` by cross-validated AUC; ties go to the smaller.
+
+    Also returns the winner, refitted on all training rows.
+    """
     candidates = {str(c): LogisticCandidate(c) for c in sorted(inverse_strengths)}
-    predictions, refitted = logistic_predictions(examples, candidates, [*examples.validation_folds, HOLDOUT])
-    areas = checkpoint(_areas(predictions))
-    standings = rank_candidates(areas, "auc", list(candidates))
-    best = standings[0].candidate
-    tested = areas.where((F.col("candidate") == best) & (F.col("fold") == HOLDOUT))
-    return Search(standings, refitted[best], tested.first().auc)
-
-
-def search_trees(examples: Examples, candidates: Mapping[str, Pipeline]) -> Search:
-    """Choose among trees or forests by cross-validated AUC; ties go to the one listed first."""
-    predictions = tree_predictions(examples, dict(reversed(candidates.items())), examples.validation_folds)
-    standings = rank_candidates(_areas(predictions), "auc", list(candidates))
-    model = candidates[standings[0].candidate].fit(examples.training_rows())
-    tested = roc_auc(model.transform(examples.scored_rows()), "label", "probability", ["fold"])
-    return Search(standings, model, tested.first().auc)
+    predictions, refitted = logistic_predictions(examples, candidates, examples.folds)
+    search = _search(predictions, list(candidates))
+    return search, refitted[search.standings[0].candidate]
+
+
+def search_depth(examples: Examples, limits: Mapping[str, int | None]) -> Search:
+    """Choose a tree's depth limit by cross-validated AUC; ties go to the one listed first."""
+    fits = (
+        partial(predict_by_depth, examples.training_rows(fold), examples.scored_rows(fold), limits)
+        for fold in examples.folds
+    )
+    return _search(union_by_name(run_together(examples.rows.sparkSession, fits)), list(limits))

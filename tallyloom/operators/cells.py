@@ -29,14 +29,18 @@ _LLOYD_PASSES = 6
 
 @dataclass(frozen=True)
 class Cells:
-    """The centres of each divided space. Any other space is one cell, numbered 0."""
+    """The centres of each divided space. Any other space is one cell, numbered 0.
+
+    With ``by_direction`` every vector is taken at unit length, where the nearer has the greater cosine.
+    """
 
     centres: Broadcast[dict[int, np.ndarray]]
+    by_direction: bool
 
     @classmethod
-    def fit(cls, vectors: DataFrame) -> Cells:
-        """Divide every ``space`` of stored ``vector`` s that does not fit one tile."""
-        return cls(vectors.sparkSession.sparkContext.broadcast(_fit_centres(vectors)))
+    def fit(cls, vectors: DataFrame, by_direction: bool) -> Cells:
+        """Divide every ``space`` of a stored table of vectors that does not fit one tile."""
+        return cls(vectors.sparkSession.sparkContext.broadcast(_fit_centres(vectors, by_direction)), by_direction)
 
     @property
     def divided_spaces(self) -> list[int]:
@@ -48,19 +52,19 @@ class Cells:
 
         def nearest(space: pa.Array, vector: pa.Array) -> pa.Array:
             cells = np.zeros(len(space), dtype=np.int32)
-            for centres, rows in self._runs(space):
-                cells[rows] = _nearest_centre(to_matrix(vector.take(rows)), centres)
+            for rows, points, centres in self._runs(space, vector):
+                cells[rows] = _nearest_centre(points, centres)
             return pa.array(cells)
 
-        return F.arrow_udf(nearest, "int")("space", "vector")
+        return F.arrow_udf(nearest, "int")("space", "vector") if self.divided_spaces else F.lit(0)
 
     def within(self, radius: Column) -> Column:
-        """The ``bundle`` s, each with a ``mask`` of cells, that lie near a row outside its ``cell``."""
+        """Each ``bundle`` with the ``mask`` of its cells that lie near a row, other than the row's ``cell``."""
 
         def reachable(space: pa.Array, vector: pa.Array, cell: pa.Array, reach: pa.Array) -> pa.Array:
             homes, radii, found = cell.to_numpy(), reach.to_numpy(), []
-            for centres, rows in self._runs(space):
-                near = border_distances(to_matrix(vector.take(rows)), homes[rows], centres) <= radii[rows, None]
+            for rows, points, centres in self._runs(space, vector):
+                near = border_distances(points, homes[rows], centres) <= radii[rows, None]
                 near[np.arange(len(rows)), homes[rows]] = False
                 padded = np.pad(near, ((0, 0), (0, -len(centres) % CELLS_PER_BUNDLE)))
                 masks = np.packbits(padded, axis=1, bitorder="little").view("<u4")
@@ -74,12 +78,19 @@ class Cells:
         visits = F.arrow_udf(reachable, "array<struct<bundle: bigint, mask: bigint>>")
         return visits("space", "vector", "cell", radius)
 
-    def _runs(self, space: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows of a batch that lie in divided spaces, in runs of one space, with its centres."""
+    def _runs(self, space: pa.Array, vector: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of a batch's rows that lie in one divided space, with their points and its centres."""
         spaces = space.to_numpy()
         for name in self.centres.value.keys() & set(np.unique(spaces).tolist()):
             centres, rows = self.centres.value[name], np.flatnonzero(spaces == name)
-            yield from ((centres, rows[chunk]) for chunk in query_chunks(len(rows), len(centres)))
+            for chunk in query_chunks(len(rows), len(centres)):
+                yield rows[chunk], as_points(vector.take(rows[chunk]), self.by_direction), centres
+
+
+def as_points(vectors: pa.Array | pa.ChunkedArray, by_direction: bool) -> np.ndarray:
+    """Vectors as the rows of a matrix, scaled to unit length if only their direction counts."""
+    points = to_matrix(vectors)
+    return points / np.linalg.norm(points, axis=1, keepdims=True) if by_direction else points
 
 
 def border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -96,7 +107,7 @@ def border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray)
     return np.divide(excess, 2 * spans, out=np.zeros_like(excess), where=excess > 0)
 
 
-def _fit_centres(vectors: DataFrame) -> dict[int, np.ndarray]:
+def _fit_centres(vectors: DataFrame, by_direction: bool) -> dict[int, np.ndarray]:
     spark, total = vectors.sparkSession, vectors.count()
     cell_rows = max(setting(spark, "cellRows"), math.isqrt(total), math.ceil(total / MAX_CELLS))
     undivided_rows = max(setting(spark, "tileRows"), 2 * cell_rows)
@@ -109,7 +120,7 @@ def _fit_centres(vectors: DataFrame) -> dict[int, np.ndarray]:
 
     def fit(sample: pa.Table) -> pa.Table:
         space = sample["space"][0].as_py()
-        centres = _lloyd(to_matrix(sample["vector"]), n_cells[space])
+        centres = _lloyd(as_points(sample["vector"], by_direction), n_cells[space])
         return pa.table({"space": [space] * len(centres), "centre": from_matrix(centres)})
 
     # The sample holds a fixed number of vectors per cell, so it is bounded like the centres.

@@ -98,10 +98,13 @@ def guided_tasks(user_messages: DataFrame) -> DataFrame:
         [CONVERSATION],
         MESSAGE_ORDER,
         opener=Running("max", F.when(opens, place)),
+        gets_closed=Running("max", closes, "after"),
     )
+    # An abandoned list can run on for the rest of a conversation, so it is not gathered.
+    is_submitted_bullet = (route == "bullet_line") & F.col("gets_closed")
     tasks = in_tasks.groupBy("opener", CONVERSATION).agg(
         F.when(F.bool_or(route == "bullets"), "rewrite").otherwise("cover_letter").alias("task"),
-        list_in_order("text", rank=place, where=route == "bullet_line").alias("bullets"),
+        list_in_order("text", rank=place, where=is_submitted_bullet).alias("bullets"),
         F.max(F.when(route == "job_title", F.col("text"))).alias("job_title"),
         F.max(F.when(route == "background", F.col("text"))).alias("input_text"),
         F.bool_or(closes).alias("finished"),

@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import to_matrix, unit_length
 from tallyloom.functions.numeric import TIE_DECIMALS
-from tallyloom.operators.cells import CELLS_PER_BUNDLE, Cells, border_distances
+from tallyloom.operators.cells import CELLS_PER_BUNDLE, Cells, as_points, border_distances
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, meet_in_tiles, query_chunks
 from tallyloom.storage import checkpoint
@@ -53,11 +52,14 @@ class NeighbourIndex:
     @classmethod
     def build(cls, candidates: DataFrame, k: int, metric: Metric = "euclidean") -> NeighbourIndex:
         """Index the candidates. Under the cosine metric no vector may be all zeros."""
+        if metric not in _TIE_WIDTHS:
+            raise ValueError(f"Unknown metric {metric!r}; choose one of {list(_TIE_WIDTHS)}.")
         # Ties go to the smaller id, so only the first k of many equal vectors can ever be found.
         copies = [F.xxhash64("space", "vector"), "space", "fold", "vector"]
-        vectors = checkpoint(top_per_group(_standard_form(candidates, metric), copies, ["id"], k).drop("rank"))
-        cells = Cells.fit(vectors)
-        return cls(_with_home_cell(vectors, cells), cells, k, metric)
+        vectors = checkpoint(top_per_group(_standard_form(candidates), copies, ["id"], k).drop("rank"))
+        cells = Cells.fit(vectors, by_direction=metric == "cosine")
+        homed = vectors.withColumn("cell", cells.home())
+        return cls(checkpoint(homed) if cells.divided_spaces else homed, cells, k, metric)
 
     def search(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
         """Find each query's nearest candidates; ties go to the smaller ``neighbour_id``.
@@ -66,7 +68,7 @@ class NeighbourIndex:
         metric, ``score``. With a ``recall`` below 1, about that share of the true neighbours is
         found; every query still gets ``k`` results, and their distances are exact.
         """
-        homed = _with_home_cell(checkpoint(_standard_form(queries, self.metric)), self.cells)
+        homed = checkpoint(_standard_form(queries).withColumn("cell", self.cells.home()))
         unlimited = homed.withColumns({"limit": F.lit(math.inf), "mask": F.lit(-1)})
         found = self._best(self._scan(unlimited, "cell"))
         if self.cells.divided_spaces:
@@ -107,7 +109,8 @@ class NeighbourIndex:
         shares = [0.0]
         for query in sample.where("limit > 0").join(cells_needed, _QUERY).collect():
             centres = self.cells.centres.value[query.space][[query.cell, *query.needed]]
-            borders = border_distances(np.array([query.vector], dtype=float), np.array([0]), centres)
+            point = as_points(pa.array([query.vector]), self.cells.by_direction)
+            borders = border_distances(point, np.array([0]), centres)
             shares.extend(borders[0, 1:] / math.sqrt(query.limit))
         return float(np.quantile(shares, recall, method="higher"))
 
@@ -125,25 +128,16 @@ def knn_self_join(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
     return top_per_group(others, ["id", "space"], ["place"], k).select(*found.columns)
 
 
-def _standard_form(rows: DataFrame, metric: Metric) -> DataFrame:
-    if metric not in _TIE_WIDTHS:
-        raise ValueError(f"Unknown metric {metric!r}; choose one of {list(_TIE_WIDTHS)}.")
+def _standard_form(rows: DataFrame) -> DataFrame:
     given = rows.columns
     return rows.select(
         (F.col("space") if "space" in given else F.lit(0)).cast("bigint").alias("space"),
         (F.col("fold") if "fold" in given else F.lit(None)).cast("int").alias("fold"),
         F.col("id").cast("bigint"),
-        # Between unit vectors, the nearer has the greater cosine.
-        (unit_length("vector") if metric == "cosine" else F.col("vector")).alias("vector"),
+        "vector",
     )
 
 
-def _with_home_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
-    if not cells.divided_spaces:
-        return vectors.withColumn("cell", F.lit(0))
-    return checkpoint(vectors.withColumn("cell", cells.home()))
-
-
 @dataclass(frozen=True)
 class _Sieve:
     """Single-precision factors whose product is a lower bound on the squared distances of a tile.
@@ -182,7 +176,7 @@ def _blocks(stored: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarray,
 
 def _nearest_in_tile(stored: pa.Table, visitors: pa.Table, k: int, metric: Metric) -> pa.Table:
     """Rule out most pairs by a fast matrix product, then measure the few that remain exactly."""
-    candidates, queries = to_matrix(stored["vector"]), to_matrix(visitors["vector"])
+    candidates, queries = (as_points(side["vector"], metric == "cosine") for side in (stored, visitors))
     candidate_ids, candidate_folds = stored["id"].to_numpy(), stored["fold"].to_numpy()
     query_folds, has_folds = visitors["fold"].to_numpy(), visitors["fold"].null_count < len(queries)
     sieve = _Sieve.of(queries, candidates)

@@ -36,7 +36,7 @@ def table_profile(rows: DataFrame) -> DataFrame:
 
 
 def tally(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store each group's distinct finite ``value`` s with their ``count``; the rest count as null."""
+    """Store the ``count`` of each finite ``value`` per group; all other values are counted under null."""
     require_columns(rows, [value, *by])
     return checkpoint(rows.groupBy(*map(column, by), finite(value).alias("value")).count())
 
@@ -47,7 +47,7 @@ def describe(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def describe_tally(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Summarise a table of distinct ``value`` s and their ``count``, one row per group.
+    """Summarise a table that has the ``count`` of each distinct ``value``, giving one row per group.
 
     The columns are ``n``, ``n_missing``, ``total``, ``mean``, ``std`` (sample), ``variance_pop``,
     ``std_pop``, ``min``, ``q1``, ``median``, ``q3``, ``max`` and ``mode`` (the smallest on a tie).

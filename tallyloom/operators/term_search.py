@@ -50,10 +50,9 @@ def top_documents(
     documents = checkpoint(distinct.drop("rank"))
 
     shard_counts = F.ceil(F.count("*") / setting(documents.sparkSession, "shardRows"))
-    sharded = broadcast_if_small(
-        documents.groupBy("collection_id").agg(shard_counts.alias("shard")).where("shard > 1")
-    )
-    shards = documents.join(sharded, "collection_id", "left").withColumn(
+    sharded = checkpoint(documents.groupBy("collection_id").agg(shard_counts.alias("shard")).where("shard > 1"))
+    # A collection that fits one shard has shard 0, and the shards of the others count from 1.
+    shards = documents.join(broadcast_if_small(sharded), "collection_id", "left").withColumn(
         "shard", F.coalesce(F.pmod(F.hash("id"), "shard") + 1, F.lit(0))
     )
 

@@ -39,11 +39,9 @@ UNDATED_YEAR = 2020
 
 
 def parse_yearly_files(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows and the rejected lines of the files ``yearly/happiness_YYYY.csv``."""
+    """The accepted rows and the rejected lines of the files named ``happiness_YYYY.csv``."""
     year = F.regexp_extract("file_name", r"\Ahappiness_([0-9]{4})\.csv\z", 1).try_cast("int")
-    chosen = delivery.catalog.withColumn("year", year).where(
-        (F.col("folder") == "yearly") & F.col("year").between(YEARS[0], YEARS[-1])
-    )
+    chosen = delivery.catalog.withColumn("year", year).where(F.col("year").between(YEARS[0], YEARS[-1]))
     rows, rejects = split_off_rejects(parse_lines(delivery.pieces(chosen), YEARLY_LAYOUT, ";"))
     return rows.select("file_id", "workspace_id", "year", *YEARLY_LAYOUT.columns), rejects
 
@@ -57,7 +55,7 @@ def happiness_yearly_load(
     retry doubles nothing.
     """
     folder = output_folder(spark, output_dir, "happiness_yearly_load")
-    rows, rejects = parse_yearly_files(open_delivery(spark, data_dir, files_dir))
+    rows, rejects = parse_yearly_files(open_delivery(spark, data_dir, files_dir, "yearly"))
     writes = [
         partial(write_csv, rows, f"{folder}/{MERGED_NAME}"),
         partial(write_table, rejects, f"{folder}/rejected_lines"),

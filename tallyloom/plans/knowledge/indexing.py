@@ -76,7 +76,7 @@ def keyword_index_refresh(
 
 def document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split documents into overlapping passages that keep their source."""
-    passages = chunk_documents(documents(spark, data_dir))
+    passages = chunk_documents(spread(documents(spark, data_dir)))
     return passages.select(*PASSAGE, *FILE_KEY, "first_word", "n_words", "text")
 
 

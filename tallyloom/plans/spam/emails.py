@@ -12,6 +12,7 @@ from tallyloom.functions.arrays import is_complete, pack
 from tallyloom.models.examples import Examples
 from tallyloom.operators.cleaning import numeric_columns
 from tallyloom.sources.tables import read_table
+from tallyloom.storage import checkpoint
 
 KEY = "email_id"
 
@@ -34,8 +35,8 @@ class Emails:
         return self.labels.where(F.col("label").isin(0, 1)).select(KEY, "label")
 
     def labelled_vectors(self) -> DataFrame:
-        """The complete emails that have a verdict."""
-        return spread(feature_vectors(self.features)).join(self.verdicts, KEY)
+        """The complete emails that have a verdict, stored for repeated passes."""
+        return checkpoint(spread(feature_vectors(self.features)).join(self.verdicts, KEY))
 
     def examples(self) -> Examples:
         """The labelled vectors, split into a holdout and five folds."""

@@ -12,7 +12,7 @@ from tallyloom.frames import small_table
 from tallyloom.functions.numeric import all_finite
 from tallyloom.models.examples import Examples
 from tallyloom.models.persistence import SavedModel
-from tallyloom.models.selection import INVERSE_STRENGTHS, Search, search_penalty
+from tallyloom.models.selection import Search, search_penalty
 from tallyloom.operators.cleaning import assemble_features, rule_label
 from tallyloom.operators.metrics import classification_report, outcome_counts
 from tallyloom.operators.profile import class_balance, describe_columns
@@ -42,10 +42,10 @@ def train_running_model(spark: SparkSession, data_dir: str, folder: str) -> Trai
     days = checkpoint(rule_label(archive.where(all_finite(MEASURES)), GOOD_FOR_RUNNING))
     labelled = assemble_features(days, MEASURES).select(*ARCHIVE_KEY, "features", "label")
     examples = Examples.split(labelled, ARCHIVE_KEY)
-    search = search_penalty(examples, INVERSE_STRENGTHS)
+    search, model = search_penalty(examples)
     saved = SavedModel.of(
         spark,
-        search.model,
+        model,
         MEASURES,
         best_c=float(search.standings[0].candidate),
         test_auc=search.test_auc,

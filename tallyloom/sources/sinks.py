@@ -6,11 +6,12 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.cleaning import nans_to_nulls
 from tallyloom.session import run_together
+from tallyloom.storage import glob
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +28,17 @@ _CSV_DIALECT = {
 _CSV_ROWS_PER_FILE = 1_000_000
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites, provided that ``path`` holds nothing but an earlier output."""
+    spark = rows.sparkSession
+    if set(glob(spark, f"{path}/[^_.]*")) - set(glob(spark, f"{path}/part-*")):
+        raise FileExistsError(f"{path} holds files that no earlier run wrote; choose another output folder.")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read from there."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -51,7 +60,7 @@ def write_reports(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV export at ``path``. Null, NaN and empty text become empty cells."""
-    writer = nans_to_nulls(rows).write.mode("overwrite").options(**_CSV_DIALECT)
+    writer = _replacing(nans_to_nulls(rows), path).options(**_CSV_DIALECT)
     writer.option("maxRecordsPerFile", _CSV_ROWS_PER_FILE).csv(path, emptyValue="")
     log.info("Wrote %s", path)
 

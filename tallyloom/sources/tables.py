@@ -44,6 +44,8 @@ SCHEMAS = {
         input_text string, job_title string, bullets array<string>, human_label string,
         response string""",
 }
+# A backlog is taken in bounded batches. By default Spark would skip files over a week older than the newest.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,14 +56,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that takes in each of its files once, as they land."""
     require_path(spark, f"{data_dir}/{name}.parquet", f"table {name}")
     # A file stream insists on a folder unless its path is a glob, which also matches a single file.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(f"{data_dir}/{{{name}.parquet}}")

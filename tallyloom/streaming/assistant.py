@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import with_computed
+from tallyloom.frames import spread, with_computed
 from tallyloom.functions.dates import hour_start
 from tallyloom.operators.completions import parse_response
 from tallyloom.operators.dialogue import route_messages
@@ -46,19 +46,18 @@ def stream_token_usage(spark: SparkSession, data_dir: str, output_dir: str | Non
     table = _totals(spark, f"{folder}/usage", USAGE_SCHEMA, ["hour_start", "model"], "hour_start")
 
     def count(calls: DataFrame, batch_no: int) -> None:
-        fresh = seen.first_arrivals(calls, "call_id", batch_no)
+        usage = with_computed(spread(calls), parsed=parse_response("response")).selectExpr(
+            "call_id",
+            "called_at",
+            "coalesce(parsed.model, 'unknown') as model",
+            "coalesce(parsed.usage.total_tokens, 0) as total_tokens",
+            "int(array_contains(parsed.choices.finish_reason, 'length') <=> true) as n_truncated",
+        )
+        fresh = seen.first_arrivals(usage, "call_id", batch_no)
         hourly = fresh.withColumns({"hour_start": hour_start("called_at"), "n_calls": F.lit(1)})
         table.upsert(hourly, str(batch_no))
 
-    calls = stream_table(spark, data_dir, "model_calls")
-    usage = with_computed(calls, parsed=parse_response("response")).selectExpr(
-        "call_id",
-        "called_at",
-        "coalesce(parsed.model, 'unknown') as model",
-        "coalesce(parsed.usage.total_tokens, 0) as total_tokens",
-        "int(array_contains(parsed.choices.finish_reason, 'length') <=> true) as n_truncated",
-    )
-    drain(usage, folder, count)
+    drain(stream_table(spark, data_dir, "model_calls").select("call_id", "called_at", "response"), folder, count)
     return table.read()
 
 

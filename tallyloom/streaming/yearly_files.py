@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.plans.happiness.loading import SCORE, parse_yearly_files
-from tallyloom.sources.delivery import Delivery
+from tallyloom.sources.delivery import Delivery, stream_delivery
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.sources.tables import stream_table
 from tallyloom.storage import output_folder
 from tallyloom.streaming.batches import append_batch, drain
 
@@ -41,7 +40,9 @@ def _pooled(statistics: DataFrame) -> DataFrame:
     )
 
 
-def stream_yearly_file_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_yearly_file_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Append newly landed yearly files to a stored panel, and keep score statistics per year."""
     folder = output_folder(spark, output_dir, "stream_yearly_file_stats")
     table = KeyedTable(spark, f"{folder}/statistics", STATISTICS_SCHEMA, ["year"], F.lit(0), _pooled)
@@ -52,6 +53,6 @@ def stream_yearly_file_stats(spark: SparkSession, data_dir: str, output_dir: str
         append_batch(rejects, f"{folder}/rejected_lines", "reason", batch_no)
         table.upsert(_yearly_statistics(lines), str(batch_no))
 
-    drain(stream_table(spark, data_dir, "csv_files").where("folder = 'yearly'"), folder, take_in)
+    drain(stream_delivery(spark, data_dir, files_dir, "yearly"), folder, take_in)
     deviation = F.sqrt(F.try_divide("squares", F.col("n_scores") - 1))
     return table.read().withColumn("std_score", deviation).drop("squares")

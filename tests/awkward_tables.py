@@ -98,6 +98,7 @@ def csv_files(draw: Random) -> list[tuple]:
         (2, "yearly", "happiness_2023.csv", '"Country;Freedom\nA;1\n'),
         (2, "yearly", "happiness_2024.csv", "\n" + yearly(2)),
         (3, "yearly", "notes.txt", "nothing here"),
+        (3, "archive", "happiness_2019.csv", yearly(20)),
         (3, "resources", "happiness.csv", "Country,Happiness Score\nA,5\n"),
         (4, "resources", "My Happiness 20 20.CSV", 'Country,Happiness Score,GDP per Capita\nA,"5,5",1\nB,6,2\nC,6.5,3'),
         (4, "resources", "line.csv", rides + "1,2,x\n2,4,x\n3,6,x\n,8,4\n4\n"),

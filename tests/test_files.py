@@ -11,8 +11,9 @@ from tallyloom.plans.happiness.study import guided_answers
 from tallyloom.session import with_retries
 from tallyloom.sources.delimited import read_delimited
 from tallyloom.sources.delivery import Delivery, open_delivery
+from tallyloom.streaming import stream_yearly_file_stats
 from tests.awkward_tables import BOM, awkward_tables
-from tests.comparison import tuples
+from tests.comparison import assert_matches_sql, tuples
 
 
 def write(path, text):
@@ -32,12 +33,17 @@ def delivered(tmp_path_factory):
 def test_a_folder_gives_the_rows_of_the_table(spark, delivered, awkward_data, whole_file_bytes):
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 30_000)
-    from_folder = loading.parse_yearly_files(Delivery.from_folder(splitting, delivered, whole_file_bytes))
-    from_table = loading.parse_yearly_files(open_delivery(spark, awkward_data, None))
+    from_folder = loading.parse_yearly_files(Delivery.from_folder(splitting, delivered, "yearly", whole_file_bytes))
+    from_table = loading.parse_yearly_files(open_delivery(spark, awkward_data, None, "yearly"))
     for found, expected in zip(from_folder, from_table):
         assert tuples(found.drop("file_id")) == tuples(expected.drop("file_id"))
 
 
+def test_a_folder_can_be_streamed(spark, delivered, awkward_data):
+    statistics = stream_yearly_file_stats(spark, "unused", files_dir=delivered)
+    assert_matches_sql(statistics, "stream_yearly_file_stats", awkward_data)
+
+
 def test_a_failed_load_is_retried_without_doubling_rows(spark, awkward_data, tmp_path, monkeypatch):
     failures = [OSError("disk went away")]
     write_table = loading.write_table
@@ -87,6 +93,13 @@ def test_exporting_twice_leaves_each_row_once(spark, awkward_data, tmp_path):
     assert pd.concat(parts).set_index("row_id").country.to_dict() == expected
 
 
+def test_an_export_does_not_replace_foreign_files(spark, awkward_data, tmp_path):
+    write(tmp_path / "panel.csv" / "notes.txt", "keep")
+    with pytest.raises(FileExistsError, match="choose another output folder"):
+        happiness.panel_csv_export(spark, awkward_data, str(tmp_path))
+    assert (tmp_path / "panel.csv" / "notes.txt").read_text() == "keep"
+
+
 def test_files_are_found_by_name(spark, awkward_data):
     summaries = csv_tools.csv_column_summaries(spark, awkward_data, file_name="line")
     assert tuples(summaries, "position", "inferred_type", "n", "n_unique", "top", "freq", "mean", "std", "q1") == [

@@ -13,7 +13,7 @@ from tallyloom.models.examples import HOLDOUT
 from tallyloom.models.linear import fit_least_squares
 from tallyloom.models.persistence import SavedModel
 from tallyloom.models.stages import ScaledLogistic, Standardizer
-from tallyloom.models.trees import forest_classifier, tree_classifier
+from tallyloom.models.trees import forest_classifier, predict_by_depth, tree_classifier
 from tallyloom.operators.cleaning import assemble_features
 from tallyloom.plans import assistant, digits, grades, happiness, spam
 from tallyloom.plans.grades.modelling import FEATURE_SETS, POSITIVE_VALUES
@@ -151,6 +151,17 @@ def test_a_tree_recovers_a_planted_rule_of_three_classes(table):
     assert tree_classifier(2).fit(rows).transform(rows).where("predicted != label").isEmpty()
 
 
+def test_the_top_of_a_deep_tree_predicts_like_a_shallow_tree(spark, tiny_data):
+    rows = Emails.read(spark, tiny_data).labelled_vectors()
+    limits = {"stump": 1, "shallow": 3, "deep": None}
+    found = predict_by_depth(rows, rows, limits).toPandas().sort_values("email_id")
+    for name, limit in limits.items():
+        own = found[found.candidate == name]
+        grown = tree_classifier(limit).fit(rows).transform(rows)
+        assert list(zip(own.email_id, own.predicted)) == tuples(grown, "email_id", "predicted")
+        np.testing.assert_allclose(own.groupby("probability").label.transform("mean"), own.probability)
+
+
 def test_classifier_comparison(spark, small_data, tmp_path):
     found = spam.spam_classifier_comparison(spark, small_data, str(tmp_path)).toPandas().set_index("model")
     floors = {"knn_raw": 0.6, "knn_scaled": 0.77, "knn_pca": 0.77, "tree": 0.77}
