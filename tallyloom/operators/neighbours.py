@@ -191,7 +191,9 @@ def _nearest_in_tile(stored: pa.Table, visitors: pa.Table, k: int, metric: Metri
         limits[asking] = np.minimum(limits[asking], kth + _TIE_WIDTHS[metric] / sieve.scale)
         row, column = entries_within(bounds, limits[asking])
         query, candidate = asking[row], held[column]
-        squared = np.square(queries[query] - candidates[candidate]).sum(axis=1)
+        squared = np.empty(len(query))
+        for pairs in query_chunks(len(query), queries.shape[1]):
+            squared[pairs] = np.square(queries[query[pairs]] - candidates[candidate[pairs]]).sum(axis=1)
         cost = -np.round(1 - squared / 2, TIE_DECIMALS) if metric == "cosine" else squared
         best = best_per_query(query, cost, candidate_ids[candidate], k)
         hits.append((query[best], candidate[best], squared[best], cost[best]))

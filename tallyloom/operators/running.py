@@ -198,4 +198,4 @@ def with_position(
 def descending(value: ColumnLike) -> list[Column]:
     """Sort keys for ``order`` that put large numbers first and nulls last."""
     number = column(value)
-    return [number.isNull(), -number]
+    return [number.isNull(), F.lit(0).cast("bigint") - number]

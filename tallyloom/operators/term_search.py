@@ -129,9 +129,10 @@ def _best_in_shard(
     ids = documents["id"].combine_chunks()
     tie = np.argsort(pc.sort_indices(ids, [(field.name, direction) for field in ids.type]))
     ceilings, width = -questions["floor"].to_numpy(), documents.num_rows
+    postings_read = np.bincount(asker, lengths, questions.num_rows)
 
     hits = []
-    for chunk in query_chunks(questions.num_rows, width):
+    for chunk in query_chunks(questions.num_rows, width + postings_read):
         own = slice(*np.searchsorted(asker, [chunk.start, chunk.stop]))
         reads = lengths[own]
         posting = np.arange(reads.sum()) + np.repeat(starts[own] - (reads.cumsum() - reads), reads)

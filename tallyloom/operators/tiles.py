@@ -8,6 +8,7 @@ pairs is ever shuffled. A crowded cell is split on both sides, whatever made it
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tallyloom.frames import broadcast_if_small
 from tallyloom.session import setting
 from tallyloom.storage import checkpoint
 
-# Queries are scored in chunks whose score matrix has at most about this many entries.
+# Queries are scored in chunks whose arrays have at most about this many entries.
 _CHUNK_ENTRIES = 1 << 20
 # Splitting a cell into smaller tiles than this costs more in copies than it gains in parallelism.
 _SMALLEST_TILE_ROWS = 2_048
@@ -74,10 +75,11 @@ def _crowded_cells(stored: DataFrame, visitors: DataFrame, cell: Sequence[str],
     return splits.where("_blocks > 1 or _batches > 1")
 
 
-def query_chunks(n_queries: int, n_stored: int) -> list[slice]:
-    """Cut queries into runs whose scores against ``n_stored`` rows fit the processor's cache."""
-    size = max(1, _CHUNK_ENTRIES // n_stored)
-    return [slice(start, min(start + size, n_queries)) for start in range(0, n_queries, size)]
+def query_chunks(n_queries: int, entries: int | np.ndarray) -> list[slice]:
+    """Cut queries into runs of bounded memory, given how many array ``entries`` each query needs."""
+    run_numbers = np.broadcast_to(entries, n_queries).cumsum() // _CHUNK_ENTRIES
+    starts = np.flatnonzero(np.diff(run_numbers, prepend=-1)).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*starts, n_queries])]
 
 
 def kth_cost_bound(costs: np.ndarray, k: int) -> np.ndarray:

@@ -12,7 +12,11 @@ from tallyloom.plans.happiness.analysis import (
     top_countries_by_year,
 )
 from tallyloom.plans.happiness.loading import happiness_fallback_load, happiness_yearly_load
-from tallyloom.plans.happiness.study import happiness_summary_report, workspace_guided_answers
+from tallyloom.plans.happiness.study import (
+    happiness_merged_profile,
+    happiness_summary_report,
+    workspace_guided_answers,
+)
 from tallyloom.plans.happiness.upkeep import panel_csv_export, panel_names_tidy, panel_revision_upsert
 
 __all__ = [
@@ -20,6 +24,7 @@ __all__ = [
     "happiness_fallback_load",
     "happiness_group_means",
     "happiness_histogram",
+    "happiness_merged_profile",
     "happiness_summary_report",
     "happiness_two_sample_tests",
     "happiness_yearly_load",

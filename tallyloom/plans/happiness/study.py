@@ -9,25 +9,35 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import require_columns, small_table
 from tallyloom.operators.charts import box_stats, histogram, xy_series
-from tallyloom.operators.cleaning import numeric_columns
+from tallyloom.operators.cleaning import (
+    coerce_numeric,
+    normalize_columns,
+    numeric_columns,
+    rename_synonyms,
+    select_numeric,
+)
 from tallyloom.operators.correlation import bonferroni_screen, corr_matrix, pearson_test
-from tallyloom.operators.profile import DESCRIBE_FIGURES, count_distinct, describe, group_mean
-from tallyloom.operators.ranking import list_in_order, rank_groups, top_by_measure
+from tallyloom.operators.profile import DESCRIBE_FIGURES, count_distinct, describe, describe_columns, group_mean
+from tallyloom.operators.ranking import list_in_order, rank_groups, sort_rows, top_by_measure
 from tallyloom.operators.significance import ttest_independent
 from tallyloom.plans.happiness.loading import (
     FACTORS,
+    MERGED_NAME,
     REGION,
     SCORE,
+    WORKSPACE_LAYOUT,
     happiness_fallback_load,
     happiness_yearly_load,
 )
 from tallyloom.session import with_retries
+from tallyloom.sources.delimited import read_delimited
 from tallyloom.sources.sinks import write_reports, write_table
 from tallyloom.storage import output_folder
 
 # The years on either side of the pandemic's start.
 BEFORE_SHIFT, AFTER_SHIFT = 2019, 2020
 
+_FILE_IDS = ["file_id", "workspace_id"]
 _REPORT_SCHEMA = """
     countries bigint, years bigint, mean_score double, median_score double, std_score double,
     top_regions string, bottom_regions string, t double, p double, shift_significant boolean,
@@ -44,7 +54,7 @@ def happiness_summary_report(
     """
     folder = output_folder(spark, output_dir, "happiness_summary_report")
     rows = with_retries(partial(happiness_yearly_load, spark, data_dir, folder, files_dir))
-    measures = numeric_columns(rows, exclude=["file_id", "workspace_id"])
+    measures = numeric_columns(rows, exclude=_FILE_IDS)
     reports = write_reports(
         spark,
         folder,
@@ -75,6 +85,24 @@ def happiness_summary_report(
     return small_table(spark, [record], _REPORT_SCHEMA)
 
 
+def happiness_merged_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, merged_csv: str | None = None
+) -> DataFrame:
+    """Open a merged CSV without a schema and summarise its numeric columns, the most incomplete first.
+
+    Headers and decimal marks are harmonised, so the file may come from elsewhere. Without a
+    ``merged_csv``, the yearly load writes one first.
+    """
+    if merged_csv is None:
+        folder = output_folder(spark, output_dir, "happiness_merged_profile")
+        happiness_yearly_load(spark, data_dir, folder)
+        merged_csv = f"{folder}/{MERGED_NAME}"
+    named = rename_synonyms(normalize_columns(read_delimited(spark, merged_csv)), WORKSPACE_LAYOUT.synonyms)
+    numbers = select_numeric(coerce_numeric(named, protected=["country", REGION]), exclude=_FILE_IDS)
+    summary = describe_columns(numbers, numbers.columns).select("column_name", "n", "n_missing", *DESCRIBE_FIGURES)
+    return sort_rows(summary, "n_missing", "column_name", ascending=False)
+
+
 def guided_answers(
     rows: DataFrame, score: str = SCORE, factor: str = "gdp_per_capita", year: int = 2020, n: int = 5
 ) -> DataFrame:

@@ -37,6 +37,7 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(conf or {}),

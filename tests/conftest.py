@@ -11,13 +11,20 @@ from tallyloom.frames import small_table
 from tallyloom.session import get_session
 from tests.awkward_tables import awkward_tables, write_tables
 
+# The tests run thousands of tiny jobs, whose time goes into starting tasks and compiling code.
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 # Limits small enough that a few dozen rows take the paths meant for hot keys and huge groups.
 TINY_LIMITS = {"sliceRows": 7, "cellRows": 8, "shardRows": 10, "tileRows": 12, "broadcastRows": 2}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = get_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

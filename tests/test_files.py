@@ -119,6 +119,12 @@ def test_one_delimited_file_with_inferred_types(spark, tmp_path):
         read_delimited(spark, str(tmp_path / "other"))
 
 
+def test_a_foreign_merged_file_is_harmonised(spark, tmp_path):
+    write(tmp_path / "merged.csv", 'Country name,Region, Year,Ladder score\r\n1,N,2020,"7,5"\r\n"B\nb",S,2021,n/a\r\n')
+    profile = happiness.happiness_merged_profile(spark, "unused", merged_csv=str(tmp_path / "merged"))
+    assert profile.select("column_name", "n", "mean").collect() == [("happiness_score", 1, 7.5), ("year", 2, 2020.5)]
+
+
 def test_a_corpus_is_read_whole_and_unchanged(spark, tmp_path):
     files = [(0, "top.txt", "x"), (7, "a b%20é.md", f"{BOM} é\r\n🙂\n"), (8, "a.txt", " ")]
     for collection, name, text in files:

@@ -21,12 +21,14 @@ from tests.awkward_tables import SKIPPED_TIME, write_tables
 from tests.comparison import tuples
 
 
-@pytest.fixture(scope="module")
-def many_cells(spark):
+@pytest.fixture(params=[("small_data", 200), ("awkward_data", 20)], ids=["ordinary", "awkward"])
+def divided(request, spark):
+    """A folder of tables, and a session whose limits divide their vectors into many cells."""
+    data, tile_rows = request.param
     session = spark.newSession()
     session.conf.set("spark.tallyloom.cellRows", 16)
-    session.conf.set("spark.tallyloom.tileRows", 200)
-    return session
+    session.conf.set("spark.tallyloom.tileRows", tile_rows)
+    return session, request.getfixturevalue(data)
 
 
 def test_exact_neighbours_with_spaces_folds_and_copies(either_session):
@@ -113,25 +115,28 @@ def recall(found, gaps, ids, other_ids, measure):
     return (gaps[asker, other] <= np.sort(gaps)[asker, 4] + 1e-6).mean()
 
 
-def test_approximate_email_neighbours_are_mostly_true_ones(many_cells, small_data):
-    features, _ = brute_force.complete_emails(small_data)
+def test_approximate_email_neighbours_are_mostly_true_ones(divided):
+    session, data_dir = divided
+    features, _ = brute_force.complete_emails(data_dir)
     scaled = brute_force.z_scores(features.to_numpy())
     gaps = brute_force.distances(scaled, scaled)
     np.fill_diagonal(gaps, np.inf)
-    found = approx_email_neighbours(many_cells, small_data).toPandas()
+    found = approx_email_neighbours(session, data_dir).toPandas()
     assert recall(found, gaps, features.index, features.index, found.distance) >= 0.8
 
 
-def test_approximate_embedding_search_finds_mostly_true_matches(many_cells, small_data):
+def test_approximate_embedding_search_finds_mostly_true_matches(divided):
+    session, data_dir = divided
+
     def directions(name):
-        rows = brute_force.read(small_data, name).dropna(subset="embedding")
+        rows = brute_force.read(data_dir, name).dropna(subset="embedding")
         rows = rows[[len(e) == 32 and np.isfinite(e).all() and e.any() for e in rows.embedding]]
         rows = rows.sort_values(rows.columns[0])
         vectors = np.stack(rows.embedding.tolist()).astype(float)
         return rows.iloc[:, 0].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
     (question_ids, asked), (document_ids, stored) = directions("kb_questions"), directions("kb_documents")
-    found = approx_embedding_search(many_cells, small_data).toPandas()
+    found = approx_embedding_search(session, data_dir).toPandas()
     assert recall(found, -asked @ stored.T, question_ids, document_ids, -found.score) >= 0.9
 
 
