@@ -7,7 +7,8 @@ import platform
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Model
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,7 @@ class SavedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store all stages together, then the metadata, replacing an earlier model."""
-        pipeline = self.model if isinstance(self.model, PipelineModel) else PipelineModel([self.model])
-        pipeline.write().overwrite().save(f"{folder}/{_STAGES}")
+        self.model.write().overwrite().save(f"{folder}/{_STAGES}")
         write_text(spark, f"{folder}/{_METADATA}", json.dumps(self.metadata, indent=2))
 
     @classmethod
@@ -45,7 +45,7 @@ class SavedModel:
         require_path(spark, f"{folder}/{_STAGES}", "saved model", "Run the training job first.")
         require_path(spark, f"{folder}/{_METADATA}", "model metadata", "Run the training job first.")
         metadata = json.loads(read_text(spark, f"{folder}/{_METADATA}"))
-        return cls(PipelineModel.load(f"{folder}/{_STAGES}"), metadata)
+        return cls(DefaultParamsReader.loadParamsInstance(f"{folder}/{_STAGES}", spark), metadata)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``scorable``, ``probability`` and ``predicted`` to a table or stream.

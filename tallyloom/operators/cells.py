@@ -58,13 +58,24 @@ class Cells:
 
         return F.arrow_udf(nearest, "int")("space", "vector") if self.divided_spaces else F.lit(0)
 
+    def distance_to(self, other_cell: str) -> Column:
+        """A lower bound on the distance from a row, which lies in its ``cell``, to anything in another."""
+
+        def bound(space: pa.Array, vector: pa.Array, cell: pa.Array, other: pa.Array) -> pa.Array:
+            homes, others, found = cell.to_numpy(), other.to_numpy(), np.zeros(len(space))
+            for rows, points, centres in self._runs(space, vector):
+                found[rows] = _border_distances(points, homes[rows], centres)[np.arange(len(rows)), others[rows]]
+            return pa.array(found)
+
+        return F.arrow_udf(bound, "double")("space", "vector", "cell", other_cell)
+
     def within(self, radius: Column) -> Column:
         """Each ``bundle`` with the ``mask`` of its cells that lie near a row, other than the row's ``cell``."""
 
         def reachable(space: pa.Array, vector: pa.Array, cell: pa.Array, reach: pa.Array) -> pa.Array:
             homes, radii, found = cell.to_numpy(), reach.to_numpy(), []
             for rows, points, centres in self._runs(space, vector):
-                near = border_distances(points, homes[rows], centres) <= radii[rows, None]
+                near = _border_distances(points, homes[rows], centres) <= radii[rows, None]
                 near[np.arange(len(rows)), homes[rows]] = False
                 padded = np.pad(near, ((0, 0), (0, -len(centres) % CELLS_PER_BUNDLE)))
                 masks = np.packbits(padded, axis=1, bitorder="little").view("<u4")
@@ -93,7 +104,7 @@ def as_points(vectors: pa.Array | pa.ChunkedArray, by_direction: bool) -> np.nda
     return points / np.linalg.norm(points, axis=1, keepdims=True) if by_direction else points
 
 
-def border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A lower bound on the distance from each point to anything in each cell.
 
     It is the distance to the plane halfway between the point's home centre and the cell's centre,

@@ -14,29 +14,20 @@ Tables of vectors have the columns ``id`` (bigint) and ``vector`` (finite number
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import TIE_DECIMALS
-from tallyloom.operators.cells import CELLS_PER_BUNDLE, Cells, as_points, border_distances
+from tallyloom.operators.cells import CELLS_PER_BUNDLE, Cells
 from tallyloom.operators.ranking import top_per_group
-from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, meet_in_tiles, query_chunks
+from tallyloom.operators.tile_distances import HIT_SCHEMA, TIE_WIDTHS, Metric, nearest_in_tile
+from tallyloom.operators.tiles import meet_in_tiles
 from tallyloom.storage import checkpoint
 
-Metric = Literal["euclidean", "cosine"]
-
-# How far apart the squared distances of two tied neighbours can be; cosines tie once rounded.
-_TIE_WIDTHS = {"euclidean": 0.0, "cosine": 4 * 10.0**-TIE_DECIMALS}
 _CALIBRATION_QUERIES = 1_000
-_BLOCK_ROWS = 4_096
-_HITS = "space bigint, id bigint, neighbour_id bigint, neighbour_cell int, squared double, cost double"
+_EVERY_CELL = -1
 _QUERY = ["space", "id"]
 
 
@@ -52,8 +43,8 @@ class NeighbourIndex:
     @classmethod
     def build(cls, candidates: DataFrame, k: int, metric: Metric = "euclidean") -> NeighbourIndex:
         """Index the candidates. Under the cosine metric no vector may be all zeros."""
-        if metric not in _TIE_WIDTHS:
-            raise ValueError(f"Unknown metric {metric!r}; choose one of {list(_TIE_WIDTHS)}.")
+        if metric not in TIE_WIDTHS:
+            raise ValueError(f"Unknown metric {metric!r}; choose one of {list(TIE_WIDTHS)}.")
         # Ties go to the smaller id, so only the first k of many equal vectors can ever be found.
         copies = [F.xxhash64("space", "vector"), "space", "fold", "vector"]
         vectors = checkpoint(top_per_group(_standard_form(candidates), copies, ["id"], k).drop("rank"))
@@ -69,7 +60,7 @@ class NeighbourIndex:
         found; every query still gets ``k`` results, and their distances are exact.
         """
         homed = checkpoint(_standard_form(queries).withColumn("cell", self.cells.home()))
-        unlimited = homed.withColumns({"limit": F.lit(math.inf), "mask": F.lit(-1)})
+        unlimited = homed.withColumns({"limit": F.lit(math.inf), "mask": F.lit(_EVERY_CELL)})
         found = self._best(self._scan(unlimited, "cell"))
         if self.cells.divided_spaces:
             found = checkpoint(found)
@@ -81,8 +72,8 @@ class NeighbourIndex:
 
     def _scan(self, visits: DataFrame, unit: str) -> DataFrame:
         stored = self.vectors.withColumn("bundle", F.expr(f"cell div {CELLS_PER_BUNDLE}"))
-        kernel = partial(_nearest_in_tile, k=self.k, metric=self.metric)
-        return meet_in_tiles(stored, visits, ["space", unit], kernel, _HITS)
+        kernel = partial(nearest_in_tile, k=self.k, metric=self.metric)
+        return meet_in_tiles(stored, visits, ["space", unit], kernel, HIT_SCHEMA)
 
     def _best(self, hits: DataFrame) -> DataFrame:
         return top_per_group(hits, ["id", "space"], ["cost", "neighbour_id"], self.k)
@@ -91,7 +82,7 @@ class NeighbourIndex:
         """The queries of divided spaces, with the squared distance that a neighbour has to beat."""
         last = found.where(F.col("rank") == self.k).select(*_QUERY, F.col("squared").alias("limit"))
         divided = homed.where(F.col("space").isin(*self.cells.divided_spaces))
-        limit = F.coalesce(F.col("limit") + _TIE_WIDTHS[self.metric], F.lit(math.inf))
+        limit = F.coalesce(F.col("limit") + TIE_WIDTHS[self.metric], F.lit(math.inf))
         return divided.join(last, _QUERY, "left").withColumn("limit", limit)
 
     def _widened(self, found: DataFrame, limited: DataFrame, reach: float) -> DataFrame:
@@ -105,14 +96,9 @@ class NeighbourIndex:
         """The least share of the radius that finds ``recall`` of a sample's true neighbours."""
         sample = checkpoint(limited.sample(_CALIBRATION_QUERIES / max(limited.count(), _CALIBRATION_QUERIES), 0))
         exact = self._widened(found.join(sample, _QUERY, "left_semi"), sample, 1.0)
-        cells_needed = exact.groupBy(_QUERY).agg(F.collect_list("neighbour_cell").alias("needed"))
-        shares = [0.0]
-        for query in sample.where("limit > 0").join(cells_needed, _QUERY).collect():
-            centres = self.cells.centres.value[query.space][[query.cell, *query.needed]]
-            point = as_points(pa.array([query.vector]), self.cells.by_direction)
-            borders = border_distances(point, np.array([0]), centres)
-            shares.extend(borders[0, 1:] / math.sqrt(query.limit))
-        return float(np.quantile(shares, recall, method="higher"))
+        needed = self.cells.distance_to("neighbour_cell") / F.sqrt("limit")
+        shares = exact.join(sample.where("limit > 0"), _QUERY).select(needed.alias("share"))
+        return shares.agg(F.percentile_approx("share", recall)).first()[0] or 0.0
 
 
 def knn_join(queries: DataFrame, candidates: DataFrame, k: int, metric: Metric = "euclidean") -> DataFrame:
@@ -136,72 +122,3 @@ def _standard_form(rows: DataFrame) -> DataFrame:
         F.col("id").cast("bigint"),
         "vector",
     )
-
-
-@dataclass(frozen=True)
-class _Sieve:
-    """Single-precision factors whose product is a lower bound on the squared distances of a tile.
-
-    A query's true figure exceeds the bound by at most its ``slack`` and a share ``error`` of it.
-    Everything is in units of ``scale``.
-    """
-
-    queries: np.ndarray
-    candidates: np.ndarray
-    slack: np.ndarray
-    error: float
-    scale: float
-
-    @classmethod
-    def of(cls, queries: np.ndarray, candidates: np.ndarray) -> _Sieve:
-        both = np.concatenate([queries, candidates]) - np.median(candidates[:101], axis=0)
-        unit = np.abs(both).max() or 1.0
-        both /= unit
-        rounding = (both.shape[1] + 8) * float(np.finfo(np.float32).eps)
-        norms = np.square(both).sum(axis=1)
-        lowered, ones, split = norms * (1 - rounding) - 1e-35, np.ones(len(both)), len(queries)
-        left = np.column_stack([-2 * both[:split], lowered[:split], ones[:split]]).astype(np.float32)
-        right = np.column_stack([both[split:], ones[split:], lowered[split:]]).astype(np.float32)
-        return cls(left, right, 8 * rounding * norms[:split] + 1e-34, 8 * rounding, unit * unit)
-
-
-def _blocks(stored: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of visitors and of stored rows that together cover every cell each visitor asks for."""
-    cells, masks = stored["cell"].to_numpy(), visitors["mask"].to_numpy()
-    for cell in np.unique(cells).tolist():
-        members, asking = np.flatnonzero(cells == cell), np.flatnonzero(masks >> cell % CELLS_PER_BUNDLE & 1)
-        for held in np.array_split(members, math.ceil(len(members) / _BLOCK_ROWS)):
-            yield from ((asking[chunk], held) for chunk in query_chunks(len(asking), len(held)))
-
-
-def _nearest_in_tile(stored: pa.Table, visitors: pa.Table, k: int, metric: Metric) -> pa.Table:
-    """Rule out most pairs by a fast matrix product, then measure the few that remain exactly."""
-    candidates, queries = (as_points(side["vector"], metric == "cosine") for side in (stored, visitors))
-    candidate_ids, candidate_folds = stored["id"].to_numpy(), stored["fold"].to_numpy()
-    query_folds, has_folds = visitors["fold"].to_numpy(), visitors["fold"].null_count < len(queries)
-    sieve = _Sieve.of(queries, candidates)
-    limits = visitors["limit"].to_numpy() / sieve.scale
-
-    hits = []
-    for asking, held in _blocks(stored, visitors):
-        bounds = sieve.queries[asking] @ sieve.candidates[held].T
-        if has_folds:
-            np.putmask(bounds, query_folds[asking, None] == candidate_folds[held], np.inf)
-        kth = (kth_cost_bound(bounds, k) + sieve.slack[asking]) * (1 + sieve.error)
-        limits[asking] = np.minimum(limits[asking], kth + _TIE_WIDTHS[metric] / sieve.scale)
-        row, column = entries_within(bounds, limits[asking])
-        query, candidate = asking[row], held[column]
-        squared = np.empty(len(query))
-        for pairs in query_chunks(len(query), queries.shape[1]):
-            squared[pairs] = np.square(queries[query[pairs]] - candidates[candidate[pairs]]).sum(axis=1)
-        cost = -np.round(1 - squared / 2, TIE_DECIMALS) if metric == "cosine" else squared
-        best = best_per_query(query, cost, candidate_ids[candidate], k)
-        hits.append((query[best], candidate[best], squared[best], cost[best]))
-    if not hits:
-        return pa.table({})
-
-    query, candidate, squared, cost = map(np.concatenate, zip(*hits))
-    best = best_per_query(query, cost, candidate_ids[candidate], k)
-    asked, near = visitors.select(_QUERY).take(query[best]), stored.select(["id", "cell"]).take(candidate[best])
-    names = [*_QUERY, "neighbour_id", "neighbour_cell", "squared", "cost"]
-    return pa.table([*asked.columns, *near.columns, squared[best], cost[best]], names)

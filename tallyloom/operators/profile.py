@@ -214,5 +214,5 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def class_balance(rows: DataFrame, label: str) -> DataFrame:
     """The count ``n`` and ``share`` of each class."""
     require_columns(rows, [label])
-    counts = rows.dropna(subset=[label]).groupBy(label).agg(F.count("*").alias("n"))
+    counts = checkpoint(rows.dropna(subset=[label]).groupBy(label).agg(F.count("*").alias("n")))
     return counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())

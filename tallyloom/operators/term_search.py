@@ -13,6 +13,8 @@ Both tables have a ``collection_id``, an ``id``, and the parallel arrays ``terms
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -28,70 +30,78 @@ from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_b
 from tallyloom.session import setting
 from tallyloom.storage import checkpoint
 
+_VECTOR = ["collection_id", "id", "terms", "weights"]
 _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 # The questions that use one term of one collection are spread over this many join keys.
 _TERM_SALTS = 16
 
 
-def top_documents(
-    questions: DataFrame, documents: DataFrame, k: int, greatest_id_wins: bool = False
-) -> DataFrame:
+def top_documents(questions: DataFrame, documents: DataFrame, k: int, greatest_id_wins: bool = False) -> DataFrame:
     """Each question's ``k`` best documents with a score above 0.
 
     Returns the question's ``id``, ``rank``, the ``document`` id and ``score``. Scores that agree to
     nine decimals go to the smaller document id, or with ``greatest_id_wins`` to the greater.
     """
-    preferred = F.desc if greatest_id_wins else F.asc
-    vector = ["collection_id", "id", "terms", "weights"]
-    questions = checkpoint(questions.select(*vector))
-    # Of many equal documents, only the k that win ties can ever be returned.
-    copies = [F.xxhash64("terms"), "collection_id", "terms", "weights"]
-    distinct = top_per_group(documents.select(*vector), copies, [preferred("id")], k)
-    documents = checkpoint(distinct.drop("rank"))
-
-    shard_counts = F.ceil(F.count("*") / setting(documents.sparkSession, "shardRows"))
-    sharded = checkpoint(documents.groupBy("collection_id").agg(shard_counts.alias("shard")).where("shard > 1"))
-    # A collection that fits one shard has shard 0, and the shards of the others count from 1.
-    shards = documents.join(broadcast_if_small(sharded), "collection_id", "left").withColumn(
-        "shard", F.coalesce(F.pmod(F.hash("id"), "shard") + 1, F.lit(0))
-    )
-
-    question_type, document_type = (dict(rows.dtypes)["id"] for rows in (questions, documents))
-    schema = f"id {question_type}, document {document_type}, score double, cost double"
-    kernel = partial(_best_in_shard, k=k, greatest_id_wins=greatest_id_wins)
-
-    def scan(visits: DataFrame) -> DataFrame:
-        return meet_in_tiles(shards, visits, ["collection_id", "shard"], kernel, schema)
-
-    def best(hits: DataFrame) -> DataFrame:
-        return top_per_group(hits, ["id"], ["cost", preferred("document")], k)
-
-    unrouted = {"shard": F.lit(0).cast("bigint"), "floor": F.lit(0.0)}
-    if sharded.isEmpty():
-        return best(scan(questions.withColumns(unrouted))).drop("cost")
-
-    bounds = checkpoint(_score_bounds(questions, shards.where("shard > 0")))
-    first = first_per_group(bounds, ["id"], [F.desc("bound"), "shard"])
-    first = checkpoint(first.select("id", F.col("shard").alias("first")))
-    opening = questions.join(first, "id", "left").withColumns(unrouted)
-    found = checkpoint(best(scan(opening.withColumn("shard", F.coalesce("first", "shard")))))
-
-    floors = found.where(F.col("rank") == k).select("id", F.col("score").alias("floor"))
-    further = checkpoint(
-        bounds.join(first, "id")
-        .join(floors, "id", "left")
-        .fillna({"floor": 0.0})
-        .where(f"shard != first and bound >= floor - {_TIE_WIDTH}")
-    )
-    later = scan(questions.join(further, "id"))
-    return best(found.drop("rank").unionByName(later)).drop("cost")
-
-
-def _score_bounds(questions: DataFrame, shards: DataFrame) -> DataFrame:
+    shards = _Shards.of(documents.select(_VECTOR), k, greatest_id_wins)
+    questions = checkpoint(questions.select(_VECTOR))
+    if shards.any_divided:
+        return _routed_search(questions, shards).drop("cost")
+    return shards.best(shards.scan(questions.selectExpr("*", "0L as shard", "0D as floor"))).drop("cost")
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """Documents with their ``shard``: 0 in a collection that fits one, else counted from 1."""
+
+    documents: DataFrame
+    any_divided: bool
+    k: int
+    greatest_id_wins: bool
+
+    @classmethod
+    def of(cls, documents: DataFrame, k: int, greatest_id_wins: bool) -> _Shards:
+        # Of many equal documents, only the k that win ties can ever be returned.
+        copies = [F.xxhash64("terms"), "collection_id", "terms", "weights"]
+        winners_first = F.desc("id") if greatest_id_wins else F.asc("id")
+        distinct = checkpoint(top_per_group(documents, copies, [winners_first], k).drop("rank"))
+
+        needed = F.ceil(F.count("*") / setting(documents.sparkSession, "shardRows")).alias("n_shards")
+        divided = checkpoint(distinct.groupBy("collection_id").agg(needed).where("n_shards > 1"))
+        shard = F.coalesce(F.pmod(F.hash("id"), "n_shards") + 1, F.lit(0)).alias("shard")
+        sharded = distinct.join(broadcast_if_small(divided), "collection_id", "left").select(*_VECTOR, shard)
+        return cls(sharded, not divided.isEmpty(), k, greatest_id_wins)
+
+    def scan(self, visits: DataFrame) -> DataFrame:
+        """Each visiting question's best documents in its ``shard`` that reach its ``floor``."""
+        question_type, document_type = (dict(rows.dtypes)["id"] for rows in (visits, self.documents))
+        schema = f"id {question_type}, document {document_type}, score double, cost double"
+        kernel = partial(_best_in_shard, k=self.k, greatest_id_wins=self.greatest_id_wins)
+        return meet_in_tiles(self.documents, visits, ["collection_id", "shard"], kernel, schema)
+
+    def best(self, hits: DataFrame) -> DataFrame:
+        """Merge the hits of several shards."""
+        winners_first = F.desc("document") if self.greatest_id_wins else F.asc("document")
+        return top_per_group(hits, ["id"], ["cost", winners_first], self.k)
+
+
+def _routed_search(questions: DataFrame, shards: _Shards) -> DataFrame:
+    """Visit each question's most promising shard, then those that could still improve on it."""
+    bounds = checkpoint(_score_bounds(questions, shards.documents.where("shard > 0")))
+    openings = checkpoint(first_per_group(bounds, ["id"], [F.desc("bound"), "shard"]).select("id", "shard"))
+    first_visits = questions.join(openings, "id", "left").fillna({"shard": 0}).withColumn("floor", F.lit(0.0))
+    found = checkpoint(shards.best(shards.scan(first_visits)))
+
+    floors = found.where(F.col("rank") == shards.k).select("id", F.col("score").alias("floor"))
+    progress = openings.withColumnRenamed("shard", "visited").join(floors, "id", "left").fillna({"floor": 0.0})
+    promising = checkpoint(bounds.join(progress, "id").where(f"shard != visited and bound >= floor - {_TIE_WIDTH}"))
+    return shards.best(found.drop("rank").unionByName(shards.scan(questions.join(promising, "id"))))
+
+
+def _score_bounds(questions: DataFrame, documents: DataFrame) -> DataFrame:
     """The most that each question could score in each shard with which it shares a term."""
     entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
     peaks = (
-        shards.select("collection_id", "shard", entries)
+        documents.select("collection_id", "shard", entries)
         .groupBy("collection_id", "term", "shard")
         .agg(F.max("weight").alias("peak"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_TERM_SALTS - 1))))
@@ -111,47 +121,45 @@ def _entries(vectors: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return pc.list_parent_indices(terms).to_numpy(), terms.flatten(), weights.flatten().to_numpy()
 
 
-def _best_in_shard(
-    documents: pa.Table, questions: pa.Table, k: int, greatest_id_wins: bool
-) -> pa.Table:
+def _score_matrices(documents: pa.Table, questions: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of questions, each with its scores against all documents, summed from posting lists."""
     asker, asked_terms, asked_weights = _entries(questions)
     holder, held_terms, held_weights = _entries(documents)
-    # Posting lists for just the terms that these questions use.
+
+    # Sorting the documents' entries by term gives every asked term one stretch of postings.
     vocabulary = asked_terms.dictionary_encode()
     held_codes = pc.index_in(held_terms, vocabulary.dictionary).fill_null(-1).to_numpy()
-    postings = np.argsort(held_codes, kind="stable")
-    list_starts = np.searchsorted(held_codes[postings], np.arange(len(vocabulary.dictionary) + 1))
-    holder, held_weights = holder[postings], held_weights[postings]
-    asked_codes = vocabulary.indices.to_numpy()
-    starts, lengths = list_starts[asked_codes], np.diff(list_starts)[asked_codes]
-
-    direction = "descending" if greatest_id_wins else "ascending"
-    ids = documents["id"].combine_chunks()
-    tie = np.argsort(pc.sort_indices(ids, [(field.name, direction) for field in ids.type]))
-    ceilings, width = -questions["floor"].to_numpy(), documents.num_rows
-    postings_read = np.bincount(asker, lengths, questions.num_rows)
+    by_term = np.argsort(held_codes, kind="stable")
+    holder, held_weights, held_codes = holder[by_term], held_weights[by_term], held_codes[by_term]
+    starts = np.searchsorted(held_codes, vocabulary.indices, side="left")
+    lengths = np.searchsorted(held_codes, vocabulary.indices, side="right") - starts
+
+    width = documents.num_rows
+    for run in query_chunks(questions.num_rows, width + np.bincount(asker, lengths, questions.num_rows)):
+        asked = np.arange(*np.searchsorted(asker, [run.start, run.stop]))
+        entry = np.repeat(asked, lengths[asked])
+        place_in_list = np.arange(len(entry)) - np.repeat(lengths[asked].cumsum() - lengths[asked], lengths[asked])
+        posting = starts[entry] + place_in_list
+        slot = (asker[entry] - run.start) * width + holder[posting]
+        totals = np.bincount(slot, asked_weights[entry] * held_weights[posting], (run.stop - run.start) * width)
+        yield run, totals.astype(float, copy=False).reshape(-1, width)
+
+
+def _best_in_shard(documents: pa.Table, questions: pa.Table, k: int, greatest_id_wins: bool) -> pa.Table:
+    ids, direction = documents["id"].combine_chunks(), "descending" if greatest_id_wins else "ascending"
+    tie_order = np.argsort(pc.sort_indices(ids, [(field.name, direction) for field in ids.type]))
+    floors = questions["floor"].to_numpy()
 
     hits = []
-    for chunk in query_chunks(questions.num_rows, width + postings_read):
-        own = slice(*np.searchsorted(asker, [chunk.start, chunk.stop]))
-        reads = lengths[own]
-        posting = np.arange(reads.sum()) + np.repeat(starts[own] - (reads.cumsum() - reads), reads)
-        slots = np.repeat((asker[own] - chunk.start) * width, reads) + holder[posting]
-        gains = np.repeat(asked_weights[own], reads) * held_weights[posting]
-        totals = np.bincount(slots, -gains, (chunk.stop - chunk.start) * width)
-        costs = totals.astype(float, copy=False).reshape(-1, width)
-        cuts = np.minimum(kth_cost_bound(costs, k), ceilings[chunk]) + _TIE_WIDTH
-        question, document = entries_within(costs, np.minimum(cuts, -np.finfo(float).tiny))
-        score = -costs[question, document]
-        best = best_per_query(question, -np.round(score, TIE_DECIMALS), tie[document], k)
-        hits.append((question[best] + chunk.start, document[best], score[best]))
-
-    question, document, score = map(np.concatenate, zip(*hits))
-    return pa.table(
-        {
-            "id": questions["id"].take(question),
-            "document": ids.take(document),
-            "score": score,
-            "cost": -np.round(score, TIE_DECIMALS),
-        }
-    )
+    for run, scores in _score_matrices(documents, questions):
+        costs = -scores
+        ceilings = np.minimum(kth_cost_bound(costs, k), -floors[run]) + _TIE_WIDTH
+        question, document = entries_within(costs, np.minimum(ceilings, -np.finfo(float).tiny))
+        score = scores[question, document]
+        cost = -np.round(score, TIE_DECIMALS)
+        best = best_per_query(question, cost, tie_order[document], k)
+        hits.append((question[best] + run.start, document[best], score[best], cost[best]))
+
+    question, document, score, cost = map(np.concatenate, zip(*hits))
+    matched = {"id": questions["id"].take(question), "document": ids.take(document)}
+    return pa.table(matched | {"score": score, "cost": cost})

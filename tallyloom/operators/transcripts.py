@@ -72,7 +72,8 @@ def tool_events(messages: DataFrame) -> DataFrame:
     is_result = F.col("role") == "tool"
     calls = F.when(F.col("role") == "assistant", F.col("tool_calls"))
     return (
-        messages.where((is_result & F.col("tool_call_id").isNotNull()) | (F.array_size(calls) > 0))
+        messages.where(F.col("role").isin("assistant", "tool"))
+        .where(F.when(is_result, F.col("tool_call_id").isNotNull()).otherwise(F.array_size(calls) > 0))
         .select("*", F.posexplode_outer(calls).alias("call_no", "call"))
         .withColumns(
             {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import with_computed
@@ -20,10 +20,9 @@ SENTIMENTS = ("positive", "negative", "mixed")
 OTHER = "other"
 
 
-def distinct_calls(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
-    """Every logged call once, of the given tasks or of all."""
-    calls = read_table(spark, data_dir, "model_calls")
-    return (calls.where(F.col("task").isin(*tasks)) if tasks else calls).dropDuplicates(["call_id"])
+def distinct_calls(spark: SparkSession, data_dir: str, condition: Column | str = "true") -> DataFrame:
+    """Every logged call that meets the condition, once."""
+    return read_table(spark, data_dir, "model_calls").where(condition).dropDuplicates(["call_id"])
 
 
 def requests_for(calls: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def batch_text_generation(
     Running again with the same ``output_dir`` sends only what is still unanswered.
     """
     folder = output_folder(spark, output_dir, "batch_text_generation")
-    pending = requests_for(distinct_calls(spark, data_dir).where(F.col("response").isNull()))
+    pending = requests_for(distinct_calls(spark, data_dir, "response is null"))
     answered = generate(pending, "call_id", model, f"{folder}/replies")
     return write_table(answered.select("call_id", "task", "model", "reply", "error"), f"{folder}/calls")
 
@@ -59,7 +58,7 @@ def completion_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_replies_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse structured sentiment replies into columns, keeping malformed ones for inspection."""
     replies = parse_replies(
-        distinct_calls(spark, data_dir, "sentiment_json"),
+        distinct_calls(spark, data_dir, "task = 'sentiment_json'"),
         strip(first_reply("response")),
         "sentiment string, confidence double, reason string",
     )
@@ -72,7 +71,7 @@ def bullet_rewrite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``was_submitted`` tells whether the model's "original" really was one of the call's bullets.
     """
     replies = parse_replies(
-        distinct_calls(spark, data_dir, "rewrite"),
+        distinct_calls(spark, data_dir, "task = 'rewrite'"),
         first_reply("response"),
         "array<struct<original: string, improved: string>>",
     )
@@ -89,7 +88,7 @@ def bullet_rewrite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sentiment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of human label against the model's one-word reply, per number of examples shown."""
-    labelled = distinct_calls(spark, data_dir, "sentiment").where(F.col("human_label").isin(*SENTIMENTS))
+    labelled = distinct_calls(spark, data_dir, (F.col("task") == "sentiment") & F.col("human_label").isin(*SENTIMENTS))
     replies = with_computed(labelled, reply=F.lower(strip(first_reply("response"))))
     reply = F.col("reply")
     judged = replies.where(reply.isNotNull()).withColumn(

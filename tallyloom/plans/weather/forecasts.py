@@ -40,12 +40,10 @@ def distinct_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_day_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each forecast by the good-for-running rule, with Fahrenheit and a formatted issue time.
 
-    Also writes the count and share of both classes.
+    Stores the labelled days, and the count and share of both classes.
     """
     days = rule_label(distinct_forecasts(spark, data_dir), GOOD_FOR_RUNNING, "good_for_running")
-    folder = output_folder(spark, output_dir, "running_day_labels")
-    write_table(class_balance(days, "good_for_running"), f"{folder}/class_balance")
-    return days.select(
+    labelled = days.select(
         "forecast_id",
         "location_id",
         "forecast_date",
@@ -53,6 +51,10 @@ def running_day_labels(spark: SparkSession, data_dir: str, output_dir: str | Non
         fahrenheit("temperature_2m_max").alias("max_fahrenheit"),
         clock_text("issued_at").alias("issued_text"),
     )
+    folder = output_folder(spark, output_dir, "running_day_labels")
+    stored = write_table(labelled, f"{folder}/labelled_days")
+    write_table(class_balance(stored, "good_for_running"), f"{folder}/class_balance")
+    return stored
 
 
 def measure_summary_flow(spark: SparkSession, data_dir: str) -> DataFrame:

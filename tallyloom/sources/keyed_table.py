@@ -40,6 +40,11 @@ class KeyedTable:
     partition: Column
     merge: Callable[[DataFrame], DataFrame]
 
+    @property
+    def columns(self) -> list[str]:
+        """The stored columns; a batch's other columns are ignored."""
+        return StructType.fromDDL(self.schema).names
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions."""
         current = self._current_folders()
@@ -57,7 +62,7 @@ class KeyedTable:
         if self.has_batch(name):
             log.info("Batch %s is already in %s", name, self.path)
             return
-        changes = checkpoint(self.merge(batch.select(*StructType.fromDDL(self.schema).names)))
+        changes = checkpoint(self.merge(batch.select(self.columns)))
         touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
         stored = self.read(touched)
         merged = self.merge(changes.unionByName(stored)) if stored.inputFiles() else changes

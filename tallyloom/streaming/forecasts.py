@@ -33,6 +33,6 @@ def stream_forecast_verdicts(
     table = KeyedTable(
         spark, f"{folder}/verdicts", VERDICT_SCHEMA, VERDICT_KEY, month_of("forecast_date"), newest
     )
-    verdicts = with_verdicts(stream_table(spark, data_dir, "weather_forecasts"), saved)
-    drain(verdicts.where("scorable"), folder, lambda batch, number: table.upsert(batch, str(number)))
+    scored = with_verdicts(stream_table(spark, data_dir, "weather_forecasts"), saved).where("scorable")
+    drain(scored.select(table.columns), folder, lambda batch, number: table.upsert(batch, str(number)))
     return table.read()

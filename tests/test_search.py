@@ -5,13 +5,17 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
+from tallyloom.functions.arrays import from_matrix
 from tallyloom.models.term_vectors import embed_texts, learn_term_vectors
 from tallyloom.operators.neighbours import knn_join, knn_self_join
 from tallyloom.operators.retrieval import PassageIndex, chunk_documents
 from tallyloom.operators.term_search import top_documents
+from tallyloom.operators.tile_distances import nearest_in_tile
 from tallyloom.operators.tiles import meet_in_tiles
 from tallyloom.plans.knowledge import approx_embedding_search, semantic_passage_embedding
 from tallyloom.plans.spam import approx_email_neighbours
@@ -47,6 +51,21 @@ def test_exact_neighbours_with_spaces_folds_and_copies(either_session):
     assert tuples(knn_join(rows, rows, 4), "id", "rank", "neighbour_id", "distance") == expected
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 40), st.integers(-9, 0), st.integers(0, 25))
+def test_the_single_precision_sieve_loses_no_neighbour(seed, width, finest, coarsest):
+    draw = np.random.default_rng(seed)
+    clumps = draw.normal(size=(6, width)) * 10.0 ** draw.integers(0, coarsest + 1, (6, 1))
+    points = clumps[draw.integers(0, 6, 200)] + draw.integers(-3, 4, (200, width)) * 10.0**finest
+    constants = {"space": 0, "cell": 0, "mask": 1, "limit": np.inf}
+    tile = pa.table(
+        {"id": range(200), "vector": from_matrix(points), "fold": pa.nulls(200, pa.int32())}
+        | {name: [value] * 200 for name, value in constants.items()}
+    )
+    expected = np.square(points[:, None] - points).sum(axis=2).argsort(kind="stable")[:, :3]
+    assert nearest_in_tile(tile, tile, 3, "euclidean")["neighbour_id"].to_pylist() == expected.ravel().tolist()
+
+
 def test_a_row_is_never_its_own_neighbour(table):
     rows = table([(number, [1.0]) for number in range(6)] + [(6, [2.0])], "id bigint, vector array<double>")
     found = tuples(knn_self_join(rows, 2), "id", "neighbour_id")
