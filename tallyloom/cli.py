@@ -37,6 +37,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             needed = default is inspect.Parameter.empty
             command.add_argument(option, nargs=2, metavar=("URL", "NAME"), required=needed, help="chat endpoint")
             command.add_argument("--key-variable", help="environment variable that holds its API key")
+        elif isinstance(default, bool):
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, tuple):
             command.add_argument(option, nargs="+", default=default)
         else:

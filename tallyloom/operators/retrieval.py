@@ -208,32 +208,33 @@ def assemble_context(questions: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def evaluate_answers(
-    questions: DataFrame, answer: str, hits: DataFrame, documents: DataFrame, pass_mark: float = 0.5
+    questions: DataFrame, answer: str, sources: DataFrame, depths: Sequence[int], pass_mark: float = 0.5
 ) -> DataFrame:
     """Score each question's ``answer`` by word overlap, a lexical stand-in for a model judge.
 
-    ``faithfulness`` is the share of the answer's keywords found in the documents it retrieved
-    (``hits``), and ``relevancy`` the share of the question's keywords found in the answer.
+    ``sources`` holds each question's top hits with ``rank`` and ``text``. There is one row per
+    question and ``depth``: ``faithfulness`` is the share of the answer's keywords found in that many
+    sources, and ``relevancy`` the share of the question's keywords found in the answer.
     """
 
     def keywords(text: str) -> Column:
         return F.array_remove(keyword_tokens(text), "")
 
-    support = (
-        hits.join(documents.select("document_id", keywords("text").alias("tokens")), "document_id")
-        .groupBy("question_id")
-        .agg(F.flatten(F.collect_list("tokens")).alias("supported"))
-    )
-    tokenised = with_computed(questions, asked=keywords("text"), said=keywords(answer))
-
-    def covered(tokens: str, by: str) -> Column:
+    def covered(tokens: str, by: Column) -> Column:
         return share(F.array_size(F.array_intersect(tokens, by)), F.array_size(tokens))
 
-    scores = tokenised.join(support, "question_id", "left").select(
-        "question_id",
-        "collection_id",
-        covered("said", "supported").alias("faithfulness"),
-        covered("asked", "said").alias("relevancy"),
+    support = sources.groupBy("question_id").agg(list_in_order(keywords("text")).alias("support"))
+    scores = (
+        with_computed(questions, asked=keywords("text"), said=keywords(answer))
+        .join(support, "question_id", "left")
+        .withColumn("depth", F.explode(F.lit(list(depths))))
+        .select(
+            "question_id",
+            "collection_id",
+            "depth",
+            covered("said", F.flatten(F.slice("support", 1, "depth"))).alias("faithfulness"),
+            covered("asked", F.col("said")).alias("relevancy"),
+        )
     )
     return scores.withColumns(
         {"faithful": F.col("faithfulness") >= pass_mark, "relevant": F.col("relevancy") >= pass_mark}

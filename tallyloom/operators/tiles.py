@@ -7,6 +7,7 @@ pairs is ever shuffled. A crowded cell is split on both sides, whatever made it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -23,7 +24,7 @@ from tallyloom.storage import checkpoint
 _CHUNK_ENTRIES = 1 << 20
 # Splitting a cell into smaller tiles than this costs more in copies than it gains in parallelism.
 _SMALLEST_TILE_ROWS = 2_048
-_TILES_PER_TASK = 3
+_TILES_PER_PARTITION = 4
 
 
 def meet_in_tiles(
@@ -38,9 +39,7 @@ def meet_in_tiles(
     Both tables need an ``id`` column and are read twice. Either side of a call holds about
     ``spark.tallyloom.tileRows`` rows at most, and neither is empty.
     """
-    # A tile is small in bytes but heavy in arithmetic, so its tasks must not be coalesced.
-    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = broadcast_if_small(_crowded_cells(stored, visitors, cell, tasks))
+    crowded, tasks = _plan_tiles(stored, visitors, cell)
     tile = [*cell, "_blocks", "_batches"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
@@ -60,19 +59,23 @@ def meet_in_tiles(
     return blocks.cogroup(batches).applyInArrow(meet, schema)
 
 
-def _crowded_cells(stored: DataFrame, visitors: DataFrame, cell: Sequence[str], tasks: int) -> DataFrame:
-    """The cells too large for one tile or for a fair share of the work, and how to split each side."""
+def _plan_tiles(stored: DataFrame, visitors: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
+    """How to split the cells too large for one tile or for a fair share of the work, and the task count.
+
+    A tile is small in bytes but heavy in arithmetic, so Spark must not size the tasks by bytes.
+    """
+    spark = stored.sparkSession
     sides = stored.selectExpr(*cell, "true as held").unionByName(visitors.selectExpr(*cell, "false as held"))
     loads = checkpoint(
         sides.groupBy(*cell).agg(F.expr("count_if(held) as n_held"), F.expr("count_if(not held) as n_visiting"))
     )
-    fair_side = loads.agg(F.sqrt(F.expr("sum(double(n_held) * n_visiting)") / (tasks * _TILES_PER_TASK))).scalar()
-    largest = setting(stored.sparkSession, "tileRows")
-    side = F.least(F.greatest(fair_side, F.lit(_SMALLEST_TILE_ROWS)), F.lit(largest))
-    splits = loads.withColumn("side", side).selectExpr(
-        *cell, "ceil(n_held / side) as _blocks", "ceil(n_visiting / side) as _batches"
-    )
-    return splits.where("_blocks > 1 or _batches > 1")
+    pairs = loads.agg(F.expr("sum(double(n_held) * n_visiting)")).first()[0] or 0.0
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fair_side = math.sqrt(pairs / (partitions * _TILES_PER_PARTITION))
+    side = min(max(fair_side, _SMALLEST_TILE_ROWS), setting(spark, "tileRows"))
+    splits = loads.selectExpr(*cell, f"ceil(n_held / {side}D) as _blocks", f"ceil(n_visiting / {side}D) as _batches")
+    tasks = partitions * _TILES_PER_PARTITION if fair_side > _SMALLEST_TILE_ROWS else partitions
+    return broadcast_if_small(splits.where("_blocks > 1 or _batches > 1")), tasks
 
 
 def query_chunks(n_queries: int, entries: int | np.ndarray) -> list[slice]:

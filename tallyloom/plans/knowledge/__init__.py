@@ -18,6 +18,7 @@ from tallyloom.plans.knowledge.search import (
     keyword_best_document,
     question_context_prompts,
     question_source_passages,
+    retrieval_depth_sweep,
     retrieval_method_agreement,
 )
 
@@ -34,6 +35,7 @@ __all__ = [
     "model_judged_answers",
     "question_context_prompts",
     "question_source_passages",
+    "retrieval_depth_sweep",
     "retrieval_method_agreement",
     "semantic_passage_embedding",
 ]

@@ -1,14 +1 @@
-WITH contexts AS (
-    SELECT question_id, flatten(list(${keyword_tokens})) AS supported
-    FROM (${embedding_top_documents}) JOIN kb_documents USING (document_id) WHERE rank <= 3 GROUP BY question_id
-), replies AS (
-    SELECT question_id, [token FOR token IN ${keyword_tokens} IF token <> ''] AS said
-    FROM (SELECT question_id, logged_reply AS text FROM kb_questions WHERE logged_reply IS NOT NULL)
-), asked AS (
-    SELECT question_id, collection_id, [token FOR token IN ${keyword_tokens} IF token <> ''] AS wanted FROM kb_questions
-)
-SELECT question_id, collection_id,
-       len(list_intersect(said, coalesce(supported, []))) / greatest(len(said), 1) AS faithfulness,
-       len(list_intersect(wanted, said)) / greatest(len(wanted), 1) AS relevancy,
-       faithfulness >= 0.5 AS faithful, relevancy >= 0.5 AS relevant
-FROM asked JOIN replies USING (question_id) LEFT JOIN contexts USING (question_id)
+SELECT * EXCLUDE (depth) FROM (${grounding_by_depth}) WHERE depth = 3

@@ -18,7 +18,13 @@ from tallyloom.operators.retrieval import (
     embedding_retrieve,
 )
 from tallyloom.plans.knowledge.indexing import documents
-from tallyloom.plans.knowledge.search import EMBEDDING_SIZE, SOURCES_PER_ANSWER, questions
+from tallyloom.plans.knowledge.search import (
+    EMBEDDING_SIZE,
+    SOURCES_PER_ANSWER,
+    answered_questions,
+    nearest_documents,
+    questions,
+)
 from tallyloom.sources.sinks import write_reports, write_table
 from tallyloom.storage import checkpoint, output_folder
 
@@ -114,10 +120,9 @@ def model_judged_answers(
 
     A verdict is null where the request failed or the judge said neither yes nor no.
     """
-    loaded = documents(spark, data_dir)
-    answered = questions(spark, data_dir).where(F.col("logged_reply").isNotNull())
-    hits = embedding_retrieve(answered, loaded, SOURCES_PER_ANSWER, EMBEDDING_SIZE)
-    cases = answered.join(assemble_context(answered, hits.join(loaded, "document_id")), "question_id")
+    answered = answered_questions(spark, data_dir)
+    sources = nearest_documents(answered, documents(spark, data_dir), SOURCES_PER_ANSWER)
+    cases = answered.join(assemble_context(answered, sources), "question_id")
     texts = ["context", or_empty("text"), "logged_reply"]
     prompts = F.map_from_arrays(
         F.lit(list(JUDGE_PROMPTS)), F.array(*(F.format_string(form, *texts) for form in JUDGE_PROMPTS.values()))
