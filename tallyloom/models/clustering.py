@@ -18,9 +18,7 @@ from tallyloom.session import run_together
 from tallyloom.storage import checkpoint
 
 
-def kmeans_clusters(
-    rows: DataFrame, features: Sequence[str], k: int, restarts: int = 4, seed: int = SEED
-) -> DataFrame:
+def kmeans_clusters(rows: DataFrame, features: Sequence[str], k: int, restarts: int = 4, seed: int = SEED) -> DataFrame:
     """Give each row with finite features its ``cluster``, that ``centre`` and its ``cluster_size``.
 
     The tightest of several independent runs is kept, and clusters are numbered by their centres in

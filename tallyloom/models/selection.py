@@ -1,32 +1,19 @@
-"""Cross-validation and model choice.
-
-Each ``*_predictions`` function fits every candidate for every asked fold, preprocessing included,
-and returns the out-of-fold rows ``candidate``, ``fold``, ``label``, ``probability``, ``predicted``.
-Any metric can then be taken per candidate and fold, and summed up by :func:`rank_candidates`.
-"""
+"""Choosing among candidate models by their cross-validated scores."""
 
 from __future__ import annotations
 
 import statistics
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Model, Pipeline
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
-from tallyloom.functions.arrays import from_matrix, to_matrix
+from tallyloom.models.cross_validation import LogisticCandidate, logistic_predictions
 from tallyloom.models.examples import HOLDOUT, Examples
-from tallyloom.models.knn import knn_classify
-from tallyloom.models.logistic import LogisticProblem, fit_logistic
-from tallyloom.models.moments import Moments
-from tallyloom.models.projection import Projection, preparation
-from tallyloom.models.stages import ScaledLogisticModel, with_prediction
 from tallyloom.models.trees import predict_by_depth
 from tallyloom.operators.cleaning import union_by_name
 from tallyloom.operators.roc import roc_auc
@@ -36,30 +23,6 @@ from tallyloom.storage import checkpoint
 # The usual grid for a logistic model's inverse penalty strength.
 INVERSE_STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 
-_PREDICTION = ["candidate", "fold", "label", "probability", "predicted"]
-
-
-@dataclass(frozen=True)
-class LogisticCandidate:
-    """Logistic regression on z-scores or, given a ``variance_share``, on their components."""
-
-    c: float = 1.0
-    variance_share: float | None = None
-
-
-@dataclass(frozen=True)
-class KnnCandidate:
-    """A neighbour vote on raw features, on z-scores or on their principal components."""
-
-    scaled: bool = False
-    variance_share: float | None = None
-
-    def projection(self, training: Moments) -> Projection:
-        """The preprocessing, as learned from training rows with these moments."""
-        if self.scaled:
-            return preparation(training, self.variance_share)
-        return Projection(np.zeros_like(training.mean), np.ones_like(training.mean))
-
 
 @dataclass(frozen=True)
 class Standing:
@@ -87,93 +50,6 @@ class Search:
         return examples.with_sizes(small_table(examples.rows.sparkSession, ranked, schema))
 
 
-def logistic_predictions(
-    examples: Examples, candidates: Mapping[str, LogisticCandidate], folds: Sequence[int]
-) -> tuple[DataFrame, dict[str, Model]]:
-    """Out-of-fold predictions, and each candidate refitted on all training rows in the same passes."""
-    shares = {candidate.variance_share for candidate in candidates.values()}
-    fitted_folds = {*folds, HOLDOUT}
-    projections = {
-        (share, fold): preparation(examples.training_moments(fold), share)
-        for share, fold in product(shares, fitted_folds)
-    }
-    problems = {
-        (name, fold): LogisticProblem(
-            projections[candidate.variance_share, fold], candidate.c, skipped_folds=(HOLDOUT, fold)
-        )
-        for (name, candidate), fold in product(candidates.items(), fitted_folds)
-    }
-    weights = fit_logistic(examples.rows, problems)
-    on_raw = {
-        fold: np.array([problems[name, fold].projection.pull_back(weights[name, fold]) for name in candidates])
-        for fold in folds
-    }
-
-    def log_odds(features: pa.Array, fold: pa.Array) -> pa.Array:
-        vectors, margins = to_matrix(features), np.empty((len(features), len(candidates)))
-        for number, models in on_raw.items():
-            own = fold.to_numpy() == number
-            margins[own] = np.einsum("rf,mf->rm", vectors[own], models[:, :-1]) + models[:, -1]
-        return from_matrix(margins)
-
-    per_candidate = F.posexplode(F.arrow_udf(log_odds, "array<double>")("features", "fold")).alias("at", "margin")
-    margins = examples.rows.where(F.col("fold").isin(*folds)).select("fold", "label", per_candidate)
-    named = margins.withColumn("candidate", F.get(F.lit(list(candidates)), "at"))
-    refitted = {
-        name: ScaledLogisticModel.of(problems[name, HOLDOUT].projection, weights=weights[name, HOLDOUT])
-        for name in candidates
-    }
-    return with_prediction(named, F.expr("1 / (1 + exp(-margin))")).select(*_PREDICTION), refitted
-
-
-def tree_predictions(
-    examples: Examples, candidates: Mapping[str, Pipeline], folds: Sequence[int]
-) -> DataFrame:
-    """Out-of-fold predictions of trees and forests, which are grown side by side."""
-
-    def predict(name: str, fold: int) -> DataFrame:
-        model = candidates[name].copy().fit(examples.training_rows(fold))
-        scored = model.transform(examples.scored_rows(fold)).withColumn("candidate", F.lit(name))
-        return checkpoint(scored.select(*_PREDICTION))
-
-    fits = (partial(predict, name, fold) for name, fold in product(candidates, folds))
-    return union_by_name(run_together(examples.rows.sparkSession, fits))
-
-
-def knn_predictions(
-    examples: Examples, key: str, candidates: Mapping[str, KnnCandidate], folds: Sequence[int], k: int
-) -> DataFrame:
-    """Out-of-fold predictions of binary neighbour votes, all found by one search.
-
-    Every candidate and fold is a space of its own, holding the rows as its preprocessing sees them.
-    """
-    spaces = list(product(candidates, folds))
-    views = [(fold, candidates[name].projection(examples.training_moments(fold))) for name, fold in spaces]
-
-    def project(batches: Iterator[pa.RecordBatch], scored: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features, row_folds = to_matrix(batch["features"]), batch["fold"].to_numpy()
-            for space, (fold, projection) in enumerate(views):
-                own = row_folds == fold if scored else ~np.isin(row_folds, (HOLDOUT, fold))
-                ids, vectors = batch["id"].filter(own), from_matrix(projection.apply(features[own]))
-                yield pa.record_batch({"space": np.full(len(ids), space), "id": ids, "vector": vectors})
-
-    rows = examples.rows.selectExpr(f"bigint({key}) as id", "fold", "label", "features")
-    queries, voters = (
-        rows.mapInArrow(partial(project, scored=scored), "space bigint, id bigint, vector array<double>")
-        for scored in (True, False)
-    )
-    labels = rows.drop("features")
-    votes = knn_classify(queries, voters, labels, [k])
-    named = votes.join(labels, "id").withColumns(
-        {
-            "candidate": F.get(F.lit([name for name, _ in spaces]), "space"),
-            "probability": F.expr("if(predicted = 1, vote_share, 1 - vote_share)"),
-        }
-    )
-    return named.select(*_PREDICTION)
-
-
 def rank_candidates(scores: DataFrame, metric: str, candidates: Sequence[str]) -> list[Standing]:
     """Sum up one ``metric`` row per candidate and fold, best mean first; the holdout has no say.
 
@@ -201,9 +77,9 @@ def search_penalty(examples: Examples, inverse_strengths: Sequence[float] = INVE
     Also returns the winner, refitted on all training rows.
     """
     candidates = {str(c): LogisticCandidate(c) for c in sorted(inverse_strengths)}
-    predictions, refitted = logistic_predictions(examples, candidates, examples.folds)
+    predictions, models = logistic_predictions(examples, candidates, examples.folds)
     search = _search(predictions, list(candidates))
-    return search, refitted[search.standings[0].candidate]
+    return search, models[search.standings[0].candidate, HOLDOUT]
 
 
 def search_depth(examples: Examples, limits: Mapping[str, int | None]) -> Search:

@@ -20,9 +20,7 @@ VOCABULARY_SIZE = 1 << 18
 FEWEST_TEXTS = 3
 
 
-def classify_texts(
-    rows: DataFrame, key: str, text: str, label: str, classes: Sequence, seed: int = SEED
-) -> DataFrame:
+def classify_texts(rows: DataFrame, key: str, text: str, label: str, classes: Sequence, seed: int = SEED) -> DataFrame:
     """Learn ``label`` from ``text`` and give every row the ``probabilities`` of the classes.
 
     ``side`` is 'new' for rows whose label is not one of the classes, 'test' for a fifth of each

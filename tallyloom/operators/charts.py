@@ -87,9 +87,7 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str], reach: float = 1.5
     )
 
 
-def trend_pivot(
-    rows: DataFrame, group: str, period: str, value: str, periods: Sequence, prefix: str = ""
-) -> DataFrame:
+def trend_pivot(rows: DataFrame, group: str, period: str, value: str, periods: Sequence, prefix: str = "") -> DataFrame:
     """One row per group and one column per listed period, holding the mean of finite values."""
     require_columns(rows, [group, period, value])
     used = rows.where(
@@ -102,9 +100,7 @@ def trend_pivot(
     return used.groupBy(column(group)).agg(*means)
 
 
-def xy_series(
-    rows: DataFrame, key: str, y: str, x: str | None = None, kind: str = "line"
-) -> DataFrame:
+def xy_series(rows: DataFrame, key: str, y: str, x: str | None = None, kind: str = "line") -> DataFrame:
     """The points ``x`` and ``y`` of a line or scatter chart, with their ``key``.
 
     A line without a separate ``x`` runs over the row positions in key order, from 0, and keeps

@@ -17,9 +17,7 @@ T = TypeVar("T")
 FAN_IN = 64
 
 
-def reduce_batches(
-    rows: DataFrame, summarise: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T]
-) -> T | None:
+def reduce_batches(rows: DataFrame, summarise: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T]) -> T | None:
     """Summarise every Arrow batch of ``rows`` in its task and merge the summaries in a tree.
 
     Returns ``None`` for an empty table. ``rows`` should be a scan or a checkpoint, since counting

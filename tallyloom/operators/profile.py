@@ -165,9 +165,7 @@ def approximate_describe(
     )
 
 
-def group_mean(
-    rows: DataFrame, by: Sequence[str], value: str, distinct: str | None = None
-) -> DataFrame:
+def group_mean(rows: DataFrame, by: Sequence[str], value: str, distinct: str | None = None) -> DataFrame:
     """``n`` and ``mean`` of the finite values per group; a null key forms no group.
 
     With ``distinct``, ``n_distinct`` counts that column's different values among the same rows.

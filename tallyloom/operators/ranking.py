@@ -44,9 +44,7 @@ def top_per_group(
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
 
 
-def first_per_group(
-    rows: DataFrame, group: Sequence[ColumnLike], order: Sequence[ColumnLike]
-) -> DataFrame:
+def first_per_group(rows: DataFrame, group: Sequence[ColumnLike], order: Sequence[ColumnLike]) -> DataFrame:
     """Keep each group's first row in ``order``, whole."""
     return top_per_group(rows, group, order, 1, rank="_rank").drop("_rank")
 
@@ -56,18 +54,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return first_per_group(rows, key, [column(name).desc() for name in version])
 
 
-def top_by_measure(
-    rows: DataFrame, measure: str, n: int, ties: Sequence[str], by: Sequence[str]
-) -> DataFrame:
+def top_by_measure(rows: DataFrame, measure: str, n: int, ties: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The ``n`` rows of each group with the highest finite ``measure``, with their ``rank``."""
     require_columns(rows, [measure, *ties, *by])
     competing = rows.where(finite(measure).isNotNull())
     return top_per_group(competing, by, [column(measure).desc(), *ties], n)
 
 
-def rank_groups(
-    groups: DataFrame, name: str, figure: str, ends: int = 3, by: Sequence[str] = ()
-) -> DataFrame:
+def rank_groups(groups: DataFrame, name: str, figure: str, ends: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """Rank one row per group by ``figure``, highest first, and flag both ends of the list.
 
     Adds ``rank``, ``in_top`` and ``in_bottom``; with few groups a row can be at both ends.

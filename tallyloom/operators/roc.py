@@ -13,9 +13,7 @@ from tallyloom.operators.running import Running, with_position, with_running
 from tallyloom.storage import checkpoint
 
 
-def _label_counts(
-    rows: DataFrame, label: str, score: str, by: Sequence[str], level: Column
-) -> DataFrame:
+def _label_counts(rows: DataFrame, label: str, score: str, by: Sequence[str], level: Column) -> DataFrame:
     require_columns(rows, [label, score, *by])
     usable = rows.where(column(label).isin(0, 1) & finite(score).isNotNull())
     return usable.groupBy(*by, level).agg(
@@ -54,9 +52,7 @@ def score_steps(rows: DataFrame, label: str, score: str, by: Sequence[str] = ())
     ).drop("_next")
 
 
-def roc_curve(
-    steps: DataFrame, by: Sequence[str] = (), drop_intermediate: bool = True
-) -> DataFrame:
+def roc_curve(steps: DataFrame, by: Sequence[str] = (), drop_intermediate: bool = True) -> DataFrame:
     """The numbered points of each curve in :func:`score_steps`, from point 0 at the origin.
 
     A group that lacks either label has no curve.

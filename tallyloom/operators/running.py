@@ -54,19 +54,21 @@ def cut_slices(
     group: Sequence[str],
     order: Sequence[ColumnLike],
     slice_by: Column | None = None,
+    most_rows: float = math.inf,
 ) -> Slices:
     """Cut large groups into slices of about ``spark.tallyloom.sliceRows`` consecutive rows.
 
     ``order`` sorts ascending with nulls first. The cuts come from a bounded sample of sort keys;
     they decide the balance of the work and never the result. A caller who knows an evenly spread
-    expression that rises with the order passes it as ``slice_by`` and saves the sampling.
+    expression that rises with the order passes it as ``slice_by`` and saves the sampling. One whose
+    work grows faster than its rows asks for shorter slices with ``most_rows``.
     """
     keyed = rows.withColumns({"_group": _struct(group), PLACE: _struct(order)})
     if slice_by is not None:
         return _labelled(keyed, slice_by, F.lit(True), any_split=True)
 
     keyed = keyed.withColumn("_key", F.struct("_group", PLACE))
-    cuts = _sample_cuts(keyed, grouped=bool(group))
+    cuts = _sample_cuts(keyed, min(most_rows, setting(rows.sparkSession, "sliceRows")), grouped=bool(group))
     if not cuts:
         return _labelled(keyed, F.lit(0), F.lit(False), any_split=False)
     keys_type, number = ArrayType(keyed.schema["_key"].dataType), F.col("_slice")
@@ -95,13 +97,12 @@ def _labelled(keyed: DataFrame, number: Column, split: Column, any_split: bool)
     return Slices(labelled, any_split)
 
 
-def _sample_cuts(keyed: DataFrame, grouped: bool) -> list[str]:
+def _sample_cuts(keyed: DataFrame, slice_rows: float, grouped: bool) -> list[str]:
     """Return the keys at which slices start, in order, each written as JSON."""
-    spark = keyed.sparkSession
     n_rows = keyed.count()
-    wanted = min(math.ceil(n_rows / setting(spark, "sliceRows")), _MAX_SLICES)
+    wanted = min(math.ceil(n_rows / slice_rows), _MAX_SLICES)
     if not grouped:
-        wanted = min(max(wanted, spark.sparkContext.defaultParallelism), n_rows)
+        wanted = min(max(wanted, keyed.sparkSession.sparkContext.defaultParallelism), n_rows)
     if wanted <= 1:
         return []
 

@@ -60,9 +60,7 @@ def ttest_one_sample(
     return _with_p_values(tests.drop("_squares"), alpha)
 
 
-def ttest_paired(
-    rows: DataFrame, first: str, second: str, by: Sequence[str] = (), alpha: float = ALPHA
-) -> DataFrame:
+def ttest_paired(rows: DataFrame, first: str, second: str, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
     """Test the row-wise differences, first minus second, against 0; ``mean`` is their mean."""
     require_columns(rows, [first, second, *by])
     return ttest_one_sample(rows, finite(first) - finite(second), 0.0, by, alpha)
@@ -78,9 +76,7 @@ def _pooled_tests(pairs: DataFrame, alpha: float) -> DataFrame:
     return _with_p_values(tests, alpha)
 
 
-def ttest_independent(
-    rows: DataFrame, value: str, group: str, a: object, b: object, alpha: float = ALPHA
-) -> DataFrame:
+def ttest_independent(rows: DataFrame, value: str, group: str, a: object, b: object, alpha: float = ALPHA) -> DataFrame:
     """One row: the pooled-variance test of group ``a``'s mean minus group ``b``'s.
 
     ``p_less`` is for the alternative that ``a`` has the smaller mean, ``p_greater`` the larger.
@@ -94,9 +90,7 @@ def ttest_independent(
     return _pooled_tests(pair, alpha)
 
 
-def ttest_between_groups(
-    rows: DataFrame, value: str, group: str, family: str, alpha: float = ALPHA
-) -> DataFrame:
+def ttest_between_groups(rows: DataFrame, value: str, group: str, family: str, alpha: float = ALPHA) -> DataFrame:
     """The pooled-variance test between every two groups of a family, such as years or regions.
 
     Rows are reduced to one summary per group first, and only those summaries are compared.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.frames import broadcast_if_small
-from tallyloom.session import setting
+from tallyloom.session import setting, shuffle_partitions
 from tallyloom.storage import checkpoint
 
 # Queries are scored in chunks whose arrays have at most about this many entries.
@@ -70,7 +70,7 @@ def _plan_tiles(stored: DataFrame, visitors: DataFrame, cell: Sequence[str]) ->
         sides.groupBy(*cell).agg(F.expr("count_if(held) as n_held"), F.expr("count_if(not held) as n_visiting"))
     )
     pairs = loads.agg(F.expr("sum(double(n_held) * n_visiting)")).first()[0] or 0.0
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     fair_side = math.sqrt(pairs / (partitions * _TILES_PER_PARTITION))
     side = min(max(fair_side, _SMALLEST_TILE_ROWS), setting(spark, "tileRows"))
     splits = loads.selectExpr(*cell, f"ceil(n_held / {side}D) as _blocks", f"ceil(n_visiting / {side}D) as _batches")

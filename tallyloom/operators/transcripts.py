@@ -24,10 +24,12 @@ from tallyloom.operators.running import (
     cut_slices,
     with_running,
 )
+from tallyloom.session import shuffle_partitions
 from tallyloom.storage import checkpoint
 
 CONVERSATION = "conversation_id"
 MESSAGE_ORDER = ["seq", "message_id"]
+_HISTORY_SLICE_ROWS = 512
 
 
 def conversation_histories(messages: DataFrame) -> DataFrame:
@@ -43,9 +45,10 @@ def conversation_histories(messages: DataFrame) -> DataFrame:
         .groupBy(CONVERSATION)
         .agg(F.array(F.min_by(entry, F.struct(*MESSAGE_ORDER))).alias("opener"))
     )
-    slices = cut_slices(distinct.where(~is_system), [CONVERSATION], MESSAGE_ORDER)
+    slices = cut_slices(distinct.where(~is_system), [CONVERSATION], MESSAGE_ORDER, most_rows=_HISTORY_SLICE_ROWS)
     so_far = Window.partitionBy(PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
-    turns = slices.rows.join(openers, CONVERSATION, "left")
+    # The output dwarfs the input, so Spark must not size these tasks by the bytes they read.
+    turns = slices.rows.join(openers, CONVERSATION, "left").repartition(shuffle_partitions(messages.sparkSession), PART)
     turns = turns.withColumn("recent", F.collect_list(entry).over(so_far)).where("role = 'user'")
     parts = ["opener", "recent"]
     if slices.any_split:
@@ -84,9 +87,7 @@ def tool_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _calls_with_next_result(
-    events: DataFrame, order: Sequence, carried: Sequence[str]
-) -> DataFrame:
+def _calls_with_next_result(events: DataFrame, order: Sequence, carried: Sequence[str]) -> DataFrame:
     """An as-of join: give each call the first ``result`` that follows it under the same id.
 
     Ids may be reused, so a plain join would pair every call with every result of that id.

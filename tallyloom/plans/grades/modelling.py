@@ -46,9 +46,7 @@ def prepare_students(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return drop_missing(encode_binary(filter_rows(rows, [SAT_THE_EXAM]), POSITIVE_VALUES), features)
 
 
-def grade_feature_vectors(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = FULL_FEATURES
-) -> DataFrame:
+def grade_feature_vectors(spark: SparkSession, data_dir: str, features: Sequence[str] = FULL_FEATURES) -> DataFrame:
     """Select, clean and encode student columns into ordered feature vectors.
 
     An unknown column name is refused.

@@ -42,13 +42,11 @@ def top_countries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def line_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the points of a line of scores over row position, and of scores against GDP."""
+def line_chart_series(spark: SparkSession, data_dir: str, y: str = SCORE, x: str = "gdp_per_capita") -> DataFrame:
+    """Give the points of a line of scores over row position, and of a scatter of scores against GDP."""
     panel = _panel(spark, data_dir)
-    return union_by_name(
-        xy_series(panel, "row_id", SCORE, x, kind).select(F.lit(kind).alias("chart"), "*")
-        for kind, x in {"line": None, "scatter": "gdp_per_capita"}.items()
-    )
+    charts = {"line": xy_series(panel, "row_id", y), "scatter": xy_series(panel, "row_id", y, x, "scatter")}
+    return union_by_name(points.select(F.lit(kind).alias("chart"), "*") for kind, points in charts.items())
 
 
 def happiness_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +68,7 @@ def region_trend_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_pivot(_panel(spark, data_dir), REGION, "year", SCORE, YEARS, prefix="y")
 
 
-def regions_above_rolling_median(
-    spark: SparkSession, data_dir: str, years: int = 3, more_than: int = 3
-) -> DataFrame:
+def regions_above_rolling_median(spark: SparkSession, data_dir: str, years: int = 3, more_than: int = 3) -> DataFrame:
     """Find, per year, the regions with over three countries above the global rolling median.
 
     The median covers that year and the two before it.

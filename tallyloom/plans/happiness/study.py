@@ -103,9 +103,7 @@ def happiness_merged_profile(
     return sort_rows(summary, "n_missing", "column_name", ascending=False)
 
 
-def guided_answers(
-    rows: DataFrame, score: str = SCORE, factor: str = "gdp_per_capita", year: int = 2020, n: int = 5
-) -> DataFrame:
+def guided_answers(rows: DataFrame, score: str, factor: str, year: int, n: int) -> DataFrame:
     """Per workspace: its size, a summary of one column, a correlation test and a year's top list."""
     require_columns(rows, [score, factor])
     by = ["workspace_id"]
@@ -126,14 +124,22 @@ def guided_answers(
 
 
 def workspace_guided_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
+    score: str = SCORE,
+    factor: str = "gdp_per_capita",
+    year: int = 2020,
+    n: int = 5,
 ) -> DataFrame:
     """Answer an analyst's standard questions for every workspace, from one load of its files.
 
-    Also writes each workspace's mean score by year and region.
+    The column ``score`` is summarised, tested against ``factor``, and ranks the top ``n`` countries
+    of a ``year``; an unknown column is refused. Also writes its mean by year and region.
     """
     folder = output_folder(spark, output_dir, "workspace_guided_answers")
     rows = happiness_fallback_load(spark, data_dir, folder, files_dir)
-    trends = group_mean(rows, ["workspace_id", "year", REGION], SCORE)
+    trends = group_mean(rows, ["workspace_id", "year", REGION], score)
     write_table(trends, f"{folder}/mean_by_year_and_region")
-    return guided_answers(rows)
+    return guided_answers(rows, score, factor, year, n)

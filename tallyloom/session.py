@@ -51,6 +51,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.tallyloom.{name}", str(DEFAULT_SETTINGS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(setting(spark, "concurrentJobs")) as pool:

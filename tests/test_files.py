@@ -7,7 +7,6 @@ import pytest
 
 from tallyloom.plans import csv_tools, happiness, knowledge
 from tallyloom.plans.happiness import loading
-from tallyloom.plans.happiness.study import guided_answers
 from tallyloom.session import with_retries
 from tallyloom.sources.delimited import read_delimited
 from tallyloom.sources.delivery import Delivery, open_delivery
@@ -77,11 +76,11 @@ def test_retries_give_up_in_the_end():
 
 
 def test_workspaces_without_data_are_reported(spark, awkward_data, tmp_path):
-    rows = happiness.happiness_fallback_load(spark, awkward_data, str(tmp_path))
+    happiness.happiness_fallback_load(spark, awkward_data, str(tmp_path))
     missing = spark.read.parquet(str(tmp_path / "workspaces_without_data"))
     assert tuples(missing) == [(2, "merged"), (3, "yearly"), (6, None)]
     with pytest.raises(ValueError, match="Unknown columns.*happiness_score"):
-        guided_answers(rows, score="joy")
+        happiness.workspace_guided_answers(spark, awkward_data, factor="joy")
 
 
 def test_exporting_twice_leaves_each_row_once(spark, awkward_data, tmp_path):

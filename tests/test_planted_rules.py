@@ -9,8 +9,10 @@ from random import Random
 
 import pytest
 
+from tallyloom.models.persistence import SavedModel
 from tallyloom.plans import assistant, spam, weather
 from tallyloom.plans.weather.archive import MEASURES
+from tallyloom.sources.tables import read_table
 from tests.awkward_tables import NBSP, SKIPPED_TIME, write_tables
 from tests.comparison import tuples
 
@@ -58,9 +60,12 @@ def test_every_compared_classifier_finds_the_rule(spark, planted):
     assert tuples(found.drop("model")) == [(48, 12, 0, 0, 1, 1, 0)] * 7
 
 
-def test_production_models_label_exactly_the_usable_emails(spark, planted):
+def test_production_models_label_exactly_the_usable_emails(spark, planted, tmp_path):
     expected = [(model, at, int(at < 20)) for model in ("forest", "logistic") for at in range(60)]
-    assert tuples(spam.spam_production_models(spark, planted), "model", "email_id", "predicted") == expected
+    found = spam.spam_production_models(spark, planted, str(tmp_path))
+    assert tuples(found, "model", "email_id", "predicted") == expected
+    later = SavedModel.load(spark, str(tmp_path / "forest")).score(read_table(spark, planted, "email_features"))
+    assert later.where("predicted = 1").count() == 20
 
 
 def test_one_split_is_enough_at_any_depth_limit(spark, planted):
