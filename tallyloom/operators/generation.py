@@ -1,4 +1,4 @@
-"""Sending a table of requests to a language model in bulk, and never paying for a reply twice."""
+"""Sending a table of requests to a language model in bulk, without asking again for a stored reply."""
 
 from __future__ import annotations
 

@@ -103,7 +103,7 @@ def test_files_are_found_by_name(spark, awkward_data):
     summaries = csv_tools.csv_column_summaries(spark, awkward_data, file_name="line")
     assert tuples(summaries, "position", "inferred_type", "n", "n_unique", "top", "freq", "mean", "std", "q1") == [
         (1, "bigint", 3, None, None, None, 2.0, 1.0, 1.5),
-        (2, "bigint", 4, None, None, None, 5.0, 2.582, 3.5),
+        (2, "bigint", 4, None, None, None, 5.0, pytest.approx((20 / 3) ** 0.5), 3.5),
         (3, "string", 4, 2, "x", 3, None, None, None),
     ]
     with pytest.raises(FileNotFoundError, match="'lane'.*line.csv"):

@@ -10,6 +10,8 @@ from tallyloom.jobs import all_jobs
 from tallyloom.operators.ranking import latest_per_key
 from tallyloom.sources import keyed_table
 from tallyloom.sources.keyed_table import KeyedTable
+from tallyloom.storage import write_text
+from tallyloom.streaming import stream_token_usage
 from tests.awkward_tables import awkward_tables, write_rows
 from tests.comparison import assert_matches_sql, tuples
 
@@ -47,6 +49,21 @@ def test_upserts_rewrite_only_what_they_touch(spark, table, tmp_path, monkeypatc
     replaced = [folder.rpartition("@")[2] for folder in stored.superseded_folders()]
     assert replaced == ["first/part=0", "first/part=1", "second/part=0", "second/part=1"]
 
+    before = tuples(stored.read())
+    stored.upsert(second, "second_under_another_name")
+    assert tuples(stored.read()) == before
+
+
+def test_a_batch_redelivered_after_its_commit_is_not_counted_twice(spark, awkward_data, tmp_path, monkeypatch):
+    def stop_after_commit(*arguments):
+        write_text(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(keyed_table, "write_text", stop_after_commit)
+        stream_token_usage(spark, awkward_data, str(tmp_path))
+    assert_matches_sql(stream_token_usage(spark, awkward_data, str(tmp_path)), "stream_token_usage", awkward_data)
+
 
 @pytest.mark.parametrize(("name", "source"), JOB_INPUTS.items())
 def test_job_resumes_after_a_stop(spark, tmp_path, monkeypatch, name, source):
