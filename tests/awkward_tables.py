@@ -242,7 +242,8 @@ def kb_documents(draw: Random) -> list[tuple]:
         length = draw.choice([1, 5, 8, 20, 21, 80, 100, 101, 180, 181])
         return draw.choice([None, "", " \n", *["Tea w1 w2"] * 4, *[_prose(draw, length)] * 8])
 
-    names = [*(f"{letter}.txt" for letter in "abcdefghijklmnop"), "A.txt", "_é ?%+:.md", ".x/y", "😀", "ﬁ"]
+    names = [f"{letter}.txt" for letter in "abcdefghijklmnop"]
+    names += ["A.txt", "_é ?%+:.md", ".x/y", "😀", "ﬁ", "", "*", "é" * 90]
     return [
         (
             document_id,
