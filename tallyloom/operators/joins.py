@@ -48,7 +48,8 @@ def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that would fill over half a shuffle partition. There are at most two per partition."""
     spark = counts.sparkSession
     shares = 2 * shuffle_partitions(spark)
-    totals = counts.select(F.struct(*keys).alias("key"), GROUP_ROWS).rollup("key").agg(F.sum(GROUP_ROWS).alias("n"))
+    key = F.struct(*keys).cast(counts.select(*keys).schema.toNullable()).alias("key")
+    totals = counts.select(key, GROUP_ROWS).rollup("key").agg(F.sum(GROUP_ROWS).alias("n"))
     largest = totals.where(F.col("n") > _FEWEST_HOT_ROWS).orderBy(F.desc("n")).limit(shares + 1).toArrow()
     share = max((pc.max(largest["n"]).as_py() or 0) // shares, _FEWEST_HOT_ROWS)
     hot = largest.filter(pc.and_(largest["key"].is_valid(), pc.greater(largest["n"], share)))
