@@ -27,6 +27,18 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     return docs.select(column(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
 
 
+def readable_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Like :func:`ids_and_texts`, with U+FFFD in place of bytes that are not UTF-8."""
+    return ids_and_texts(docs, id_column, text_column).withColumn("text", F.make_valid_utf8("text"))
+
+
+def bounded_sample(texts: DataFrame, ids: DataFrame, most: int) -> DataFrame:
+    """Join ``texts`` to at most ``most`` rows of the narrow table ``ids``, chosen by the hash of their ``id``."""
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 1) / 2.0**63
+    likely = ids.where(draw * ids.count() < 2 * most + 100)
+    return texts.join(F.broadcast(likely.orderBy(draw, "id").limit(most)), "id")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {existing.lower() for existing in rows.columns}

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.documents import ids_and_texts, text_chunks
+from tallyloom.llm.documents import readable_texts, text_chunks
 from tallyloom.llm.tokens import TOKEN_TYPE, Vocabulary
 from tallyloom.llm.words import Ragged, ranges
 
@@ -99,7 +99,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("A window must hold at least one token.")
-    texts = ids_and_texts(docs, id_column, text_column)
+    texts = readable_texts(docs, id_column, text_column)
     # The 64 bytes stand for a row's bookkeeping, so that a pool of empty texts is bounded too.
     total = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 64)).first()[0] or 1
     pools = math.ceil(total / pool_bytes)

@@ -6,12 +6,16 @@ html) and ``embeddings`` (vec_id, embedding, label). Each query returns checksum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
-from tallyloom.llm import exact_dedup, mixing, packing, sharding, url_filter, warc
+from tallyloom.llm import exact_dedup, mixing, packing, pii, sharding, toxicity, url_filter, warc
 from tallyloom.llm.documents import text_or_empty
+from tallyloom.llm.embedding_dedup import embedding_duplicates
+from tallyloom.llm.near_dedup import near_duplicates
+from tallyloom.llm.pii_examples import planted_examples
+from tallyloom.llm.pii_rules import CERTAIN_KINDS
 from tallyloom.llm.tokens import Vocabulary
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import output_folder
@@ -48,11 +52,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by a cosine of 0.93 or more."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.93, label_column="label")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens and say where each piece went."""
     return pack_for_training(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def text_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85 percent of their five-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group identical texts, keeping the document with the largest id."""
     judged = exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
@@ -71,6 +85,37 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, marking the third whose labels the model never sees."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), learn_toxicity(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document. The counts and the checksum cover the spans found by fixed rules."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train_span_model(planted_examples(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The production toxicity model, trained on the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """The production mix: sources weigh 1, 2, 3 in turn, none is used over three times, and prose is preferred."""
     weights = mixing.cycling_weights(docs, SOURCE_WEIGHTS)
@@ -82,3 +127,7 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     pieces = packing.pack_documents(docs, Vocabulary.from_file(VOCABULARY_FILE, END_ID, by_word=True), WINDOW)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
