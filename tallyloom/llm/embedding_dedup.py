@@ -132,9 +132,9 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _unit_rows(points: pa.RecordBatch | pa.Table) -> np.ndarray:
-    vectors = np.array(pc.list_flatten(points["vector"]), np.float64).reshape(len(points), -1)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = np.asarray(pc.list_flatten(points["vector"]), np.float64).reshape(len(points), -1)
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -37,22 +37,57 @@ _RIDGE = 0.1
 _COPY_BANDING, _COPY_SHINGLE_WORDS = Banding(bands=8, rows=2), 5
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """Turns a text's window margins into a probability.
+
+    The evidence is the sum of the margins that reach ``window_threshold``. It is weighed against what
+    ordinary text of that length gathers by accident, ``background`` bytes a window, and then passes
+    through a logistic curve with the given intercept and slope.
+    """
+
+    window_threshold: int
+    background: float = 0.0
+    weights: tuple[float, float] = (0.0, 0.0)
+
+    @classmethod
+    def fit(cls, margins: Ragged, labels: np.ndarray) -> Calibration:
+        """The calibration with the least log loss on these examples."""
+        fits = []
+        for threshold in _WINDOW_THRESHOLDS:
+            by_accident = cls(threshold)._evidence(margins)[labels == 0].sum() / max(margins.sizes[labels == 0].sum(), 1)
+            weights, loss = _fit_logistic(cls(threshold, by_accident)._features(margins), labels)
+            fits.append((loss, threshold, by_accident, tuple(weights)))
+        return cls(*min(fits)[1:])
+
+    def probability(self, margins: Ragged) -> np.ndarray:
+        """The probability that each text is toxic."""
+        return _sigmoid(self._features(margins) @ self.weights)
+
+    def _evidence(self, margins: Ragged) -> np.ndarray:
+        counted = margins.where(margins.values >= self.window_threshold)
+        return np.bincount(counted.owners, counted.values, len(margins))
+
+    def _features(self, margins: Ragged) -> np.ndarray:
+        excess = self._evidence(margins) / (1 + self.background * margins.sizes)
+        return np.column_stack([np.ones(len(margins)), np.log1p(excess)])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the bytes by which a window must lean toxic, and the weights of a logistic calibration."""
+    """A pair of dictionaries, and the calibration of the margins between them."""
 
     dictionaries: Dictionaries
-    window_threshold: int
-    weights: tuple[float, ...]
+    calibration: Calibration
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic."""
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            margins = (self.dictionaries.margins(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})]))
-            evidence = np.vstack([_evidence(some, self.window_threshold) for some in margins])
-            return pa.array(_sigmoid(evidence @ self.weights))
+            chunks = text_chunks([pa.record_batch({"text": texts})])
+            margins = (self.dictionaries.margins(chunk["text"]) for chunk in chunks)
+            return pa.array(np.concatenate(list(map(self.calibration.probability, margins))))
 
         return probability(F.make_valid_utf8(text_or_empty(text)))
 
@@ -80,10 +115,7 @@ def train_toxicity(
     examples = _without_copies(sample).withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
 
     *without_fold, dictionaries = _train_dictionaries(examples, dictionary_words)
-    margins, is_toxic = _held_out_margins(examples, without_fold)
-    fits = {threshold: _fit_logistic(_evidence(margins, threshold), is_toxic) for threshold in _WINDOW_THRESHOLDS}
-    best = min(fits, key=lambda threshold: fits[threshold][1])
-    return ToxicityModel(dictionaries, best, tuple(fits[best][0].tolist()))
+    return ToxicityModel(dictionaries, Calibration.fit(*_held_out_margins(examples, without_fold)))
 
 
 def score_toxicity(
@@ -199,12 +231,6 @@ def _held_out_margins(examples: DataFrame, without_fold: list[Dictionaries]) ->
     return Ragged.of_sizes(values.to_numpy(), sizes.to_numpy()), measured["label"].to_numpy()
 
 
-def _evidence(margins: Ragged, threshold: int) -> np.ndarray:
-    """Per text: a constant, and the logarithms of the bytes saved in windows past the threshold and of its windows."""
-    saved = np.bincount(margins.owners, np.where(margins.values >= threshold, margins.values, 0), len(margins))
-    return np.column_stack([np.ones(len(margins)), np.log1p(saved), np.log1p(margins.sizes)])
-
-
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and loss of a ridge logistic fit, by Newton steps that are halved until they gain."""
 
