@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from tallyloom.llm.words import Ragged, folding, ranges, word_hashes
+from tallyloom.llm.words import Ragged, Words, folding, ranges
 
 WINDOW_WORDS = 24
 
@@ -28,7 +28,8 @@ _DICTIONARY_EDGE = bytes(range(1, 17))
 
 def word_codes(texts: pa.Array) -> Ragged:
     """The code of every run of letters and digits in non-null texts."""
-    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "), _AT_PUNCTUATION)
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
+    return Words.of(plain, _AT_PUNCTUATION).hashes()
 
 
 def dictionary_of(codes: np.ndarray) -> bytes:

@@ -3,12 +3,13 @@
 A document longer than the window is first cut into full windows and a remainder; no other document
 is cut. Pieces are then placed, longest first, into the open window that they leave the least room in.
 Documents are dealt by id into pools of bounded size that are packed independently. A pool fills
-thousands of windows, so this costs next to no padding, and the texts are shuffled once.
+about a thousand windows, so this costs next to no padding, and the texts are shuffled once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.documents import readable_texts, text_chunks
 from tallyloom.llm.tokens import TOKEN_TYPE, Vocabulary
-from tallyloom.llm.words import Ragged, ranges
+from tallyloom.llm.words import ranges
 
 _SEQUENCES_PER_POOL = 1 << 32
 _SEPARATE_COPIES = 4
@@ -84,7 +85,7 @@ def pack_documents(
     window: int = 4096,
     id_column: str = "doc_id",
     text_column: str = "text",
-    pool_bytes: int = 24 << 20,
+    pool_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Return one row per piece of a document, with its place in a sequence of at most ``window`` tokens.
 
@@ -105,7 +106,7 @@ def pack_documents(
     pools = math.ceil(total / pool_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def pack(pool: pa.Table) -> pa.Table:
+    def pack(pool: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_pool(pool, shared.value, window)
 
     dealt = texts.withColumn("pool", F.pmod(F.xxhash64("id"), F.lit(pools)).cast("int"))
@@ -130,44 +131,40 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), input_ids)
 
 
-def _pack_pool(pool: pa.Table, vocabulary: Vocabulary, window: int) -> pa.Table:
-    tokens = vocabulary.encode(chunk["text"] for chunk in text_chunks(pool.to_batches()))
-    counts = -(-tokens.sizes // window)
-    document = np.repeat(np.arange(len(tokens)), counts)
-    start = ranges(np.zeros_like(counts), counts) * window
-    length = np.minimum(tokens.sizes[document] - start, window)
-
-    place, copy = _places_and_copies(pool)
-    in_order = np.argsort(place[document], kind="stable")
-    layers = copy[document[in_order]] % _SEPARATE_COPIES
-    sequence, offset = np.empty((2, len(length)), np.int64)
-    first = pool["pool"][0].as_py() * _SEQUENCES_PER_POOL
+def _pack_pool(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window: int) -> Iterator[pa.RecordBatch]:
+    """Tokenise a pool's texts as they stream in, and place its pieces once all their lengths are known."""
+    pieces = pa.Table.from_batches([_cut(chunk, vocabulary, window) for chunk in text_chunks(batches)])
+    is_first = pc.equal(pieces["start"], 0).to_numpy()
+    place, copy = (values[np.cumsum(is_first) - 1] for values in _places_and_copies(pieces.drop("ids").filter(is_first)))
+    in_order, lengths = np.argsort(place, kind="stable"), pieces["length"].to_numpy()
+    layers = copy[in_order] % _SEPARATE_COPIES
+
+    sequence, offset = np.empty((2, len(pieces)), np.int64)
+    first = pieces["pool"][0].as_py() * _SEQUENCES_PER_POOL
     for layer in np.unique(layers):
         chosen = in_order[layers == layer]
-        windows, offset[chosen] = best_fit_decreasing(length[chosen], window)
+        windows, offset[chosen] = best_fit_decreasing(lengths[chosen], window)
         sequence[chosen] = first + windows
         first += windows.max() + 1
-    return pa.table(
-        {
-            "id": pool["id"].take(document),
-            "copy": copy[document],
-            "start": start,
-            "length": length,
-            "doc_tokens": tokens.sizes[document],
-            "sequence_id": sequence,
-            "offset": offset,
-            "ids": _as_binary(Ragged.of_sizes(tokens.values, length)),
-        }
-    )
-
-
-def _places_and_copies(pool: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's place in an order that does not depend on the shuffle, and its number among rows of its id."""
-    place = np.argsort(pc.sort_indices(pool, [("id", "ascending"), ("tie", "ascending")]).to_numpy())
-    first_of_id = pc.rank(pool["id"], tiebreaker="min").to_numpy().astype(np.int64) - 1
-    return place, place - first_of_id
+    for name, values in {"copy": copy, "sequence_id": sequence, "offset": offset}.items():
+        pieces = pieces.append_column(name, pa.array(values))
+    yield from pieces.drop(["pool", "tie"]).to_batches()
 
 
-def _as_binary(pieces: Ragged) -> pa.Array:
-    offsets = pa.array(pieces.bounds * TOKEN_TYPE.itemsize).cast(pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(pieces), [None, offsets.buffers()[1], pa.py_buffer(pieces.values)])
+def _cut(chunk: pa.RecordBatch, vocabulary: Vocabulary, window: int) -> pa.RecordBatch:
+    tokens = vocabulary.encode(chunk["text"])
+    counts = -(-tokens.sizes // window)
+    document = np.repeat(np.arange(len(tokens)), counts)
+    start, total = ranges(np.zeros_like(counts), counts) * window, tokens.sizes[document]
+    length = np.minimum(total - start, window)
+    edges = pa.array(np.r_[0, np.cumsum(length)] * TOKEN_TYPE.itemsize).cast(pa.int32())
+    ids = pa.Array.from_buffers(pa.binary(), len(length), [None, edges.buffers()[1], pa.py_buffer(tokens.values)])
+    about = {name: chunk[name].take(document) for name in ("id", "pool", "tie")}
+    return pa.record_batch(about | {"start": start, "length": length, "doc_tokens": total, "ids": ids})
+
+
+def _places_and_copies(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's place in an order that does not depend on the shuffle, and its number among rows of its id."""
+    place = np.argsort(pc.sort_indices(docs, [("id", "ascending"), ("tie", "ascending")]).to_numpy())
+    first_of_id = pc.rank(docs["id"], tiebreaker="min").to_numpy().astype(np.int64) - 1
+    return place, place - first_of_id

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import string
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyloom.llm.words import Ragged, ranges
+from tallyloom.llm.words import Ragged, Words, ranges
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT, _MARKER = 256, " ^ "
+_AT_WHITE_SPACE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _SPACING_PROBE = " It's a  b\tc\nd\r\n1 2 , . é\x0b\x0cx "
 
 
@@ -25,8 +26,8 @@ _SPACING_PROBE = " It's a  b\tc\nd\r\n1 2 , . é\x0b\x0cx "
 class Vocabulary:
     """A tokenizer's definition and the id that ends each document.
 
-    ``by_word`` suits tokenizers that drop white space and never merge across it. Each different word of a
-    batch is then encoded only once, which gives the same ids several times faster.
+    ``by_word`` suits tokenizers that drop white space and never merge across it. Their words are looked
+    up in a :class:`WordCache`, which gives the same ids several times faster.
     """
 
     definition: str
@@ -37,50 +38,85 @@ class Vocabulary:
     def from_file(cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None) -> Vocabulary:
         """Read ``name`` from ``folder``, by default ``$TOKENIZER_DIR``. Executors do not need the file."""
         path = Path(os.environ.get("TOKENIZER_DIR", "") if folder is None else folder, name)
-        vocabulary = cls(path.read_text(encoding="utf-8"), end_id, by_word)
+        definition = path.read_text(encoding="utf-8")
         if by_word:
-            tokenizer = vocabulary.tokenizer()
+            tokenizer = Tokenizer.from_str(definition)
             whole, split = _encode(tokenizer, [_SPACING_PROBE]), _encode(tokenizer, _SPACING_PROBE.split())
-            if not np.array_equal(whole.values, split.values):
-                raise ValueError(f"{name} encodes white space, so it cannot be applied word by word.")
-        return vocabulary
-
-    def tokenizer(self) -> Tokenizer:
-        """Build the tokenizer, without any truncation or padding that its file asks for."""
+            if not np.array_equal(whole.values, split.values) or len(_encode(tokenizer, [_MARKER]).values) != 1:
+                raise ValueError(f"{name} cannot be applied word by word.")
+        return cls(definition, end_id, by_word)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of non-null texts, each followed by the end id."""
+        ids = self._words.encode(texts) if self.by_word else _encode(self._tokenizer, texts.to_pylist())
+        return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], self.end_id), ids.sizes + 1)
+
+    def __reduce__(self) -> tuple:
+        """Each process builds its own tokenizer and cache."""
+        return type(self), (self.definition, self.end_id, self.by_word)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, chunks: Iterable[pa.Array]) -> Ragged:
-        """The ids of every non-null text of the chunks, each followed by the end id."""
-        tokenizer = self.tokenizer()
-        if self.by_word:
-            encoded = _encode_by_word(tokenizer, chunks)
-        else:
-            encoded = (_encode(tokenizer, texts.to_pylist()) for texts in chunks)
-        return _stacked(Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], self.end_id), ids.sizes + 1) for ids in encoded)
+    @cached_property
+    def _words(self) -> WordCache:
+        return WordCache(self._tokenizer)
+
+
+class WordCache:
+    """The ids of the words seen last, in fixed memory. A word's 64-bit hash gives it one of ``slots`` places."""
+
+    def __init__(self, tokenizer: Tokenizer, slots: int = 1 << 21, capacity: int = 1 << 23) -> None:
+        self._tokenizer, self._capacity = tokenizer, capacity
+        self._entries = np.zeros(slots, [("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
+        self._ids, self._used = np.empty(capacity, TOKEN_TYPE), 0
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of non-null texts; only words that are not in the cache reach the tokenizer."""
+        if self._used > 0.9 * self._capacity:
+            self._entries["hash"], self._used = 0, 0
+        words = Words.of(texts, _AT_WHITE_SPACE)
+        hashes = words.hashes().values
+        found = self._entries.take((hashes % len(self._entries)).view(np.int64))
+        missing = np.flatnonzero(found["hash"] != hashes)
+        new, first, again = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        found[missing] = self._add(new, words.spelled(missing[first]))[again]
+        sizes = found["size"].astype(np.int64)
+        by_word = Ragged.of_sizes(self._ids[ranges(found["start"], sizes)], sizes)
+        return Ragged(by_word.values, by_word.bounds[words.bounds])
+
+    def _add(self, hashes: np.ndarray, spellings: list[bytes]) -> np.ndarray:
+        ids = self._encode_together(spellings)
+        end = self._used + len(ids.values)
+        if end > len(self._ids):
+            self._ids = np.resize(self._ids, end)
+        self._ids[self._used : end] = ids.values
+        added = np.rec.fromarrays([hashes, self._used + ids.bounds[:-1], ids.sizes], self._entries.dtype)
+        self._entries[hashes % len(self._entries)], self._used = added, end
+        return added
+
+    def _encode_together(self, spellings: list[bytes]) -> Ragged:
+        """Encode words many to a text, which costs a third, and find their ends by a marker word after each."""
+        marker = _encode(self._tokenizer, [_MARKER]).values
+        values, sizes = [np.zeros(0, TOKEN_TYPE)], [np.zeros(0, np.int64)]
+        for words in batched(map(bytes.decode, spellings), _WORDS_PER_TEXT):
+            ids = _encode(self._tokenizer, [_MARKER.join([*words, ""])]).values
+            is_marker = ids == marker
+            if np.count_nonzero(is_marker) == len(words):
+                spelled = Ragged(ids, np.r_[0, np.flatnonzero(is_marker)]).where(~is_marker)
+            else:
+                spelled = _encode(self._tokenizer, list(words))
+            values.append(spelled.values)
+            sizes.append(spelled.sizes)
+        return Ragged.of_sizes(np.concatenate(values), np.concatenate(sizes))
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
     ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), np.fromiter(map(len, ids), np.int64))
-
-
-def _encode_by_word(tokenizer: Tokenizer, chunks: Iterable[pa.Array]) -> Iterator[Ragged]:
-    words = pa.chunked_array([pc.ascii_split_whitespace(texts) for texts in chunks])
-    counts = [pc.list_value_length(texts).to_numpy() for texts in words.chunks]
-    words = pc.list_flatten(words).dictionary_encode()
-    distinct = words.chunks[-1].dictionary
-    calls = (distinct.slice(start, _WORDS_PER_CALL) for start in range(0, len(distinct), _WORDS_PER_CALL))
-    spellings = _stacked(_encode(tokenizer, call.to_pylist()) for call in calls)
-    lengths = spellings.sizes
-    for chunk, words_per_text in zip(words.chunks, counts, strict=True):
-        codes = chunk.indices.to_numpy()
-        by_word = Ragged.of_sizes(spellings.values[ranges(spellings.bounds[codes], lengths[codes])], lengths[codes])
-        yield Ragged(by_word.values, by_word.bounds[np.r_[0, np.cumsum(words_per_text)]])
-
-
-def _stacked(parts: Iterable[Ragged]) -> Ragged:
-    values, sizes = zip(*((part.values, part.sizes) for part in parts))
-    return Ragged.of_sizes(np.concatenate(values), np.concatenate(sizes))
+    return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), np.cumsum([0, *map(len, ids)]))

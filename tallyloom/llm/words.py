@@ -26,9 +26,6 @@ def folding(separators: str) -> bytes:
     return bytes.maketrans(source.encode(), target.encode())
 
 
-AT_WHITE_SPACE = folding(string.whitespace)
-
-
 @dataclass(frozen=True)
 class Ragged:
     """One list of values per text: list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -85,31 +82,45 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def word_hashes(texts: pa.Array, fold: bytes = AT_WHITE_SPACE) -> Ragged:
-    """Hash every word of non-null texts, in order. ``fold`` is a :func:`folding` that says what a word is."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    joined = b" ".join([b"", *encoded, b" " * 8]).translate(fold)
-    inside = np.frombuffer(joined, np.uint8) != _SPACE
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-
-    eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
-    hashes = lengths.astype(np.uint64) * np.uint64(GOLDEN_GAMMA)
-    unread = np.arange(len(starts))
-    for done in range(0, _LONG_WORD_BYTES, 8):
-        left = lengths[unread] - done
-        piece = eight_bytes_at[starts[unread] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[unread] = scramble(hashes[unread] ^ piece)
-        unread = unread[left > 8]
-    for word in unread:
-        whole = joined[starts[word] : starts[word] + lengths[word]]
-        hashes[word] = int.from_bytes(hashlib.blake2b(whole, digest_size=8).digest())
-    return Ragged(hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)])))
+@dataclass(frozen=True)
+class Words:
+    """Where the words of some texts lie in their ``joined`` bytes; ``bounds`` says which belong to each text."""
+
+    joined: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, fold: bytes) -> Words:
+        """Split non-null texts at the bytes that the table ``fold`` turns into spaces."""
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        joined = b" ".join([b"", *encoded, b" " * 8]).translate(fold)
+        inside = np.frombuffer(joined, np.uint8) != _SPACE
+        starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
+        return cls(joined, starts, ends, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)])))
+
+    def spelled(self, chosen: np.ndarray) -> list[bytes]:
+        """The bytes of some of the words."""
+        return [self.joined[start:end] for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+
+    def hashes(self) -> Ragged:
+        """The hash of every word, in order."""
+        eight_bytes_at = np.ndarray(len(self.joined) - 7, "<u8", self.joined, strides=(1,))
+        lengths, unread = self.ends - self.starts, np.arange(len(self.starts))
+        hashes = lengths.astype(np.uint64) * np.uint64(GOLDEN_GAMMA)
+        for done in range(0, _LONG_WORD_BYTES, 8):
+            left = lengths[unread] - done
+            piece = eight_bytes_at[self.starts[unread] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            hashes[unread] = scramble(hashes[unread] ^ piece)
+            unread = unread[left > 8]
+        hashes[unread] = [int.from_bytes(hashlib.blake2b(word).digest()[:8]) for word in self.spelled(unread)]
+        return Ragged(hashes, self.bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The distinct runs of ``width`` words in each text. A shorter text is one shingle; one without words has none."""
-    words = word_hashes(texts)
+    words = Words.of(texts, folding(string.whitespace)).hashes()
     # A gap of zeros after each text keeps shingles from reaching into the next one.
     starts = words.bounds[:-1] + (width - 1) * np.arange(len(words))
     places = len(words.values) + (width - 1) * len(words)
