@@ -11,7 +11,8 @@ from tallyloom.functions.text import present, strip
 from tallyloom.operators.cleaning import drop_columns, nans_to_nulls, replace_values
 from tallyloom.operators.ranking import latest_per_key
 from tallyloom.plans.happiness.loading import FACTORS, REGION, SCORE
-from tallyloom.sources.keyed_table import KeyedTable, arrival_batches
+from tallyloom.sources.arrivals import unmerged_batches
+from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.sinks import read_csv_export, write_csv, write_table
 from tallyloom.sources.tables import SCHEMAS, read_table
 from tallyloom.storage import output_folder
@@ -52,14 +53,14 @@ def panel_revision_upsert(
 ) -> DataFrame:
     """Apply revised and late rows, batch by batch, to a stored panel of current rows.
 
-    Rows without a country or year go to a quarantine. Running again resumes where a run stopped.
+    Rows without a country or year go to a quarantine. Running again resumes where a run stopped,
+    and applies only the rows that are new.
     """
     folder = output_folder(spark, output_dir, "panel_revision_upsert")
     rows = read_table(spark, data_dir, "happiness_panel")
     has_key = present("country").isNotNull() & F.col("year").isNotNull()
-    write_table(rows.where(~has_key), f"{folder}/rows_without_key")
-
     table = stored_panel(spark, f"{folder}/panel")
-    for name, batch in arrival_batches(rows.where(has_key), "row_id", batches):
-        table.upsert(nans_to_nulls(batch.withColumn("country", strip("country"))), name)
+    for name, batch in unmerged_batches(table, rows, "row_id", batches):
+        write_table(batch.where(~has_key), f"{folder}/rows_without_key/batch={name}")
+        table.upsert(nans_to_nulls(batch.where(has_key).withColumn("country", strip("country"))), name)
     return table.read().select(*PANEL_KEY, "row_id", "published_at", REGION, "ranking", SCORE, *FACTORS)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import spread
 from tallyloom.operators.ranking import latest_per_key
+from tallyloom.sources.arrivals import unmerged_batches
 from tallyloom.sources.columnar_json import read_daily_series
-from tallyloom.sources.keyed_table import KeyedTable, arrival_batches, month_of
+from tallyloom.sources.keyed_table import KeyedTable, month_of
 from tallyloom.sources.sinks import write_table
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import checkpoint, output_folder
@@ -21,18 +22,22 @@ ARCHIVE_SCHEMA = f"""
     {", ".join(f"{name} double" for name in MEASURES)}"""
 
 
-def unfold_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored reply as one row per day, with a ``reason`` on the rows that are no reading."""
-    replies = spread(read_table(spark, data_dir, "weather_payloads"))
-    return read_daily_series(replies, MEASURES, COORDINATES)
+def stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reply of the weather service."""
+    return read_table(spark, data_dir, "weather_payloads")
 
 
-def load_readings(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The good readings; failed replies and undated positions are quarantined below ``folder``."""
-    rows = checkpoint(unfold_replies(spark, data_dir))
+def unfold_replies(replies: DataFrame) -> DataFrame:
+    """Every reply as one row per day, with a ``reason`` on the rows that are no reading."""
+    return read_daily_series(spread(replies), MEASURES, COORDINATES)
+
+
+def load_readings(replies: DataFrame, quarantine: str) -> DataFrame:
+    """The good readings; failed replies and undated positions are written to the table ``quarantine``."""
+    rows = checkpoint(unfold_replies(replies))
     is_bad = F.col("reason").isNotNull()
     set_aside = rows.where(is_bad).select("payload_id", "location_id", "position", "reason")
-    write_table(set_aside, f"{folder}/set_aside")
+    write_table(set_aside, quarantine)
     return rows.where(~is_bad).drop("reason")
 
 
@@ -42,13 +47,14 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def stored_archive(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of :func:`latest_readings`, partitioned by month."""
-    return KeyedTable(spark, path, ARCHIVE_SCHEMA, ARCHIVE_KEY, month_of("day"), latest_readings)
+    """The table of :func:`latest_readings`, partitioned by month and bucketed by location."""
+    return KeyedTable(spark, path, ARCHIVE_SCHEMA, ARCHIVE_KEY, month_of("day"), latest_readings, ["location_id"])
 
 
 def weather_days_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn replies of parallel JSON arrays into one typed row per day, setting bad ones aside."""
-    readings = load_readings(spark, data_dir, output_folder(spark, output_dir, "weather_days_load"))
+    folder = output_folder(spark, output_dir, "weather_days_load")
+    readings = load_readings(stored_replies(spark, data_dir), f"{folder}/set_aside")
     return readings.select("payload_id", "position", "location_id", "city", *COORDINATES, "day", *MEASURES)
 
 
@@ -57,10 +63,10 @@ def weather_archive_merge(
 ) -> DataFrame:
     """Merge overlapping and late replies, batch by batch, into a stored archive of days.
 
-    Running again resumes where a run stopped.
+    Running again resumes where a run stopped, and parses only the replies that are new.
     """
     folder = output_folder(spark, output_dir, "weather_archive_merge")
     archive = stored_archive(spark, f"{folder}/archive")
-    for name, batch in arrival_batches(load_readings(spark, data_dir, folder), "payload_id", batches):
-        archive.upsert(batch, name)
+    for name, batch in unmerged_batches(archive, stored_replies(spark, data_dir), "payload_id", batches):
+        archive.upsert(load_readings(batch, f"{folder}/set_aside/batch={name}"), name)
     return archive.read().drop("position")

@@ -1,36 +1,48 @@
 """A stored table with one row per key that batches are merged into.
 
 Plain Parquet cannot be updated in place without risking the rows being replaced. So each upsert
-writes the partitions it touches to a new numbered folder and then marks that folder as committed.
-The table is the newest committed copy of every partition: a write that stops half-way is never
-seen, and a batch that was committed before is not applied again.
+writes the buckets it touches to a new numbered folder, and then commits that folder with a marker that
+says where every bucket now lies. A write that stops half-way is never seen, and a batch that was
+committed before is not applied again.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.frames import small_table
-from tallyloom.storage import checkpoint, glob, write_text
+from tallyloom.session import setting
+from tallyloom.storage import checkpoint, exists, glob, publish_text, read_text
 
 log = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
 
 
+class _Partition(NamedTuple):
+    """At most how many rows a partition holds, and the version that wrote each of its buckets, if any has."""
+
+    rows: int
+    versions: list[str | None]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``, which expects one writer at a time.
 
     ``merge`` reduces any rows of the ``schema`` to one per ``key``, for instance by keeping the
     latest or by adding counts. ``partition`` is an integer expression over the key with a moderate
-    number of values, such as a month or a hash bucket.
+    number of values, such as a month. As a partition grows it is hashed, by the key or by its part
+    ``bucket_by``, into ever more buckets of at most ``spark.tallyloom.bucketRows`` rows on average.
     """
 
     spark: SparkSession
@@ -39,19 +51,16 @@ class KeyedTable:
     key: list[str]
     partition: Column
     merge: Callable[[DataFrame], DataFrame]
+    bucket_by: list[str] | None = None
 
     @property
     def columns(self) -> list[str]:
         """The stored columns; a batch's other columns are ignored."""
         return StructType.fromDDL(self.schema).names
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of the whole table or of some partitions."""
-        current = self._current_folders()
-        wanted = current if partitions is None else current.keys() & set(partitions)
-        if not wanted:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(current[part] for part in wanted))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows(self._folders(self._layout(self._versions())).values())
 
     def has_batch(self, name: str) -> bool:
         """Tell whether the batch of this name has been committed."""
@@ -63,36 +72,70 @@ class KeyedTable:
             log.info("Batch %s is already in %s", name, self.path)
             return
         changes = checkpoint(self.merge(batch.select(self.columns)))
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        stored = self.read(touched)
-        merged = self.merge(changes.unionByName(stored)) if stored.inputFiles() else changes
-
-        attempts = glob(self.spark, f"{self.path}/*@*")
-        number = 1 + (int(attempts[-1].rpartition("/")[2].partition("@")[0]) if attempts else 0)
-        folder = f"{self.path}/{number:09d}@{name}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = merged.withColumn("part", self.partition).hint("rebalance", "part")
-        placed.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(folder)
-        write_text(self.spark, f"{folder}/{_COMMITTED}")
-        log.info("Merged batch %s into %d partitions of %s", name, len(touched), self.path)
+        versions = self._versions()
+        before = self._layout(versions)
+        added = dict(changes.select(self.partition.alias("part")).groupBy("part").count().collect())
+        after = before | {part: self._grown(part, before.get(part), rows) for part, rows in added.items()}
+        places = self._places({part: len(after[part].versions) for part in added})
+
+        touched = set(map(tuple, changes.select(*places.values()).distinct().collect()))
+        replaced = [
+            folder
+            for (part, bucket), folder in self._folders(before).items()
+            if (part, bucket) in touched or len(after[part].versions) != len(before[part].versions)
+        ]
+        merged = self.merge(changes.unionByName(self._rows(replaced))) if replaced else changes
+        version = f"{int(versions[-1].partition('@')[0]) + 1 if versions else 1:09d}@{name}"
+        placed = merged.withColumns(places).hint("rebalance", *places).sortWithinPartitions(*places, *self.key)
+        placed.write.partitionBy(*places).parquet(f"{self.path}/{version}")
+
+        for folder in glob(self.spark, f"{self.path}/{version}/part=*/bucket=*"):
+            part, bucket = (int(level.partition("=")[2]) for level in folder.split("/")[-2:])
+            after[part].versions[bucket] = version
+        publish_text(self.spark, f"{self.path}/{version}/{_COMMITTED}", json.dumps(after))
+        log.info("Merged batch %s into %d buckets of %s", name, len(touched), self.path)
 
     def superseded_folders(self) -> list[str]:
-        """The partition folders that are no longer read, for a retention job to clear."""
-        current = set(self._current_folders().values())
-        return [folder for folder in self._partition_folders() if folder not in current]
-
-    def _partition_folders(self) -> list[str]:
-        return glob(self.spark, f"{self.path}/*@*/part=*")
-
-    def _current_folders(self) -> dict[int, str]:
-        markers = set(glob(self.spark, f"{self.path}/*@*/{_COMMITTED}"))
-        oldest_first = (folder.rpartition("/part=") for folder in self._partition_folders())
+        """The bucket folders that are no longer read, for a retention job to clear."""
+        current = set(self._folders(self._layout(self._versions())).values())
+        written = glob(self.spark, f"{self.path}/*@*/part=*/bucket=*")
+        return [folder for folder in written if "/".join(folder.split("/")[-3:]) not in current]
+
+    def _versions(self) -> list[str]:
+        return [folder.rpartition("/")[2] for folder in glob(self.spark, f"{self.path}/*@*")]
+
+    def _layout(self, versions: list[str]) -> dict[int, _Partition]:
+        """The partitions as the newest committed version left them."""
+        markers = (f"{self.path}/{version}/{_COMMITTED}" for version in reversed(versions))
+        newest = next((read_text(self.spark, marker) for marker in markers if exists(self.spark, marker)), "{}")
+        return {int(part): _Partition(*fields) for part, fields in json.loads(newest).items()}
+
+    @staticmethod
+    def _folders(layout: dict[int, _Partition]) -> dict[tuple[int, int], str]:
         return {
-            int(part): f"{version}/part={part}"
-            for version, _, part in oldest_first
-            if f"{version}/{_COMMITTED}" in markers
+            (part, bucket): f"{version}/part={part}/bucket={bucket}"
+            for part, partition in layout.items()
+            for bucket, version in enumerate(partition.versions)
+            if version
         }
 
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(self.spark, [], self.schema)
+
+    def _grown(self, part: int, stored: _Partition | None, added: int) -> _Partition:
+        """A partition with room for more rows. Its buckets at least double when they change, so that this is rare."""
+        stored, bucket_rows = stored or _Partition(0, []), setting(self.spark, "bucketRows")
+        rows, room = stored.rows + added, bucket_rows * len(stored.versions)
+        if rows > room and stored.rows:
+            rows = self._rows(self._folders({part: stored}).values()).count() + added
+        return _Partition(rows, list(stored.versions) if rows <= room else [None] * math.ceil(2 * rows / bucket_rows))
+
+    def _places(self, buckets: dict[int, int]) -> dict[str, Column]:
+        counts = F.from_json(F.lit(json.dumps(buckets)), "map<string, int>")
+        bucket = F.pmod(F.xxhash64(*self.bucket_by or self.key), counts[self.partition.cast("string")])
+        return {"part": self.partition, "bucket": bucket}
+
 
 def month_of(name: str) -> Column:
     """A partition expression: the month of a date or timestamp column, like 202307."""
@@ -102,21 +145,3 @@ def month_of(name: str) -> Column:
 def week_of(name: str) -> Column:
     """A partition expression: the number of the week since 1970 of a date or timestamp column."""
     return F.floor(F.unix_date(F.col(name).cast("date")) / 7)
-
-
-def arrival_batches(rows: DataFrame, row_id: str, count: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a backlog into equally wide runs of rising ``row_id``, each with a name.
-
-    The name holds the run's bounds and a fingerprint of its ids, so a resumed load skips exactly
-    the batches it has already merged.
-    """
-    ids = F.col(row_id)
-    low, high = rows.agg(F.min(ids), F.max(ids)).first()
-    if low is None:
-        return
-    width = (high - low) // count + 1
-    spans = [(start, min(start + width - 1, high)) for start in range(low, high + 1, width)]
-    prints = rows.agg(*(F.bit_xor(F.when(ids.between(*span), F.xxhash64(ids))) for span in spans))
-    for (start, end), fingerprint in zip(spans, prints.first()):
-        if fingerprint is not None:
-            yield f"{start}_{end}_{abs(fingerprint):x}", rows.where(ids.between(start, end))

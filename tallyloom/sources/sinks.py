@@ -58,6 +58,12 @@ def write_reports(
     return dict(zip(reports, run_together(spark, (partial(write, name) for name in reports))))
 
 
+def write_json(rows: DataFrame, path: str) -> None:
+    """Replace the folder of JSON lines at ``path``."""
+    _replacing(rows, path).json(path)
+    log.info("Wrote %s", path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV export at ``path``. Null, NaN and empty text become empty cells."""
     writer = _replacing(nans_to_nulls(rows), path).options(**_CSV_DIALECT)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP_LOCK = threading.Lock()
@@ -64,6 +66,26 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at any depth below ``path``, whatever their names and lengths."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with the scheme and host that the session gives it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_file_system(address: str) -> tuple[FileSystem, str]:
+    """Inside a task: the file system of a :func:`full_address`, and the path within it."""
+    scheme, _, path = address.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a Hadoop glob, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -80,6 +102,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file so that no reader ever sees a part of it."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.open"
+    write_text(spark, unfinished, text)
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(_locate(spark, unfinished)[1], location):
+        raise OSError(f"{path} could not be written.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """Stored tables and streams survive repeats, stops and any cutting of their input."""
 
+import json
 from functools import partial
 
 import pytest
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.jobs import all_jobs
 from tallyloom.operators.ranking import latest_per_key
+from tallyloom.plans.weather import archive
 from tallyloom.sources import keyed_table
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.storage import write_text
+from tallyloom.storage import publish_text
 from tallyloom.streaming import stream_token_usage
-from tests.awkward_tables import awkward_tables, write_rows
+from tests.awkward_tables import SKIPPED_TIME, awkward_tables, write_rows
 from tests.comparison import assert_matches_sql, tuples
 
 SCHEMA = "id int, version int, value string"
@@ -39,7 +41,7 @@ def test_upserts_rewrite_only_what_they_touch(spark, table, tmp_path, monkeypatc
     second = table([(1, 1, "late"), (2, 1, "new"), (11, 2, None)], SCHEMA)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(keyed_table, "write_text", stop_before_commit)
+        patched.setattr(keyed_table, "publish_text", stop_before_commit)
         stored.upsert(second, "second")
     assert tuples(stored.read()) == [(-11, 1, "c"), (1, 2, "a"), (11, 1, "b")]
 
@@ -47,20 +49,42 @@ def test_upserts_rewrite_only_what_they_touch(spark, table, tmp_path, monkeypatc
         stored.upsert(second, "second")
     assert tuples(stored.read()) == [(-11, 1, "c"), (1, 2, "a"), (2, 1, "new"), (11, 2, None)]
     replaced = [folder.rpartition("@")[2] for folder in stored.superseded_folders()]
-    assert replaced == ["first/part=0", "first/part=1", "second/part=0", "second/part=1"]
+    assert replaced == [f"{name}/part={part}/bucket=0" for name in ("first", "second") for part in (0, 1)]
 
     before = tuples(stored.read())
     stored.upsert(second, "second_under_another_name")
     assert tuples(stored.read()) == before
 
 
+def test_only_new_replies_are_parsed_and_only_their_buckets_rewritten(spark, tmp_path, monkeypatch):
+    session, parsed = spark.newSession(), []
+    session.conf.set("spark.tallyloom.bucketRows", 8)
+    body = json.dumps({"daily": {"time": ["2023-03-01"], **dict.fromkeys(archive.MEASURES, [1.0])}})
+
+    def watched(replies, unfold=archive.unfold_replies):
+        parsed.extend(row.payload_id for row in replies.collect())
+        return unfold(replies)
+
+    def merge(part, ids):
+        rows = [(at, at % 100, None, SKIPPED_TIME, 200, body) for at in ids]
+        write_rows(tmp_path / "weather_payloads.parquet" / f"{part}.parquet", "weather_payloads", rows)
+        return archive.weather_archive_merge(session, str(tmp_path), str(tmp_path / "out"), batches=2)
+
+    monkeypatch.setattr(archive, "unfold_replies", watched)
+    before, after = merge("first", range(100, 160)), merge("later", [70, 205, 901])
+    assert sorted(parsed) == [70, *range(100, 160), 205, 901]
+    latest = {at % 100: at for at in sorted(parsed)}
+    assert tuples(after, "location_id", "payload_id") == sorted(latest.items())
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) <= 3 and len(before.inputFiles()) >= 8
+
+
 def test_a_batch_redelivered_after_its_commit_is_not_counted_twice(spark, awkward_data, tmp_path, monkeypatch):
     def stop_after_commit(*arguments):
-        write_text(*arguments)
+        publish_text(*arguments)
         raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(keyed_table, "write_text", stop_after_commit)
+        patched.setattr(keyed_table, "publish_text", stop_after_commit)
         stream_token_usage(spark, awkward_data, str(tmp_path))
     assert_matches_sql(stream_token_usage(spark, awkward_data, str(tmp_path)), "stream_token_usage", awkward_data)
 
@@ -74,7 +98,7 @@ def test_job_resumes_after_a_stop(spark, tmp_path, monkeypatch, name, source):
     run()
     write_rows(data_dir / f"{source}.parquet" / "late.parquet", source, rows[::2])
     with monkeypatch.context() as patched, pytest.raises((OSError, StreamingQueryException)):
-        patched.setattr(keyed_table, "write_text", stop_before_commit)
+        patched.setattr(keyed_table, "publish_text", stop_before_commit)
         run()
     result = run()
     assert_matches_sql(result, name, str(data_dir))
