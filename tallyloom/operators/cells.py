@@ -2,13 +2,16 @@
 
 Cells are small, so that most can be ruled out. Neighbouring cells form *bundles*, and a query is
 sent once per bundle with a mask of the cells it needs, so that it is not copied for every cell.
+
+In many dimensions a cell's members keep well away from its borders. So a cell is ruled out by planes
+that touch its members, one facing each of a bounded number of *pivot* centres.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import from_matrix, to_matrix
+from tallyloom.operators.partials import reduce_batches
 from tallyloom.operators.tiles import query_chunks
 from tallyloom.session import setting
 
 # Bounds the centres that are broadcast; beyond it cells grow instead, and are searched in tiles.
 MAX_CELLS = 16_384
 CELLS_PER_BUNDLE = 32
+_MAX_PIVOTS = 256
 _SAMPLES_PER_CELL = 24
 _LLOYD_PASSES = 6
 
@@ -36,11 +41,16 @@ class Cells:
 
     centres: Broadcast[dict[int, np.ndarray]]
     by_direction: bool
+    margins: Broadcast[dict[int, np.ndarray]] | None = None
 
     @classmethod
-    def fit(cls, vectors: DataFrame, by_direction: bool) -> Cells:
-        """Divide every ``space`` of a stored table of vectors that does not fit one tile."""
-        return cls(vectors.sparkSession.sparkContext.broadcast(_fit_centres(vectors, by_direction)), by_direction)
+    def fit(cls, vectors: DataFrame, by_direction: bool, at_any_size: bool) -> Cells:
+        """Divide each ``space`` of a stored table of vectors, ``at_any_size`` or only if it does not fit one tile."""
+        share = vectors.sparkSession.sparkContext.broadcast
+        cells = cls(share(_fit_centres(vectors, by_direction, at_any_size)), by_direction)
+        if not cells.divided_spaces:
+            return cells
+        return replace(cells, margins=share(reduce_batches(vectors.select("space", "vector"), cells._margins, _least)))
 
     @property
     def divided_spaces(self) -> list[int]:
@@ -52,8 +62,8 @@ class Cells:
 
         def nearest(space: pa.Array, vector: pa.Array) -> pa.Array:
             cells = np.zeros(len(space), dtype=np.int32)
-            for rows, points, centres in self._runs(space, vector):
-                cells[rows] = _nearest_centre(points, centres)
+            for rows, points, name in self._runs(space, vector):
+                cells[rows] = _nearest_centre(points, self.centres.value[name])
             return pa.array(cells)
 
         return F.arrow_udf(nearest, "int")("space", "vector") if self.divided_spaces else F.lit(0)
@@ -63,8 +73,8 @@ class Cells:
 
         def bound(space: pa.Array, vector: pa.Array, cell: pa.Array, other: pa.Array) -> pa.Array:
             homes, others, found = cell.to_numpy(), other.to_numpy(), np.zeros(len(space))
-            for rows, points, centres in self._runs(space, vector):
-                found[rows] = _border_distances(points, homes[rows], centres)[np.arange(len(rows)), others[rows]]
+            for rows, points, name in self._runs(space, vector):
+                found[rows] = self._least_distances(points, homes[rows], name)[np.arange(len(rows)), others[rows]]
             return pa.array(found)
 
         return F.arrow_udf(bound, "double")("space", "vector", "cell", other_cell)
@@ -74,10 +84,10 @@ class Cells:
 
         def reachable(space: pa.Array, vector: pa.Array, cell: pa.Array, reach: pa.Array) -> pa.Array:
             homes, radii, found = cell.to_numpy(), reach.to_numpy(), []
-            for rows, points, centres in self._runs(space, vector):
-                near = _border_distances(points, homes[rows], centres) <= radii[rows, None]
+            for rows, points, name in self._runs(space, vector):
+                near = self._least_distances(points, homes[rows], name) <= radii[rows, None]
                 near[np.arange(len(rows)), homes[rows]] = False
-                padded = np.pad(near, ((0, 0), (0, -len(centres) % CELLS_PER_BUNDLE)))
+                padded = np.pad(near, ((0, 0), (0, -near.shape[1] % CELLS_PER_BUNDLE)))
                 masks = np.packbits(padded, axis=1, bitorder="little").view("<u4")
                 row, bundle = np.nonzero(masks)
                 found.append(np.column_stack([rows[row], bundle, masks[row, bundle]]))
@@ -89,13 +99,45 @@ class Cells:
         visits = F.arrow_udf(reachable, "array<struct<bundle: bigint, mask: bigint>>")
         return visits("space", "vector", "cell", radius)
 
-    def _runs(self, space: pa.Array, vector: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Runs of a batch's rows that lie in one divided space, with their points and its centres."""
+    def _runs(self, space: pa.Array, vector: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Runs of a batch's rows that lie in one divided space, with their points and that space."""
         spaces = space.to_numpy()
         for name in self.centres.value.keys() & set(np.unique(spaces).tolist()):
-            centres, rows = self.centres.value[name], np.flatnonzero(spaces == name)
-            for chunk in query_chunks(len(rows), len(centres)):
-                yield rows[chunk], as_points(vector.take(rows[chunk]), self.by_direction), centres
+            rows = np.flatnonzero(spaces == name)
+            for chunk in query_chunks(len(rows), len(self.centres.value[name])):
+                yield rows[chunk], as_points(vector.take(rows[chunk]), self.by_direction), name
+
+    def _margins(self, batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+        """Per space, cell and pivot: how much nearer than the pivot every member is to its own centre, squared."""
+        margins = {}
+        for _, points, name in self._runs(batch["space"], batch["vector"]):
+            centres = self.centres.value[name]
+            to_centres, allowance, pivots = _squared_distances(points, centres), _rounding(points, centres), _pivots(centres)
+            # A point on a border counts for every cell that it may have been given to.
+            row, cell = np.nonzero(to_centres <= to_centres.min(axis=1, keepdims=True) + allowance)
+            if name not in margins:
+                margins[name] = np.full((len(centres), len(pivots)), np.inf)
+            np.minimum.at(margins[name], cell, (to_centres[:, pivots] - allowance)[row] - to_centres[row, cell, None])
+        return margins
+
+    def _least_distances(self, points: np.ndarray, homes: np.ndarray, space: int) -> np.ndarray:
+        """A lower bound on the distance from each point to anything in each cell.
+
+        It is the distance to the further of two planes: the border between the cell and the point's
+        home, and the plane that touches the cell's members and faces the point's nearest pivot.
+        """
+        centres = self.centres.value[space]
+        to_centres, allowance, pivots = _squared_distances(points, centres), _rounding(points, centres), _pivots(centres)
+
+        def to_plane(origins: np.ndarray, margins: np.ndarray | float) -> np.ndarray:
+            excess = to_centres - np.take_along_axis(to_centres, origins[:, None], axis=1) + margins - allowance
+            used, position = np.unique(origins, return_inverse=True)
+            spans = np.sqrt(np.abs(_squared_distances(centres[used], centres))[position] + allowance)
+            return np.divide(excess, 2 * spans, out=np.zeros_like(excess), where=excess > 0)
+
+        nearest = to_centres[:, pivots].argmin(axis=1)
+        touching = to_plane(pivots[nearest], self.margins.value[space].T[nearest])
+        return touching if len(pivots) == len(centres) else np.maximum(touching, to_plane(homes, 0.0))
 
 
 def as_points(vectors: pa.Array | pa.ChunkedArray, by_direction: bool) -> np.ndarray:
@@ -104,24 +146,24 @@ def as_points(vectors: pa.Array | pa.ChunkedArray, by_direction: bool) -> np.nda
     return points / np.linalg.norm(points, axis=1, keepdims=True) if by_direction else points
 
 
-def _border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A lower bound on the distance from each point to anything in each cell.
+def _pivots(centres: np.ndarray) -> np.ndarray:
+    return np.arange(0, len(centres), math.ceil(len(centres) / _MAX_PIVOTS))
 
-    It is the distance to the plane halfway between the point's home centre and the cell's centre,
-    less an allowance for rounding.
-    """
-    allowance = 1e-12 * (np.square(points).sum(axis=1) + np.square(centres).sum(axis=1).max())[:, None]
-    to_centres = _squared_distances(points, centres)
-    excess = to_centres - np.take_along_axis(to_centres, homes[:, None], axis=1) - allowance
-    used, position = np.unique(homes, return_inverse=True)
-    spans = np.sqrt(np.abs(_squared_distances(centres[used], centres))[position] + allowance)
-    return np.divide(excess, 2 * spans, out=np.zeros_like(excess), where=excess > 0)
+
+def _rounding(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, an allowance for the rounding in its squared distances to the centres."""
+    return 1e-12 * (np.square(points).sum(axis=1) + np.square(centres).sum(axis=1).max())[:, None]
+
+
+def _least(left: dict[int, np.ndarray], right: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return left | {space: np.minimum(margins, left.get(space, np.inf)) for space, margins in right.items()}
 
 
-def _fit_centres(vectors: DataFrame, by_direction: bool) -> dict[int, np.ndarray]:
+def _fit_centres(vectors: DataFrame, by_direction: bool, at_any_size: bool) -> dict[int, np.ndarray]:
     spark, total = vectors.sparkSession, vectors.count()
-    cell_rows = max(setting(spark, "cellRows"), math.isqrt(total), math.ceil(total / MAX_CELLS))
-    undivided_rows = max(setting(spark, "tileRows"), 2 * cell_rows)
+    fewest_rows, tile_rows = (1, 0) if at_any_size else (setting(spark, "cellRows"), setting(spark, "tileRows"))
+    cell_rows = max(fewest_rows, math.isqrt(total), math.ceil(total / MAX_CELLS))
+    undivided_rows = max(tile_rows, 2 * cell_rows)
     if total <= undivided_rows:
         return {}
     large = vectors.groupBy("space").count().where(F.col("count") > undivided_rows)

@@ -39,25 +39,29 @@ class NeighbourIndex:
     cells: Cells
     k: int
     metric: Metric
+    recall: float
 
     @classmethod
-    def build(cls, candidates: DataFrame, k: int, metric: Metric = "euclidean") -> NeighbourIndex:
-        """Index the candidates. Under the cosine metric no vector may be all zeros."""
+    def build(cls, candidates: DataFrame, k: int, metric: Metric = "euclidean", recall: float = 1.0) -> NeighbourIndex:
+        """Index the candidates. Under the cosine metric no vector may be all zeros.
+
+        With a ``recall`` below 1, searches find about that share of the true neighbours, by the same
+        routing however few or many the candidates are.
+        """
         if metric not in TIE_WIDTHS:
             raise ValueError(f"Unknown metric {metric!r}; choose one of {list(TIE_WIDTHS)}.")
         # Ties go to the smaller id, so only the first k of many equal vectors can ever be found.
         copies = [F.xxhash64("space", "vector"), "space", "fold", "vector"]
         vectors = checkpoint(top_per_group(_standard_form(candidates), copies, ["id"], k).drop("rank"))
-        cells = Cells.fit(vectors, by_direction=metric == "cosine")
+        cells = Cells.fit(vectors, by_direction=metric == "cosine", at_any_size=recall < 1)
         homed = vectors.withColumn("cell", cells.home())
-        return cls(checkpoint(homed) if cells.divided_spaces else homed, cells, k, metric)
+        return cls(checkpoint(homed) if cells.divided_spaces else homed, cells, k, metric, recall)
 
-    def search(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame) -> DataFrame:
         """Find each query's nearest candidates; ties go to the smaller ``neighbour_id``.
 
         Returns ``space``, ``id``, ``rank``, ``neighbour_id`` and ``distance`` or, under the cosine
-        metric, ``score``. With a ``recall`` below 1, about that share of the true neighbours is
-        found; every query still gets ``k`` results, and their distances are exact.
+        metric, ``score``. At any recall every query gets ``k`` results, and their distances are exact.
         """
         homed = checkpoint(_standard_form(queries).withColumn("cell", self.cells.home()))
         unlimited = homed.withColumns({"limit": F.lit(math.inf), "mask": F.lit(_EVERY_CELL)})
@@ -65,7 +69,7 @@ class NeighbourIndex:
         if self.cells.divided_spaces:
             found = checkpoint(found)
             limited = self._with_limits(homed, found)
-            reach = 1.0 if recall >= 1 else self._reach_for(recall, limited, found)
+            reach = 1.0 if self.recall >= 1 else self._reach_for(self.recall, limited, found)
             found = self._widened(found, limited, reach)
         closeness = "1 - squared / 2 as score" if self.metric == "cosine" else "sqrt(squared) as distance"
         return found.selectExpr(*_QUERY, "rank", "neighbour_id", closeness)
@@ -109,7 +113,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, metric: Metric =
 def knn_self_join(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
     """The ``k`` nearest other rows of every row, by Euclidean distance."""
     # Each row also finds itself, which must not count towards the recall.
-    found = NeighbourIndex.build(vectors, k + 1).search(vectors, (recall * k + 1) / (k + 1))
+    found = NeighbourIndex.build(vectors, k + 1, recall=(recall * k + 1) / (k + 1)).search(vectors)
     others = found.where(F.col("id") != F.col("neighbour_id")).withColumnRenamed("rank", "place")
     return top_per_group(others, ["id", "space"], ["place"], k).select(*found.columns)
 

@@ -18,10 +18,10 @@ from tallyloom.functions.numeric import TIE_DECIMALS
 from tallyloom.operators.cells import CELLS_PER_BUNDLE, as_points
 from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, query_chunks
 
-Metric = Literal["euclidean", "cosine"]
+Metric = Literal["euclidean", "rounded_euclidean", "cosine"]
 
-# How far apart the squared distances of two tied neighbours can be; cosines tie once rounded.
-TIE_WIDTHS = {"euclidean": 0.0, "cosine": 4 * 10.0**-TIE_DECIMALS}
+# How far apart the squared distances of two tied neighbours can be; the last two metrics tie once rounded.
+TIE_WIDTHS = {"euclidean": 0.0, "rounded_euclidean": 1e-4, "cosine": 4 * 10.0**-TIE_DECIMALS}
 HIT_SCHEMA = "space bigint, id bigint, neighbour_id bigint, neighbour_cell int, squared double, cost double"
 
 _BLOCK_ROWS = 4_096
@@ -69,7 +69,7 @@ def nearest_in_tile(stored: pa.Table, visitors: pa.Table, k: int, metric: Metric
         squared = np.empty(len(query))
         for pairs in query_chunks(len(query), queries.shape[1]):
             squared[pairs] = np.square(queries[query[pairs]] - candidates[candidate[pairs]]).sum(axis=1)
-        cost = -np.round(1 - squared / 2, TIE_DECIMALS) if metric == "cosine" else squared
+        cost = _cost(squared, metric)
         best = best_per_query(query, cost, candidate_ids[candidate], k)
         hits.append((query[best], candidate[best], squared[best], cost[best]))
     if not hits:
@@ -83,6 +83,12 @@ def nearest_in_tile(stored: pa.Table, visitors: pa.Table, k: int, metric: Metric
     return pa.table([*asked.columns, *near.columns, squared[best], cost[best]], names)
 
 
+def _cost(squared: np.ndarray, metric: Metric) -> np.ndarray:
+    if metric == "euclidean":
+        return squared
+    return np.round(squared / 2 - 1 if metric == "cosine" else np.sqrt(squared), TIE_DECIMALS)
+
+
 def _close_pairs(
     stored: pa.Table, visitors: pa.Table, sieve: _Sieve, k: int, tie_width: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
