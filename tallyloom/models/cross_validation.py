@@ -1,7 +1,7 @@
 """Out-of-fold predictions of logistic, tree and neighbour classifiers.
 
-Each function fits every candidate for every asked fold, preprocessing included, and returns the rows
-``candidate``, ``fold``, ``label``, ``probability`` and ``predicted``. Any metric can then be taken per
+Each function fits every candidate for every asked fold, preprocessing included, and returns the rows'
+key, ``candidate``, ``fold``, ``label``, ``probability`` and ``predicted``. Any metric can then be taken per
 candidate and fold.
 """
 
@@ -33,18 +33,10 @@ _PREDICTION = ["candidate", "fold", "label", "probability", "predicted"]
 
 
 @dataclass(frozen=True)
-class LogisticCandidate:
-    """Logistic regression on z-scores or, given a ``variance_share``, on their components."""
-
-    c: float = 1.0
-    variance_share: float | None = None
-
-
-@dataclass(frozen=True)
-class KnnCandidate:
-    """A neighbour vote on raw features, on z-scores or on their principal components."""
+class View:
+    """How a model sees the features: raw, as z-scores or, given a ``variance_share``, as their components."""
 
-    scaled: bool = False
+    scaled: bool = True
     variance_share: float | None = None
 
     def projection(self, training: Moments) -> Projection:
@@ -54,16 +46,22 @@ class KnnCandidate:
         return Projection(np.zeros_like(training.mean), np.ones_like(training.mean))
 
 
+@dataclass(frozen=True)
+class LogisticCandidate:
+    """Logistic regression with inverse penalty strength ``c``."""
+
+    c: float = 1.0
+    view: View = View()
+
+
 def logistic_predictions(
     examples: Examples, candidates: Mapping[str, LogisticCandidate], folds: Sequence[int]
 ) -> tuple[DataFrame, dict[tuple[str, int], ScaledLogisticModel]]:
     """Out-of-fold predictions, and the model of each candidate and fold, all fitted in the same passes."""
-    shares = {candidate.variance_share for candidate in candidates.values()}
-    projections = {
-        (share, fold): preparation(examples.training_moments(fold), share) for share, fold in product(shares, folds)
-    }
+    views = {candidate.view for candidate in candidates.values()}
+    projections = {(view, fold): view.projection(examples.training_moments(fold)) for view, fold in product(views, folds)}
     problems = {
-        (name, fold): LogisticProblem(projections[how.variance_share, fold], how.c, skipped_folds=(HOLDOUT, fold))
+        (name, fold): LogisticProblem(projections[how.view, fold], how.c, skipped_folds=(HOLDOUT, fold))
         for (name, how), fold in product(candidates.items(), folds)
     }
     models = {
@@ -73,10 +71,10 @@ def logistic_predictions(
     by_fold = {fold: np.array([models[name, fold].raw_weights() for name in candidates]) for fold in folds}
     scored = (
         examples.rows.where(F.col("fold").isin(*folds))
-        .select("fold", "label", F.posexplode(_log_odds(by_fold)).alias("at", "log_odds"))
+        .select(*examples.key, "fold", "label", F.posexplode(_log_odds(by_fold)).alias("at", "log_odds"))
         .withColumn("candidate", F.get(F.lit(list(candidates)), "at"))
     )
-    return with_prediction(scored, logistic(F.col("log_odds"))).select(*_PREDICTION), models
+    return with_prediction(scored, logistic(F.col("log_odds"))).select(*examples.key, *_PREDICTION), models
 
 
 def _log_odds(weights_by_fold: Mapping[int, np.ndarray]) -> Column:
@@ -99,14 +97,14 @@ def tree_predictions(examples: Examples, candidates: Mapping[str, Pipeline], fol
     def predict(name: str, fold: int) -> DataFrame:
         model = candidates[name].copy().fit(examples.training_rows(fold))
         scored = model.transform(examples.scored_rows(fold)).withColumn("candidate", F.lit(name))
-        return checkpoint(scored.select(*_PREDICTION))
+        return checkpoint(scored.select(*examples.key, *_PREDICTION))
 
     fits = (partial(predict, name, fold) for name, fold in product(candidates, folds))
     return union_by_name(run_together(examples.rows.sparkSession, fits))
 
 
 def knn_predictions(
-    examples: Examples, key: str, candidates: Mapping[str, KnnCandidate], folds: Sequence[int], k: int
+    examples: Examples, key: str, candidates: Mapping[str, View], folds: Sequence[int], k: int
 ) -> DataFrame:
     """Out-of-fold predictions of binary neighbour votes, all found by one search.
 
@@ -123,17 +121,18 @@ def knn_predictions(
                 ids, vectors = batch["id"].filter(own), from_matrix(projection.apply(features[own]))
                 yield pa.record_batch({"space": np.full(len(ids), space), "id": ids, "vector": vectors})
 
-    rows = examples.rows.selectExpr(f"bigint({key}) as id", "fold", "label", "features")
+    rows = examples.rows.withColumn("sampled", examples.is_sampled())
+    rows = rows.selectExpr(f"bigint({key}) as id", "fold", "label", "features", "sampled")
     queries, voters = (
-        rows.mapInArrow(partial(project, scored=scored), "space bigint, id bigint, vector array<double>")
-        for scored in (True, False)
+        side.mapInArrow(partial(project, scored=scored), "space bigint, id bigint, vector array<double>")
+        for side, scored in ((rows, True), (rows.where("sampled"), False))
     )
     labels = rows.drop("features")
-    votes = knn_classify(queries, voters, labels, [k])
+    votes = knn_classify(queries, voters, labels, [k], "rounded_euclidean")
     named = votes.join(labels, "id").withColumns(
         {
             "candidate": F.get(F.lit([name for name, _ in spaces]), "space"),
             "probability": F.expr("if(predicted = 1, vote_share, 1 - vote_share)"),
         }
     )
-    return named.select(*_PREDICTION)
+    return named.select(F.col("id").alias(key), *_PREDICTION)

@@ -8,10 +8,10 @@ one more fold and nothing is ever fitted on rows that it scores.
 from __future__ import annotations
 
 import operator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.models.moments import Moments, moments_by
@@ -19,6 +19,8 @@ from tallyloom.operators.splits import SEED, holdout
 from tallyloom.storage import checkpoint
 
 HOLDOUT = -1
+# Trees and neighbour votes grow with the rows they learn from, so by default they get about this many at most.
+MAX_TRAINING_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -26,18 +28,20 @@ class Examples:
     """Rows with ``features``, ``label``, ``side`` and ``fold``, and the moments of each fold."""
 
     rows: DataFrame
+    key: list[str]
     moments: dict[int, Moments]
+    sampled_share: float = 1.0
 
     @classmethod
-    def split(cls, labelled: DataFrame, key: list[str], seed: int = SEED) -> Examples:
+    def split(cls, labelled: DataFrame, key: list[str], seed: int = SEED, fewest_folds: int = 2) -> Examples:
         """Hold out a fifth of each label, rounded up, and cut the rest into five stratified folds.
 
         ``labelled`` is read twice, so checkpoint it first if it is costly to compute.
         """
         drawn = holdout(labelled, key, "label", seed=seed).drop("n_train", "n_test")
         rows = checkpoint(drawn.fillna({"fold": HOLDOUT}))
-        examples = cls(rows, moments_by(rows, "fold"))
-        if len(examples.folds[1:]) < 2:
+        examples = cls(rows, key, moments_by(rows, "fold"))
+        if len(examples.folds[1:]) < fewest_folds:
             raise ValueError(f"Only {examples.n_train} usable rows are left for training; that is too few.")
         return examples
 
@@ -56,9 +60,20 @@ class Examples:
         """The holdout, then the training folds that hold rows."""
         return sorted(self.moments)
 
+    def bounded(self, max_training_rows: int) -> Examples:
+        """The same examples, of which :meth:`training_rows` gives a seeded sample of about this many at most.
+
+        All rows are still scored, and scaling is still learned from all training rows.
+        """
+        return replace(self, sampled_share=min(max_training_rows / self.n_train, 1.0))
+
+    def is_sampled(self) -> Column:
+        """True for the rows that :meth:`bounded` lets a model learn from."""
+        return F.pmod(F.xxhash64(*self.key), F.lit(2**52)) < self.sampled_share * 2**52
+
     def training_rows(self, fold: int = HOLDOUT) -> DataFrame:
         """The rows that the model for a fold learns from."""
-        return self.rows.where(~F.col("fold").isin(HOLDOUT, fold))
+        return self.rows.where(~F.col("fold").isin(HOLDOUT, fold) & self.is_sampled())
 
     def training_moments(self, fold: int = HOLDOUT) -> Moments:
         """The moments of :meth:`training_rows`, without another pass."""

@@ -7,7 +7,6 @@ can gather the gradient and curvature of every model at once.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
@@ -25,8 +24,6 @@ from tallyloom.operators.partials import reduce_batches
 
 K = TypeVar("K", bound=Hashable)
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 100
 # Newton's method squares its error at every step, so the step after one this small is negligible.
 _LAST_STEP = 1e-5
@@ -85,9 +82,9 @@ def fit_logistic(rows: DataFrame, problems: Mapping[K, LogisticProblem]) -> dict
             raise ValueError("There are no rows to learn from.")
         for key, terms in sums.items():
             descents[key].advance(*terms)
-    else:
-        log.warning("Logistic regression stopped after %d passes without converging.", MAX_PASSES)
-    return {key: at.trial if at.done else at.weights for key, at in descents.items()}
+    if unsolved := [key for key, at in descents.items() if not at.done]:
+        raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes for {unsolved}.")
+    return {key: at.trial for key, at in descents.items()}
 
 
 def _loss_terms(batch: pa.RecordBatch, trials: Mapping) -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import platform
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.util import DefaultParamsReader
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom import __version__
 from tallyloom.frames import require_columns, with_computed
 from tallyloom.functions.arrays import is_complete, pack
+from tallyloom.sources.sinks import write_json
 from tallyloom.storage import read_text, require_path, write_text
 
 _STAGES = "stages"
@@ -23,10 +24,15 @@ _METADATA = "metadata.json"
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A fitted model, and metadata that names its ``features`` in order."""
+    """A fitted model, and metadata that names its ``features`` in order.
+
+    Facts that grow with the data are ``tables``. Spark writes them as JSON inside the model's folder,
+    and the metadata gives each one's ``path`` and ``schema`` under ``tables``.
+    """
 
     model: Model
     metadata: dict
+    tables: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, model: Model, features: Sequence[str], **facts) -> SavedModel:
@@ -35,9 +41,12 @@ class SavedModel:
         return cls(model, {"versions": versions, "features": list(features), **facts})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store all stages together, then the metadata, replacing an earlier model."""
+        """Store all stages together, the tables, then the metadata, replacing an earlier model."""
         self.model.write().overwrite().save(f"{folder}/{_STAGES}")
-        write_text(spark, f"{folder}/{_METADATA}", json.dumps(self.metadata, indent=2))
+        listed = {name: {"path": f"{name}.json", "schema": rows.schema.toDDL()} for name, rows in self.tables.items()}
+        for name, rows in self.tables.items():
+            write_json(rows, f"{folder}/{listed[name]['path']}")
+        write_text(spark, f"{folder}/{_METADATA}", json.dumps(self.metadata | {"tables": listed}, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedModel:
@@ -45,7 +54,9 @@ class SavedModel:
         require_path(spark, f"{folder}/{_STAGES}", "saved model", "Run the training job first.")
         require_path(spark, f"{folder}/{_METADATA}", "model metadata", "Run the training job first.")
         metadata = json.loads(read_text(spark, f"{folder}/{_METADATA}"))
-        return cls(DefaultParamsReader.loadParamsInstance(f"{folder}/{_STAGES}", spark), metadata)
+        listed = metadata.pop("tables", {})
+        tables = {name: spark.read.json(f"{folder}/{about['path']}", about["schema"]) for name, about in listed.items()}
+        return cls(DefaultParamsReader.loadParamsInstance(f"{folder}/{_STAGES}", spark), metadata, tables)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``scorable``, ``probability`` and ``predicted`` to a table or stream.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.frames import small_table
 from tallyloom.models.cross_validation import LogisticCandidate, logistic_predictions
 from tallyloom.models.examples import HOLDOUT, Examples
-from tallyloom.models.trees import predict_by_depth
+from tallyloom.models.trees import BINS, predict_by_depth
 from tallyloom.operators.cleaning import union_by_name
 from tallyloom.operators.roc import roc_auc
 from tallyloom.session import run_together
@@ -82,10 +82,10 @@ def search_penalty(examples: Examples, inverse_strengths: Sequence[float] = INVE
     return search, models[search.standings[0].candidate, HOLDOUT]
 
 
-def search_depth(examples: Examples, limits: Mapping[str, int | None]) -> Search:
+def search_depth(examples: Examples, limits: Mapping[str, int | None], bins: int = BINS) -> Search:
     """Choose a tree's depth limit by cross-validated AUC; ties go to the one listed first."""
     fits = (
-        partial(predict_by_depth, examples.training_rows(fold), examples.scored_rows(fold), limits)
+        partial(predict_by_depth, examples.training_rows(fold), examples.scored_rows(fold), limits, bins)
         for fold in examples.folds
     )
     return _search(union_by_name(run_together(examples.rows.sparkSession, fits)), list(limits))

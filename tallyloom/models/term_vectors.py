@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import has_direction, unit_length
 from tallyloom.functions.text import terms
+from tallyloom.operators.joins import salted_join
 from tallyloom.storage import checkpoint
 
 # A term's average counts this many imaginary neutral texts, which keeps rare terms from dominating.
@@ -43,5 +44,5 @@ def learn_term_vectors(texts: DataFrame, dimensions: int) -> DataFrame:
 def embed_texts(texts: DataFrame, key: Sequence[str], term_vectors: DataFrame, dimensions: int) -> DataFrame:
     """The ``embedding`` of every ``text`` that holds a known term, with its ``key`` columns."""
     sums = ", ".join(f"sum(vector[{at}])" for at in range(dimensions))
-    known_terms = texts.select(*key, _distinct_terms()).join(term_vectors, "term")
+    known_terms = salted_join(texts.select(*key, _distinct_terms()), term_vectors, ["term"], F.struct(*key))
     return known_terms.groupBy(*key).agg(F.expr(f"array({sums}) as embedding"))

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.frames import column, require_columns
+from tallyloom.frames import column, require_columns, with_computed
 from tallyloom.functions.text import terms
+from tallyloom.operators.joins import GROUP_ROWS, salted_join
 from tallyloom.operators.splits import SEED, holdout
 from tallyloom.storage import checkpoint
 
-# The model keeps a weight for at most this many terms, and none for a term seen in fewer texts.
-VOCABULARY_SIZE = 1 << 18
-FEWEST_TEXTS = 3
+# Log-likelihoods are added as multiples of this, so that equal texts get equal sums in any order.
+_LOG_UNIT = 2.0**-32
 
 
 def classify_texts(rows: DataFrame, key: str, text: str, label: str, classes: Sequence, seed: int = SEED) -> DataFrame:
@@ -25,27 +23,36 @@ def classify_texts(rows: DataFrame, key: str, text: str, label: str, classes: Se
 
     ``side`` is 'new' for rows whose label is not one of the classes, 'test' for a fifth of each
     class, and 'train' for the rest, the only rows learned from. The model is naive Bayes on
-    which terms occur, so learning is a matter of counting rather than of many passes.
+    which terms occur. Its counts stay a table that texts are joined to, so every term counts.
     """
     require_columns(rows, [key, text, label])
     class_no = F.nullif(F.array_position(F.lit(list(classes)), column(label)), F.lit(0)) - 1
     drawn = holdout(checkpoint(rows.withColumn("_class", class_no)), [key], "_class", seed=seed)
     side = F.when(F.col("_class").isNull(), "new").otherwise(F.col("side"))
-    sided = checkpoint(drawn.select(*rows.columns, "_class", side.alias("side"), terms(text).alias("_terms")))
-
-    training = sided.where("side = 'train'")
-    counts = dict(sorted(training.groupBy("_class").count().collect()))
-    vocabulary = CountVectorizer(
-        inputCol="_terms", outputCol="_vector", vocabSize=VOCABULARY_SIZE, minDF=FEWEST_TEXTS, binary=True
-    ).fit(training)
-    if len(counts) < 2 or not vocabulary.transform(training).first()["_vector"].size:
-        shares = [(counts.get(at, 0) + 1) / (sum(counts.values()) + len(classes)) for at in range(len(classes))]
-        return sided.select(*rows.columns, "side", F.lit(shares).alias("probabilities"))
-
-    learner = NaiveBayes(featuresCol="_vector", labelCol="_class", probabilityCol="_shares")
-    model = learner.fit(vocabulary.transform(training)).setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(vocabulary.transform(sided)).withColumn("_shares", vector_to_array(F.col("_shares")))
-    # The model knows only the classes that occur in training.
-    learned = {number: F.col("_shares")[at] for at, number in enumerate(counts)}
-    probabilities = F.array(*(learned.get(number, F.lit(0.0)) for number in range(len(classes))))
-    return scored.select(*rows.columns, "side", probabilities.alias("probabilities"))
+    distinct_terms = F.array_distinct(terms(text)).alias("_terms")
+    sided = checkpoint(drawn.select(*rows.columns, "_class", side.alias("side"), distinct_terms))
+
+    training, numbers = sided.where("side = 'train'"), range(len(classes))
+    weights = _term_weights(training, numbers)
+    occurrences = sided.select(column(key), F.explode("_terms").alias("_term"))
+    sums = F.array(*(F.sum(f"_weight{at}") * _LOG_UNIT for at in numbers)).alias("_sums")
+    evidence = salted_join(occurrences, weights, ["_term"], key, counts=weights).groupBy(column(key)).agg(sums)
+
+    sizes = dict(training.groupBy("_class").count().collect())
+    # A class that training never shows is impossible, unless there is no training at all.
+    priors = [math.log(sizes.get(at, 0) + 1) if at in sizes or not sizes else -math.inf for at in numbers]
+    scores = F.array(*(F.coalesce(F.col("_sums")[at], F.lit(0.0)) + priors[at] for at in numbers))
+    odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
+    total = sum(F.col("_odds")[at] for at in numbers)
+    scored = with_computed(sided.join(evidence, key, "left"), _odds=odds)
+    return scored.select(*rows.columns, "side", F.transform("_odds", lambda part: part / total).alias("probabilities"))
+
+
+def _term_weights(training: DataFrame, numbers: range) -> DataFrame:
+    """Each term's log-likelihood in every class, with add-one smoothing, and the texts that hold it."""
+    per_class = (F.count_if(F.col("_class") == at).alias(f"n{at}") for at in numbers)
+    occurrences = training.select("_class", F.explode("_terms").alias("_term"))
+    counts = checkpoint(occurrences.groupBy("_term").agg(F.count("*").alias(GROUP_ROWS), *per_class))
+    totals = counts.agg(*(F.sum(F.col(f"n{at}") + 1) for at in numbers)).first()
+    weights = {f"_weight{at}": F.floor(F.log((F.col(f"n{at}") + 1) / (totals[at] or 1)) / _LOG_UNIT) for at in numbers}
+    return counts.withColumns(weights).select("_term", GROUP_ROWS, *weights)

@@ -1,5 +1,6 @@
 """Jobs on email features, spam labels and gateway scores."""
 
+from tallyloom.plans.spam.curves import spam_model_roc_points, spam_operating_points
 from tallyloom.plans.spam.exploration import (
     approx_email_neighbours,
     email_correlation_matrix,
@@ -16,7 +17,6 @@ from tallyloom.plans.spam.training import (
     spam_feature_importances,
     spam_logistic_grid_search,
     spam_model_save_reload,
-    spam_operating_points,
     spam_production_models,
     spam_tree_depth_sweep,
     spam_tree_grid_search,
@@ -37,6 +37,7 @@ __all__ = [
     "spam_feature_box_stats",
     "spam_feature_importances",
     "spam_logistic_grid_search",
+    "spam_model_roc_points",
     "spam_model_save_reload",
     "spam_operating_points",
     "spam_production_models",

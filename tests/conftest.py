@@ -22,6 +22,12 @@ SESSION_SETTINGS = {
 TINY_LIMITS = {"sliceRows": 7, "cellRows": 8, "shardRows": 10, "tileRows": 12, "broadcastRows": 2}
 
 
+def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = get_session("local[*]", SESSION_SETTINGS)
@@ -52,12 +58,17 @@ def table(spark):
 
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium_data():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,12 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 
+from tallyloom.models import logistic
 from tallyloom.models.clustering import kmeans_clusters
 from tallyloom.models.examples import HOLDOUT
 from tallyloom.models.linear import fit_least_squares
 from tallyloom.models.persistence import SavedModel
 from tallyloom.models.stages import ScaledLogistic, Standardizer
-from tallyloom.models.trees import forest_classifier, predict_by_depth, tree_classifier
+from tallyloom.models.text import classify_texts
+from tallyloom.models.trees import DEEPEST, forest_classifier, predict_by_depth, tree_classifier
 from tallyloom.operators.cleaning import assemble_features
 from tallyloom.plans import assistant, digits, grades, happiness, spam
 from tallyloom.plans.grades.modelling import FEATURE_SETS, POSITIVE_VALUES
@@ -157,7 +159,7 @@ def test_the_top_of_a_deep_tree_predicts_like_a_shallow_tree(spark, tiny_data):
     found = predict_by_depth(rows, rows, limits).toPandas().sort_values("email_id")
     for name, limit in limits.items():
         own = found[found.candidate == name]
-        grown = tree_classifier(limit).fit(rows).transform(rows)
+        grown = tree_classifier(limit or DEEPEST).fit(rows).transform(rows)
         assert list(zip(own.email_id, own.predicted)) == tuples(grown, "email_id", "predicted")
         np.testing.assert_allclose(own.groupby("probability").label.transform("mean"), own.probability)
 
@@ -173,6 +175,10 @@ def test_classifier_comparison(spark, small_data, tmp_path):
 
     rows = Emails.read(spark, small_data).examples().rows.toPandas().sort_values("email_id")
     features, labels, accuracies = np.stack(rows.features.tolist()), rows.label.to_numpy(), []
+    assert pd.read_parquet(tmp_path / "class_balance").sort_values("label").n.tolist() == np.bincount(labels).tolist()
+    spread = np.square(np.linalg.svd(brute_force.z_scores(features[rows.side == "train"]), compute_uv=False))
+    explained = pd.read_parquet(tmp_path / "explained_variance").sort_values("component")
+    np.testing.assert_allclose(explained.cumulative, spread.cumsum() / spread.sum())
     for fold in range(5):
         train, scored = ~rows.fold.isin([HOLDOUT, fold]), rows.fold == fold
         scaled = brute_force.z_scores(features, features[train])
@@ -232,6 +238,50 @@ def test_operating_points_equal_a_plain_fit(spark, tiny_data):
     assert found.auc.logistic == pytest.approx(brute_force.auc(labels[~train], scores))
 
 
+def test_held_out_emails_lie_on_the_curves_of_plain_models(spark, data_dir, tmp_path):
+    features, labels = brute_force.complete_emails(data_dir)
+    test = labels.index.isin(set().union(*(brute_force.held_out(ids.index) for _, ids in labels.groupby(labels))))
+    raw, known = features.loc[labels.index].to_numpy(), labels.to_numpy()[~test]
+    weights, scaled = brute_force.logistic_optimum(raw[~test], known, 1.0), brute_force.z_scores(raw, raw[~test])
+    nearest = brute_force.distances(scaled[test], scaled[~test]).round(9).argsort(kind="stable")[:, :5]
+    expected = {"logistic": brute_force.sigmoid(raw[test] @ weights[:-1] + weights[-1]), "knn": known[nearest].mean(axis=1)}
+
+    found = spam.spam_model_roc_points(spark, data_dir, str(tmp_path)).toPandas().sort_values("email_id")
+    curves = pd.read_parquet(tmp_path / "roc_points")
+    for model, probabilities in expected.items():
+        own, curve = found[found.model == model], curves[curves.model == model]
+        scores, is_spam = own.probability.to_numpy(), own.label.to_numpy() == 1
+        np.testing.assert_allclose(scores, probabilities, atol=1e-7)
+        for rate, among in {"tpr": is_spam, "fpr": ~is_spam}.items():
+            np.testing.assert_allclose(own[rate], np.less_equal.outer(scores, scores[among]).mean(axis=1))
+        np.testing.assert_allclose([*own.auc, np.trapezoid(curve.tpr, curve.fpr)], brute_force.auc(is_spam, scores))
+        assert set(scores[own.on_curve]) == set(curve.threshold.iloc[1:]) and curve.tpr.iloc[0] == curve.fpr.iloc[0] == 0
+        flagged = np.less_equal.outer(np.arange(1_000) / 999, scores)
+        best = np.argmax((flagged & is_spam).sum(axis=1) / (flagged.sum(axis=1) + is_spam.sum())) / 999
+        assert set(scores[own.nearest_best_f1]) == {min(scores[own.on_curve], key=lambda at: (abs(at - best), -at))}
+
+
+def test_forests_grow_deep_and_only_their_training_rows_are_bounded(spark, small_data):
+    examples = Emails.read(spark, small_data).examples()
+    assert max(tree.depth for tree in forest_classifier(3).fit(examples.training_rows()).stages[1].trees) > 10
+    sample = examples.bounded(300)
+    assert 250 < sample.training_rows().count() < 350 and sample.scored_rows().count() == examples.n_test
+
+
+def test_an_unconverged_logistic_model_is_refused(table, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        ScaledLogistic().fit(table([([0.0], 0), ([1.0], 1)], "features array<double>, label int"))
+
+
+def test_a_term_seen_once_decides_a_class(table):
+    rows = [(at, f"word{at % 200}", at % 2 if at < 200 else None) for at in range(400)]
+    scored = classify_texts(table(rows, "id int, text string, label int"), "id", "text", "label", [0, 1]).collect()
+    learned = {row.text for row in scored if row.side == "train"}
+    for row in scored:
+        assert row.probabilities[row.id % 2] == pytest.approx(2 / 3 if row.text in learned else 0.5)
+
+
 def test_moderation_blocks_held_out_unsafe_messages(spark, small_data, tmp_path):
     found = assistant.message_moderation_filter(spark, small_data, str(tmp_path)).toPandas()
     test = found[found.side == "test"].astype({"flagged": bool})
