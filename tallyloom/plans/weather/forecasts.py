@@ -17,7 +17,7 @@ from tallyloom.operators.profile import (
     class_balance,
     describe_columns,
 )
-from tallyloom.plans.weather.archive import ARCHIVE_KEY, MEASURES, latest_readings, unfold_replies
+from tallyloom.plans.weather.archive import ARCHIVE_KEY, MEASURES, latest_readings, stored_replies, unfold_replies
 from tallyloom.sources.sinks import write_table
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import output_folder
@@ -82,16 +82,17 @@ def approx_forecast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumnRenamed("n_distinct", "n_locations")
 
 
+def forecasts_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts whose day is in the archive, with ``lead_days``, the ``observed`` measures and their rule ``label``."""
+    readings = latest_readings(unfold_replies(stored_replies(spark, data_dir)).where(F.col("reason").isNull()))
+    observed = rule_label(readings, GOOD_FOR_RUNNING).select(*ARCHIVE_KEY, pack(MEASURES).alias("observed"), "label")
+    lead_days = F.datediff("forecast_date", F.col("issued_at").cast("date"))
+    forecasts = distinct_forecasts(spark, data_dir).withColumns({"day": F.col("forecast_date"), "lead_days": lead_days})
+    return forecasts.join(observed, ARCHIVE_KEY)
+
+
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score forecasts against the observed weather by RMSE and R2, for each lead time and measure."""
-    readings = latest_readings(unfold_replies(spark, data_dir).where(F.col("reason").isNull()))
-    observed = readings.select(*ARCHIVE_KEY, pack(MEASURES).alias("observed"))
-    predicted = distinct_forecasts(spark, data_dir).select(
-        "location_id",
-        F.col("forecast_date").alias("day"),
-        F.datediff("forecast_date", F.col("issued_at").cast("date")).alias("lead_days"),
-        pack(MEASURES).alias("predicted"),
-    )
-    per_measure = F.arrays_zip(F.lit(MEASURES).alias("measure"), "observed", "predicted")
-    pairs = predicted.join(observed, ARCHIVE_KEY).select("lead_days", F.inline(per_measure))
+    per_measure = F.arrays_zip(F.lit(MEASURES).alias("measure"), "observed", pack(MEASURES).alias("predicted"))
+    pairs = forecasts_with_outcomes(spark, data_dir).select("lead_days", F.inline(per_measure))
     return regression_metrics(pairs, "observed", "predicted", ["lead_days", "measure"]).drop("mse")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,14 @@ from tallyloom.operators.cleaning import assemble_features, rule_label
 from tallyloom.operators.metrics import classification_report, outcome_counts
 from tallyloom.operators.profile import class_balance, describe_columns
 from tallyloom.operators.roc import roc_curve, score_steps
-from tallyloom.plans.weather.archive import ARCHIVE_KEY, COORDINATES, MEASURES, latest_readings, load_readings
+from tallyloom.plans.weather.archive import (
+    ARCHIVE_KEY,
+    COORDINATES,
+    MEASURES,
+    latest_readings,
+    load_readings,
+    stored_replies,
+)
 from tallyloom.plans.weather.forecasts import GOOD_FOR_RUNNING, distinct_forecasts
 from tallyloom.sources.sinks import write_reports
 from tallyloom.storage import checkpoint, output_folder
@@ -38,7 +45,7 @@ class Training:
 
 def train_running_model(spark: SparkSession, data_dir: str, folder: str) -> Training:
     """Tune the penalty by cross-validated AUC, and save the refitted winner below ``folder``."""
-    archive = latest_readings(load_readings(spark, data_dir, folder))
+    archive = latest_readings(load_readings(stored_replies(spark, data_dir), f"{folder}/set_aside"))
     days = checkpoint(rule_label(archive.where(all_finite(MEASURES)), GOOD_FOR_RUNNING))
     labelled = assemble_features(days, MEASURES).select(*ARCHIVE_KEY, "features", "label")
     examples = Examples.split(labelled, ARCHIVE_KEY)
@@ -52,6 +59,7 @@ def train_running_model(spark: SparkSession, data_dir: str, folder: str) -> Trai
         locations=_coverage(days),
         label_rules=[str(rule) for rule in GOOD_FOR_RUNNING],
     )
+    saved = replace(saved, tables={"locations": days.select("location_id", "city", *COORDINATES).distinct()})
     saved.save(spark, f"{folder}/model")
     return Training(f"{folder}/model", saved, days, examples, search)
 
@@ -66,22 +74,21 @@ def weather_model_training(spark: SparkSession, data_dir: str, output_dir: str |
     """Train, tune, evaluate and save the good-for-running classifier from raw weather replies.
 
     Returns the search results. Beside the model it writes summary statistics, the class balance,
-    the locations, and the holdout's per-class report and ROC points.
+    and the holdout's per-class report and ROC points.
     """
     folder = output_folder(spark, output_dir, "weather_model_training")
     run = train_running_model(spark, data_dir, folder)
     held_out = run.saved.model.transform(run.examples.scored_rows())
-    write_reports(
+    reports = write_reports(
         spark,
         folder,
         holdout_roc=lambda: roc_curve(score_steps(held_out, "label", "probability")),
         measure_summary=lambda: describe_columns(run.days, MEASURES, label="measure"),
         class_balance=lambda: class_balance(run.days, "label"),
-        locations=lambda: run.days.select("location_id", "city", *COORDINATES).distinct(),
         holdout_report=lambda: classification_report(outcome_counts(held_out, "label", "predicted")),
     )
 
-    n_good = run.days.where("label = 1").count()
+    n_good = sum(row.n for row in reports["class_balance"].where("label = 1").collect())
     return run.search.table(run.examples).selectExpr(
         "double(candidate) as c",
         "n_train",

@@ -9,6 +9,7 @@ import pytest
 
 from tallyloom import streaming
 from tallyloom.jobs import check_sql
+from tallyloom.models.persistence import SavedModel
 from tallyloom.plans import weather
 from tallyloom.plans.weather.archive import MEASURES
 from tests import brute_force
@@ -27,7 +28,7 @@ def is_good(days):
     return mild & (days.precipitation_sum < 3) & (days.wind_speed_10m_max < 30)
 
 
-def test_training_equals_a_plain_fit_and_stores_its_findings(trained, small_data):
+def test_training_equals_a_plain_fit_and_stores_its_findings(spark, trained, small_data):
     results, folder = trained
     days = pd.DataFrame(sql_rows(check_sql("weather_archive_merge"), small_data)).dropna()
     keys, good = days.location_id.astype(str) + ":" + days.day.astype(str), is_good(days).to_numpy()
@@ -43,13 +44,18 @@ def test_training_equals_a_plain_fit_and_stores_its_findings(trained, small_data
     metadata = json.loads((folder / "model" / "metadata.json").read_text())
     assert (metadata["features"], metadata["best_c"], metadata["test_auc"]) == (MEASURES, best.c, best.test_auc)
     assert metadata["locations"]["count"] == days.location_id.nunique() and len(metadata["label_rules"]) == 5
+    locations = SavedModel.load(spark, str(folder / "model")).tables["locations"].toPandas()
+    assert set(locations.location_id) == set(days.location_id) and locations.latitude.notna().any()
+    assert pd.read_parquet(folder / "class_balance").sort_values("label").n.tolist() == [(~good).sum(), good.sum()]
     curve = pd.read_parquet(folder / "holdout_roc").sort_values("point_no")
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(best.test_auc, abs=1e-5)
     assert "failed request" in set(pd.read_parquet(folder / "set_aside").reason)
 
 
-def test_scoring_needs_only_the_saved_files(spark, trained, small_data):
-    verdicts = weather.weather_forecast_scoring(spark, small_data, model_dir=str(trained[1] / "model")).toPandas()
+def test_scoring_needs_only_the_saved_files(spark, trained, small_data, tmp_path):
+    verdicts = weather.weather_forecast_scoring(spark, small_data, str(tmp_path), str(trained[1] / "model")).toPandas()
+    (used,) = pd.read_parquet(tmp_path / "model_used").itertuples()
+    assert (list(used.features), used.test_auc) == (MEASURES, trained[0].test_auc.max())
     forecasts = brute_force.read(small_data, "weather_forecasts").drop_duplicates("forecast_id")
     rows = verdicts.merge(forecasts, on="forecast_id", validate="1:1")
     assert len(rows) == len(forecasts) and (rows.scorable == np.isfinite(rows[MEASURES]).all(axis=1)).all()
@@ -59,7 +65,27 @@ def test_scoring_needs_only_the_saved_files(spark, trained, small_data):
     assert brute_force.auc(is_good(scored), scored.probability) >= 0.85
 
 
-@pytest.mark.parametrize("job", [weather.weather_forecast_scoring, streaming.stream_forecast_verdicts])
+def test_the_backtest_counts_the_errors_of_each_policy(spark, trained, small_data, tmp_path):
+    model_dir = str(trained[1] / "model")
+    scores = weather.weather_forecast_scoring(spark, small_data, model_dir=model_dir).where("scorable").toPandas()
+    forecasts = scores.merge(brute_force.read(small_data, "weather_forecasts").drop_duplicates("forecast_id"))
+    days = pd.DataFrame(sql_rows(check_sql("weather_archive_merge"), small_data)).dropna()
+    pairs = forecasts.merge(pd.DataFrame({"location_id": days.location_id, "forecast_date": days.day, "good": is_good(days)}))
+    expected = []
+    for lead, own in pairs.groupby((pd.to_datetime(pairs.forecast_date) - pairs.issued_at.dt.normalize()).dt.days):
+        policies = is_good(own), own.probability > 0.5, own.probability > 0.65
+        errors = [wrong.sum() for goes in policies for wrong in (goes & ~own.good, own.good & ~goes)]
+        expected.append([lead, len(own), own.good.sum(), *errors, brute_force.auc(own.good, own.probability)])
+
+    found = weather.running_verdict_backtest(spark, small_data, str(tmp_path), model_dir).toPandas()
+    np.testing.assert_allclose(found.sort_values("lead_days"), expected)
+    risky = forecasts.forecast_id[(forecasts.verdict == "good") & ~is_good(forecasts)]
+    assert sorted(pd.read_parquet(tmp_path / "recommended_against_rule").forecast_id) == sorted(risky)
+
+
+@pytest.mark.parametrize(
+    "job", [weather.weather_forecast_scoring, weather.running_verdict_backtest, streaming.stream_forecast_verdicts]
+)
 def test_scoring_stops_without_a_model(spark, tiny_data, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="saved model.*Run the training job first"):
         job(spark, tiny_data, model_dir=str(tmp_path))
