@@ -48,6 +48,13 @@ def tie_key(value: ColumnLike) -> Column:
     return F.round(column(value), TIE_DECIMALS)
 
 
+def round_half_even(value: ColumnLike, places: int) -> Column:
+    """Round a computed figure; one that only rounding error keeps from lying halfway goes to the even neighbour."""
+    scaled = column(value) * 10.0**places
+    halfway = F.floor(scaled) + 0.5
+    return F.rint(F.when(F.abs(scaled - halfway) <= NOISE * 10**places, halfway).otherwise(scaled)) / 10.0**places + 0.0
+
+
 def share(part: ColumnLike, whole: ColumnLike) -> Column:
     """``part / whole``, taking a share of nothing as 0."""
     return F.coalesce(F.try_divide(column(part), column(whole)), F.lit(0.0))

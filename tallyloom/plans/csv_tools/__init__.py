@@ -1,13 +1,17 @@
-"""Jobs that inspect delivered CSV files one by one."""
+"""Jobs that inspect and stack delivered CSV files."""
 
 from tallyloom.plans.csv_tools.inspection import (
     commute_speed_correlation,
+    csv_column_correlations,
     csv_column_inference,
     csv_column_summaries,
 )
+from tallyloom.plans.csv_tools.stacking import csv_folder_stack
 
 __all__ = [
     "commute_speed_correlation",
+    "csv_column_correlations",
     "csv_column_inference",
     "csv_column_summaries",
+    "csv_folder_stack",
 ]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import lookup_join
 from tallyloom.session import run_together
 from tallyloom.sources.delimited import Layout, is_csv_name, parse_lines, split_off_rejects
 from tallyloom.sources.delivery import Delivery, open_delivery
@@ -38,6 +39,12 @@ WORKSPACE_LAYOUT = replace(
 UNDATED_YEAR = 2020
 
 
+def year_in_name(name: Column) -> Column:
+    """All digits of a file's name as one number, or null if that is too large."""
+    digits = F.regexp_replace(name, "[^0-9]", "")
+    return F.when(digits == "", UNDATED_YEAR).otherwise(digits.try_cast("int"))
+
+
 def parse_yearly_files(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
     """The accepted rows and the rejected lines of the files named ``happiness_YYYY.csv``."""
     year = F.regexp_extract("file_name", r"\Ahappiness_([0-9]{4})\.csv\z", 1).try_cast("int")
@@ -69,11 +76,13 @@ def happiness_fallback_load(
 ) -> DataFrame:
     """Load each workspace from its merged file, else its yearly folder, else its resource files.
 
-    A line's own year wins over the digits in its file's name. Writes the rejected lines, and the
-    workspaces that gave no rows together with the source they tried.
+    Files outside any folder count as yearly ones, except the merged file. A line's own year wins over
+    the digits in its file's name. Writes the rejected lines, and the workspaces that gave no rows
+    together with the source they tried.
     """
     delivery = open_delivery(spark, data_dir, files_dir)
-    folder, name, source = F.col("folder"), F.col("file_name"), F.col("source")
+    name, source = F.col("file_name"), F.col("source")
+    folder = F.coalesce("folder", F.when(name == MERGED_NAME, "outputs").otherwise("yearly"))
     preference = (
         F.when((folder == "outputs") & (name == MERGED_NAME), 0)
         .when(folder == "yearly", 1)
@@ -81,11 +90,8 @@ def happiness_fallback_load(
     )
     sources = F.lit(["merged", "yearly", "resources"])
     choices = delivery.catalog.groupBy("workspace_id").agg(F.get(sources, F.min(preference)).alias("source"))
-    chosen = (
-        delivery.catalog.where(is_csv_name(name))
-        .withColumn("source", F.get(sources, preference))
-        .join(choices, ["workspace_id", "source"])
-    )
+    offered = delivery.catalog.where(is_csv_name(name)).withColumn("source", F.get(sources, preference))
+    chosen = lookup_join(offered, choices, ["workspace_id", "source"], "file_id")
     separator = F.when(source == "yearly", ";").otherwise(",")
     rows, rejects = split_off_rejects(parse_lines(delivery.pieces(chosen), WORKSPACE_LAYOUT, separator))
     loaded = rows.select("workspace_id").distinct()
@@ -96,7 +102,5 @@ def happiness_fallback_load(
         workspaces_without_data=choices.join(loaded, "workspace_id", "left_anti"),
     )
 
-    digits = F.regexp_replace(name, "[^0-9]", "")
-    named_year = F.when(digits == "", UNDATED_YEAR).otherwise(digits.try_cast("int"))
-    dated = rows.withColumn("year", F.coalesce("year", F.when(source != "merged", named_year)))
+    dated = rows.withColumn("year", F.coalesce("year", F.when(source != "merged", year_in_name(name))))
     return dated.select("workspace_id", "source", "file_id", *WORKSPACE_LAYOUT.columns)

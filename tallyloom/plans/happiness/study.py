@@ -86,18 +86,24 @@ def happiness_summary_report(
 
 
 def happiness_merged_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, merged_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    merged_csv: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Open a merged CSV without a schema and summarise its numeric columns, the most incomplete first.
 
     Headers and decimal marks are harmonised, so the file may come from elsewhere. Without a
-    ``merged_csv``, the yearly load writes one first.
+    ``merged_csv``, the yearly load writes one first. Turn ``multi_line`` off for a huge file whose
+    cells hold no line breaks, so that it is read in parallel.
     """
     if merged_csv is None:
         folder = output_folder(spark, output_dir, "happiness_merged_profile")
         happiness_yearly_load(spark, data_dir, folder)
         merged_csv = f"{folder}/{MERGED_NAME}"
-    named = rename_synonyms(normalize_columns(read_delimited(spark, merged_csv)), WORKSPACE_LAYOUT.synonyms)
+    merged = read_delimited(spark, merged_csv, multi_line=multi_line)
+    named = rename_synonyms(normalize_columns(merged), WORKSPACE_LAYOUT.synonyms)
     numbers = select_numeric(coerce_numeric(named, protected=["country", REGION]), exclude=_FILE_IDS)
     summary = describe_columns(numbers, numbers.columns).select("column_name", "n", "n_missing", *DESCRIBE_FIGURES)
     return sort_rows(summary, "n_missing", "column_name", ascending=False)
