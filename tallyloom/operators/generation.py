@@ -88,7 +88,7 @@ def generate(requests: DataFrame, key: str, model: LanguageModel, folder: str, p
         return spark.read.schema(_REPLY_SCHEMA).parquet(*waves) if waves else small_table(spark, [], _REPLY_SCHEMA)
 
     distinct = requests.select("fingerprint", *REQUEST_COLUMNS).distinct()
-    pending = checkpoint(distinct.join(stored().where("error is null"), "fingerprint", "left_anti"))
+    pending = checkpoint(distinct.join(stored().where("reply is not null"), "fingerprint", "left_anti"))
     n_waves = math.ceil(pending.count() / pace.wave_requests)
     for number in range(n_waves):
         wave = pending.where(F.pmod(F.hash("fingerprint"), F.lit(n_waves)) == number)
@@ -97,7 +97,7 @@ def generate(requests: DataFrame, key: str, model: LanguageModel, folder: str, p
         busy.mapInArrow(partial(_send, model=model, pace=pace), _REPLY_SCHEMA).write.parquet(path)
         write_text(spark, f"{path}/{_COMPLETE}")
 
-    successes_first = F.min(F.struct("error", "reply")).alias("outcome")
+    successes_first = F.min(F.struct(F.col("reply").isNull(), "error", "reply")).alias("outcome")
     outcomes = stored().groupBy("fingerprint").agg(successes_first)
     answered = requests.join(outcomes, "fingerprint")
     return answered.select("*", "outcome.reply", "outcome.error").drop("fingerprint", "outcome")
@@ -109,7 +109,9 @@ def _send(batches: Iterator[pa.RecordBatch], model: LanguageModel, pace: Pace) -
             if attempt:
                 time.sleep(pace.first_pause_seconds * 2 ** (attempt - 1))
             try:
-                return model.complete(**request), None
+                if (reply := model.complete(**request)) is not None:
+                    return reply, None
+                error = "The model gave no reply."
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
         return None, error

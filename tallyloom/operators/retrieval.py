@@ -6,24 +6,28 @@ Documents have ``document_id``, ``collection_id``, ``file_name`` and ``text``; q
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import broadcast_if_small, with_computed
+from tallyloom.frames import with_computed
 from tallyloom.functions.arrays import has_direction
 from tallyloom.functions.numeric import share
 from tallyloom.functions.text import keyword_tokens, or_empty, present, strip, terms, words
+from tallyloom.operators.joins import GROUP_ROWS, lookup_join, salted_join
 from tallyloom.operators.neighbours import knn_join
 from tallyloom.operators.ranking import list_in_order
 from tallyloom.operators.term_search import top_documents
 from tallyloom.sources.sinks import write_table
-from tallyloom.storage import checkpoint, require_path
+from tallyloom.storage import checkpoint, exists, read_text, write_text
 
 NO_MATCH = "None found"
 PASSAGE = ["document_id", "chunk_no"]
+_INDEX_TABLES = ("passages", "collections", "vocabulary", "vectors")
+_INDEX_SETTINGS = "index.json"
 CONTEXT_PROMPT = (
     "Answer the question using only the sources between the lines. "
     "If they do not hold the answer, say so.\n-----\n%s\n-----\nQuestion: %s\nAnswer:"
@@ -103,57 +107,81 @@ class PassageIndex:
     """A stored TF-IDF index: it matches shared terms, not synonyms.
 
     ``passages`` holds each passage's text and file name, ``vectors`` its unit-length term weights,
-    and ``vocabulary`` the document frequencies by which later questions are weighed alike.
+    ``collections`` their number per collection, and ``vocabulary`` the document frequencies by which
+    later questions are weighed alike. Within its collection a document is known by ``document_key``,
+    which also settles ties. If there is a ``shared_collection``, every question searches that one.
     """
 
     passages: DataFrame
+    collections: DataFrame
     vocabulary: DataFrame
     vectors: DataFrame
+    document_key: str
+    shared_collection: int | None
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str) -> PassageIndex:
-        """Split and weigh the documents and store the index below ``folder``."""
-        chunks = chunk_documents(documents).select(*PASSAGE, "collection_id", "file_name", "text")
+    def build(
+        cls, documents: DataFrame, folder: str, document_key: str = "document_id", shared_collection: int | None = None
+    ) -> PassageIndex:
+        """Split and weigh the documents and store the index below ``folder``; its settings are written last."""
+        spark, key = documents.sparkSession, [document_key, "chunk_no"]
+        write_text(spark, f"{folder}/{_INDEX_SETTINGS}")
+        chunks = chunk_documents(documents).select(*dict.fromkeys([*key, "collection_id", "file_name", "text"]))
         passages = write_table(chunks, f"{folder}/passages")
-        counts = checkpoint(term_counts(passages, ["collection_id", *PASSAGE]))
         sizes = passages.groupBy("collection_id").agg(F.count("*").alias("n_passages"))
-        vocabulary = write_table(
-            counts.groupBy("collection_id", "term")
-            .agg(F.count("*").alias("df"))
-            .join(broadcast_if_small(sizes), "collection_id")
-            .withColumn("idf", 1 + F.ln((1 + F.col("n_passages")) / (1 + F.col("df")))),
-            f"{folder}/vocabulary",
-        )
-        vectors = write_table(_unit_vectors(counts, vocabulary, PASSAGE), f"{folder}/vectors")
-        return cls(passages, vocabulary, vectors)
+        collections = write_table(sizes, f"{folder}/collections")
+        counts = checkpoint(term_counts(passages, ["collection_id", *key]))
+        frequencies = counts.groupBy("collection_id", "term").agg(F.count("*").alias("df"))
+        idf = 1 + F.ln((1 + F.col("n_passages")) / (1 + F.col("df")))
+        weighed = lookup_join(frequencies, collections, ["collection_id"], "term").withColumn("idf", idf)
+        vocabulary = write_table(weighed, f"{folder}/vocabulary")
+        holders = vocabulary.withColumn(GROUP_ROWS, F.col("df"))
+        vectors = write_table(_unit_vectors(counts, vocabulary, key, holders), f"{folder}/vectors")
+        settings = {"document_key": document_key, "shared_collection": shared_collection}
+        write_text(spark, f"{folder}/{_INDEX_SETTINGS}", json.dumps(settings))
+        return cls(passages, collections, vocabulary, vectors, **settings)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Tell whether :meth:`build` has stored a whole index in the folder."""
+        has_parts = all(exists(spark, f"{folder}/{name}") for name in (*_INDEX_TABLES, _INDEX_SETTINGS))
+        return has_parts and bool(read_text(spark, f"{folder}/{_INDEX_SETTINGS}"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PassageIndex:
         """Open an index that :meth:`build` stored."""
-        paths = [f"{folder}/{name}" for name in ("passages", "vocabulary", "vectors")]
-        for path in paths:
-            require_path(spark, path, "passage index", "Build the index first.")
-        return cls(*map(spark.read.parquet, paths))
+        if not cls.is_saved(spark, folder):
+            raise FileNotFoundError(f"The passage index at {folder} is missing or incomplete. Build the index first.")
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in _INDEX_TABLES)
+        return cls(*tables, **json.loads(read_text(spark, f"{folder}/{_INDEX_SETTINGS}")))
 
     def search(self, questions: DataFrame, k: int) -> DataFrame:
         """Each question's ``k`` passages with the greatest cosine ``score`` above 0, by ``rank``."""
-        counts = term_counts(questions, ["collection_id", "question_id"])
-        asked = _unit_vectors(counts, self.vocabulary, ["question_id"])
-        best = top_documents(
-            asked.withColumnRenamed("question_id", "id"),
-            self.vectors.withColumn("id", F.struct(*PASSAGE)),
-            k,
-        )
+        passage = ["collection_id", self.document_key, "chunk_no"]
+        counts = term_counts(questions.withColumn("collection_id", self._searched()), ["collection_id", "question_id"])
+        asked = _unit_vectors(counts, self.vocabulary, ["question_id"]).withColumnRenamed("question_id", "id")
+        best = top_documents(asked, self.vectors.withColumn("id", F.struct(*passage)), k)
         hits = best.select(F.col("id").alias("question_id"), "rank", "document.*", "score")
-        return hits.join(self.passages.drop("collection_id"), PASSAGE)
+        return hits.join(self.passages, passage).drop("collection_id")
+
+    def with_coverage(self, questions: DataFrame) -> DataFrame:
+        """Add ``has_passages``: whether the index holds anything that the question may search."""
+        known = self.collections.select(F.col("collection_id").alias("_searched"), F.lit(True).alias("has_passages"))
+        joined = lookup_join(questions.withColumn("_searched", self._searched()), known, ["_searched"], "question_id", "left")
+        return joined.fillna({"has_passages": False}).drop("_searched")
 
+    def _searched(self) -> Column:
+        return F.coalesce(F.lit(self.shared_collection).cast("bigint"), "collection_id")
 
-def _unit_vectors(counts: DataFrame, vocabulary: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def _unit_vectors(
+    counts: DataFrame, vocabulary: DataFrame, key: Sequence[str], holders: DataFrame | None = None
+) -> DataFrame:
     """One row per text with the parallel arrays ``terms``, ``term_counts``, ``dfs``, ``weights``."""
     raw = (F.col("term_count") * F.col("idf")).alias("raw")
     entries = F.sort_array(F.collect_list(F.struct("term", "term_count", "df", raw)))
     gathered = (
-        counts.join(vocabulary, ["collection_id", "term"])
+        salted_join(counts, vocabulary, ["collection_id", "term"], F.struct(*key), counts=holders)
         .groupBy("collection_id", *key)
         .agg(entries.alias("entries"))
     )

@@ -3,9 +3,10 @@
 Joining questions to postings would emit a row for every question and document that share a common
 word. Instead, each collection is cut into shards. A shard scores its visitors through an inverted
 index inside one task and returns only their best documents. In a collection with several shards, a
-join with each shard's greatest weight per term bounds what a question could score there. The
-question visits its most promising shard first, and then only those that could still beat its
-``k``-th score.
+question first visits the most promising one, which gives it a score to beat. Its commonest terms cannot
+reach that score together, so only shards that hold one of its rarer terms remain (MaxScore: Turtle and
+Flood, 1995). Each shard's greatest weight per term rules out most of those. Shards are runs of
+documents in the order that settles ties, so one that could merely tie and would lose is skipped too.
 
 Both tables have a ``collection_id``, an ``id``, and the parallel arrays ``terms`` (distinct) and
 ``weights`` (positive). A score is the dot product. A document's ``id`` is a struct that settles ties.
@@ -20,20 +21,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.frames import broadcast_if_small
-from tallyloom.functions.numeric import TIE_DECIMALS
+from tallyloom.functions.numeric import TIE_DECIMALS, tie_key
+from tallyloom.operators.joins import lookup_join, salted_join
 from tallyloom.operators.ranking import first_per_group, top_per_group
+from tallyloom.operators.running import with_position
 from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, meet_in_tiles, query_chunks
 from tallyloom.session import setting
 from tallyloom.storage import checkpoint
 
 _VECTOR = ["collection_id", "id", "terms", "weights"]
 _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
-# The questions that use one term of one collection are spread over this many join keys.
-_TERM_SALTS = 16
+_TERM = ["collection_id", "term"]
+# A question's first shard is chosen among this many for each of its terms.
+_LEADING_SHARDS = 16
+_SUM_ERROR = 1e-12
 
 
 def top_documents(questions: DataFrame, documents: DataFrame, k: int, greatest_id_wins: bool = False) -> DataFrame:
@@ -51,7 +55,7 @@ def top_documents(questions: DataFrame, documents: DataFrame, k: int, greatest_i
 
 @dataclass(frozen=True)
 class _Shards:
-    """Documents with their ``shard``: 0 in a collection that fits one, else counted from 1."""
+    """Documents with their ``shard``: 0 in a collection that fits one, else from 1 with the winners of ties first."""
 
     documents: DataFrame
     any_divided: bool
@@ -65,11 +69,16 @@ class _Shards:
         winners_first = F.desc("id") if greatest_id_wins else F.asc("id")
         distinct = checkpoint(top_per_group(documents, copies, [winners_first], k).drop("rank"))
 
-        needed = F.ceil(F.count("*") / setting(documents.sparkSession, "shardRows")).alias("n_shards")
-        divided = checkpoint(distinct.groupBy("collection_id").agg(needed).where("n_shards > 1"))
-        shard = F.coalesce(F.pmod(F.hash("id"), "n_shards") + 1, F.lit(0)).alias("shard")
-        sharded = distinct.join(broadcast_if_small(divided), "collection_id", "left").select(*_VECTOR, shard)
-        return cls(sharded, not divided.isEmpty(), k, greatest_id_wins)
+        shard_rows = setting(documents.sparkSession, "shardRows")
+        divided = distinct.groupBy("collection_id").count().where(F.col("count") > shard_rows)
+        if divided.isEmpty():
+            return cls(distinct.withColumn("shard", F.lit(0).cast("bigint")), False, k, greatest_id_wins)
+        sized = lookup_join(distinct, divided, ["collection_id"], "id", "left")
+        numbered = with_position(sized.where(F.col("count").isNotNull()), ["id"], ["collection_id"])
+        place = F.col("count") + 1 - F.col("position") if greatest_id_wins else F.col("position")
+        sharded = numbered.select(*_VECTOR, F.ceil(place / shard_rows).alias("shard"))
+        whole = sized.where(F.col("count").isNull()).select(*_VECTOR, F.lit(0))
+        return cls(checkpoint(sharded.union(whole)), True, k, greatest_id_wins)
 
     def scan(self, visits: DataFrame) -> DataFrame:
         """Each visiting question's best documents in its ``shard`` that reach its ``floor``."""
@@ -86,33 +95,46 @@ class _Shards:
 
 def _routed_search(questions: DataFrame, shards: _Shards) -> DataFrame:
     """Visit each question's most promising shard, then those that could still improve on it."""
-    bounds = checkpoint(_score_bounds(questions, shards.documents.where("shard > 0")))
-    openings = checkpoint(first_per_group(bounds, ["id"], [F.desc("bound"), "shard"]).select("id", "shard"))
+    entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
+    postings = shards.documents.where("shard > 0").select("collection_id", "shard", entries)
+    peaks = checkpoint(postings.groupBy(*_TERM, "shard").agg(F.max("weight").alias("peak")))
+    asked = checkpoint(salted_join(questions.select("collection_id", "id", entries), _term_summaries(peaks), _TERM, "id"))
+
+    promise = asked.select("id", "weight", F.inline("leaders")).groupBy("id", "shard").agg(_bound().alias("bound"))
+    openings = checkpoint(first_per_group(promise, ["id"], [F.desc("bound"), "shard"]).select("id", "shard"))
     first_visits = questions.join(openings, "id", "left").fillna({"shard": 0}).withColumn("floor", F.lit(0.0))
     found = checkpoint(shards.best(shards.scan(first_visits)))
 
     floors = found.where(F.col("rank") == shards.k).select("id", F.col("score").alias("floor"))
     progress = openings.withColumnRenamed("shard", "visited").join(floors, "id", "left").fillna({"floor": 0.0})
-    promising = checkpoint(bounds.join(progress, "id").where(f"shard != visited and bound >= floor - {_TIE_WIDTH}"))
+    promising = checkpoint(_promising_shards(asked.drop("leaders").join(progress, "id"), peaks))
     return shards.best(found.drop("rank").unionByName(shards.scan(questions.join(promising, "id"))))
 
 
-def _score_bounds(questions: DataFrame, documents: DataFrame) -> DataFrame:
-    """The most that each question could score in each shard with which it shares a term."""
-    entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
-    peaks = (
-        documents.select("collection_id", "shard", entries)
-        .groupBy("collection_id", "term", "shard")
-        .agg(F.max("weight").alias("peak"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_TERM_SALTS - 1))))
-    )
-    salt = F.pmod(F.hash("id"), F.lit(_TERM_SALTS)).alias("salt")
-    return (
-        questions.select("collection_id", "id", salt, entries)
-        .join(peaks, ["collection_id", "term", "salt"])
-        .groupBy("id", "shard")
-        .agg(F.sum(F.col("weight") * F.col("peak")).alias("bound"))
-    )
+def _bound() -> Column:
+    return F.sum(F.col("weight") * F.col("peak"))
+
+
+def _term_summaries(peaks: DataFrame) -> DataFrame:
+    """For each term: how many shards hold it, its greatest ``peak``, and the ``leaders`` in which it weighs most."""
+    leading = top_per_group(peaks, _TERM, [F.desc("peak"), "shard"], _LEADING_SHARDS).groupBy(_TERM)
+    leaders = leading.agg(F.max("peak").alias("peak"), F.collect_list(F.struct("shard", "peak")).alias("leaders"))
+    return peaks.groupBy(_TERM).agg(F.count("*").alias("n_shards")).join(leaders, _TERM)
+
+
+def _promising_shards(asked: DataFrame, peaks: DataFrame) -> DataFrame:
+    """The shards, other than the one ``visited``, in which a document could still displace a question's last."""
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("n_shards"), "term")
+    reach, floor = F.col("reach"), F.col("floor")
+    is_needed = reach >= floor - _TIE_WIDTH
+    skipped = F.coalesce(F.max(F.when(~is_needed, reach)).over(Window.partitionBy("id")), F.lit(0.0))
+    terms = asked.withColumn("reach", _bound().over(commonest_first)).withColumn("skipped", skipped)
+    needed = checkpoint(terms.where(is_needed).select(*_TERM, "id", "weight", "visited", "floor", "skipped"))
+
+    bounds = salted_join(needed, peaks, _TERM, "id").where("shard != visited").groupBy("id", "shard", "visited", "floor")
+    bounds = bounds.agg(tie_key(_bound() + F.max("skipped") + _SUM_ERROR).alias("bound"))
+    wins_a_tie = (F.col("bound") == tie_key(floor)) & ((F.col("shard") < F.col("visited")) | (floor == 0))
+    return bounds.where((F.col("bound") > tie_key(floor)) | wins_a_tie).select("id", "shard", "floor")
 
 
 def _entries(vectors: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:

@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import microseconds_between
 from tallyloom.functions.strict_json import has_key, is_json_object
 from tallyloom.functions.text import or_empty
-from tallyloom.operators.running import (
-    PART,
-    PLACE,
-    SPLIT,
-    Running,
-    Slices,
-    cut_slices,
-    with_running,
-)
+from tallyloom.operators.joins import salted_join
+from tallyloom.operators.ranking import list_in_order
+from tallyloom.operators.running import PART, PLACE, SPLIT, Running, cut_slices, with_running
 from tallyloom.session import shuffle_partitions
 from tallyloom.storage import checkpoint
 
@@ -48,18 +42,12 @@ def conversation_histories(messages: DataFrame) -> DataFrame:
     slices = cut_slices(distinct.where(~is_system), [CONVERSATION], MESSAGE_ORDER, most_rows=_HISTORY_SLICE_ROWS)
     so_far = Window.partitionBy(PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     # The output dwarfs the input, so Spark must not size these tasks by the bytes they read.
-    turns = slices.rows.join(openers, CONVERSATION, "left").repartition(shuffle_partitions(messages.sparkSession), PART)
+    tasks = shuffle_partitions(messages.sparkSession)
+    turns = salted_join(slices.rows, openers, [CONVERSATION], "message_id", "left").repartition(tasks, PART)
     turns = turns.withColumn("recent", F.collect_list(entry).over(so_far)).where("role = 'user'")
     parts = ["opener", "recent"]
     if slices.any_split:
-        in_order = F.sort_array(F.collect_list(F.struct(PLACE, entry.alias("entry"))))["entry"]
-        before = Slices.across().rowsBetween(Window.unboundedPreceding, -1)
-        earlier = (
-            slices.rows.where(SPLIT)
-            .groupBy(PART)
-            .agg(in_order.alias("entries"))
-            .select(PART, F.flatten(F.collect_list("entries").over(before)).alias("earlier"))
-        )
+        earlier = _earlier_entries(slices.rows.where(SPLIT).withColumn("entry", entry), tasks)
         turns, parts = turns.join(earlier, PART, "left"), ["opener", "earlier", "recent"]
     history = F.concat(*(F.coalesce(part, F.array()) for part in parts))
     return turns.withColumn("history", history).select(
@@ -67,6 +55,17 @@ def conversation_histories(messages: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_entries(sliced: DataFrame, tasks: int) -> DataFrame:
+    """For each slice, the entries of the slices before it. Every slice sends its own to each later one."""
+    group, number = F.col(f"{PART}.group"), F.col(f"{PART}.slice")
+    blocks = sliced.groupBy(PART).agg(list_in_order("entry", PLACE).alias("entries"))
+    lasts = blocks.select(PART, F.max(number).over(Window.partitionBy(group)).alias("last"))
+    sent = blocks.join(lasts, PART).where(number < F.col("last")).repartition(tasks, PART)
+    sent = sent.withColumn("slice", F.explode(F.sequence(number + 1, "last")))
+    received = sent.select(F.struct(group, "slice").alias(PART), number.alias("rank"), "entries").repartition(tasks, PART)
+    return received.groupBy(PART).agg(F.flatten(list_in_order("entries")).alias("earlier"))
+
+
 def tool_events(messages: DataFrame) -> DataFrame:
     """One row per tool ``call``, numbered by ``call_no``, and one per result, whose number is null.
 

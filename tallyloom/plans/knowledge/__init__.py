@@ -5,6 +5,7 @@ from tallyloom.plans.knowledge.answering import (
     model_judged_answers,
     semantic_passage_embedding,
 )
+from tallyloom.plans.knowledge.citing import folder_cited_passages
 from tallyloom.plans.knowledge.indexing import (
     chunk_vector_index,
     corpus_folder_load,
@@ -29,6 +30,7 @@ __all__ = [
     "corpus_folder_load",
     "document_chunks",
     "embedding_top_documents",
+    "folder_cited_passages",
     "grounded_answer_generation",
     "keyword_best_document",
     "keyword_index_refresh",

@@ -43,7 +43,8 @@ def semantic_passage_embedding(spark: SparkSession, data_dir: str, output_dir: s
 
     The encoder is distilled from the language-model embeddings stored with documents and earlier
     questions, and needs only the text of anything new. Stores the encoder and both sets of
-    embeddings, and returns each question's three nearest passages.
+    embeddings, and returns each question's three nearest passages. A question that has no known
+    term, or whose collection has no passage, keeps one row of rank 0.
     """
     folder = output_folder(spark, output_dir, "semantic_passage_embedding")
     loaded, asked = spread(documents(spark, data_dir)), questions(spark, data_dir)
@@ -63,7 +64,8 @@ def semantic_passage_embedding(spark: SparkSession, data_dir: str, output_dir: s
     hits = embedding_retrieve(
         stored["questions"], stored["passages"], SOURCES_PER_ANSWER, EMBEDDING_SIZE, key="passage_id"
     )
-    return hits.join(passages, "passage_id").select("question_id", "rank", *PASSAGE, "file_name", "score")
+    cited = hits.join(passages, "passage_id").select("question_id", "rank", *PASSAGE, "file_name", "score")
+    return asked.select("question_id").join(cited, "question_id", "left").fillna({"rank": 0})
 
 
 def _as_requests(prompts: DataFrame, system_text: str) -> DataFrame:

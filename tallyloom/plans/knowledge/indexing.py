@@ -9,12 +9,15 @@ from tallyloom.frames import spread
 from tallyloom.functions.text import keyword_tokens, snippet
 from tallyloom.operators.ranking import latest_per_key
 from tallyloom.operators.retrieval import PASSAGE, PassageIndex, chunk_documents
+from tallyloom.sources.arrivals import unmerged_batches
 from tallyloom.sources.corpus import read_text_corpus
-from tallyloom.sources.keyed_table import KeyedTable, arrival_batches
+from tallyloom.sources.keyed_table import KeyedTable
+from tallyloom.sources.sinks import write_reports
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import output_folder
 
 FILE_KEY = ["collection_id", "file_name"]
+KEYWORD_INDEX_PARTITIONS = 16
 KEYWORD_INDEX_SCHEMA = """
     collection_id bigint, file_name string, modified_at timestamp_ntz, document_id bigint,
     tokens array<string>"""
@@ -30,6 +33,21 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, FILE_KEY, ["modified_at", "document_id"])
 
 
+def existing_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None, encoded_names: bool = False
+) -> DataFrame:
+    """The files below ``files_dir``, or without it the current, non-empty versions in the document table."""
+    if files_dir:
+        return read_text_corpus(spark, files_dir, encoded_names)
+    return current_versions(documents(spark, data_dir)).where(F.col("text") != "").withColumn("is_loose", F.lit(False))
+
+
+def report_documents(names: DataFrame, folder: str) -> None:
+    """Write the names of the documents loaded, and their number in each collection."""
+    counts = names.groupBy("collection_id").agg(F.count("*").alias("n_documents"))
+    write_reports(names.sparkSession, folder, document_counts=counts, document_names=names)
+
+
 def corpus_folder_load(
     spark: SparkSession, data_dir: str, files_dir: str | None = None, encoded_names: bool = False
 ) -> DataFrame:
@@ -38,11 +56,7 @@ def corpus_folder_load(
     The files are read from one folder per collection below ``files_dir``. Without it they are the
     current, non-empty versions in the document table.
     """
-    if files_dir:
-        files = read_text_corpus(spark, files_dir, encoded_names)
-    else:
-        files = current_versions(documents(spark, data_dir)).where(F.col("text") != "")
-    return files.select(
+    return existing_files(spark, data_dir, files_dir, encoded_names).select(
         *FILE_KEY,
         "text",
         F.char_length("text").cast("bigint").alias("n_chars"),
@@ -51,25 +65,25 @@ def corpus_folder_load(
     )
 
 
-def stored_keyword_index(spark: SparkSession, path: str, buckets: int) -> KeyedTable:
-    """The table of each file's current tokens, in a fixed number of buckets of collections.
+def stored_keyword_index(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of each file's current tokens, partitioned by a hash of the file's collection and name.
 
     An emptied file keeps its row, without tokens, so that a late older version cannot revive it.
     """
-    bucket = F.pmod(F.hash("collection_id"), F.lit(buckets))
-    return KeyedTable(spark, path, KEYWORD_INDEX_SCHEMA, FILE_KEY, bucket, current_versions)
+    partition = F.pmod(F.hash(*FILE_KEY), F.lit(KEYWORD_INDEX_PARTITIONS))
+    return KeyedTable(spark, path, KEYWORD_INDEX_SCHEMA, FILE_KEY, partition, current_versions)
 
 
 def keyword_index_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, buckets: int = 16
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep a stored keyword index current as files are added, edited and emptied.
 
-    Running again resumes where a run stopped. Each number of ``buckets`` has an index of its own.
+    Running again resumes where a run stopped, and tokenises only the versions that are new.
     """
     folder = output_folder(spark, output_dir, "keyword_index_refresh")
-    index = stored_keyword_index(spark, f"{folder}/keyword_index_{buckets}", buckets)
-    for name, versions in arrival_batches(documents(spark, data_dir), "document_id", batches):
+    index = stored_keyword_index(spark, f"{folder}/keyword_index")
+    for name, versions in unmerged_batches(index, documents(spark, data_dir), "document_id", batches):
         index.upsert(spread(versions).withColumn("tokens", keyword_tokens("text")), name)
     return index.read().select(*FILE_KEY, F.explode("tokens").alias("token"), "document_id")
 

@@ -7,10 +7,12 @@ date-partitioned tables rather than in an ever-growing state store.
 
 from tallyloom.streaming.assistant import stream_route_counts, stream_token_usage, stream_tool_call_latency
 from tallyloom.streaming.forecasts import stream_forecast_verdicts
+from tallyloom.streaming.questions import stream_question_sources
 from tallyloom.streaming.yearly_files import stream_yearly_file_stats
 
 __all__ = [
     "stream_forecast_verdicts",
+    "stream_question_sources",
     "stream_route_counts",
     "stream_token_usage",
     "stream_tool_call_latency",

@@ -133,6 +133,10 @@ def test_answers_are_written_and_judged_from_sources(spark, tmp_path):
     written = knowledge.grounded_answer_generation(spark, data_dir, model=writer)
     assert tuples(written, "question_id", "answer") == [(1, "True"), (2, NO_ANSWER)]
 
+    for model, outcome in [(scripted(lambda _: None), (None, "The model gave no reply.")), (writer, ("True", None))]:
+        retried = knowledge.grounded_answer_generation(spark, data_dir, str(tmp_path / "out"), model)
+        assert tuples(retried.where("question_id = 1"), "answer", "error") == [outcome]
+
     judge = scripted(lambda prompt: "Not sure" if "Cats" in prompt else ["no.", " Yes"][prompt.count("Dogs") > 1])
     verdicts = tuples(knowledge.model_judged_answers(spark, data_dir, judge), "question_id", "faithful", "relevant")
     assert verdicts == [(3, True, False), (4, False, True), (5, None, None)]

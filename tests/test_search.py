@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyloom.frames import small_table
 from tallyloom.functions.arrays import from_matrix
 from tallyloom.models.term_vectors import embed_texts, learn_term_vectors
-from tallyloom.operators.neighbours import knn_join, knn_self_join
+from tallyloom.operators import term_search
+from tallyloom.operators.neighbours import NeighbourIndex, knn_join, knn_self_join
 from tallyloom.operators.retrieval import PassageIndex, chunk_documents
 from tallyloom.operators.term_search import top_documents
 from tallyloom.operators.tile_distances import nearest_in_tile
@@ -25,14 +26,9 @@ from tests.awkward_tables import SKIPPED_TIME, write_tables
 from tests.comparison import tuples
 
 
-@pytest.fixture(params=[("small_data", 200), ("awkward_data", 20)], ids=["ordinary", "awkward"])
-def divided(request, spark):
-    """A folder of tables, and a session whose limits divide their vectors into many cells."""
-    data, tile_rows = request.param
-    session = spark.newSession()
-    session.conf.set("spark.tallyloom.cellRows", 16)
-    session.conf.set("spark.tallyloom.tileRows", tile_rows)
-    return session, request.getfixturevalue(data)
+@pytest.fixture(params=["small_data", "awkward_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_exact_neighbours_with_spaces_folds_and_copies(either_session):
@@ -66,6 +62,11 @@ def test_the_single_precision_sieve_loses_no_neighbour(seed, width, finest, coar
     assert nearest_in_tile(tile, tile, 3, "euclidean")["neighbour_id"].to_pylist() == expected.ravel().tolist()
 
 
+def test_an_approximate_index_routes_however_small_it_is(table):
+    rows = table([(at, [float(at)]) for at in range(30)], "id bigint, vector array<double>")
+    assert len(NeighbourIndex.build(rows, 2, recall=0.9).cells.centres.value[0]) > 1
+
+
 def test_a_row_is_never_its_own_neighbour(table):
     rows = table([(number, [1.0]) for number in range(6)] + [(6, [2.0])], "id bigint, vector array<double>")
     found = tuples(knn_self_join(rows, 2), "id", "neighbour_id")
@@ -109,6 +110,23 @@ def test_term_search_equals_scoring_all_pairs(cramped, greatest_id_wins):
     assert tuples(found, "id", "rank", "document.n", "score") == expected
 
 
+def test_term_search_visits_few_shards_of_a_large_collection(cramped, monkeypatch):
+    visits = []
+
+    def counted(stored, visitors, *others):
+        visits.append(visitors.count())
+        return meet_in_tiles(stored, visitors, *others)
+
+    monkeypatch.setattr(term_search, "meet_in_tiles", counted)
+    vector = ["1L as collection_id", "array('the', concat('topic', id % 7), concat('rare', id % 450)) as terms"]
+    vector.append("array(1D, 1D, 1D) as weights")
+    documents = cramped.range(800).where("id % 450 < 400").selectExpr("struct(id as n) as id", *vector)
+    found = top_documents(cramped.range(350, 450).selectExpr("id", *vector), documents, 1)
+    assert tuples(found, "id", "document.n") == [(at, at if at < 400 else at % 7) for at in range(350, 450)]
+    questions, shards = 100, 75
+    assert sum(visits) <= 0.03 * questions * shards
+
+
 def test_passages_rebuild_the_whole_document(table):
     words = [f"w{number}" for number in range(5_003)]
     passages = tuples(chunk_documents(table([("\n".join(words),)], "text string"), 7, 2), "chunk_no", "text")
@@ -134,18 +152,16 @@ def recall(found, gaps, ids, other_ids, measure):
     return (gaps[asker, other] <= np.sort(gaps)[asker, 4] + 1e-6).mean()
 
 
-def test_approximate_email_neighbours_are_mostly_true_ones(divided):
-    session, data_dir = divided
+def test_approximate_email_neighbours_are_mostly_true_ones(spark, data_dir):
     features, _ = brute_force.complete_emails(data_dir)
     scaled = brute_force.z_scores(features.to_numpy())
     gaps = brute_force.distances(scaled, scaled)
     np.fill_diagonal(gaps, np.inf)
-    found = approx_email_neighbours(session, data_dir).toPandas()
+    found = approx_email_neighbours(spark, data_dir).toPandas()
     assert recall(found, gaps, features.index, features.index, found.distance) >= 0.8
 
 
-def test_approximate_embedding_search_finds_mostly_true_matches(divided):
-    session, data_dir = divided
+def test_approximate_embedding_search_finds_mostly_true_matches(spark, data_dir):
 
     def directions(name):
         rows = brute_force.read(data_dir, name).dropna(subset="embedding")
@@ -155,7 +171,7 @@ def test_approximate_embedding_search_finds_mostly_true_matches(divided):
         return rows.iloc[:, 0].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
     (question_ids, asked), (document_ids, stored) = directions("kb_questions"), directions("kb_documents")
-    found = approx_embedding_search(session, data_dir).toPandas()
+    found = approx_embedding_search(spark, data_dir).toPandas()
     assert recall(found, -asked @ stored.T, question_ids, document_ids, -found.score) >= 0.9
 
 
@@ -174,7 +190,8 @@ def test_semantic_search_matches_a_synonym(spark, tmp_path):
         ],
     }
     found = semantic_passage_embedding(spark, write_tables(tmp_path, tables))
-    assert tuples(found, "question_id", "rank", "file_name") == [(2, 1, "menu.txt"), (2, 2, "hours.txt")]
+    expected = [(1, 0, None), (2, 1, "menu.txt"), (2, 2, "hours.txt"), (3, 0, None)]
+    assert tuples(found, "question_id", "rank", "file_name") == expected
 
 
 def test_the_encoder_predicts_held_out_embeddings(spark, small_data):
