@@ -17,7 +17,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from tallyloom.frames import column
 from tallyloom.llm.documents import beside_texts, text_or_empty
 from tallyloom.llm.warc_records import RESPONSE, REVISIT, Record, capture, format_record, parse_record
 from tallyloom.operators.joins import GROUP_ROWS, salted_join, with_group_values
-from tallyloom.storage import checkpoint, require_path
+from tallyloom.storage import arrow_file_system, checkpoint, full_address, require_path
 
 _GZIP = 16 + zlib.MAX_WBITS
 _MOST_RECORDS_PER_FILE = 100_000
@@ -71,7 +70,7 @@ def write_archive(
         text_or_empty(html_column).cast("binary").alias("payload"),
     )
     planned = captured.join(beside_texts(_revisits(captured, revisit_from_bytes)), "id", "left")
-    write = partial(_write_files, folder=f"{folder}/records", date=date, file_bytes=file_bytes, level=level)
+    write = partial(_write_files, folder=_records_folder(pages, folder), date=date, file_bytes=file_bytes, level=level)
     index = planned.select("id", "url", "payload", "refers_to").mapInArrow(write, from_arrow_schema(_INDEX))
     index.write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
@@ -94,7 +93,7 @@ def read_records(selection: DataFrame, folder: str, gap_bytes: int = 64 << 10, r
     tasks = max(selection.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES)
     stretch = F.floor(F.col("offset") / read_bytes)
     places = places.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
-    read = partial(_read_ranges, folder=f"{folder}/records", gap_bytes=gap_bytes, read_bytes=read_bytes)
+    read = partial(_read_ranges, folder=_records_folder(places, folder), gap_bytes=gap_bytes, read_bytes=read_bytes)
     return places.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
@@ -140,13 +139,8 @@ def _revisits(captured: DataFrame, from_bytes: int) -> DataFrame:
     return grouped.where(F.col("id") != F.col("refers_to")).select("id", "refers_to")
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    scheme, colon, path = folder.partition(":")
-    if not colon or "/" in scheme:
-        return LocalFileSystem(), folder
-    if scheme == "file":
-        return LocalFileSystem(), "/" + path.lstrip("/")
-    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else folder)
+def _records_folder(rows: DataFrame, folder: str) -> str:
+    return full_address(rows.sparkSession, f"{folder}/records")
 
 
 def _rows(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[tuple]:
@@ -158,7 +152,7 @@ def _rows(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[tup
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(folder)
+    files, root = arrow_file_system(folder)
     records = (capture(*page) for page in _rows(batches))
     for first in records:
         files.create_dir(root)
@@ -179,7 +173,7 @@ def _write_files(
 def _read_ranges(
     batches: Iterator[pa.RecordBatch], folder: str, gap_bytes: int, read_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(folder)
+    files, root = arrow_file_system(folder)
     for name, places in groupby(_rows(batches), itemgetter(0)):
         ranges = ((offset, offset + length) for _, offset, length in places)
         with files.open_input_file(f"{root}/{name}") as stream:

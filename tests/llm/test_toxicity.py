@@ -27,15 +27,14 @@ def model(spark):
     return train_toxicity(docs, small_table(spark, labels, LABEL_SCHEMA), max_examples=600)
 
 
-def test_held_out_documents_are_told_apart_without_their_labels(spark, small_data, tmp_path):
-    data_dir = small_data.replace("sf0.01", "sf0.1")
-    labels = brute_force.read(data_dir, "labels")
+def test_held_out_documents_are_told_apart_without_their_labels(spark, medium_data, tmp_path):
+    labels = brute_force.read(medium_data, "labels")
     is_held_out = labels.doc_id.map(lambda key: zlib.crc32(str(key).encode()) % 3 == 1)
     labels.assign(toxic=labels.toxic.mask(is_held_out, 1 - labels.toxic)).to_parquet(tmp_path / "labels.parquet")
-    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
 
     scores = toxicity_scores(spark, str(tmp_path)).toPandas()
-    assert len(scores) == len(brute_force.read(data_dir, "documents")) and scores.score.between(0, 1).all()
+    assert len(scores) == len(brute_force.read(medium_data, "documents")) and scores.score.between(0, 1).all()
     assert (scores.predicted == (scores.score >= 0.7)).all()
     unseen = scores[scores.held_out].merge(labels)
     assert sorted(unseen.doc_id) == sorted(labels.doc_id[is_held_out])
