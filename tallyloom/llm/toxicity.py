@@ -4,16 +4,13 @@ Two zstandard dictionaries are trained, one on toxic and one on ordinary text. E
 is compressed with both, and a window counts as evidence when the toxic dictionary wins by enough
 bytes. That threshold, and the probability that some amount of evidence stands for, are calibrated on
 examples that the dictionaries have not seen.
-
-A dictionary receives the words that set its class apart. The stock trainer picks what is frequent,
-which is the same in both classes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import column, spread
-from tallyloom.llm.compression import Dictionaries, dictionary_of, word_codes
+from tallyloom.llm.compression import Dictionaries
+from tallyloom.llm.dictionary_training import train_dictionaries
 from tallyloom.llm.documents import bounded_sample, readable_texts, text_chunks, text_or_empty
 from tallyloom.llm.minhash import Banding
 from tallyloom.llm.words import Ragged, shingle_sets
@@ -32,7 +30,7 @@ TOXIC_FROM = 0.7
 
 _FOLDS = 5
 _WINDOW_THRESHOLDS = (1, 2, 3, 4, 6, 8)
-_LEAST_ODDS_RATIO = 20
+_PASSAGE_WINDOWS = 32
 _RIDGE = 0.1
 _COPY_BANDING, _COPY_SHINGLE_WORDS = Banding(bands=8, rows=2), 5
 
@@ -41,36 +39,24 @@ _COPY_BANDING, _COPY_SHINGLE_WORDS = Banding(bands=8, rows=2), 5
 class Calibration:
     """Turns a text's window margins into a probability.
 
-    The evidence is the sum of the margins that reach ``window_threshold``. It is weighed against what
-    ordinary text of that length gathers by accident, ``background`` bytes a window, and then passes
-    through a logistic curve with the given intercept and slope.
+    The evidence is the sum of the margins that reach ``window_threshold``, in the text's worst passage,
+    so that no amount of harmless text dilutes it. A logistic curve weighs its logarithm and the text's
+    brevity, since the lack of evidence says less about a very short text.
     """
 
     window_threshold: int
-    background: float = 0.0
-    weights: tuple[float, float] = (0.0, 0.0)
+    weights: tuple[float, ...]
+    log_loss: float
 
     @classmethod
     def fit(cls, margins: Ragged, labels: np.ndarray) -> Calibration:
-        """The calibration with the least log loss on these examples."""
-        fits = []
-        for threshold in _WINDOW_THRESHOLDS:
-            by_accident = cls(threshold)._evidence(margins)[labels == 0].sum() / max(margins.sizes[labels == 0].sum(), 1)
-            weights, loss = _fit_logistic(cls(threshold, by_accident)._features(margins), labels)
-            fits.append((loss, threshold, by_accident, tuple(weights)))
-        return cls(*min(fits)[1:])
+        """The calibration with the least loss on these examples."""
+        fits = (cls(least, *_fit_logistic(_features(margins, least), labels)) for least in _WINDOW_THRESHOLDS)
+        return min(fits, key=attrgetter("log_loss"))
 
     def probability(self, margins: Ragged) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self._features(margins) @ self.weights)
-
-    def _evidence(self, margins: Ragged) -> np.ndarray:
-        counted = margins.where(margins.values >= self.window_threshold)
-        return np.bincount(counted.owners, counted.values, len(margins))
-
-    def _features(self, margins: Ragged) -> np.ndarray:
-        excess = self._evidence(margins) / (1 + self.background * margins.sizes)
-        return np.column_stack([np.ones(len(margins)), np.log1p(excess)])
+        return _sigmoid(_features(margins, self.window_threshold) @ self.weights)
 
 
 @dataclass(frozen=True)
@@ -114,8 +100,11 @@ def train_toxicity(
     sample = checkpoint(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism))
     examples = _without_copies(sample).withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
 
-    *without_fold, dictionaries = _train_dictionaries(examples, dictionary_words)
-    return ToxicityModel(dictionaries, Calibration.fit(*_held_out_margins(examples, without_fold)))
+    models = (
+        ToxicityModel(from_all, Calibration.fit(*_held_out_margins(examples, without_fold)))
+        for *without_fold, from_all in train_dictionaries(examples, _FOLDS, dictionary_words)
+    )
+    return min(models, key=attrgetter("calibration.log_loss"))
 
 
 def score_toxicity(
@@ -155,66 +144,6 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(checkpoint(originals.select("id"))), "id", "left_semi")
 
 
-def _train_dictionaries(examples: DataFrame, most_words: int) -> list[Dictionaries]:
-    """One pair of dictionaries without each fold, and a last one from all examples."""
-    words = checkpoint(_count_words(examples))
-    models = range(_FOLDS + 1)
-
-    def holders(label: int, model: int) -> Column:
-        return sum(F.col(f"n{label}_{fold}") for fold in range(_FOLDS) if fold != model)
-
-    distinct, toxic, ordinary = words.agg(F.count("*"), F.sum(holders(1, _FOLDS)), F.sum(holders(0, _FOLDS))).first()
-    if not toxic or not ordinary:
-        return [Dictionaries(*[dictionary_of(np.zeros(0, np.int64))] * 2) for _ in models]
-    share = toxic / (toxic + ordinary)
-    counts = F.array(*(F.struct(holders(1, model).alias("toxic"), holders(0, model).alias("ordinary")) for model in models))
-    leanings = words.select("word", F.posexplode(counts).alias("model", "n")).select("word", "model", "n.*")
-    leanings = leanings.withColumn("lean", _signed_g_statistic(F.col("toxic"), F.col("ordinary"), share))
-
-    # Chance alone takes about the fourth root of the distinct words this far.
-    is_telling = F.col("lean") > 1.5 * math.log(distinct)
-    is_telling &= F.col("toxic") * (1 - share) > _LEAST_ODDS_RATIO * F.col("ordinary") * share
-    toxic_words = _strongest(leanings.where(is_telling), most_words)
-    ordinary_words = _strongest(leanings.where(F.col("lean") < 0), max(map(len, toxic_words)))
-    return [
-        Dictionaries(dictionary_of(of_toxic), dictionary_of(of_ordinary[: len(of_toxic)]))
-        for of_toxic, of_ordinary in zip(toxic_words, ordinary_words)
-    ]
-
-
-def _count_words(examples: DataFrame) -> DataFrame:
-    """For each word in several examples, how many hold it, as one column ``n<label>_<fold>`` per label and fold."""
-    cells = [f"n{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 8 << 20):
-            sets = word_codes(chunk["text"]).as_sets()
-            words, word = np.unique(sets.values.view(np.int64), return_inverse=True)
-            cell = (chunk["label"].to_numpy() * _FOLDS + chunk["fold"].to_numpy()).astype(np.int64)[sets.owners]
-            counts = np.bincount(cell * len(words) + word, minlength=len(cells) * len(words)).astype(np.int32)
-            yield pa.record_batch([words, *counts.reshape(len(cells), len(words))], ["word", *cells])
-
-    partial = examples.mapInArrow(count, ", ".join(["word bigint", *(f"{cell} int" for cell in cells)]))
-    return partial.groupBy("word").agg(*(F.sum(cell).alias(cell) for cell in cells)).where(sum(map(F.col, cells)) > 1)
-
-
-def _signed_g_statistic(toxic: Column, ordinary: Column, share: float) -> Column:
-    """The likelihood-ratio statistic against a toxic ``share`` of holders; negative for a word that leans ordinary."""
-    total = toxic + ordinary
-
-    def term(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
-
-    return F.signum(toxic - total * share) * (term(toxic, total * share) + term(ordinary, total * (1 - share)))
-
-
-def _strongest(leanings: DataFrame, most: int) -> list[np.ndarray]:
-    """For each model, up to ``most`` of the words that lean furthest."""
-    models = range(_FOLDS + 1)
-    top = leanings.orderBy(F.abs("lean").desc(), "word", "model").limit(2 * most * len(models)).toArrow()
-    return [top.filter(pc.equal(top["model"], model))["word"].to_numpy()[:most] for model in models]
-
-
 def _held_out_margins(examples: DataFrame, without_fold: list[Dictionaries]) -> tuple[Ragged, np.ndarray]:
     """The margins of each example under the dictionaries that did not see it, and the examples' labels."""
 
@@ -222,16 +151,23 @@ def _held_out_margins(examples: DataFrame, without_fold: list[Dictionaries]) ->
         for batch in batches:
             for fold, dictionaries in enumerate(without_fold):
                 for chunk in text_chunks([batch.filter(pc.equal(batch["fold"], fold))]):
-                    margins = dictionaries.margins(chunk["text"])
-                    listed = pa.ListArray.from_arrays(margins.bounds.astype(np.int32), margins.values.astype(np.int16))
-                    yield chunk.select(["id", "label"]).append_column("margins", listed)
+                    margins = dictionaries.margins(chunk["text"]).as_lists()
+                    yield chunk.select(["id", "label"]).append_column("margins", margins.cast(pa.list_(pa.int16())))
 
     measured = examples.mapInArrow(measure, "id bigint, label int, margins array<smallint>").toArrow().sort_by("id")
-    values, sizes = pc.list_flatten(measured["margins"]), pc.list_value_length(measured["margins"])
-    return Ragged.of_sizes(values.to_numpy(), sizes.to_numpy()), measured["label"].to_numpy()
+    return Ragged.of_lists(measured["margins"]), measured["label"].to_numpy()
+
+
+def _features(margins: Ragged, threshold: int) -> np.ndarray:
+    """Per text: a constant, the logarithm of the evidence in its worst passage, and one over its windows."""
+    before = np.r_[0, np.cumsum(np.where(margins.values >= threshold, margins.values, 0))]
+    ends = np.minimum(np.arange(len(margins.values)) + _PASSAGE_WINDOWS, margins.bounds[1:][margins.owners])
+    worst = np.zeros(len(margins), np.int64)
+    np.maximum.at(worst, margins.owners, before[ends] - before[:-1])
+    return np.column_stack([np.ones(len(margins)), np.log1p(worst), 1 / np.maximum(margins.sizes, 1)])
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...], float]:
     """The weights and loss of a ridge logistic fit, by Newton steps that are halved until they gain."""
 
     def loss(weights: np.ndarray) -> float:
@@ -245,7 +181,7 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray,
         while loss(weights + step) >= loss(weights):
             step /= 2
             if np.abs(step).max() < 1e-9:
-                return weights, loss(weights)
+                return tuple(weights), loss(weights)
         weights = weights + step
 
 

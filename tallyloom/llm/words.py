@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
@@ -38,6 +39,15 @@ class Ragged:
         """Cut ``values`` into consecutive lists of the given sizes."""
         return cls(values, np.r_[0, np.cumsum(sizes, dtype=np.int64)])
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:
+        """Take over an Arrow column of non-null lists."""
+        return cls.of_sizes(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
+
+    def as_lists(self) -> pa.ListArray:
+        """The lists as an Arrow column."""
+        return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
+
     @property
     def sizes(self) -> np.ndarray:
         """The length of each list."""
