@@ -85,7 +85,8 @@ def _fingerprinted(rows: DataFrame, id_column: str, vector_column: str, label_co
     given = rows.select(column(id_column).cast("bigint"), label, column(vector_column)).toDF("id", "label", "vector")
     magnitude = F.greatest(*(F.abs(end("vector").cast("double")) for end in (F.array_min, F.array_max)))
     is_complete = F.size(F.array_compact("vector")) == F.size("vector")
-    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & is_complete & (magnitude > 0) & (magnitude < math.inf)
+    has_direction = is_complete & (magnitude > 0) & (magnitude < math.inf)
+    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & has_direction
     halves = (F.xxhash64(F.lit(half), "label", "vector").alias(f"half{half}") for half in range(2))
     return given.withColumn("fingerprint", F.when(usable, F.struct(*halves)))
 
@@ -96,8 +97,7 @@ def _with_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFra
             for dims in pc.unique(batch["dims"]):
                 alike = batch.filter(pc.equal(batch["dims"], dims))
                 leaves = forest.leaves(_unit_rows(alike), alike["depth"].to_numpy(), alike["trees"].to_numpy())
-                listed = pa.ListArray.from_arrays(leaves.bounds.astype(np.int32), leaves.values)
-                yield alike.select(kept).append_column("leaves", listed)
+                yield alike.select(kept).append_column("leaves", leaves.as_lists())
 
     kept, schema = points.columns, points.withColumn("leaves", F.lit(None).cast("array<bigint>")).schema
     return lookup_join(points, _tree_shapes(points, forest, threshold), _SPACE, "point").mapInArrow(descend, schema)
@@ -114,7 +114,7 @@ def _tree_shapes(points: DataFrame, forest: Forest, threshold: float) -> DataFra
 
     norm = F.aggregate("vector", F.lit(0.0), lambda total, part: F.hypot(total, part))
     parts = points.withColumn("norm", norm).select(*_SPACE, "norm", F.posexplode("vector"))
-    centre = parts.groupBy(*_SPACE, "pos").agg(F.avg(F.col("col") / F.col("norm")).alias("mean"), F.count("*").alias("n"))
+    centre = parts.groupBy(*_SPACE, "pos").agg(F.expr("avg(col / norm) as mean"), F.count("*").alias("n"))
     # The squared length of the mean unit vector is the mean cosine. Splitting pairs that link would gain nothing.
     mean_cosine = F.least(F.sum(F.col("mean") ** 2), F.lit(0.8 * threshold))
     spaces = centre.groupBy(*_SPACE).agg(F.max("n").alias("n"), mean_cosine.alias("cosine"))
@@ -153,7 +153,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     is_linked[left] = is_linked[right] = True
     renumbered = np.cumsum(is_linked) - 1
     tile, left, right = tile.filter(is_linked), renumbered[left], renumbered[right]
-    leaves = Ragged.of_sizes(pc.list_flatten(tile["leaves"]).to_numpy(), pc.list_value_length(tile["leaves"]).to_numpy())
+    leaves = Ragged.of_lists(tile["leaves"])
     is_new = intersection_sizes(leaves.where(leaves.values < leaf))[left, right] == 0
     left, right = left[is_new], right[is_new]
 

@@ -68,7 +68,7 @@ def exact_duplicates(
     groups = checkpoint(_merge_tree(named.select("run", "fingerprint", "rank"), fan_in, task_entries))
     judged = checkpoint(salted_join(named, groups, ["fingerprint"], "rank", "left", counts=groups))
     in_groups = beside_texts(judged.where(F.col("keep_rank").isNotNull()).select("rank"))
-    copies = hashed.join(in_groups, "rank", "left_semi").select("rank", "text", "digest", fingerprint.alias("fingerprint"))
+    copies = hashed.join(in_groups, "rank", "left_semi").withColumn("fingerprint", fingerprint)
     judged = _confirm_texts(judged, checkpoint(copies), groups)
 
     everything = judged.unionByName(entries.where(F.col("rank").isNull()), allowMissingColumns=True)
@@ -156,7 +156,8 @@ def _repeated_entries(received: pa.Table) -> pa.Table:
     groups = merged[merged["count"] > 1]
     buffers = [None, pa.py_buffer(groups["fingerprint"].tobytes())]
     fingerprints = pa.Array.from_buffers(pa.binary(_FINGERPRINT_BYTES), len(groups), buffers).cast(pa.binary())
-    return pa.table({"fingerprint": fingerprints, "keep_rank": groups["rank"].copy(), GROUP_ROWS: groups["count"].copy()})
+    columns = [fingerprints, groups["rank"].copy(), groups["count"].copy()]
+    return pa.table(columns, ["fingerprint", "keep_rank", GROUP_ROWS])
 
 
 def _confirm_texts(judged: DataFrame, copies: DataFrame, groups: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def plan_mix(
 
     bits = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 64 - _UNIFORM_BITS)
     keyed = budgeted.withColumn("key", -F.log((bits + 0.5) / 2.0**_UNIFORM_BITS) / F.col("quality"))
-    summed = with_running(keyed, ["origin"], ["key", "id", "size"], _key_slice(measured), through=Running("sum", "size"))
+    order = ["key", "id", "size"]
+    summed = with_running(keyed, ["origin"], order, _key_slice(measured), through=Running("sum", "size"))
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     remainder = F.col("target") - epochs * F.col("source_size")

@@ -81,7 +81,7 @@ def near_duplicates(
     candidates = checkpoint(texts.join(beside_texts(_neighbourhoods(sketches, block_shingles)), "id"))
 
     components = connected_components(checkpoint(_confirmed_links(_blocks(candidates), similarity)))
-    crowd = candidates.withColumn("seats", F.filter("seats", lambda seat: seat["blocks"] > 1)).where(F.size("seats") > 0)
+    crowd = candidates.withColumn("seats", F.expr("filter(seats, seat -> seat.blocks > 1)")).where("size(seats) > 0")
     tiles = _tiles_across_blocks(crowd, components, similarity, block_shingles)
     if tiles is not None:
         components = connected_components(checkpoint(_confirmed_links(tiles, similarity).union(components)))
@@ -105,8 +105,8 @@ def drop_near_duplicates(
 def _sketches(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, sets in similarity.sets(batches):
-            buckets = pa.FixedSizeListArray.from_arrays(banding.keys(sets).ravel(), banding.bands)
-            yield pa.record_batch({"id": chunk["id"], "size": sets.sizes, "buckets": buckets.cast(pa.list_(pa.int64()))})
+            buckets = Ragged.of_sizes(banding.keys(sets).ravel(), np.full(len(sets), banding.bands))
+            yield pa.record_batch([chunk["id"], sets.sizes, buckets.as_lists()], ["id", "size", "buckets"])
 
     return texts.mapInArrow(sketch, "id bigint, size bigint, buckets array<bigint>")
 
@@ -123,7 +123,8 @@ def _neighbourhoods(sketches: DataFrame, block_shingles: int) -> DataFrame:
     members = checkpoint(shared.groupBy("pivot", "id").agg(F.min("size").alias("size")))
     crowded = members.groupBy("pivot").agg(_block_count(block_shingles).alias("blocks")).where("blocks > 1")
     seated = lookup_join(members, crowded, ["pivot"], "id", "left").fillna({"blocks": 1})
-    return seated.groupBy("id").agg(F.min("size").alias("size"), F.collect_list(F.struct("pivot", "blocks")).alias("seats"))
+    seats = F.collect_list(F.struct("pivot", "blocks")).alias("seats")
+    return seated.groupBy("id").agg(F.min("size").alias("size"), seats)
 
 
 def _blocks(candidates: DataFrame) -> DataFrame:
@@ -184,7 +185,8 @@ def _within_reach(seats: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, sets in similarity.sets(batches):
-            yield chunk.select(["id", "component"]).take(sets.owners).append_column("shingle", sets.values.view(np.int64))
+            holders = chunk.select(["id", "component"]).take(sets.owners)
+            yield holders.append_column("shingle", sets.values.view(np.int64))
 
     docs = texts.join(beside_texts(seats.select("id", "component").distinct()), "id")
     held = docs.mapInArrow(shingles, "id bigint, component bigint, shingle bigint")

@@ -135,7 +135,8 @@ def _pack_pool(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window
     """Tokenise a pool's texts as they stream in, and place its pieces once all their lengths are known."""
     pieces = pa.Table.from_batches([_cut(chunk, vocabulary, window) for chunk in text_chunks(batches)])
     is_first = pc.equal(pieces["start"], 0).to_numpy()
-    place, copy = (values[np.cumsum(is_first) - 1] for values in _places_and_copies(pieces.drop("ids").filter(is_first)))
+    document = np.cumsum(is_first) - 1
+    place, copy = (values[document] for values in _places_and_copies(pieces.drop("ids").filter(is_first)))
     in_order, lengths = np.argsort(place, kind="stable"), pieces["length"].to_numpy()
     layers = copy[in_order] % _SEPARATE_COPIES
 

@@ -9,7 +9,7 @@ overlapping ones the likeliest wins. Only spans are shuffled, never texts.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
 
@@ -32,8 +32,9 @@ KINDS = (*CERTAIN_KINDS, *PROPOSED_KINDS)
 _ROWS_PER_BATCH = 4096
 _EXAMPLES_PER_TASK = 10_000
 _SPAN = {"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}
-_CANDIDATES = pa.schema({"id": pa.int64(), "text_hash": pa.int64(), **_SPAN, "features": pa.list_(pa.float32())})
-_EXAMPLES = pa.schema({"kind": pa.string(), "features": pa.list_(pa.float32()), "label": pa.int32(), "held_out": pa.bool_()})
+_FEATURES = pa.list_(pa.float32())
+_CANDIDATES = pa.schema({"id": pa.int64(), "text_hash": pa.int64(), **_SPAN, "features": _FEATURES})
+_EXAMPLES = pa.schema({"kind": pa.string(), "features": _FEATURES, "label": pa.int32(), "held_out": pa.bool_()})
 _SELECTED = pa.list_(pa.struct({**_SPAN, "score": pa.float64()}))
 
 
@@ -64,7 +65,7 @@ def train_span_model(annotated: DataFrame, precision: float = 0.98, trees: int =
     texts = checkpoint(annotated.select(text_or_empty("text").alias("text"), "spans"))
     texts = texts.repartition(math.ceil((texts.count() + 1) / _EXAMPLES_PER_TASK))
     texts = texts.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
-    examples = checkpoint(texts.mapInArrow(lambda rows: _batches(labelled(rows), _EXAMPLES), from_arrow_schema(_EXAMPLES)))
+    examples = _stored_rows(texts, labelled, _EXAMPLES)
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=0)
     fitted = booster.fit(examples.where(~F.col("held_out")).withColumn("features", array_to_vector("features")))
     unseen = _scored(examples.where("held_out"), fitted).where("score >= 0.5")
@@ -98,9 +99,10 @@ def find_personal_data(
                 yield from ((key, text_hash, *span, values) for span, values in _spans_in(text))
 
     texts = readable_texts(spread(docs), id_column, text_column).withColumn("text_hash", F.xxhash64("text"))
-    found = checkpoint(texts.mapInArrow(lambda rows: _batches(candidates(rows), _CANDIDATES), from_arrow_schema(_CANDIDATES)))
+    found = _stored_rows(texts, candidates, _CANDIDATES)
     is_proposed = F.col("features").isNotNull()
-    threshold = F.coalesce(*(F.when(F.col("kind") == kind, least) for kind, least in model.thresholds.items()), F.lit(math.inf))
+    by_kind = (F.when(F.col("kind") == kind, least) for kind, least in model.thresholds.items())
+    threshold = F.coalesce(*by_kind, F.lit(math.inf))
     selected = _scored(found.where(is_proposed), model.trees).where(F.col("score") >= threshold)
     spans = found.where(~is_proposed).withColumn("score", F.lit(1.0)).unionByName(selected)
     span = F.when(F.col("kind").isNotNull(), F.struct(*_SPAN, "score"))
@@ -124,10 +126,10 @@ def redact(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_co
         return pa.array(map(_mask, texts.to_pylist(), lists.to_pylist()), pa.string())
 
     key, text_hash, spans = (unused_name(docs, name) for name in ("id", "text_hash", "spans"))
-    affected = found.where(F.size("spans") > 0).select(column(id_column), "text_hash", "spans").toDF(key, text_hash, spans)
+    affected = found.select(column(id_column), "text_hash", "spans").toDF(key, text_hash, spans)
     text = F.make_valid_utf8(text_or_empty(text_column))
     same_document = column(id_column).eqNullSafe(F.col(key)) & (F.xxhash64(text) == F.col(text_hash))
-    joined = docs.join(affected.hint("shuffle_hash"), same_document, "left")
+    joined = docs.join(affected.where(F.size(spans) > 0).hint("shuffle_hash"), same_document, "left")
     changed = masked(F.when(F.col(spans).isNotNull(), text), spans)
     return joined.withColumn(text_column, F.coalesce(changed, column(text_column))).drop(key, text_hash, spans)
 
@@ -146,13 +148,14 @@ def _spans_in(text: str) -> Iterator[tuple[Span, list[float] | None]]:
 
 
 def _scored(candidates: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    predicted = trees.transform(candidates.withColumn("vector", array_to_vector("features")), {trees.featuresCol: "vector"})
+    vectors = candidates.withColumn("vector", array_to_vector("features"))
+    predicted = trees.transform(vectors, {trees.featuresCol: "vector"})
     return predicted.select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
 
 
 def _without_overlaps(spans: list[dict]) -> list[dict]:
     taken, chosen = bytearray(max((span["end"] for span in spans), default=0)), []
-    for span in sorted(spans, key=lambda span: (-span["score"], span["start"] - span["end"], span["start"], span["kind"])):
+    for span in sorted(spans, key=_likeliest_and_longest_first):
         if span["kind"] in CERTAIN_KINDS:
             chosen.append(span)
         elif taken.find(1, span["start"], span["end"]) < 0:
@@ -161,6 +164,10 @@ def _without_overlaps(spans: list[dict]) -> list[dict]:
     return sorted(chosen, key=lambda span: (span["start"], KINDS.index(span["kind"])))
 
 
+def _likeliest_and_longest_first(span: dict) -> tuple:
+    return -span["score"], span["start"] - span["end"], span["start"], span["kind"]
+
+
 def _mask(text: str | None, spans: list[dict] | None) -> str | None:
     if text is None:
         return None
@@ -172,6 +179,9 @@ def _mask(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join(pieces) + text[done:]
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch([list(values) for values in zip(*some)], schema)
+def _stored_rows(texts: DataFrame, rows_of: Callable[[Iterator], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(rows_of(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch([list(values) for values in zip(*some)], schema)
+
+    return checkpoint(texts.mapInArrow(in_batches, from_arrow_schema(schema)))

@@ -62,7 +62,8 @@ def propose(line: str) -> list[Span]:
             digits = 0
             for last in groups[at : at + _MOST_GROUPS]:
                 digits += len(last[1])
-                found.update(Span(first.start(), last.end(), kind) for kind, fits in _DIGIT_COUNTS.items() if digits in fits)
+                kinds = (kind for kind, fitting in _DIGIT_COUNTS.items() if digits in fitting)
+                found.update(Span(first.start(), last.end(), kind) for kind in kinds)
     return sorted(found)
 
 

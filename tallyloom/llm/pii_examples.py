@@ -27,7 +27,8 @@ from tallyloom.llm.pii_rules import Span, digits_of, iban_remainder, luhn_remain
 _TELLING = {
     "account": (
         "###############L", "#### #### #### ###L", "####.####.####.###L", "####/####/####/###L", "#### ###### ####L",
-        "DE?? #### #### #### #### ##", "FR??#######################", "ES?? #### #### #### #### ####", "NL??BANK##########",
+        "DE?? #### #### #### #### ##", "FR??#######################", "ES?? #### #### #### #### ####",
+        "NL??BANK##########",
     ),
     "telephone": (
         "(###) ###-####", "+# (###) ###-####", "###-###-####", "0# ## ## ## ##", "+## ### ######", "(0##) #### ####",
@@ -45,7 +46,9 @@ _TELLING = {
 # Formats that are personal data after a cue of their kind, and harmless otherwise.
 _AMBIGUOUS = {
     "account": ("################", "#### #### #### ####", "####-####-####-####", "############"),
-    "telephone": ("###-####", "##########", "### ### ###", "0### #######", "###.###.####", "### ### ####", "0##/#######"),
+    "telephone": (
+        "###-####", "##########", "### ### ###", "0### #######", "###.###.####", "### ### ####", "0##/#######",
+    ),
     "identity": ("#########", "### ## ####"),
     "secret": ("%" * 32, "%" * 40, "%" * 64, "~##", "~*#!", "*" * 10, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
 }

@@ -33,8 +33,8 @@ VOCABULARY_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into sixteen shards of nearly equal bytes, with equal texts side by side."""
-    size = sharding.line_bytes("text")
-    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS, size, group=text_or_empty("text"))
+    docs, size = read_table(spark, data_dir, "documents"), sharding.line_bytes("text")
+    sharded = sharding.assign_shards(docs, SHARDS, size, group=text_or_empty("text"))
     return sharded.select(
         "doc_id",
         size.alias("size"),
@@ -100,7 +100,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return found.select(
         "doc_id",

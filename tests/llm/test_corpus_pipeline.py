@@ -19,7 +19,8 @@ def test_every_stage_takes_effect(spark, small_data, tmp_path):
     stayed = labels.doc_id.isin(civil.doc_id).groupby(labels.toxic).mean()
     assert stayed[0] >= 0.99 and stayed[1] <= 0.5
     assert sorted(distinct.doc_id) == sorted(civil.groupby("text").doc_id.max())
-    assert sorted(varied.doc_id) == sorted(set(near_copy_groups(dict(zip(distinct.doc_id, distinct.text)), 80).values()))
+    groups = near_copy_groups(dict(zip(distinct.doc_id, distinct.text)), 80)
+    assert sorted(varied.doc_id) == sorted(set(groups.values()))
     copies = Counter(mixed.doc_id)
     assert copies.keys() < set(varied.doc_id) and 1 < max(copies.values()) <= 3
     words_before, words_after = (rows.text.map(words_of).map(len).sum() for rows in (varied, mixed))

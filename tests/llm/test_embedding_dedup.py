@@ -43,7 +43,8 @@ def test_pairs_at_the_threshold_share_a_leaf_and_strangers_seldom_do(depth):
     shape = np.full(2_000, depth), np.full(2_000, forest.tree_count(depth, 0.93))
 
     def meeting(right):
-        return np.mean([bool(set(a) & set(b)) for a, b in zip(forest.leaves(left, *shape), forest.leaves(right, *shape))])
+        pairs = zip(forest.leaves(left, *shape), forest.leaves(right, *shape))
+        return np.mean([bool(set(a) & set(b)) for a, b in pairs])
 
     assert meeting(0.93 * left + math.sqrt(1 - 0.93**2) * aside) >= 0.955
     assert meeting(aside) <= 1.5 * shape[1][0] * 0.6**depth
@@ -67,9 +68,10 @@ def test_deep_trees_and_tiled_leaves_count_no_link_twice(cramped):
 
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
-    loners = [*((vector, 1) for vector in unusable), ([1.0, 1.0], None), ([1.0, 1.0], None), ([1.0, 1.0], 2), ([1.0] * 3, 1)]
+    ones = [1.0, 1.0]
+    loners = [*((vector, 1) for vector in unusable), (ones, None), (ones, None), (ones, 2), ([1.0] * 3, 1)]
     rows = [(100 + at, *row) for at, row in enumerate(loners)]
-    linked = [(1, [1.0, 1.0], 1), (2, [1e300, 1e300], 1), (3, [1e-300, 1.1e-300], 1), (4, [1.0, 1.0], 1), (4, [1.0, 1.0], 1)]
+    linked = [(1, ones, 1), (2, [1e300, 1e300], 1), (3, [1e-300, 1.1e-300], 1), (4, ones, 1), (4, ones, 1)]
     given = with_clashing_columns(table([*rows, *linked, (None, [1.0, 1.0], 1)], SCHEMA))
     expected = [(key, 0, key, True) for key, *_ in [*rows, (None,)]] + [(key, 4, 1, key == 1) for key, *_ in linked]
     assert rows_of(embedding_duplicates(given, 0.93, label_column="label")) == ordered(expected)

@@ -38,7 +38,8 @@ def test_the_documents_reach_their_targets(spark, small_data):
 
 
 def test_better_documents_are_drawn_as_exponential_keys_predict(spark, table):
-    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id % 5 = 0, 'unlisted', 'hot') as source", "1 + id % 2 * 3 as q")
+    columns = ["id as doc_id", "if(id % 5 = 0, 'unlisted', 'hot') as source", "1 + id % 2 * 3 as q"]
+    docs = spark.range(30_000).selectExpr(*columns)
     weights = table([("hot", 1.0), ("absent", 5.0)], "source string, weight double")
     plan = plan_mix(docs, weights, F.lit(1), "q", share=0.2)
     taken = plan.where("source = 'hot'").groupBy(F.col("doc_id") % 2).agg(F.avg("copies"), F.sum("taken"))

@@ -73,7 +73,8 @@ def test_stopping_early_gives_the_signature_of_full_permutations():
 
 
 def test_signatures_estimate_similarity_with_less_variance_than_independent_hashes():
-    left, right = (super_minhash(ragged([range(at, at + 30) for at in range(shift, 10**5, 50)]), 128) for shift in (0, 10))
+    sides = ([range(at, at + 30) for at in range(shift, 10**5, 50)] for shift in (0, 10))
+    left, right = (super_minhash(ragged(sets), 128) for sets in sides)
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005) and estimates.var() < 0.7 * 0.25 / 128
 
@@ -103,7 +104,7 @@ def test_the_documents_match_comparing_all_pairs(spark, small_data):
 def test_links_across_the_blocks_of_a_crowd_are_found(cramped):
     draw, template = Random(0), prose(1, 150)
     cousins = [edited(template, draw, 3) for _ in range(40)]
-    texts = [*cousins, *(edited(text, draw, 1) for text in cousins[:25]), *(edited(template, draw, 1) for _ in range(30))]
+    texts = [*cousins, *(edited(text, draw, 1) for text in cousins[:25] + [template] * 30)]
     texts += [prose(2, 24), prose(2, 20), prose(3, 25), prose(3, 20)]
     texts = dict(zip(draw.sample(range(1_000), len(texts)), texts))
     found = near_duplicates(documents(cramped, [(*row, None) for row in texts.items()]), block_shingles=8_000)

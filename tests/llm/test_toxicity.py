@@ -22,7 +22,8 @@ def model(spark):
     draw = Random(0)
     texts = [" ".join([prose(at, 40), *draw.sample(INSULTS, 2 * (at % 5 == 0))]) for at in range(500)]
     texts += [f"{MUCH_COPIED} blorf {prose(1, 60)} copy{at}" for at in range(250)]
-    labels = [(at, int(at % 5 == 0 or at >= 500)) for at in range(len(texts))] + [(1, None), (None, 1), (2, 7), (9_999, 1)]
+    labels = [(at, int(at % 5 == 0 or at >= 500)) for at in range(len(texts))]
+    labels += [(1, None), (None, 1), (2, 7), (9_999, 1)]
     docs = documents(spark, [(at, text, None) for at, text in enumerate(texts)] + [(3, None, None), (None, "x", None)])
     return train_toxicity(docs, small_table(spark, labels, LABEL_SCHEMA), max_examples=600)
 
