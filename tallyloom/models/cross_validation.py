@@ -59,7 +59,7 @@ def logistic_predictions(
 ) -> tuple[DataFrame, dict[tuple[str, int], ScaledLogisticModel]]:
     """Out-of-fold predictions, and the model of each candidate and fold, all fitted in the same passes."""
     views = {candidate.view for candidate in candidates.values()}
-    projections = {(view, fold): view.projection(examples.training_moments(fold)) for view, fold in product(views, folds)}
+    projections = {(view, fold): view.projection(examples.training_moments(fold)) for view in views for fold in folds}
     problems = {
         (name, fold): LogisticProblem(projections[how.view, fold], how.c, skipped_folds=(HOLDOUT, fold))
         for (name, how), fold in product(candidates.items(), folds)

@@ -112,7 +112,8 @@ class Cells:
         margins = {}
         for _, points, name in self._runs(batch["space"], batch["vector"]):
             centres = self.centres.value[name]
-            to_centres, allowance, pivots = _squared_distances(points, centres), _rounding(points, centres), _pivots(centres)
+            to_centres, allowance = _squared_distances(points, centres), _rounding(points, centres)
+            pivots = _pivots(centres)
             # A point on a border counts for every cell that it may have been given to.
             row, cell = np.nonzero(to_centres <= to_centres.min(axis=1, keepdims=True) + allowance)
             if name not in margins:
@@ -127,7 +128,8 @@ class Cells:
         home, and the plane that touches the cell's members and faces the point's nearest pivot.
         """
         centres = self.centres.value[space]
-        to_centres, allowance, pivots = _squared_distances(points, centres), _rounding(points, centres), _pivots(centres)
+        to_centres, allowance = _squared_distances(points, centres), _rounding(points, centres)
+        pivots = _pivots(centres)
 
         def to_plane(origins: np.ndarray, margins: np.ndarray | float) -> np.ndarray:
             excess = to_centres - np.take_along_axis(to_centres, origins[:, None], axis=1) + margins - allowance

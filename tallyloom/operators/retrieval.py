@@ -167,7 +167,8 @@ class PassageIndex:
     def with_coverage(self, questions: DataFrame) -> DataFrame:
         """Add ``has_passages``: whether the index holds anything that the question may search."""
         known = self.collections.select(F.col("collection_id").alias("_searched"), F.lit(True).alias("has_passages"))
-        joined = lookup_join(questions.withColumn("_searched", self._searched()), known, ["_searched"], "question_id", "left")
+        asked = questions.withColumn("_searched", self._searched())
+        joined = lookup_join(asked, known, ["_searched"], "question_id", "left")
         return joined.fillna({"has_passages": False}).drop("_searched")
 
     def _searched(self) -> Column:

@@ -46,7 +46,8 @@ def top_documents(questions: DataFrame, documents: DataFrame, k: int, greatest_i
     Returns the question's ``id``, ``rank``, the ``document`` id and ``score``. Scores that agree to
     nine decimals go to the smaller document id, or with ``greatest_id_wins`` to the greater.
     """
-    shards = _Shards.of(documents.select(_VECTOR), k, greatest_id_wins)
+    nullable_id = F.col("id").cast(documents.schema["id"].dataType.toNullable())
+    shards = _Shards.of(documents.withColumn("id", nullable_id).select(_VECTOR), k, greatest_id_wins)
     questions = checkpoint(questions.select(_VECTOR))
     if shards.any_divided:
         return _routed_search(questions, shards).drop("cost")
@@ -98,7 +99,8 @@ def _routed_search(questions: DataFrame, shards: _Shards) -> DataFrame:
     entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
     postings = shards.documents.where("shard > 0").select("collection_id", "shard", entries)
     peaks = checkpoint(postings.groupBy(*_TERM, "shard").agg(F.max("weight").alias("peak")))
-    asked = checkpoint(salted_join(questions.select("collection_id", "id", entries), _term_summaries(peaks), _TERM, "id"))
+    asked = questions.select("collection_id", "id", entries)
+    asked = checkpoint(salted_join(asked, _term_summaries(peaks), _TERM, "id"))
 
     promise = asked.select("id", "weight", F.inline("leaders")).groupBy("id", "shard").agg(_bound().alias("bound"))
     openings = checkpoint(first_per_group(promise, ["id"], [F.desc("bound"), "shard"]).select("id", "shard"))
@@ -131,7 +133,8 @@ def _promising_shards(asked: DataFrame, peaks: DataFrame) -> DataFrame:
     terms = asked.withColumn("reach", _bound().over(commonest_first)).withColumn("skipped", skipped)
     needed = checkpoint(terms.where(is_needed).select(*_TERM, "id", "weight", "visited", "floor", "skipped"))
 
-    bounds = salted_join(needed, peaks, _TERM, "id").where("shard != visited").groupBy("id", "shard", "visited", "floor")
+    elsewhere = salted_join(needed, peaks, _TERM, "id").where("shard != visited")
+    bounds = elsewhere.groupBy("id", "shard", "visited", "floor")
     bounds = bounds.agg(tie_key(_bound() + F.max("skipped") + _SUM_ERROR).alias("bound"))
     wins_a_tie = (F.col("bound") == tie_key(floor)) & ((F.col("shard") < F.col("visited")) | (floor == 0))
     return bounds.where((F.col("bound") > tie_key(floor)) | wins_a_tie).select("id", "shard", "floor")

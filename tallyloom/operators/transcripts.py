@@ -62,8 +62,8 @@ def _earlier_entries(sliced: DataFrame, tasks: int) -> DataFrame:
     lasts = blocks.select(PART, F.max(number).over(Window.partitionBy(group)).alias("last"))
     sent = blocks.join(lasts, PART).where(number < F.col("last")).repartition(tasks, PART)
     sent = sent.withColumn("slice", F.explode(F.sequence(number + 1, "last")))
-    received = sent.select(F.struct(group, "slice").alias(PART), number.alias("rank"), "entries").repartition(tasks, PART)
-    return received.groupBy(PART).agg(F.flatten(list_in_order("entries")).alias("earlier"))
+    received = sent.select(F.struct(group, "slice").alias(PART), number.alias("rank"), "entries")
+    return received.repartition(tasks, PART).groupBy(PART).agg(F.flatten(list_in_order("entries")).alias("earlier"))
 
 
 def tool_events(messages: DataFrame) -> DataFrame:

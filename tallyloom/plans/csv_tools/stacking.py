@@ -51,7 +51,7 @@ def csv_folder_stack(
         chosen = available.where(F.lit(folder).isin(F.col("folder"), F.concat_ws("/", *_FOLDER)))
     if (folder or files_dir) and chosen.isEmpty():
         others = some_names(available.select(F.concat_ws("/", *_FOLDER).alias("name")))
-        raise FileNotFoundError(f"The folder {folder or files_dir} is missing or holds no CSV file; these do: {others}.")
+        raise FileNotFoundError(f"The folder {folder or files_dir} is missing or has no CSV file; these do: {others}.")
 
     lines = file_lines(delivery.pieces(chosen))
     names = WORKSPACE_LAYOUT.harmonised(F.col("names")).alias("names")
@@ -77,7 +77,8 @@ def csv_folder_stack(
 
 def one_column_per_name(stacked: DataFrame, names: list[str]) -> DataFrame:
     """One folder's rows in order, as an ordinary table. A column whose cells are all numbers holds doubles."""
-    all_numbers = stacked.agg(*(F.expr(f"count(numbers[{at}]) = count(cells[{at}])") for at in range(len(names)))).first()
+    tests = (F.expr(f"count(numbers[{at}]) = count(cells[{at}])") for at in range(len(names)))
+    all_numbers = stacked.agg(*tests).first()
     columns = (F.col("numbers" if is_numeric else "cells")[at] for at, is_numeric in enumerate(all_numbers))
     return stacked.orderBy("row_no").select(*columns).toDF(*names)
 
@@ -95,7 +96,8 @@ def _shapes(files: DataFrame) -> DataFrame:
 def _stacked(lines: DataFrame, shapes: DataFrame) -> DataFrame:
     numbered = checkpoint(with_position(lines, ["file_name", "piece", "line_no"], _FOLDER))
     aligned = lookup_join(numbered, shapes.select(*_FOLDER, "column_names"), _FOLDER, "position")
-    aligned = with_computed(aligned, filled=F.expr("zip_with(names, fields, (name, cell) -> if(cell != '', name, null))"))
+    filled = F.expr("zip_with(names, fields, (name, cell) -> if(cell != '', name, null))")
+    aligned = with_computed(aligned, filled=filled)
     cells = F.expr("transform(column_names, name -> get(fields, int(array_position(filled, name)) - 1))")
     return with_computed(aligned, cells=cells).select(
         *_FOLDER,

@@ -83,7 +83,7 @@ def approx_forecast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecasts_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasts whose day is in the archive, with ``lead_days``, the ``observed`` measures and their rule ``label``."""
+    """The forecasts of archived days, with ``lead_days``, the ``observed`` measures and their rule ``label``."""
     readings = latest_readings(unfold_replies(stored_replies(spark, data_dir)).where(F.col("reason").isNull()))
     observed = rule_label(readings, GOOD_FOR_RUNNING).select(*ARCHIVE_KEY, pack(MEASURES).alias("observed"), "label")
     lead_days = F.datediff("forecast_date", F.col("issued_at").cast("date"))

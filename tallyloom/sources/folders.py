@@ -41,9 +41,10 @@ class FolderTree:
         """List a folder, stopping with a message about the missing ``what`` if there is none."""
         require_path(spark, root, what)
         listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-        sizes = listed.coalesce(spark.sparkContext.defaultParallelism).agg(F.count("*"), F.sum("length"), F.max("length"))
-        count, total, largest = sizes.fillna(0).first()
-        return cls(root, listed, _passed_over(spark, root) if count < count_files(spark, root) else None, total, largest)
+        lengths = listed.select("length").coalesce(spark.sparkContext.defaultParallelism)
+        count, total, largest = lengths.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
+        others = _passed_over(spark, root) if count < count_files(spark, root) else None
+        return cls(root, listed, others, total, largest)
 
     def files(self, wanted: Callable[[Column], Column] = F.isnotnull) -> DataFrame:
         """The ``path`` below the root, ``length`` and ``content`` of each file whose path is ``wanted``.
@@ -52,7 +53,8 @@ class FolderTree:
         """
         spark = self.listed.sparkSession
         path = scanned_path(spark, self.root)
-        files = self.listed.where(wanted(path)).select(path.alias("path"), "length", "content", F.lit(True).alias("is_listed"))
+        is_listed = F.lit(True).alias("is_listed")
+        files = self.listed.where(wanted(path)).select(path.alias("path"), "length", "content", is_listed)
         # Spark puts only some thirty files into a task however small they are, so tasks are sized by bytes.
         files = files.coalesce(max(spark.sparkContext.defaultParallelism, self.total_bytes // _BYTES_PER_TASK))
         if self.others is not None:
@@ -110,5 +112,6 @@ def _passed_over(spark: SparkSession, root: str) -> DataFrame:
                             yield pa.record_batch({"path": [path], "length": [entry.size], "content": [file.read()]})
 
     file_system, folder = arrow_file_system(address)
-    tops = small_table(spark, ((entry.path,) for entry in file_system.get_file_info(FileSelector(folder))), "top string")
-    return checkpoint(tops.mapInArrow(fetch, "path string, length bigint, content binary").withColumn("is_listed", F.lit(False)))
+    tops = small_table(spark, ((top.path,) for top in file_system.get_file_info(FileSelector(folder))), "top string")
+    fetched = tops.mapInArrow(fetch, "path string, length bigint, content binary")
+    return checkpoint(fetched.withColumn("is_listed", F.lit(False)))

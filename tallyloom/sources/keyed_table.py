@@ -121,7 +121,9 @@ class KeyedTable:
 
     def _rows(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(self.spark, [], self.schema)
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _grown(self, part: int, stored: _Partition | None, added: int) -> _Partition:
         """A partition with room for more rows. Its buckets at least double when they change, so that this is rare."""

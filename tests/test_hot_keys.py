@@ -70,7 +70,8 @@ def test_one_long_conversation_is_spread(untuned):
         "CASE WHEN id = 0 THEN 'system' WHEN id % 50 = 0 THEN 'user' ELSE 'assistant' END as role",
     )
     histories = conversation_histories(messages).cache()
-    assert all([turn.content for turn in row.history] == list(map(str, range(row[0] + 1))) for row in histories.collect())
+    for row in histories.collect():
+        assert [int(turn.content) for turn in row.history] == list(range(row.message_id + 1))
     assert largest_share(histories) < 0.6
 
 

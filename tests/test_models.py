@@ -244,7 +244,8 @@ def test_held_out_emails_lie_on_the_curves_of_plain_models(spark, data_dir, tmp_
     raw, known = features.loc[labels.index].to_numpy(), labels.to_numpy()[~test]
     weights, scaled = brute_force.logistic_optimum(raw[~test], known, 1.0), brute_force.z_scores(raw, raw[~test])
     nearest = brute_force.distances(scaled[test], scaled[~test]).round(9).argsort(kind="stable")[:, :5]
-    expected = {"logistic": brute_force.sigmoid(raw[test] @ weights[:-1] + weights[-1]), "knn": known[nearest].mean(axis=1)}
+    log_odds = raw[test] @ weights[:-1] + weights[-1]
+    expected = {"logistic": brute_force.sigmoid(log_odds), "knn": known[nearest].mean(axis=1)}
 
     found = spam.spam_model_roc_points(spark, data_dir, str(tmp_path)).toPandas().sort_values("email_id")
     curves = pd.read_parquet(tmp_path / "roc_points")
@@ -255,7 +256,8 @@ def test_held_out_emails_lie_on_the_curves_of_plain_models(spark, data_dir, tmp_
         for rate, among in {"tpr": is_spam, "fpr": ~is_spam}.items():
             np.testing.assert_allclose(own[rate], np.less_equal.outer(scores, scores[among]).mean(axis=1))
         np.testing.assert_allclose([*own.auc, np.trapezoid(curve.tpr, curve.fpr)], brute_force.auc(is_spam, scores))
-        assert set(scores[own.on_curve]) == set(curve.threshold.iloc[1:]) and curve.tpr.iloc[0] == curve.fpr.iloc[0] == 0
+        assert set(scores[own.on_curve]) == set(curve.threshold.iloc[1:])
+        assert curve.tpr.iloc[0] == curve.fpr.iloc[0] == 0
         flagged = np.less_equal.outer(np.arange(1_000) / 999, scores)
         best = np.argmax((flagged & is_spam).sum(axis=1) / (flagged.sum(axis=1) + is_spam.sum())) / 999
         assert set(scores[own.nearest_best_f1]) == {min(scores[own.on_curve], key=lambda at: (abs(at - best), -at))}

@@ -16,7 +16,7 @@ YEARLY_FILES = [
 
 
 def stored(folder, name, *columns):
-    return sorted(pd.read_parquet(folder / name)[list(columns)].itertuples(index=False, name=None))
+    return sorted(pd.read_parquet(folder / name)[list(columns)].dropna().itertuples(index=False, name=None))
 
 
 def test_the_study_of_two_small_years(spark, tmp_path):
@@ -55,7 +55,7 @@ def test_the_grade_jobs_write_their_side_tables(spark, tiny_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "missed_exams")), "grade_filter_audit", tiny_data)
     for by in ("failures", "medu"):
         medians = students[students.g3 > 0].groupby(by).g3.median()
-        assert pd.read_parquet(tmp_path / f"grade_boxes_by_{by}").dropna().set_index(by)["median"].to_dict() == dict(medians)
+        assert stored(tmp_path, f"grade_boxes_by_{by}", by, "median") == list(medians.items())
 
 
 def test_loaded_documents_are_counted_and_named(spark, tmp_path):

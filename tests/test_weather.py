@@ -70,7 +70,8 @@ def test_the_backtest_counts_the_errors_of_each_policy(spark, trained, small_dat
     scores = weather.weather_forecast_scoring(spark, small_data, model_dir=model_dir).where("scorable").toPandas()
     forecasts = scores.merge(brute_force.read(small_data, "weather_forecasts").drop_duplicates("forecast_id"))
     days = pd.DataFrame(sql_rows(check_sql("weather_archive_merge"), small_data)).dropna()
-    pairs = forecasts.merge(pd.DataFrame({"location_id": days.location_id, "forecast_date": days.day, "good": is_good(days)}))
+    days = days.assign(forecast_date=days.day, good=is_good(days))
+    pairs = forecasts.merge(days[["location_id", "forecast_date", "good"]])
     expected = []
     for lead, own in pairs.groupby((pd.to_datetime(pairs.forecast_date) - pairs.issued_at.dt.normalize()).dt.days):
         policies = is_good(own), own.probability > 0.5, own.probability > 0.65
