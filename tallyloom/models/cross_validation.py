@@ -43,7 +43,8 @@ class View:
         """The preprocessing, as learned from training rows with these moments."""
         if self.scaled:
             return preparation(training, self.variance_share)
-        return Projection(np.zeros_like(training.mean), np.ones_like(training.mean))
+        # Centring changes neither distances nor fitted probabilities, and keeps the arithmetic accurate.
+        return Projection(training.mean, np.ones_like(training.mean))
 
 
 @dataclass(frozen=True)

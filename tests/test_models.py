@@ -241,7 +241,7 @@ def test_operating_points_equal_a_plain_fit(spark, tiny_data):
 def test_held_out_emails_lie_on_the_curves_of_plain_models(spark, data_dir, tmp_path):
     features, labels = brute_force.complete_emails(data_dir)
     test = labels.index.isin(set().union(*(brute_force.held_out(ids.index) for _, ids in labels.groupby(labels))))
-    raw, known = features.loc[labels.index].to_numpy(), labels.to_numpy()[~test]
+    raw, known = (features - features.mean()).loc[labels.index].to_numpy(), labels.to_numpy()[~test]
     weights, scaled = brute_force.logistic_optimum(raw[~test], known, 1.0), brute_force.z_scores(raw, raw[~test])
     nearest = brute_force.distances(scaled[test], scaled[~test]).round(9).argsort(kind="stable")[:, :5]
     log_odds = raw[test] @ weights[:-1] + weights[-1]
