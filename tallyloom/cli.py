@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tallyloom.jobs import all_jobs, purpose
 from tallyloom.operators.generation import ChatEndpoint
@@ -15,11 +15,11 @@ from tallyloom.sources.sinks import write_table
 _COMMON = ("spark", "data_dir", "output_dir")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run one analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         command.add_argument("--data-dir", default=".", help="folder of the input tables")
         command.add_argument("--output-dir", help="folder for the result and whatever the job stores")
@@ -45,15 +45,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=str if default is None else type(default), default=default)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the chosen job, store its result as ``<output-dir>/result`` if asked, and show its start."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     if options.get("model"):
         options["model"] = ChatEndpoint(*options["model"], options["key_variable"])
 
-    job = all_jobs()[options["job"]]
+    job = (jobs or all_jobs())[options["job"]]
     wanted = {name: options[name] for name in inspect.signature(job).parameters if name in options}
     result = job(get_session(options["master"]), **wanted)
     if options["output_dir"]:
