@@ -1,13 +1,17 @@
 """Near-duplicate embeddings: a random-projection forest, exact cosines within its leaves, and union-find.
 
 Identical vectors are collapsed first. Pairs never leave the task that finds them: a pair is counted
-only in the first leaf that its two vectors share, and a leaf sends on one row per linked vector. A
-leaf that no split can thin out, such as a mass of near copies, is compared in tiles over many tasks.
+only in the first leaf that its two vectors share, and a leaf sends on one row per linked vector.
+
+A leaf that no split can thin out is compared in tiles over many tasks. Usually it holds a mass of near
+copies. Vectors within half the threshold's angle of its centre form a *clique*: by the triangle
+inequality all of them are linked, so their links are counted without comparing them.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +24,17 @@ from tallyloom.frames import column
 from tallyloom.llm.components import connected_components, union_find
 from tallyloom.llm.overlaps import intersection_sizes
 from tallyloom.llm.projection_forest import Forest
+from tallyloom.llm.tiling import into_tiles
 from tallyloom.llm.words import Ragged
 from tallyloom.operators.joins import GROUP_ROWS, lookup_join, salted_join
 from tallyloom.storage import checkpoint
 
 # Only vectors of one label and length are compared.
 _SPACE = ["label", "dims"]
+_LEAF = [*_SPACE, "leaf"]
+_NO_CLIQUE = -1
+# Cliques are sought around this many of the largest leaves, each centred on a sample of its vectors.
+_CENTRES, _CENTRE_SAMPLE = 1024, 128
 
 
 def embedding_duplicates(
@@ -57,12 +66,13 @@ def embedding_duplicates(
         .withColumn("dims", F.size("vector"))
     )
     placed = checkpoint(_with_leaves(points.drop("fingerprint"), forest, threshold))
+    placed = _with_cliques(placed, threshold, tile_rows)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    tiles = _tiles(placed, tile_rows).groupBy(*_SPACE, "leaf", "row", "column")
-    found = checkpoint(tiles.applyInArrow(compare, "point bigint, root bigint, links bigint"))
+    tiles = _tiles(placed, tile_rows).groupBy(*_LEAF, "row", "column")
+    found = checkpoint(tiles.applyInArrow(compare, "point bigint, root bigint, links bigint").union(_clique_links(placed)))
     summary = (
         points.select("fingerprint", "point", GROUP_ROWS)
         .join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
@@ -121,14 +131,70 @@ def _tree_shapes(points: DataFrame, forest: Forest, threshold: float) -> DataFra
     return spaces.select(*_SPACE, shape("n", "cosine").alias("shape")).select(*_SPACE, "shape.*")
 
 
+def _with_cliques(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Number each point's ``clique`` after the first crowded leaf whose centre is close enough to it."""
+    centres = defaultdict(list)
+    for space, centre in _crowded_centres(placed, tile_rows).collect():
+        centres[space].append(centre)
+    if not centres:
+        return placed.withColumn("clique", F.lit(_NO_CLIQUE))
+    shared = placed.sparkSession.sparkContext.broadcast({space: np.array(rows) for space, rows in centres.items()})
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("bigint")
+    def clique(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
+        found, spaces = np.full(len(spaces), _NO_CLIQUE), spaces.to_numpy()
+        for space in shared.value.keys() & set(spaces.tolist()):
+            own, around = spaces == space, shared.value[space]
+            unit = _unit_rows(pa.table({"vector": vectors.filter(own)}))
+            is_close = unit @ around.T > half_angle_cosine * np.linalg.norm(around, axis=1)
+            found[own] = np.where(is_close.any(axis=1), is_close.argmax(axis=1), _NO_CLIQUE)
+        return pa.array(found)
+
+    return checkpoint(placed.withColumn("clique", clique(F.xxhash64(*_SPACE), "vector")))
+
+
+def _crowded_centres(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """The hashed space and median direction of the leaves that fill over half a tile, the largest first."""
+
+    def median(sample: pa.Table) -> pa.Table:
+        centre = pa.array([np.median(_unit_rows(sample), axis=0)])
+        return sample.select(["space", "count", "leaf"])[:1].append_column("centre", centre)
+
+    entries = placed.withColumn("leaf", F.explode("leaves"))
+    crowded = entries.groupBy(_LEAF).count().where(F.col("count") > tile_rows / 2).orderBy(F.desc("count"), "leaf")
+    members = entries.join(F.broadcast(crowded.limit(_CENTRES)), _LEAF).withColumn("space", F.xxhash64(*_SPACE))
+    samples = members.where(F.pmod(F.xxhash64("point"), "count") < _CENTRE_SAMPLE).groupBy(_LEAF)
+    centres = samples.applyInArrow(median, "space bigint, count bigint, leaf bigint, centre array<double>")
+    return centres.orderBy(F.desc("count"), "leaf").limit(_CENTRES).select("space", "centre")
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    members, clique = placed.where(F.col("clique") != _NO_CLIQUE), [*_SPACE, "clique"]
+    totals = members.groupBy(clique).agg(F.min("point").alias("root"), F.sum(GROUP_ROWS).alias("total"))
+    return members.join(F.broadcast(totals), clique).select("point", "root", F.col("total") - F.col(GROUP_ROWS))
+
+
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Copy each point to its leaves; in a large leaf, to every tile of its ``block``."""
+    """Copy each point to its leaves. A large leaf is tiled, leaving out the pairs within its largest clique."""
     entries = placed.withColumn("leaf", F.explode("leaves"))
-    large = entries.groupBy(*_SPACE, "leaf").agg(F.ceil(F.count("*") / tile_rows).alias("blocks")).where("blocks > 1")
-    entries = lookup_join(entries, large, [*_SPACE, "leaf"], "point", "left").fillna({"blocks": 1})
-    entries = entries.withColumn("block", F.pmod(F.xxhash64("point"), "blocks"))
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return entries.withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
+    in_clique = F.when(F.col("clique") != _NO_CLIQUE, F.col("count"))
+    settled = F.coalesce(F.max(in_clique), F.lit(0))
+    blocks = (
+        entries.groupBy(*_LEAF, "clique")
+        .count()
+        .groupBy(_LEAF)
+        .agg(
+            F.max_by("clique", in_clique).alias("largest"),
+            F.ceil((F.sum("count") - settled) / tile_rows).alias("n_loose"),
+            F.ceil(settled / tile_rows).alias("n_settled"),
+            (F.sum("count") > tile_rows).alias("is_large"),
+        )
+    )
+    entries = lookup_join(entries, blocks.where("is_large"), _LEAF, "point", "left")
+    is_loose = ~F.col("clique").eqNullSafe(F.col("largest"))
+    tiled = into_tiles(entries.fillna({"n_loose": 1, "n_settled": 0}), "point", is_loose)
+    return tiled.select(*placed.columns, "leaf", "block", "row", "column")
 
 
 def _unit_rows(points: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -149,7 +215,9 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
         left, right = np.nonzero(unit[:split] @ unit[split:].T >= threshold)
         right = right + split
 
-    is_linked = np.zeros(len(tile), bool)
+    clique = tile["clique"].to_numpy()
+    uncounted = (clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE)
+    left, right, is_linked = left[uncounted], right[uncounted], np.zeros(len(tile), bool)
     is_linked[left] = is_linked[right] = True
     renumbered = np.cumsum(is_linked) - 1
     tile, left, right = tile.filter(is_linked), renumbered[left], renumbered[right]

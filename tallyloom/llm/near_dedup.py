@@ -28,6 +28,7 @@ from tallyloom.llm.components import connected_components, union_find
 from tallyloom.llm.documents import beside_texts, ids_and_texts, keep_documents, text_chunks
 from tallyloom.llm.minhash import Banding
 from tallyloom.llm.overlaps import intersection_sizes
+from tallyloom.llm.tiling import into_tiles
 from tallyloom.llm.words import Ragged, shingle_sets
 from tallyloom.operators.joins import GROUP_ROWS, lookup_join, with_group_values
 from tallyloom.storage import checkpoint
@@ -150,17 +151,12 @@ def _tiles_across_blocks(
     if seats.isEmpty():
         return None
 
-    # The largest component's blocks come last and are not compared with each other.
     loose = F.col("component") != F.col("largest")
     blocks = seats.groupBy("pivot").agg(
         _block_count(block_shingles, loose).alias("n_loose"), _block_count(block_shingles, ~loose).alias("n_settled")
     )
-    n_loose, n_settled, draw = F.col("n_loose"), F.col("n_settled"), F.xxhash64("id")
-    own = F.when(loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_settled))
-    others = F.sequence(F.lit(0), F.when(loose, n_loose + n_settled).otherwise(n_loose) - 1)
-    placed = lookup_join(seats, blocks, ["pivot"], "id").select("id", "pivot", own.alias("own"), others.alias("others"))
-    placed = crowd.select("id", "text").join(beside_texts(placed), "id").withColumn("other", F.explode("others"))
-    return placed.withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+    placed = beside_texts(lookup_join(seats, blocks, ["pivot"], "id"))
+    return into_tiles(crowd.select("id", "text").join(placed, "id"), "id", loose)
 
 
 def _in_divided_neighbourhoods(seats: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.frames import small_table
+from tallyloom.llm import embedding_dedup
 from tallyloom.llm.embedding_dedup import embedding_duplicates
 from tallyloom.llm.projection_forest import Forest
 from tallyloom.llm.queries import embedding_near_copies
@@ -66,6 +67,22 @@ def test_deep_trees_and_tiled_leaves_count_no_link_twice(cramped):
     assert (expected[found[:, 2], 2] == expected[:, 2]).all() and (found[:, 2] == expected[:, 2]).mean() >= 0.99
 
 
+def test_a_mass_of_near_copies_is_counted_without_pairing_its_blocks(table, monkeypatch):
+    sent = []
+
+    def watched(*arguments, tile=embedding_dedup._tiles):
+        sent.append(tile(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", watched)
+    vectors, labels = np.random.default_rng(0).normal(size=(1_200, 32)), np.zeros(1_200, int)
+    vectors[:1_000] = 1 + vectors[:1_000] / 20
+    rows = table(zip(range(len(labels)), vectors.tolist(), labels.tolist()), SCHEMA)
+    found = embedding_duplicates(rows, 0.93, forest=Forest(leaf_rows=64), tile_rows=50)
+    assert rows_of(found) == ordered(all_pairs(vectors, labels))
+    assert sent[0].count() < 2 * Forest().trees * len(vectors)
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     ones = [1.0, 1.0]
