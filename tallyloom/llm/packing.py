@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tallyloom.llm.documents import readable_texts, text_chunks
 from tallyloom.llm.tokens import TOKEN_TYPE, Vocabulary
 from tallyloom.llm.words import ranges
+from tallyloom.session import shuffle_partitions
 
 _SEQUENCES_PER_POOL = 1 << 32
+_MOST_POOLS_PER_TASK = 64
 _SEPARATE_COPIES = 4
 _PIECES = """
     id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint,
@@ -104,14 +106,16 @@ def pack_documents(
     # The 64 bytes stand for a row's bookkeeping, so that a pool of empty texts is bounded too.
     total = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 64)).first()[0] or 1
     pools = math.ceil(total / pool_bytes)
+    per_task = min(max(pools // shuffle_partitions(docs.sparkSession), 1), _MOST_POOLS_PER_TASK)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack(pool: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_pool(pool, shared.value, window)
 
-    dealt = texts.withColumn("pool", F.pmod(F.xxhash64("id"), F.lit(pools)).cast("int"))
-    dealt = dealt.repartitionById(pools, "pool").withColumn("tie", F.xxhash64("text"))
-    return dealt.groupBy("pool").applyInArrow(pack, _PIECES).withColumnRenamed("id", id_column)
+    dealt = texts.withColumn("pool", F.pmod(F.xxhash64("id"), F.lit(pools)))
+    dealt = dealt.withColumn("task", F.floor(F.col("pool") / per_task).cast("int"))
+    dealt = dealt.repartitionById(math.ceil(pools / per_task), "task").withColumn("tie", F.xxhash64("text"))
+    return dealt.groupBy("task", "pool").applyInArrow(pack, _PIECES).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -57,7 +57,7 @@ def assign_shards(
     id_column: str = "doc_id",
     group: ColumnLike | None = None,
     tolerance: float = 0.002,
-    range_bytes: int = 128 << 20,
+    range_bytes: int = 1 << 30,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``shard``, and ``slot``, the row's place in it from 0 without gaps. Rows come sorted by both.
