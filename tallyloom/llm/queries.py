@@ -20,6 +20,19 @@ from tallyloom.llm.tokens import Vocabulary
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import output_folder
 
+__all__ = [
+    "archived_pages",
+    "document_shards",
+    "embedding_near_copies",
+    "exact_copies",
+    "packed_pieces",
+    "personal_data_spans",
+    "source_mix",
+    "text_near_copies",
+    "toxicity_scores",
+    "url_verdicts",
+]
+
 SHARDS = 16
 URL_RULES = (
     ("net", "/", url_filter.BLOCK),

@@ -1,5 +1,6 @@
 """URL rules against testing every rule on every URL. The addresses are made up for the tests."""
 
+import runpy
 from random import Random
 
 from tallyloom.frames import small_table
@@ -34,6 +35,12 @@ def test_the_pages_match_sql_without_any_python(spark, small_data):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "NestedLoop"))
 
 
+def test_the_command_line_stores_the_verdicts(spark, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["", "url_verdicts", "--data-dir", tiny_data, "--output-dir", str(tmp_path)])
+    runpy.run_module("tallyloom.llm", run_name="__main__")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "url_verdicts", tiny_data)
+
+
 def test_odd_urls_and_repeated_rows(table):
     pages = with_clashing_columns(table([*enumerate(ODD_URLS)] * 2 + [(None, "a://b.net/")], PAGE_SCHEMA))
     rules = table([*URL_RULES, (None, "/", "block"), ("com", "/", None), ("com", "/", "maybe")], RULE_SCHEMA)
