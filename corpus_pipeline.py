@@ -6,6 +6,8 @@ tables. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
@@ -13,6 +15,7 @@ from tallyloom.llm.mixing import apply_mix
 from tallyloom.llm.near_dedup import drop_near_duplicates
 from tallyloom.llm.queries import learn_toxicity, pack_for_training, plan_training_mix
 from tallyloom.llm.toxicity import drop_toxic
+from tallyloom.session import get_session
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import output_folder
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables documents and labels")
+    parser.add_argument("output_dir", help="new folder for the result of every stage")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir, options.output_dir)
