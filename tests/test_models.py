@@ -228,6 +228,14 @@ def test_searches_test_only_their_winner(spark, small_data, search):
     assert min(found.cv_auc_mean.iloc[0], found.test_auc.iloc[0]) >= 0.83
 
 
+def test_the_tree_search_is_accurate_on_a_thousand_emails(spark, small_data, tmp_path):
+    features, labels = brute_force.complete_emails(small_data)
+    features.loc[labels.index[:1_000]].reset_index().to_parquet(tmp_path / "email_features.parquet")
+    (tmp_path / "email_labels.parquet").symlink_to(f"{small_data}/email_labels.parquet")
+    best = spam.spam_tree_grid_search(spark, str(tmp_path)).where("rank = 1").first()
+    assert best.n_train + best.n_test == 1_000 and min(best.cv_auc_mean, best.test_auc) >= 0.83
+
+
 def test_operating_points_equal_a_plain_fit(spark, tiny_data):
     rows = Emails.read(spark, tiny_data).examples().rows.toPandas()
     features, labels, train = np.stack(rows.features.tolist()), rows.label.to_numpy(), rows.side == "train"
