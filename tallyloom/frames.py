@@ -64,14 +64,14 @@ def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow lookup table for broadcast if it proves to have few rows.
+    """Mark a narrow lookup table for broadcast if it proves to be small.
 
-    Beyond ``spark.tallyloom.broadcastRows`` it is stored instead, which makes the join a plain
-    shuffle join whose hot keys adaptive execution can split.
+    Beyond ``spark.tallyloom.broadcastRows`` or ``broadcastBytes`` it is stored instead, which makes the join
+    a plain shuffle join whose hot keys adaptive execution can split.
     """
     spark = lookup.sparkSession
     bound = setting(spark, "broadcastRows")
     probe = lookup.limit(bound + 1).toArrow()
-    if probe.num_rows > bound:
+    if probe.num_rows > bound or probe.nbytes > setting(spark, "broadcastBytes"):
         return checkpoint(lookup)
     return F.broadcast(spark.createDataFrame(probe, lookup.schema))

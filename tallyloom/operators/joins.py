@@ -10,6 +10,7 @@ from collections.abc import Sequence
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from tallyloom.frames import ColumnLike, column
 from tallyloom.session import setting, shuffle_partitions
@@ -59,12 +60,23 @@ def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(hot, totals.schema).select("key.*", salts))
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a stored table against ``spark.tallyloom.broadcastRows`` and ``broadcastBytes``."""
+    spark, rows = stored.sparkSession, stored.count()
+    if rows > setting(spark, "broadcastRows"):
+        return False
+    size = 8 * rows * len(stored.columns)
+    if rows and not all(isinstance(field.dataType, NumericType | BooleanType) for field in stored.schema):
+        size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return size <= setting(spark, "broadcastBytes")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: ColumnLike, how: str = "inner"
 ) -> DataFrame:
-    """Join to a narrow table: by broadcast up to ``spark.tallyloom.broadcastRows``, salted beyond."""
+    """Join to a narrow table: by broadcast if it :func:`fits_broadcast`, else salted."""
     stored = checkpoint(lookup)
-    if stored.count() <= setting(rows.sparkSession, "broadcastRows"):
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
     return salted_join(rows, stored, on, spread_by, how)
 

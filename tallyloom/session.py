@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
     "shardRows": 8_192,
     "tileRows": 32_768,
     "broadcastRows": 100_000,
+    "broadcastBytes": 64 * 1024 * 1024,
     "bucketRows": 250_000,
     "concurrentJobs": 8,
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.models import term_vectors
 from tallyloom.operators import joins, retrieval
-from tallyloom.operators.joins import GROUP_ROWS, lookup_join, salted_join, with_group_values
+from tallyloom.operators.joins import GROUP_ROWS, fits_broadcast, lookup_join, salted_join, with_group_values
 from tallyloom.operators.transcripts import conversation_histories
 from tallyloom.sources.delimited import read_delimited
 from tallyloom.sources.delivery import Delivery
@@ -40,6 +40,13 @@ def test_a_salted_join_equals_a_plain_one(untuned, how):
     assert largest_share(joined) < 0.2 < largest_share(rows.join(lookup, "key", how))
 
 
+def test_a_few_wide_rows_are_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.tallyloom.broadcastBytes", 1_000)
+    tables = (session.range(3).select(F.lit(b"\xff" * width).alias("cell")) for width in (10, 1_000))
+    assert list(map(fits_broadcast, tables)) == [True, False]
+
+
 def test_group_values_reach_every_member(untuned):
     rows = untuned.range(900).withColumn("key", F.expr("greatest(id, 299)"))
     found = with_group_values(rows, ["key"], "id", having=F.col(GROUP_ROWS) > 1, last=F.max("id"))
