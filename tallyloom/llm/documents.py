@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import ColumnLike, column, quoted
-from tallyloom.session import setting
+from tallyloom.operators.joins import fits_broadcast
 from tallyloom.storage import checkpoint
 
 CHUNK_BYTES = 1 << 20
@@ -50,12 +50,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def beside_texts(decisions: DataFrame) -> DataFrame:
     """Prepare a narrow table, one row per id, for a join to the wide table that holds the texts.
 
-    Up to ``spark.tallyloom.broadcastRows`` rows are broadcast and the texts stay in place. Beyond that
-    the texts are shuffled by id and stream past a hash table, so they are never sorted.
+    A table that proves small is broadcast, and the texts stay in place. Otherwise the texts are
+    shuffled by id and stream past a hash table, so they are never sorted.
     """
     stored = checkpoint(decisions)
-    is_small = stored.count() <= setting(decisions.sparkSession, "broadcastRows")
-    return stored.hint("broadcast" if is_small else "shuffle_hash")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "shuffle_hash")
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame, id_column: str, text_column: str) -> DataFrame:
