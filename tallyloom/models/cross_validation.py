@@ -14,7 +14,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +92,7 @@ def _log_odds(weights_by_fold: Mapping[int, np.ndarray]) -> Column:
     return F.arrow_udf(apply, "array<double>")("features", "fold")
 
 
-def tree_predictions(examples: Examples, candidates: Mapping[str, Pipeline], folds: Sequence[int]) -> DataFrame:
+def tree_predictions(examples: Examples, candidates: Mapping[str, Estimator], folds: Sequence[int]) -> DataFrame:
     """Out-of-fold predictions of trees and forests, which are grown side by side."""
 
     def predict(name: str, fold: int) -> DataFrame:

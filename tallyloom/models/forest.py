@@ -1,0 +1,162 @@
+"""Binary random forests of fully grown trees, with the trees spread over tasks.
+
+MLlib grows all trees together and shuffles a histogram for every node, which is slow once a forest has
+hundreds of thousands of nodes. Here Spark deals each *grove* of a few trees its own bounded sample of
+the rows, and one task grows that grove with exact splits and no depth limit.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.frames import quoted
+from tallyloom.functions.arrays import to_matrix
+from tallyloom.models.examples import MAX_TRAINING_ROWS
+from tallyloom.models.stages import Stage, with_prediction
+from tallyloom.operators.splits import SEED
+
+_TREES_PER_GROVE = 10
+_TREE_SCHEMA = "number bigint, feature array<bigint>, left array<bigint>, value array<double>, gains array<double>"
+
+
+class Tree(NamedTuple):
+    """Nodes as parallel arrays, and the Gini decrease that each feature brought.
+
+    A row moves on to ``left`` if its ``feature`` is at most ``value``, else to the node after that one.
+    A leaf has the feature -1, and its value is the share of label 1.
+    """
+
+    feature: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    gains: np.ndarray
+
+    def shares(self, values: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row of a matrix reaches."""
+        node, moving = np.zeros(len(values), np.int64), np.arange(len(values))
+        while len(moving := moving[self.feature[node[moving]] >= 0]):
+            at = node[moving]
+            node[moving] = self.left[at] + (values[moving, self.feature[at]] > self.value[at])
+        return self.value[node]
+
+
+class RandomForest(Stage, Estimator):
+    """Learns ``label``, 0 or 1, from raw ``features``. Each split considers the square root of their number."""
+
+    trees = Param(Params._dummy(), "trees", "number of trees")
+    maxRows = Param(Params._dummy(), "maxRows", "about the most rows that one tree draws its bootstrap from")
+    seed = Param(Params._dummy(), "seed", "seed of the samples and of the choice of features")
+
+    def __init__(self, trees: int = 100, maxRows: int = MAX_TRAINING_ROWS, seed: int = SEED):
+        super().__init__(trees=trees, maxRows=maxRows, seed=seed)
+
+    def _fit(self, dataset: DataFrame) -> RandomForestModel:
+        count, seed, total = self.value("trees"), self.value("seed"), dataset.count()
+        if not total:
+            raise ValueError("There are no rows to learn from.")
+        groves = math.ceil(count / _TREES_PER_GROVE)
+
+        def grow(sample: pa.Table) -> pa.Table:
+            sample = sample.sort_by("draw")
+            values, labels = to_matrix(sample["features"]), sample["label"].to_numpy()
+            ranks = np.array([np.unique(column, return_inverse=True)[1] for column in values.T], np.int32).T.copy()
+            numbers = range(sample["grove"][0].as_py(), count, groves)
+            grown = (grow_tree(values, ranks, labels, np.random.default_rng([seed, number])) for number in numbers)
+            return pa.table([numbers, *map(list, zip(*grown))], ["number", *Tree._fields])
+
+        draw = F.pmod(F.xxhash64(*map(quoted, dataset.columns), "grove", F.lit(seed)), F.lit(2**52)).alias("draw")
+        dealt = dataset.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(groves - 1))))
+        dealt = dealt.select("features", "label", "grove", draw)
+        samples = dealt.where(F.col("draw") < self.value("maxRows") / total * 2**52).repartitionById(groves, "grove")
+        trees = samples.groupBy("grove").applyInArrow(grow, _TREE_SCHEMA).toArrow().sort_by("number")
+        parts = ([part.tolist() for part in trees[name].to_numpy()] for name in Tree._fields)
+        return RandomForestModel(trees=list(zip(*parts)))
+
+
+class RandomForestModel(Stage, Model):
+    """Adds the trees' mean share of label 1 as ``probability``, and the ``predicted`` label."""
+
+    trees = Param(Params._dummy(), "trees", "the arrays of each tree")
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the Gini decrease, averaged over the trees that split at all."""
+        gains = np.array([Tree(*tree).gains for tree in self.value("trees")])
+        shares = gains / np.maximum(gains.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+        return (shares.sum(axis=0) / (shares.sum() or 1)).tolist()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees = [Tree(*map(np.array, tree)) for tree in self.value("trees")]
+
+        def probability(features: pa.Array) -> pa.Array:
+            values = to_matrix(features)
+            return pa.array(sum(tree.shares(values) for tree in trees) / len(trees))
+
+        return with_prediction(dataset, F.arrow_udf(probability, "double")("features"))
+
+
+def grow_tree(values: np.ndarray, ranks: np.ndarray, labels: np.ndarray, draw: np.random.Generator) -> Tree:
+    """Grow a tree on a bootstrap, a level at a time. ``ranks`` orders the ``values`` within each column."""
+    weights = np.bincount(draw.integers(len(values), size=len(values)), minlength=len(values))
+    rows, positives, gains = np.flatnonzero(weights), weights * labels, np.zeros(values.shape[1])
+    node, levels, numbered = np.zeros(len(rows), np.int64), [], 0
+    while len(rows):
+        value = np.bincount(node, positives[rows]) / np.bincount(node, weights[rows])
+        feature, left = np.full((2, len(value)), -1)
+        numbered += len(value)
+        varies = _varying_features(ranks.take(rows, axis=0), node)
+        splits = (value > 0) & (value < 1) & varies.any(axis=1)
+        rows, node = rows[splits[node]], (np.cumsum(splits) - 1)[node[splits[node]]]
+        if len(rows):
+            tried = np.argsort(draw.random(varies.shape) - varies)[splits, : math.isqrt(len(gains))]
+            best, below, above, gain = _best_splits(ranks[rows, tried[node].T], node, weights[rows], positives[rows])
+            chosen = tried[np.arange(len(best)), best]
+            low, high = values[rows[below], chosen], values[rows[above], chosen]
+            cut = np.clip(low / 2 + high / 2, low, np.nextafter(high, low))
+            feature[splits], left[splits], value[splits] = chosen, numbered + 2 * np.arange(len(best)), cut
+            gains += np.bincount(chosen, gain, len(gains))
+            node = 2 * node + (values[rows, chosen[node]] > cut[node])
+            rows, node = rows[np.argsort(node, kind="stable")], np.sort(node)
+        levels.append((feature, left, value))
+    return Tree(*map(np.concatenate, zip(*levels)), gains)
+
+
+def _varying_features(ranks: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Per node and feature, 1 if the node's rows differ in it. The rows are in ``node`` order."""
+    starts = np.flatnonzero(np.diff(node, prepend=-1))
+    changes = np.packbits(ranks != np.roll(ranks, 1, axis=0), axis=1)
+    changes[starts] = 0
+    return np.unpackbits(np.bitwise_or.reduceat(changes, starts), axis=1, count=ranks.shape[1])
+
+
+def _best_splits(ranks: np.ndarray, node: np.ndarray, weights: np.ndarray, positives: np.ndarray) -> tuple:
+    """Per node: the best of the features tried, the rows on either side of its cut, and the Gini decrease.
+
+    ``ranks`` has one line per feature tried and one column per row, and the rows are in ``node`` order.
+    """
+    place, starts = np.arange(len(node)), np.flatnonzero(np.diff(node, prepend=-1))
+    bits = len(node).bit_length()
+    keys = np.sort((node * (int(ranks.max()) + 1) + ranks) << bits | place)
+    keys, order = keys >> bits, keys & (2**bits - 1)
+
+    def sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals = np.add.reduceat(amounts, starts)
+        through = np.cumsum(amounts[order], axis=1) - (np.cumsum(totals) - totals)[node]
+        return through, totals[node].astype(float)
+
+    (size, whole_size), (ones, whole_ones) = sides(weights), sides(positives)
+    can_cut = (size < whole_size) & (keys != np.roll(keys, -1, axis=1))
+    decrease = (ones * whole_size - whole_ones * size) ** 2 / np.maximum(size * (whole_size - size) * whole_size, 1)
+    decrease[~can_cut] = -1
+    greatest = decrease.max(axis=0)
+    gain = np.maximum.reduceat(greatest, starts)
+    at = np.minimum.reduceat(np.where(greatest == gain[node], place, len(node)), starts)
+    best = decrease[:, at].argmax(axis=0)
+    return best, order[best, at], order[best, at + 1], gain

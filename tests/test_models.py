@@ -11,6 +11,7 @@ from pyspark.ml import Pipeline
 from tallyloom.models import logistic
 from tallyloom.models.clustering import kmeans_clusters
 from tallyloom.models.examples import HOLDOUT
+from tallyloom.models.forest import RandomForest, Tree, grow_tree
 from tallyloom.models.linear import fit_least_squares
 from tallyloom.models.persistence import SavedModel
 from tallyloom.models.stages import ScaledLogistic, Standardizer
@@ -271,9 +272,39 @@ def test_held_out_emails_lie_on_the_curves_of_plain_models(spark, data_dir, tmp_
         assert set(scores[own.nearest_best_f1]) == {min(scores[own.on_curve], key=lambda at: (abs(at - best), -at))}
 
 
+def depth_of(tree, node=0):
+    return 0 if tree.feature[node] < 0 else 1 + max(depth_of(tree, tree.left[node] + side) for side in (0, 1))
+
+
+@pytest.mark.parametrize("width", [1, 9])
+def test_a_grown_tree_cuts_each_feature_at_its_best_place_until_it_cannot(width):
+    draw = np.random.default_rng(1)
+    ranks, labels = draw.integers(0, 40 // width, (300, width)), draw.integers(0, 2, 300)
+    values = ranks / 3 - 1
+    tree = grow_tree(values, ranks, labels, np.random.default_rng(0))
+
+    def impurity(rows, goes_right):
+        return sum(labels[side].var() * len(side) for side in (rows[goes_right], rows[~goes_right]))
+
+    waiting = [(0, np.random.default_rng(0).integers(300, size=300))]
+    while waiting:
+        node, rows = waiting.pop()
+        if tree.feature[node] < 0:
+            assert np.ptp(labels[rows]) == 0 or not np.ptp(values[rows], axis=0).any()
+            assert tree.shares(values[rows]) == pytest.approx(labels[rows].mean())
+            continue
+        feature = values[rows, tree.feature[node]]
+        goes_right = feature > tree.value[node]
+        least = min(impurity(rows, feature > cut) for cut in np.unique(feature)[:-1])
+        assert impurity(rows, goes_right) == pytest.approx(least)
+        waiting += [(tree.left[node], rows[~goes_right]), (tree.left[node] + 1, rows[goes_right])]
+
+
 def test_forests_grow_deep_and_only_their_training_rows_are_bounded(spark, small_data):
     examples = Emails.read(spark, small_data).examples()
     assert max(tree.depth for tree in forest_classifier(3).fit(examples.training_rows()).stages[1].trees) > 10
+    whole, bounded = (RandomForest(3, most).fit(examples.training_rows()).value("trees") for most in (10**6, 100))
+    assert min(depth_of(Tree(*tree)) for tree in whole) > 10 and max(len(tree[0]) for tree in bounded) < 100
     sample = examples.bounded(300)
     assert 250 < sample.training_rows().count() < 350 and sample.scored_rows().count() == examples.n_test
 
