@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tallyloom.operators.joins import GROUP_ROWS, lookup_join, salted_join
 from tallyloom.operators.neighbours import knn_join
 from tallyloom.operators.ranking import list_in_order
 from tallyloom.operators.term_search import top_documents
+from tallyloom.session import run_together
 from tallyloom.sources.sinks import write_table
 from tallyloom.storage import checkpoint, exists, read_text, write_text
 
@@ -129,8 +131,11 @@ class PassageIndex:
         chunks = chunk_documents(documents).select(*dict.fromkeys([*key, "collection_id", "file_name", "text"]))
         passages = write_table(chunks, f"{folder}/passages")
         sizes = passages.groupBy("collection_id").agg(F.count("*").alias("n_passages"))
-        collections = write_table(sizes, f"{folder}/collections")
-        counts = checkpoint(term_counts(passages, ["collection_id", *key]))
+        steps = [
+            partial(write_table, sizes, f"{folder}/collections"),
+            partial(checkpoint, term_counts(passages, ["collection_id", *key])),
+        ]
+        collections, counts = run_together(spark, steps)
         frequencies = counts.groupBy("collection_id", "term").agg(F.count("*").alias("df"))
         idf = 1 + F.ln((1 + F.col("n_passages")) / (1 + F.col("df")))
         weighed = lookup_join(frequencies, collections, ["collection_id"], "term").withColumn("idf", idf)
