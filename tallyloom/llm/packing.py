@@ -2,7 +2,7 @@
 
 A document longer than the window is first cut into full windows and a remainder; no other document
 is cut. Pieces are then placed, longest first, into the open window that they leave the least room in.
-Documents are dealt by id into pools of bounded size that are packed independently. A pool fills
+Documents are dealt by id into pools of bounded size that are packed independently. A full pool fills
 about a thousand windows, so this costs next to no padding, and the texts are shuffled once.
 """
 
@@ -24,6 +24,7 @@ from tallyloom.session import shuffle_partitions
 
 _SEQUENCES_PER_POOL = 1 << 32
 _MOST_POOLS_PER_TASK = 64
+_SMALL_POOLS = 6
 _SEPARATE_COPIES = 4
 _PIECES = """
     id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint,
@@ -105,7 +106,8 @@ def pack_documents(
     texts = readable_texts(docs, id_column, text_column)
     # The 64 bytes stand for a row's bookkeeping, so that a pool of empty texts is bounded too.
     total = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 64)).first()[0] or 1
-    pools = math.ceil(total / pool_bytes)
+    # A small corpus gets smaller pools, so that it still keeps several cores busy.
+    pools = max(math.ceil(total / pool_bytes), min(_SMALL_POOLS * total // pool_bytes, _SMALL_POOLS))
     per_task = min(max(pools // shuffle_partitions(docs.sparkSession), 1), _MOST_POOLS_PER_TASK)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
