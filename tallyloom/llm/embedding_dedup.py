@@ -72,7 +72,8 @@ def embedding_duplicates(
         return _compare_tile(tile, threshold)
 
     tiles = _tiles(placed, tile_rows).groupBy(*_LEAF, "row", "column")
-    found = checkpoint(tiles.applyInArrow(compare, "point bigint, root bigint, links bigint").union(_clique_links(placed)))
+    compared = tiles.applyInArrow(compare, "point bigint, root bigint, links bigint")
+    found = checkpoint(compared.union(_clique_links(placed)))
     summary = (
         points.select("fingerprint", "point", GROUP_ROWS)
         .join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
