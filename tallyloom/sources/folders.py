@@ -7,7 +7,7 @@ files than Spark lists, tasks walk the tree and fetch the others, so that no fil
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -37,13 +37,17 @@ class FolderTree:
     largest_bytes: int
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, what: str) -> FolderTree:
-        """List a folder, stopping with a message about the missing ``what`` if there is none."""
+    def open(cls, spark: SparkSession, root: str, what: str, ignored: Sequence[str] = ()) -> FolderTree:
+        """List a folder, stopping with a message about the missing ``what`` if there is none.
+
+        ``ignored`` names hidden entries of the root that hold no data.
+        """
         require_path(spark, root, what)
         listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
         lengths = listed.select("length").coalesce(spark.sparkContext.defaultParallelism)
         count, total, largest = lengths.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
-        others = _passed_over(spark, root) if count < count_files(spark, root) else None
+        count += sum(count_files(spark, f"{root}/{name}") for name in ignored)
+        others = _passed_over(spark, root, ignored) if count < count_files(spark, root) else None
         return cls(root, listed, others, total, largest)
 
     def files(self, wanted: Callable[[Column], Column] = F.isnotnull) -> DataFrame:
@@ -98,7 +102,7 @@ def refuse_files(files: DataFrame, problem: str) -> None:
         raise ValueError(f"These files {problem}: {some_names(files.select('path'))}.")
 
 
-def _passed_over(spark: SparkSession, root: str) -> DataFrame:
+def _passed_over(spark: SparkSession, root: str, ignored: Sequence[str]) -> DataFrame:
     address = full_address(spark, root)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +116,7 @@ def _passed_over(spark: SparkSession, root: str) -> DataFrame:
                             yield pa.record_batch({"path": [path], "length": [entry.size], "content": [file.read()]})
 
     file_system, folder = arrow_file_system(address)
-    tops = small_table(spark, ((top.path,) for top in file_system.get_file_info(FileSelector(folder))), "top string")
+    entries = file_system.get_file_info(FileSelector(folder))
+    tops = small_table(spark, ((top.path,) for top in entries if top.base_name not in ignored), "top string")
     fetched = tops.mapInArrow(fetch, "path string, length bigint, content binary")
     return checkpoint(fetched.withColumn("is_listed", F.lit(False)))
