@@ -13,7 +13,7 @@ from tallyloom.session import run_together
 from tallyloom.sources.delimited import Layout, is_csv_name, parse_lines, split_off_rejects
 from tallyloom.sources.delivery import Delivery, open_delivery
 from tallyloom.sources.sinks import write_csv, write_reports, write_table
-from tallyloom.storage import output_folder
+from tallyloom.storage import exists, output_folder
 
 YEARS = range(2015, 2025)
 SCORE = "happiness_score"
@@ -59,10 +59,12 @@ def happiness_yearly_load(
     """Merge ten years of semicolon, decimal-comma files into one table.
 
     Writes the merged CSV and a quarantine of rejected lines. Both are replaced on every run, so a
-    retry doubles nothing.
+    retry doubles nothing. A folder that gives no rows never replaces an earlier merged CSV.
     """
     folder = output_folder(spark, output_dir, "happiness_yearly_load")
     rows, rejects = parse_yearly_files(open_delivery(spark, data_dir, files_dir, "yearly"))
+    if files_dir and exists(spark, f"{folder}/{MERGED_NAME}") and rows.isEmpty():
+        raise ValueError(f"No happiness_YYYY.csv below {files_dir} holds a row; {MERGED_NAME} is left as it is.")
     writes = [
         partial(write_csv, rows, f"{folder}/{MERGED_NAME}"),
         partial(write_table, rejects, f"{folder}/rejected_lines"),

@@ -45,6 +45,13 @@ def test_a_flat_folder_of_yearly_files_loads(spark, tmp_path):
         assert tuples(loaded, "workspace_id", "year", "happiness_score") == [(0, 2019, 7.5), (0, 2020, 7.5)]
 
 
+def test_a_folder_without_yearly_files_leaves_the_merged_file_alone(spark, tmp_path):
+    output = folder_of(tmp_path / "out", {"merged_happiness.csv/part-0.csv": "earlier"})
+    with pytest.raises(ValueError, match="left as it is"):
+        happiness.happiness_yearly_load(spark, "unused", output, folder_of(tmp_path / "in", {"other.csv": SCORES}))
+    assert (tmp_path / "out" / "merged_happiness.csv" / "part-0.csv").read_text() == "earlier"
+
+
 def test_every_file_of_any_layout_is_catalogued(spark, tmp_path):
     root = folder_of(tmp_path, {"a.csv": "x", "7/_b.csv": "x", "grades/c.csv": "", "7/grades/d.csv": "x"})
     catalog = tuples(Delivery.from_folder(spark, root).catalog, "file_name", "workspace_id", "folder")
