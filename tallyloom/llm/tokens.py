@@ -19,15 +19,18 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _WORDS_PER_TEXT, _MARKER = 256, " ^ "
 _AT_WHITE_SPACE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
-_SPACING_PROBE = " It's a  b\tc\nd\r\n1 2 , . é\x0b\x0cx "
+_IS_LETTER, _IS_STOP = (np.isin(np.arange(256), list(kind.encode())) for kind in (string.ascii_letters, ".,"))
+# A text, and the words that it must be worth to a tokenizer that is applied word by word.
+_PROBE = " It's the,  end.\tc\nd\r\n1 , é\x0b\x0cx "
+_PROBE_WORDS = ["It's", "the", ",", "end", ".", "c", "d", "1", ",", "é", "x"]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition and the id that ends each document.
 
-    ``by_word`` suits tokenizers that drop white space and never merge across it. Their words are looked
-    up in a :class:`WordCache`, which gives the same ids several times faster.
+    ``by_word`` suits tokenizers that drop white space, and merge neither across it nor letters with
+    punctuation. Their words are looked up in a :class:`WordCache`, which gives the same ids several times faster.
     """
 
     definition: str
@@ -41,7 +44,7 @@ class Vocabulary:
         definition = path.read_text(encoding="utf-8")
         if by_word:
             tokenizer = Tokenizer.from_str(definition)
-            whole, split = _encode(tokenizer, [_SPACING_PROBE]), _encode(tokenizer, _SPACING_PROBE.split())
+            whole, split = _encode(tokenizer, [_PROBE]), _encode(tokenizer, _PROBE_WORDS)
             if not np.array_equal(whole.values, split.values) or len(_encode(tokenizer, [_MARKER]).values) != 1:
                 raise ValueError(f"{name} cannot be applied word by word.")
         return cls(definition, end_id, by_word)
@@ -81,7 +84,7 @@ class WordCache:
         """The ids of non-null texts; only words that are not in the cache reach the tokenizer."""
         if self._used > 0.9 * self._capacity:
             self._entries["hash"], self._used = 0, 0
-        words = Words.of(texts, _AT_WHITE_SPACE)
+        words = _with_stops_apart(Words.of(texts, _AT_WHITE_SPACE))
         hashes = words.hashes().values
         found = self._entries.take((hashes % len(self._entries)).view(np.int64))
         missing = np.flatnonzero(found["hash"] != hashes)
@@ -117,6 +120,15 @@ class WordCache:
         return Ragged.of_sizes(np.concatenate(values), np.concatenate(sizes))
 
 
+def _with_stops_apart(words: Words) -> Words:
+    """Make a final full stop or comma after a letter a word of its own, so that the word before it is cached once."""
+    data = np.frombuffer(words.joined, np.uint8)
+    split = np.flatnonzero(_IS_STOP[data[words.ends - 1]] & _IS_LETTER[data[words.ends - 2]])
+    cuts = words.ends[split] - 1
+    starts, ends = np.insert(words.starts, split + 1, cuts), np.insert(words.ends, split, cuts)
+    return Words(words.joined, starts, ends, words.bounds + np.searchsorted(split, words.bounds))
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
     ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), np.cumsum([0, *map(len, ids)]))

@@ -16,6 +16,7 @@ from tests import brute_force
 from tests.llm.corpus import ODD_DOCUMENTS, documents, rows_of
 
 TRICKY_PARTS = [" ", "\n", "\x1c", "\u00a0", "\u0301", "^", " ^ ", "'s", "ΟΔΟΣ", "İ", "<|endoftext|>", "12", "x" * 70]
+TRICKY_PARTS += [".", ", ", "end. ", "Word,"]
 
 
 @pytest.fixture(scope="module")
