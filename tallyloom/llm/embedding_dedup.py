@@ -1,9 +1,11 @@
 """Near-duplicate embeddings: a random-projection forest, exact cosines within its leaves, and union-find.
 
-Identical vectors are collapsed first. Pairs never leave the task that finds them: a pair is counted
-only in the first leaf that its two vectors share, and a leaf sends on one row per linked vector.
+Identical vectors are collapsed first. The others are shuffled to the boughs of the forest, and a task
+grows the trees below a bough and compares within their leaves. Pairs never leave the task that finds
+them: a pair is counted only in the first bough that its two vectors share, and there in their first
+common leaf. A bough sends on one row per linked vector.
 
-A leaf that no split can thin out is compared in tiles over many tasks. Usually it holds a mass of near
+A bough that no split can thin out is compared in tiles over many tasks. Usually it holds a mass of near
 copies. Vectors within half the threshold's angle of its centre form a *clique*: by the triangle
 inequality all of them are linked, so their links are counted without comparing them.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +34,11 @@ from tallyloom.storage import checkpoint
 
 # Only vectors of one label and length are compared.
 _SPACE = ["label", "dims"]
-_LEAF = [*_SPACE, "leaf"]
+_BOUGH = [*_SPACE, "bough"]
 _NO_CLIQUE = -1
-# Cliques are sought around this many of the largest leaves, each centred on a sample of its vectors.
+# Cliques are sought around this many of the largest boughs, each centred on a sample of its vectors.
 _CENTRES, _CENTRE_SAMPLE = 1024, 128
+_STEP_ROWS = 1024
 
 
 def embedding_duplicates(
@@ -44,13 +48,13 @@ def embedding_duplicates(
     vector_column: str = "embedding",
     label_column: str | None = None,
     forest: Forest = Forest(),
-    tile_rows: int = 1024,
+    tile_rows: int = 16_384,
 ) -> DataFrame:
     """Return for every row its id, ``n_links``, ``component_id`` (the least id it reaches) and ``kept``.
 
     Two rows are linked when their cosine, in double precision, is at least ``threshold`` and, if a
     ``label_column`` is named, their labels are equal. Each such pair is found with the recall of
-    ``forest`` or better. A task compares about ``tile_rows`` vectors with as many.
+    ``forest`` or better. A task holds about twice ``tile_rows`` vectors at most.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a
     null or non-finite part. Vectors of different lengths never link. Repeated rows link with each other,
@@ -65,13 +69,13 @@ def embedding_duplicates(
         .agg(F.min("id").alias("point"), F.count("*").alias(GROUP_ROWS))
         .withColumn("dims", F.size("vector"))
     )
-    placed = checkpoint(_with_leaves(points.drop("fingerprint"), forest, threshold))
+    placed = checkpoint(_with_boughs(points.drop("fingerprint"), forest, threshold))
     placed = _with_cliques(placed, threshold, tile_rows)
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
+        return _compare_tile(tile, forest, threshold)
 
-    tiles = _tiles(placed, tile_rows).groupBy(*_LEAF, "row", "column")
+    tiles = _tiles(placed, tile_rows).groupBy(*_BOUGH, "row", "column")
     compared = tiles.applyInArrow(compare, "point bigint, root bigint, links bigint")
     found = checkpoint(compared.union(_clique_links(placed)))
     summary = (
@@ -102,38 +106,37 @@ def _fingerprinted(rows: DataFrame, id_column: str, vector_column: str, label_co
     return given.withColumn("fingerprint", F.when(usable, F.struct(*halves)))
 
 
-def _with_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+def _with_boughs(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dims in pc.unique(batch["dims"]):
                 alike = batch.filter(pc.equal(batch["dims"], dims))
-                leaves = forest.leaves(_unit_rows(alike), alike["depth"].to_numpy(), alike["trees"].to_numpy())
-                yield alike.select(kept).append_column("leaves", leaves.as_lists())
+                boughs = forest.leaves(_unit_rows(alike), alike["depth"].to_numpy(), alike["trunks"].to_numpy())
+                yield alike.select(kept).append_column("boughs", boughs.as_lists())
 
-    kept, schema = points.columns, points.withColumn("leaves", F.lit(None).cast("array<bigint>")).schema
-    return lookup_join(points, _tree_shapes(points, forest, threshold), _SPACE, "point").mapInArrow(descend, schema)
+    kept, schema = points.columns, points.withColumn("boughs", F.lit(None).cast("array<bigint>")).schema
+    return lookup_join(points, _trunk_shapes(points, forest, threshold), _SPACE, "point").mapInArrow(descend, schema)
 
 
-def _tree_shapes(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """The ``depth`` and number of ``trees`` of each space. Vectors that crowd into a cone need deeper trees."""
+def _trunk_shapes(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """The ``depth`` and number of ``trunks`` of each space. Vectors that crowd into a cone need deeper ones."""
 
-    @F.arrow_udf("struct<depth: bigint, trees: bigint>")
+    @F.arrow_udf("struct<depth: bigint, trunks: bigint>")
     def shape(counts: pa.Array, cosines: pa.Array) -> pa.Array:
-        depths = list(map(forest.depth, counts.to_pylist(), cosines.to_pylist()))
-        trees = {depth: forest.tree_count(depth, threshold) for depth in set(depths)}
-        return pa.array({"depth": depth, "trees": trees[depth]} for depth in depths)
+        spaces = zip(counts.to_pylist(), cosines.to_pylist())
+        depths = [forest.depth(forest.bough_rows / count, cosine, threshold) for count, cosine in spaces]
+        trunks = {depth: forest.trunk_count(depth, threshold) for depth in set(depths)}
+        return pa.array({"depth": depth, "trunks": trunks[depth]} for depth in depths)
 
     norm = F.aggregate("vector", F.lit(0.0), lambda total, part: F.hypot(total, part))
     parts = points.withColumn("norm", norm).select(*_SPACE, "norm", F.posexplode("vector"))
     centre = parts.groupBy(*_SPACE, "pos").agg(F.expr("avg(col / norm) as mean"), F.count("*").alias("n"))
-    # The squared length of the mean unit vector is the mean cosine. Splitting pairs that link would gain nothing.
-    mean_cosine = F.least(F.sum(F.col("mean") ** 2), F.lit(0.8 * threshold))
-    spaces = centre.groupBy(*_SPACE).agg(F.max("n").alias("n"), mean_cosine.alias("cosine"))
+    spaces = centre.groupBy(*_SPACE).agg(F.max("n").alias("n"), F.sum(F.col("mean") ** 2).alias("cosine"))
     return spaces.select(*_SPACE, shape("n", "cosine").alias("shape")).select(*_SPACE, "shape.*")
 
 
 def _with_cliques(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Number each point's ``clique`` after the first crowded leaf whose centre is close enough to it."""
+    """Number each point's ``clique`` after the first crowded bough whose centre is close enough to it."""
     centres = defaultdict(list)
     for space, centre in _crowded_centres(placed, tile_rows).collect():
         centres[space].append(centre)
@@ -156,18 +159,18 @@ def _with_cliques(placed: DataFrame, threshold: float, tile_rows: int) -> DataFr
 
 
 def _crowded_centres(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """The hashed space and median direction of the leaves that fill over half a tile, the largest first."""
+    """The hashed space and median direction of the boughs that fill over half a tile, the largest first."""
 
     def median(sample: pa.Table) -> pa.Table:
         centre = pa.array([np.median(_unit_rows(sample), axis=0)])
-        return sample.select(["space", "count", "leaf"])[:1].append_column("centre", centre)
+        return sample.select(["space", "count", "bough"])[:1].append_column("centre", centre)
 
-    entries = placed.withColumn("leaf", F.explode("leaves"))
-    crowded = entries.groupBy(_LEAF).count().where(F.col("count") > tile_rows / 2).orderBy(F.desc("count"), "leaf")
-    members = entries.join(F.broadcast(crowded.limit(_CENTRES)), _LEAF).withColumn("space", F.xxhash64(*_SPACE))
-    samples = members.where(F.pmod(F.xxhash64("point"), "count") < _CENTRE_SAMPLE).groupBy(_LEAF)
-    centres = samples.applyInArrow(median, "space bigint, count bigint, leaf bigint, centre array<double>")
-    return centres.orderBy(F.desc("count"), "leaf").limit(_CENTRES).select("space", "centre")
+    entries = placed.withColumn("bough", F.explode("boughs"))
+    crowded = entries.groupBy(_BOUGH).count().where(F.col("count") > tile_rows / 2).orderBy(F.desc("count"), "bough")
+    members = entries.join(F.broadcast(crowded.limit(_CENTRES)), _BOUGH).withColumn("space", F.xxhash64(*_SPACE))
+    samples = members.where(F.pmod(F.xxhash64("point"), "count") < _CENTRE_SAMPLE).groupBy(_BOUGH)
+    centres = samples.applyInArrow(median, "space bigint, count bigint, bough bigint, centre array<double>")
+    return centres.orderBy(F.desc("count"), "bough").limit(_CENTRES).select("space", "centre")
 
 
 def _clique_links(placed: DataFrame) -> DataFrame:
@@ -177,14 +180,14 @@ def _clique_links(placed: DataFrame) -> DataFrame:
 
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Copy each point to its leaves. A large leaf is tiled, leaving out the pairs within its largest clique."""
-    entries = placed.withColumn("leaf", F.explode("leaves"))
+    """Copy each point to its boughs. A large bough is tiled, leaving out the pairs within its largest clique."""
+    entries = placed.withColumn("bough", F.explode("boughs"))
     in_clique = F.when(F.col("clique") != _NO_CLIQUE, F.col("count"))
     settled = F.coalesce(F.max(in_clique), F.lit(0))
     blocks = (
-        entries.groupBy(*_LEAF, "clique")
+        entries.groupBy(*_BOUGH, "clique")
         .count()
-        .groupBy(_LEAF)
+        .groupBy(_BOUGH)
         .agg(
             F.max_by("clique", in_clique).alias("largest"),
             F.ceil((F.sum("count") - settled) / tile_rows).alias("n_loose"),
@@ -192,41 +195,58 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
             (F.sum("count") > tile_rows).alias("is_large"),
         )
     )
-    entries = lookup_join(entries, blocks.where("is_large"), _LEAF, "point", "left")
+    entries = lookup_join(entries, blocks.where("is_large"), _BOUGH, "point", "left")
     is_loose = ~F.col("clique").eqNullSafe(F.col("largest"))
     tiled = into_tiles(entries.fillna({"n_loose": 1, "n_settled": 0}), "point", is_loose)
-    return tiled.select(*placed.columns, "leaf", "block", "row", "column")
+    earlier = F.filter("boughs", lambda other: other < F.col("bough")).alias("earlier_boughs")
+    return tiled.select(*_BOUGH, "point", "vector", GROUP_ROWS, "clique", earlier, "block", "row", "column")
 
 
 def _unit_rows(points: pa.RecordBatch | pa.Table) -> np.ndarray:
     vectors = np.asarray(pc.list_flatten(points["vector"]), np.float64).reshape(len(points), -1)
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     """For each point with a link that is first met here: the rows it links with, and a point of its group."""
-    leaf, row, column_block = (tile[name][0].as_py() for name in ("leaf", "row", "column"))
+    bough, row, column_block = (tile[name][0].as_py() for name in ("bough", "row", "column"))
     tile = tile.sort_by([("block", "ascending"), ("point", "ascending")])
-    unit = _unit_rows(tile)
-    if row == column_block:
-        left, right = np.nonzero(np.triu(unit @ unit.T >= threshold, 1))
-    else:
-        split = np.searchsorted(tile["block"].to_numpy(), column_block)
-        left, right = np.nonzero(unit[:split] @ unit[split:].T >= threshold)
-        right = right + split
-
-    clique = tile["clique"].to_numpy()
-    uncounted = (clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE)
-    left, right, is_linked = left[uncounted], right[uncounted], np.zeros(len(tile), bool)
-    is_linked[left] = is_linked[right] = True
-    renumbered = np.cumsum(is_linked) - 1
-    tile, left, right = tile.filter(is_linked), renumbered[left], renumbered[right]
-    leaves = Ragged.of_lists(tile["leaves"])
-    is_new = intersection_sizes(leaves.where(leaves.values < leaf))[left, right] == 0
-    left, right = left[is_new], right[is_new]
-
-    ids, copies = tile["point"].to_numpy(), tile[GROUP_ROWS].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    found = pa.table({"point": ids, "root": ids[union_find(len(tile), left, right)], "links": links.astype(np.int64)})
-    return found.filter(links > 0)
+    ids, copies, block, clique = (tile[name].to_numpy() for name in ("point", GROUP_ROWS, "block", "clique"))
+    unit, earlier_boughs = _unit_rows(tile), Ragged.of_lists(tile["earlier_boughs"])
+    leaves = forest.leaves_below(bough, unit, threshold)
+
+    links, root = np.zeros(len(tile)), np.arange(len(tile))
+    for leaf, left, right in _close_pairs(unit, leaves, block == row, block == column_block, threshold):
+        uncounted = (clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE)
+        left, right = _strangers(earlier_boughs, left[uncounted], right[uncounted])
+        left, right = _strangers(leaves, left, right, before=leaf)
+        links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+        root = union_find(len(tile), root[left], root[right])[root]
+    return pa.table({"point": ids, "root": ids[root], "links": links.astype(np.int64)}).filter(links > 0)
+
+
+def _close_pairs(
+    unit: np.ndarray, leaves: Ragged, is_left: np.ndarray, is_right: np.ndarray, threshold: float
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each leaf with its pairs of a left and a later right vector that reach the threshold, in bounded steps."""
+    keys, sizes = np.unique(leaves.values, return_counts=True)
+    for leaf, members in zip(keys, Ragged.of_sizes(leaves.owners[np.argsort(leaves.values, kind="stable")], sizes)):
+        sides = (members[is_left[members]], members[is_right[members]])
+        steps = ([side[at : at + _STEP_ROWS] for at in range(0, len(side), _STEP_ROWS)] for side in sides)
+        for some, others in product(*steps):
+            if some[0] < others[-1]:
+                left, right = np.nonzero((unit[some] @ unit[others].T >= threshold) & np.less.outer(some, others))
+                if len(left):
+                    yield leaf, some[left], others[right]
+
+
+def _strangers(
+    nodes: Ragged, left: np.ndarray, right: np.ndarray, before: float = math.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose two vectors share none of their ``nodes`` that come ``before`` a key."""
+    is_paired = np.zeros(len(nodes), bool)
+    is_paired[left] = is_paired[right] = True
+    paired, renumbered = nodes.take(np.flatnonzero(is_paired)), np.cumsum(is_paired) - 1
+    unmet = intersection_sizes(paired.where(paired.values < before))[renumbered[left], renumbered[right]] == 0
+    return left[unmet], right[unmet]

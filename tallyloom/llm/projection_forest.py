@@ -4,6 +4,10 @@ Every node splits by a random hyperplane of its own through the origin, and a ve
 plane spills into both children. A node's plane follows from its path, so no tree has to be stored or
 shipped. The chance that a split parts two vectors depends only on their angle. That gives the depth
 at which leaves are small enough, and the number of trees that reaches a recall at that depth.
+
+Several trees share their upper levels, a *trunk*, down to nodes that one task can hold, its *boughs*.
+Below a bough each tree has splits of its own. A vector is therefore shuffled once per bough that it
+reaches, and not once per leaf.
 """
 
 from __future__ import annotations
@@ -23,12 +27,13 @@ _VALUES_PER_STEP = 1 << 20
 class Forest:
     """The shape of a forest.
 
-    Leaves aim at ``leaf_rows`` vectors. A vector spills when its projection, which is standard normal,
-    lies within ``spill`` of zero. At least ``trees`` trees are grown, and more if a pair at the threshold
-    would otherwise share a leaf with a probability below ``recall``.
+    Boughs aim at ``bough_rows`` vectors and leaves at ``leaf_rows``. A vector spills when its projection,
+    which is standard normal, lies within ``spill`` of zero. There are enough trunks, each with at least
+    ``trees`` trees, for a pair at the threshold to be compared with a probability of ``recall`` or more.
     """
 
     leaf_rows: int = 512
+    bough_rows: int = 8192
     spill: float = 0.1
     trees: int = 6
     recall: float = 0.995
@@ -41,18 +46,31 @@ class Forest:
         to_nearer = np.sin((np.arange(64) + 0.5) / 64 * max(angle, 1e-9) / 2)
         return angle / math.pi * float(np.exp(-((self.spill / to_nearer) ** 2) / 2).mean())
 
-    def depth(self, vectors: int, mean_cosine: float) -> int:
-        """The levels after which a leaf holds ``leaf_rows`` of a set whose pairs have this mean cosine."""
-        share = 1 - math.acos(mean_cosine) / math.pi * math.erfc(self.spill / math.sqrt(2))
-        return max(math.ceil(math.log(self.leaf_rows / vectors, share)), 1)
+    def depth(self, share: float, mean_cosine: float, threshold: float) -> int:
+        """The levels after which a node holds this ``share`` of a set whose pairs have this mean cosine."""
+        # Deepening the trees until they part pairs that link would gain nothing.
+        angle = math.acos(min(mean_cosine, 0.8 * threshold))
+        per_level = 1 - angle / math.pi * math.erfc(self.spill / math.sqrt(2))
+        return max(math.ceil(math.log(share, per_level)), 0)
 
-    def tree_count(self, depth: int, threshold: float) -> int:
-        """The trees needed at this depth to reach the recall."""
+    def trunk_count(self, depth: int, threshold: float) -> int:
+        """The trunks needed at this depth to miss at most half the pairs that the recall allows."""
         missed_by_one = 1 - (1 - self.parting_chance(threshold)) ** depth
-        return max(self.trees, math.ceil(math.log(1 - self.recall, missed_by_one)) if missed_by_one else 1)
+        return math.ceil(math.log((1 - self.recall) / 2, missed_by_one)) if missed_by_one else 1
 
-    def leaves(self, unit: np.ndarray, depths: np.ndarray, trees: np.ndarray) -> Ragged:
-        """The keys of all the leaves that each vector reaches, given its own depth and number of trees."""
+    def tree_count(self, depth: int, threshold: float) -> int:
+        """The trees needed this far below a bough to miss at most the other half."""
+        return max(self.trees, self.trunk_count(depth, threshold))
+
+    def leaves_below(self, bough: int, unit: np.ndarray, threshold: float) -> Ragged:
+        """The leaves that each vector of a bough reaches, in trees as deep as these vectors need."""
+        # The squared length of the mean unit vector is the mean cosine.
+        depth = max(self.depth(self.leaf_rows / len(unit), np.square(unit.mean(axis=0)).sum(), threshold), 1)
+        trees = self.tree_count(depth, threshold)
+        return self.leaves(unit, np.full(len(unit), depth), np.full(len(unit), trees), bough)
+
+    def leaves(self, unit: np.ndarray, depths: np.ndarray, trees: np.ndarray, below: int = 0) -> Ragged:
+        """The keys of the nodes that each vector reaches ``below`` a node, given its own depth and number of trees."""
         directions = np.random.default_rng([self.seed, unit.shape[1]]).standard_normal((_DIRECTIONS, unit.shape[1]))
         step = max(_VALUES_PER_STEP // unit.shape[1], 1)
         reached = []
@@ -68,6 +86,6 @@ class Forest:
                 descend(np.r_[some[left], some[right]], scramble(np.r_[at[left] + 1, at[right] + 2]), level + 1)
 
         rows, tree = np.nonzero(np.arange(trees.max()) < trees[:, None])
-        descend(rows, scramble((tree.astype(np.uint64) + 1) * np.uint64(GOLDEN_GAMMA)), 0)
+        descend(rows, scramble((tree.astype(np.uint64) + 1) * np.uint64(GOLDEN_GAMMA) + np.uint64(below % 2**64)), 0)
         rows, nodes = map(np.concatenate, zip(*reached))
         return Ragged.of_sizes(nodes[np.argsort(rows, kind="stable")].view(np.int64), np.bincount(rows))

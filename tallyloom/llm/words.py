@@ -69,6 +69,11 @@ class Ragged:
         places = np.flatnonzero(wanted)
         return Ragged(self.values[places], np.searchsorted(places, self.bounds))
 
+    def take(self, chosen: np.ndarray) -> Ragged:
+        """The lists at the given indices."""
+        sizes = self.bounds[chosen + 1] - self.bounds[chosen]
+        return Ragged.of_sizes(self.values[ranges(self.bounds[chosen], sizes)], sizes)
+
     def as_sets(self) -> Ragged:
         """The same lists, each sorted and without repeats."""
         ordered = Ragged(self.values.copy(), self.bounds)

@@ -58,27 +58,43 @@ def test_the_query_matches_comparing_all_pairs(spark, tmp_path):
     assert rows_of(embedding_near_copies(spark, str(tmp_path))) == ordered(all_pairs(vectors, labels))
 
 
-def test_deep_trees_and_tiled_leaves_count_no_link_twice(cramped):
+def test_deep_trees_and_tiled_boughs_count_no_link_twice(cramped):
     vectors, labels = clustered(450)
     rows = small_table(cramped, zip(range(len(labels)), vectors.tolist(), labels.tolist()), SCHEMA)
-    found = embedding_duplicates(rows, 0.93, label_column="label", forest=Forest(leaf_rows=16), tile_rows=40)
+    forest = Forest(leaf_rows=4, bough_rows=16)
+    found = embedding_duplicates(rows, 0.93, label_column="label", forest=forest, tile_rows=40)
     found, expected = np.array(sorted(rows_of(found))), np.array(all_pairs(vectors, labels))
     assert (found[:, 1] <= expected[:, 1]).all() and found[:, 1].sum() >= 0.99 * expected[:, 1].sum()
     assert (expected[found[:, 2], 2] == expected[:, 2]).all() and (found[:, 2] == expected[:, 2]).mean() >= 0.99
 
 
-def test_a_mass_of_near_copies_is_counted_without_pairing_its_blocks(table, monkeypatch):
-    sent = []
+@pytest.fixture
+def sent(monkeypatch):
+    """The tables of vectors that are shuffled to be compared."""
+    tables = []
 
     def watched(*arguments, tile=embedding_dedup._tiles):
-        sent.append(tile(*arguments))
-        return sent[-1]
+        tables.append(tile(*arguments))
+        return tables[-1]
 
     monkeypatch.setattr(embedding_dedup, "_tiles", watched)
+    return tables
+
+
+def test_more_trees_and_a_leaf_of_many_steps_cost_no_more_shuffle(table, sent):
+    vectors, labels = clustered(2_400)
+    vectors[:1_500] = 1 + np.random.default_rng(1).normal(size=(1_500, 32)) / 4
+    rows = table(zip(range(len(labels)), vectors.tolist(), labels.tolist()), SCHEMA)
+    found = embedding_duplicates(rows, 0.93, forest=Forest(trees=12))
+    assert rows_of(found) == ordered(all_pairs(vectors, 0 * labels))
+    assert sent[0].count() == len(np.unique(vectors, axis=0))
+
+
+def test_a_mass_of_near_copies_is_counted_without_pairing_its_blocks(table, sent):
     vectors, labels = np.random.default_rng(0).normal(size=(1_200, 32)), np.zeros(1_200, int)
     vectors[:1_000] = 1 + vectors[:1_000] / 20
     rows = table(zip(range(len(labels)), vectors.tolist(), labels.tolist()), SCHEMA)
-    found = embedding_duplicates(rows, 0.93, forest=Forest(leaf_rows=64), tile_rows=50)
+    found = embedding_duplicates(rows, 0.93, forest=Forest(leaf_rows=16, bough_rows=64), tile_rows=50)
     assert rows_of(found) == ordered(all_pairs(vectors, labels))
     assert sent[0].count() < 2 * Forest().trees * len(vectors)
 
