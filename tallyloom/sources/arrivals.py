@@ -39,14 +39,17 @@ def unmerged_batches(table: KeyedTable, rows: DataFrame, row_id: str, count: int
         run = F.expr(f"(cast({row_id} as decimal(20)) - ({low})) div {(high - low) // count + 1}")
         spans = new.groupBy(run).agg(F.min(row_id), F.max(row_id), F.count("*"))
         publish_text(spark, f"{arrival}/{_PLAN}", json.dumps(sorted(span[1:] for span in spans.collect())))
-        yield from _planned_batches(table, rows, row_id, arrival)
+        yield from _planned_batches(table, rows, row_id, arrival, is_everything=not earlier)
 
 
-def _planned_batches(table: KeyedTable, rows: DataFrame, row_id: str, arrival: str) -> Iterator[tuple[str, DataFrame]]:
+def _planned_batches(
+    table: KeyedTable, rows: DataFrame, row_id: str, arrival: str, is_everything: bool = False
+) -> Iterator[tuple[str, DataFrame]]:
+    """An arrival's open batches. Unless it ``is_everything`` in ``rows``, other rows may lie in their ranges."""
     for number, (low, high, size) in enumerate(json.loads(read_text(table.spark, f"{arrival}/{_PLAN}")), start=1):
         name = f"arrival{int(arrival.rpartition('/')[2])}_{number}"
         if not table.has_batch(name):
             batch = rows.where(F.col(row_id).between(low, high))
-            if batch.count() != size:
+            if not is_everything and batch.count() != size:
                 batch = checkpoint(batch.join(table.spark.read.parquet(arrival), row_id, "left_semi"))
             yield name, batch

@@ -78,7 +78,9 @@ class KeyedTable:
         after = before | {part: self._grown(part, before.get(part), rows) for part, rows in added.items()}
         places = self._places({part: len(after[part].versions) for part in added})
 
-        touched = set(map(tuple, changes.select(*places.values()).distinct().collect()))
+        touched = {(part, 0) for part in added}
+        if any(len(before[part].versions) > 1 for part in added.keys() & before.keys()):
+            touched = set(map(tuple, changes.select(*places.values()).distinct().collect()))
         replaced = [
             folder
             for (part, bucket), folder in self._folders(before).items()
@@ -89,11 +91,12 @@ class KeyedTable:
         placed = merged.withColumns(places).hint("rebalance", *places).sortWithinPartitions(*places, *self.key)
         placed.write.partitionBy(*places).parquet(f"{self.path}/{version}")
 
-        for folder in glob(self.spark, f"{self.path}/{version}/part=*/bucket=*"):
+        written = glob(self.spark, f"{self.path}/{version}/part=*/bucket=*")
+        for folder in written:
             part, bucket = (int(level.partition("=")[2]) for level in folder.split("/")[-2:])
             after[part].versions[bucket] = version
         publish_text(self.spark, f"{self.path}/{version}/{_COMMITTED}", json.dumps(after))
-        log.info("Merged batch %s into %d buckets of %s", name, len(touched), self.path)
+        log.info("Merged batch %s into %d buckets of %s", name, len(written), self.path)
 
     def superseded_folders(self) -> list[str]:
         """The bucket folders that are no longer read, for a retention job to clear."""
