@@ -7,6 +7,7 @@ tables. All but the last return the columns of the documents.
 from __future__ import annotations
 
 import argparse
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tallyloom.llm.queries import learn_toxicity, pack_for_training, plan_traini
 from tallyloom.llm.toxicity import drop_toxic
 from tallyloom.session import get_session
 from tallyloom.sources.tables import read_table
-from tallyloom.storage import output_folder
+from tallyloom.storage import exists, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +55,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is written to ``<output_dir>/<name>`` and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents. Each is written to ``<output_dir>/<name>`` and read back.
+
+    With ``resume``, the leading stages that an earlier run finished are taken as they are. Nothing is
+    ever overwritten: a folder in the way of a stage stops the run before any work is done.
+    """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    paths = [f"{folder}/{name}" for name, _ in STAGES]
+    finished = list(takewhile(lambda path: resume and exists(spark, f"{path}/_SUCCESS"), paths))
+    if in_the_way := [path for path in paths[len(finished) :] if exists(spark, path)]:
+        raise FileExistsError(f"An earlier run left {in_the_way}. Resume it, clear those or choose another folder.")
+
+    docs = spark.read.parquet(finished[-1]) if finished else read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[len(finished) :]:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
@@ -69,5 +79,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder of the tables documents and labels")
     parser.add_argument("output_dir", help="new folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that the folder already holds")
     options = parser.parse_args()
-    run(get_session(), options.data_dir, options.output_dir)
+    run(get_session(), options.data_dir, options.output_dir, options.resume)
