@@ -8,6 +8,7 @@ overlapping ones the likeliest wins. Only spans are shuffled, never texts.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -25,10 +26,11 @@ from tallyloom.frames import column, spread
 from tallyloom.llm.documents import readable_texts, text_chunks, text_or_empty, unused_name
 from tallyloom.llm.pii_candidates import PROPOSED_KINDS, features, lines_worth_a_look, propose
 from tallyloom.llm.pii_rules import CERTAIN_KINDS, Span, certain_spans
-from tallyloom.storage import checkpoint
+from tallyloom.storage import checkpoint, publish_text, read_text, require_path
 
 KINDS = (*CERTAIN_KINDS, *PROPOSED_KINDS)
 
+_TREES, _THRESHOLDS = "trees", "thresholds.json"
 _ROWS_PER_BATCH = 4096
 _EXAMPLES_PER_TASK = 10_000
 _SPAN = {"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}
@@ -45,6 +47,18 @@ class SpanModel:
     trees: GBTClassificationModel
     thresholds: dict[str, float]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder. The thresholds come last, and so mark it as complete."""
+        self.trees.save(f"{folder}/{_TREES}")
+        publish_text(spark, f"{folder}/{_THRESHOLDS}", json.dumps(self.thresholds))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SpanModel:
+        """Read the model that :meth:`save` stored."""
+        require_path(spark, f"{folder}/{_THRESHOLDS}", "personal-data model", "Train and save one first.")
+        thresholds = json.loads(read_text(spark, f"{folder}/{_THRESHOLDS}"))
+        return cls(GBTClassificationModel.load(f"{folder}/{_TREES}"), thresholds)
+
 
 def train_span_model(annotated: DataFrame, precision: float = 0.98, trees: int = 16, depth: int = 6) -> SpanModel:
     """Learn from rows of ``text`` and ``spans`` (start, end, kind), such as those of ``planted_examples``.

@@ -98,16 +98,24 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, marking the third whose labels the model never sees."""
-    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), learn_toxicity(spark, data_dir))
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every document for toxicity, marking the third whose labels :func:`learn_toxicity` never sees.
+
+    The model saved in ``model_dir``, if that is given, is used in place of a new one.
+    """
+    model = toxicity.ToxicityModel.load(spark, model_dir) if model_dir else learn_toxicity(spark, data_dir)
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model)
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the personal data in every document. The counts and the checksum cover the spans found by fixed rules."""
+def personal_data_spans(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """List the personal data in every document. The counts and the checksum cover the spans found by fixed rules.
+
+    The model saved in ``model_dir``, if that is given, is used in place of a new one.
+    """
     docs = read_table(spark, data_dir, "documents")
-    found = pii.find_personal_data(docs, pii.train_span_model(planted_examples(docs)))
+    model = pii.SpanModel.load(spark, model_dir) if model_dir else pii.train_span_model(planted_examples(docs))
+    found = pii.find_personal_data(docs, model)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

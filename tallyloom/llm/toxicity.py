@@ -8,14 +8,15 @@ examples that the dictionaries have not seen.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import column, spread
@@ -24,10 +25,11 @@ from tallyloom.llm.dictionary_training import train_dictionaries
 from tallyloom.llm.documents import bounded_sample, readable_texts, text_chunks, text_or_empty
 from tallyloom.llm.minhash import Banding
 from tallyloom.llm.words import Ragged, shingle_sets
-from tallyloom.storage import checkpoint
+from tallyloom.storage import checkpoint, publish_text, read_text, require_path
 
 TOXIC_FROM = 0.7
 
+_MODEL_FILE = "toxicity.json"
 _FOLDS = 5
 _WINDOW_THRESHOLDS = (1, 2, 3, 4, 6, 8)
 _PASSAGE_WINDOWS = 32
@@ -66,6 +68,21 @@ class ToxicityModel:
     dictionaries: Dictionaries
     calibration: Calibration
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later runs can score without the labels."""
+        contents = {side: content.hex() for side, content in asdict(self.dictionaries).items()}
+        stored = {"dictionaries": contents, "calibration": asdict(self.calibration)}
+        publish_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(stored))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read the model that :meth:`save` stored."""
+        require_path(spark, f"{folder}/{_MODEL_FILE}", "toxicity model", "Train and save one first.")
+        stored = json.loads(read_text(spark, f"{folder}/{_MODEL_FILE}"))
+        contents = {side: bytes.fromhex(content) for side, content in stored["dictionaries"].items()}
+        calibration = stored["calibration"] | {"weights": tuple(stored["calibration"]["weights"])}
+        return cls(Dictionaries(**contents), Calibration(**calibration))
+
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic."""
 

@@ -3,10 +3,11 @@
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from tests import brute_force
-from tests.llm.corpus import ODD_DOCUMENTS, documents, near_copy_groups, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, near_copy_groups, rows_of, words_of
 
 
 def test_every_stage_takes_effect(spark, small_data, tmp_path):
@@ -28,6 +29,21 @@ def test_every_stage_takes_effect(spark, small_data, tmp_path):
     assert Counter(pieces.doc_id[pieces.start == 0]) == copies and (pieces.ids.map(len) == 4 * pieces.length).all()
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path):
+    folder, no_tables = str(tmp_path / "out"), str(tmp_path / "absent")
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        documents(spark, [(len(name), name, "a")]).write.parquet(f"{folder}/{name}")
+    with pytest.raises(FileExistsError, match="toxicity"):
+        corpus_pipeline.run(spark, no_tables, folder)
+    pieces = corpus_pipeline.run(spark, no_tables, folder, resume=True)
+    assert rows_of(pieces, "doc_id") == [(len("mixing"),)]
+    assert corpus_pipeline.run(spark, no_tables, folder, resume=True).inputFiles() == pieces.inputFiles()
+
+    (tmp_path / "half_written" / "toxicity").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="toxicity"):
+        corpus_pipeline.run(spark, no_tables, str(tmp_path / "half_written"), resume=True)
+
+
 def test_odd_rows_without_any_labels_reach_the_sequences(spark, table, tmp_path):
     documents(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     table([], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
 from tallyloom.llm.queries import toxicity_scores
-from tallyloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tallyloom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose, rows_of
 
@@ -51,6 +51,17 @@ def test_insults_count_anywhere_in_any_spelling_and_copies_teach_nothing(spark,
     assert rows_of(drop_toxic(docs, model)) == rows_of(docs.where(~F.col("doc_id").eqNullSafe(30)))
 
 
+def test_a_saved_model_scores_alike_without_any_labels(spark, model, tmp_path):
+    folder, docs = str(tmp_path / "model"), documents(spark, [*ODD_DOCUMENTS, (30, "you blorf, you grunk", None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(FileNotFoundError, match="toxicity model"):
+        toxicity_scores(spark, str(tmp_path), folder)
+    model.save(spark, folder)
+    assert ToxicityModel.load(spark, folder) == model
+    again = toxicity_scores(spark, str(tmp_path), folder).drop("held_out")
+    assert rows_of(again) == rows_of(score_toxicity(docs, model))
+
+
 def test_empty_tables(spark, table, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
     untrained = train_toxicity(documents(spark, []), table([], LABEL_SCHEMA))
