@@ -68,26 +68,9 @@ def plan_mix(
     ``LEAST_QUALITY``. Repeated rows are separate documents that draw the same key, as do rows without an
     id. An empty table gives no rows, and other columns are ignored.
     """
-    given = F.lit(1.0) if quality is None else column(quality).cast("double")
-    measured = spread(docs).select(
-        column(id_column).alias("id"),
-        _origin(source_column),
-        F.greatest(column(size).cast("bigint"), F.lit(0)).alias("size"),
-        given.alias("quality"),
-    )
-    usable = F.when(F.abs("quality") < math.inf, F.greatest("quality", F.lit(LEAST_QUALITY))).otherwise(1.0)
-    measured = checkpoint(measured.withColumn("quality", usable))
-    budgeted = lookup_join(measured, _source_targets(measured, weights, share, max_epochs), ["origin"], "id")
-
-    bits = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 64 - _UNIFORM_BITS)
-    keyed = budgeted.withColumn("key", -F.log((bits + 0.5) / 2.0**_UNIFORM_BITS) / F.col("quality"))
-    order = ["key", "id", "size"]
-    summed = with_running(keyed, ["origin"], order, _key_slice(measured), through=Running("sum", "size"))
-
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    remainder = F.col("target") - epochs * F.col("source_size")
-    copies = epochs + (F.col("through") - F.col("size") / 2 < remainder).cast("bigint")
-    return summed.select(
+    keyed = _keyed(spread(docs), column(size).alias("size"), quality, id_column, source_column, seed)
+    copies = F.col("epochs") + F.col("is_drawn").cast("bigint")
+    return _draw(keyed, weights, share, max_epochs).select(
         F.col("id").alias(id_column),
         "size",
         "source_size",
@@ -98,8 +81,36 @@ def plan_mix(
     )
 
 
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: ColumnLike,
+    quality: ColumnLike | None = None,
+    share: float = 1.0,
+    max_epochs: float = 3.0,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    seed: int = 0,
+) -> DataFrame:
+    """Return the mix of :func:`plan_mix` itself: each row, with all its columns, as often as it is taken.
+
+    A row is drawn if its key is at most the last key that its source draws. Only one row per source is
+    therefore joined, and the texts stay in place unless there are too many sources to broadcast.
+
+    Odd rows count as in :func:`plan_mix`, except that rows of a source with equal keys, such as repeated
+    rows, are drawn together.
+    """
+    sized = _keyed(spread(docs), column(size).alias("size"), quality, id_column, source_column, seed)
+    last_key = F.max(F.when(F.col("is_drawn"), F.col("key"))).alias("last_key")
+    cuts = _draw(sized, weights, share, max_epochs).groupBy("origin", "epochs").agg(last_key)
+    whole = _keyed(docs, F.struct("*").alias("row"), quality, id_column, source_column, seed)
+    copies = F.col("epochs").cast("int") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
+    turns = F.explode(F.array_repeat(F.lit(0), copies))
+    return lookup_join(whole, cuts, ["origin"], "id").select("row", turns).select("row.*")
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Repeat each row of ``docs``, with all its columns, as often as :func:`plan_mix` says; that may be never.
+    """Repeat each row of ``docs``, with all its columns, as often as a stored :func:`plan_mix` says, or never.
 
     Rows that share an id, or have none, all get the most copies that any of them was given.
     """
@@ -114,6 +125,28 @@ def _origin(source_column: str) -> Column:
     return F.struct(column(source_column).alias("source")).alias("origin")
 
 
+def _keyed(
+    docs: DataFrame, carried: Column, quality: ColumnLike | None, id_column: str, source_column: str, seed: int
+) -> DataFrame:
+    """Each row's ``id``, ``origin``, usable ``quality`` and exponential ``key``, beside one ``carried`` column."""
+    given = F.lit(1.0) if quality is None else column(quality).cast("double")
+    rows = docs.select(column(id_column).alias("id"), _origin(source_column), carried, given.alias("quality"))
+    usable = F.when(F.abs("quality") < math.inf, F.greatest("quality", F.lit(LEAST_QUALITY))).otherwise(1.0)
+    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 64 - _UNIFORM_BITS) + 0.5) / 2.0**_UNIFORM_BITS
+    return rows.withColumn("quality", usable).withColumn("key", -F.log(uniform) / F.col("quality"))
+
+
+def _draw(keyed: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
+    """Add each source's target and complete ``epochs``, and whether a row ``is_drawn`` for the rest."""
+    measured = checkpoint(keyed.withColumn("size", F.greatest(F.col("size").cast("bigint"), F.lit(0))))
+    budgeted = lookup_join(measured, _source_targets(measured, weights, share, max_epochs), ["origin"], "id")
+    order = ["key", "id", "size"]
+    summed = with_running(budgeted, ["origin"], order, _key_slice(measured), through=Running("sum", "size"))
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    remainder = F.col("target") - epochs * F.col("source_size")
+    return summed.withColumns({"epochs": epochs, "is_drawn": F.col("through") - F.col("size") / 2 < remainder})
+
+
 def _source_targets(measured: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
     totals = measured.groupBy("origin").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows"), F.avg("quality").alias("mean_quality")

@@ -140,8 +140,12 @@ def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """The production mix: sources weigh 1, 2, 3 in turn, none is used over three times, and prose is preferred."""
-    weights = mixing.cycling_weights(docs, SOURCE_WEIGHTS)
-    return mixing.plan_mix(docs, weights, mixing.word_count("text"), mixing.prose_quality("text"))
+    return mixing.plan_mix(docs, *_mix_recipe(docs))
+
+
+def mix_for_training(docs: DataFrame) -> DataFrame:
+    """Each document as often as the production mix takes it."""
+    return mixing.mix_documents(docs, *_mix_recipe(docs))
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
@@ -151,5 +155,10 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids")
 
 
+def _mix_recipe(docs: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The weights, size and quality of the production mix."""
+    return mixing.cycling_weights(docs, SOURCE_WEIGHTS), mixing.word_count("text"), mixing.prose_quality("text")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.mixing import apply_mix, plan_mix, prose_quality
-from tallyloom.llm.queries import plan_training_mix, source_mix
+from tallyloom.llm.queries import mix_for_training, plan_training_mix, source_mix
+from tallyloom.sources.tables import read_table
 from tests import brute_force
 from tests.llm.corpus import ODD_DOCUMENTS, documents, rows_of, words_of
 
@@ -65,6 +66,19 @@ def test_odd_rows_are_repeated_as_planned(spark):
     assert rows_of(mixed) == [row for row in rows_of(docs) for _ in range(most[row[0]])]
 
 
+def test_the_mix_equals_its_plan_and_shuffles_no_text(spark, small_data):
+    mixed = mix_for_training(read_table(spark, small_data, "documents"))
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    planned = Counter(dict(rows_of(source_mix(spark, small_data), "doc_id", "copies")))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
+def test_odd_rows_are_mixed_as_planned_with_few_or_many_sources(either_session):
+    docs = documents(either_session, [*ODD_DOCUMENTS, (9, None, "wordless")]).withColumn("row", F.lit("extra"))
+    mixed = mix_for_training(docs)
+    assert mixed.columns == docs.columns and rows_of(mixed) == rows_of(apply_mix(docs, plan_training_mix(docs)))
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
-    assert apply_mix(docs, plan_training_mix(docs)).isEmpty()
+    assert apply_mix(docs, plan_training_mix(docs)).isEmpty() and mix_for_training(docs).isEmpty()
