@@ -12,9 +12,8 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
-from tallyloom.llm.mixing import apply_mix
 from tallyloom.llm.near_dedup import drop_near_duplicates
-from tallyloom.llm.queries import learn_toxicity, pack_for_training, plan_training_mix
+from tallyloom.llm.queries import learn_toxicity, mix_for_training, pack_for_training
 from tallyloom.llm.toxicity import drop_toxic
 from tallyloom.session import get_session
 from tallyloom.sources.tables import read_table
@@ -38,7 +37,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until every source has its target share of the words."""
-    return apply_mix(docs, plan_training_mix(docs))
+    return mix_for_training(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
