@@ -28,10 +28,10 @@ _BY = ["model"]
 _SCORE_SCHEMA = f"model string, {KEY} bigint, label int, probability double"
 
 
-def _holdout_scores(examples: Examples, logistic_view: View, max_training_rows: int) -> DataFrame:
+def _holdout_scores(examples: Examples, logistic_view: View) -> DataFrame:
     families = [
         lambda: logistic_predictions(examples, {"logistic": LogisticCandidate(view=logistic_view)}, [HOLDOUT])[0],
-        lambda: knn_predictions(examples.bounded(max_training_rows), KEY, {"knn": View()}, [HOLDOUT], NEIGHBOURS),
+        lambda: knn_predictions(examples, KEY, {"knn": View()}, [HOLDOUT], NEIGHBOURS),
     ]
     scored = union_by_name(run_together(examples.rows.sparkSession, families))
     return checkpoint(scored.select(F.col("candidate").alias("model"), KEY, "label", "probability"))
@@ -45,23 +45,21 @@ def spam_operating_points(
     ``fpr_at_target`` is the share of ham flagged once the model catches 80 percent of the spam, and
     ``threshold`` the decision threshold with the best F1. About ``max_training_rows`` emails at most vote.
     """
-    scored = _holdout_scores(Emails.read(spark, data_dir).examples(), View(), max_training_rows)
+    scored = _holdout_scores(Emails.read(spark, data_dir).examples().bounded(max_training_rows), View())
     curves = score_steps(scored, "label", "probability", _BY).groupBy(_BY)
     summary = curves.agg(area_under_curve().alias("auc"), point_reaching(caught)["fpr"].alias("fpr_at_target"))
     return summary.join(best_f1_threshold(scored, "label", "probability", _BY), _BY, "left")
 
 
-def spam_model_roc_points(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
-) -> DataFrame:
+def spam_model_roc_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every held-out email on the ROC curves of a raw logistic model and a scaled neighbour vote.
 
-    Also writes the points of both curves. About ``max_training_rows`` emails at most vote. Without
-    both labels in training there are no rows.
+    Also writes the points of both curves. The vote is exact: the five nearest of all training emails
+    cast it, however many there are. Without both labels in training there are no rows.
     """
     labelled = Emails.read(spark, data_dir).labelled_vectors()
     if labelled.groupBy("label").count().where("count > 1").count() == 2:
-        scored = _holdout_scores(Examples.split(labelled, [KEY], fewest_folds=1), View(scaled=False), max_training_rows)
+        scored = _holdout_scores(Examples.split(labelled, [KEY], fewest_folds=1), View(scaled=False))
     else:
         scored = small_table(spark, [], _SCORE_SCHEMA)
     steps = checkpoint(score_steps(scored, "label", "probability", _BY))

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 
 from tallyloom.models import logistic
 from tallyloom.models.clustering import kmeans_clusters
-from tallyloom.models.examples import HOLDOUT
+from tallyloom.models.examples import HOLDOUT, MAX_TRAINING_ROWS
 from tallyloom.models.forest import RandomForest, Tree, grow_tree
 from tallyloom.models.linear import fit_least_squares
 from tallyloom.models.persistence import SavedModel
@@ -272,6 +272,29 @@ def test_held_out_emails_lie_on_the_curves_of_plain_models(spark, data_dir, tmp_
         assert set(scores[own.nearest_best_f1]) == {min(scores[own.on_curve], key=lambda at: (abs(at - best), -at))}
 
 
+def write_emails(folder, features, labels):
+    ids = pd.RangeIndex(len(labels), name="email_id")
+    pd.DataFrame(features, ids).add_prefix("feature_").reset_index().to_parquet(folder / "email_features.parquet")
+    verdicts = pd.DataFrame({"label": labels.astype(np.int32), "gateway": "only", "gateway_score": 0.5}, ids)
+    verdicts.reset_index().to_parquet(folder / "email_labels.parquet")
+    return str(folder)
+
+
+def test_the_neighbour_curve_searches_all_of_many_training_emails(spark, tmp_path):
+    # The emails are made up for the test.
+    draw = np.random.default_rng(0)
+    features, labels, ids = draw.random((80_000, 3)), draw.integers(0, 2, 80_000), np.arange(80_000)
+    test = np.isin(ids, [key for label in (0, 1) for key in brute_force.held_out(ids[labels == label])])
+    assert (~test).sum() > MAX_TRAINING_ROWS
+    scaled = brute_force.z_scores(features, features[~test])
+    nearest = brute_force.distances(scaled[test][::80], scaled[~test]).round(9).argsort(kind="stable")[:, :5]
+
+    found = spam.spam_model_roc_points(spark, write_emails(tmp_path, features, labels))
+    votes = found.where("model = 'knn'").toPandas().sort_values("email_id")
+    assert votes.email_id.tolist() == ids[test].tolist()
+    np.testing.assert_allclose(votes.probability.iloc[::80], labels[~test][nearest].mean(axis=1), atol=1e-9)
+
+
 def depth_of(tree, node=0):
     return 0 if tree.feature[node] < 0 else 1 + max(depth_of(tree, tree.left[node] + side) for side in (0, 1))
 
