@@ -295,6 +295,15 @@ def test_the_neighbour_curve_searches_all_of_many_training_emails(spark, tmp_pat
     np.testing.assert_allclose(votes.probability.iloc[::80], labels[~test][nearest].mean(axis=1), atol=1e-9)
 
 
+def test_the_deepest_tree_memorises_all_of_many_training_emails(spark, tmp_path):
+    # The emails are made up for the test: a grid with scattered spam, which only a tree that saw it gets right.
+    features = np.indices((50, 40, 40), float).reshape(3, -1).T
+    labels = np.random.default_rng(0).permutation(len(features)) < 30
+    deepest = spam.spam_tree_depth_sweep(spark, write_emails(tmp_path, features, labels)).where("max_depth = 'none'")
+    [(n_train, train_accuracy, test_accuracy)] = tuples(deepest, "n_train", "train_accuracy", "test_accuracy")
+    assert n_train > MAX_TRAINING_ROWS and test_accuracy < train_accuracy == 1
+
+
 def depth_of(tree, node=0):
     return 0 if tree.feature[node] < 0 else 1 + max(depth_of(tree, tree.left[node] + side) for side in (0, 1))
 
