@@ -3,7 +3,7 @@
 Identical vectors are collapsed first. The others are shuffled to the boughs of the forest, and a task
 grows the trees below a bough and compares within their leaves. Pairs never leave the task that finds
 them: a pair is counted only in the first bough that its two vectors share, and there in their first
-common leaf. A bough sends on one row per linked vector.
+common leaf, but it joins their groups wherever it is found. A bough sends on at most one row per linked vector.
 
 A bough that no split can thin out is compared in tiles over many tasks. Usually it holds a mass of near
 copies. Vectors within half the threshold's angle of its centre form a *clique*: by the triangle
@@ -209,7 +209,7 @@ def _unit_rows(points: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
-    """For each point with a link that is first met here: the rows it links with, and a point of its group."""
+    """For each point linked here: a point of its group, and the rows it links with that are first met here."""
     bough, row, column_block = (tile[name][0].as_py() for name in ("bough", "row", "column"))
     tile = tile.sort_by([("block", "ascending"), ("point", "ascending")])
     ids, copies, block, clique = (tile[name].to_numpy() for name in ("point", GROUP_ROWS, "block", "clique"))
@@ -218,12 +218,14 @@ def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
 
     links, root = np.zeros(len(tile)), np.arange(len(tile))
     for leaf, left, right in _close_pairs(unit, leaves, block == row, block == column_block, threshold):
+        # The trees of an earlier bough may have parted a pair, so it joins groups even where it is not counted.
+        root = union_find(len(tile), root[left], root[right])[root]
         uncounted = (clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE)
         left, right = _strangers(earlier_boughs, left[uncounted], right[uncounted])
         left, right = _strangers(leaves, left, right, before=leaf)
         links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        root = union_find(len(tile), root[left], root[right])[root]
-    return pa.table({"point": ids, "root": ids[root], "links": links.astype(np.int64)}).filter(links > 0)
+    is_linked = (links > 0) | (ids[root] != ids)
+    return pa.table({"point": ids, "root": ids[root], "links": links.astype(np.int64)}).filter(is_linked)
 
 
 def _close_pairs(

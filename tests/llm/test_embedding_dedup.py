@@ -99,6 +99,24 @@ def test_a_mass_of_near_copies_is_counted_without_pairing_its_blocks(table, sent
     assert sent[0].count() < 2 * Forest().trees * len(vectors)
 
 
+def test_a_pair_parted_below_its_first_bough_is_grouped_when_a_later_one_finds_it(table, sent):
+    draw, forest = np.random.default_rng(0), Forest(leaf_rows=2, bough_rows=64, trees=1, recall=0.5)
+    vectors = np.repeat(draw.normal(size=(300, 32)), 2, axis=0) + draw.normal(size=(600, 32)) / 4
+    rows = table([(at, vector, 0) for at, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = sorted(rows_of(embedding_duplicates(rows, 0.93, forest=forest)))
+
+    compared = []
+    for bough, points in sent[0].select("bough", "point").toPandas().groupby("bough").point:
+        ids = np.sort(points)
+        directions = unit(vectors[ids])
+        leaves = list(map(set, forest.leaves_below(int(bough), directions, 0.93)))
+        close = np.argwhere(directions @ directions.T >= 0.93)
+        compared += [ids[[left, right]].tolist() for left, right in close if leaves[left] & leaves[right]]
+    groups = least_reachable(range(len(vectors)), compared)
+    assert sum(kept for *_, kept in found) == sum(groups[at] == at for at in range(len(vectors)))
+    assert [group for _, _, group, _ in found] == [groups[at] for at in range(len(vectors))]
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     ones = [1.0, 1.0]
