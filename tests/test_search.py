@@ -158,7 +158,7 @@ def test_approximate_email_neighbours_are_mostly_true_ones(spark, data_dir):
     gaps = brute_force.distances(scaled, scaled)
     np.fill_diagonal(gaps, np.inf)
     found = approx_email_neighbours(spark, data_dir).toPandas()
-    assert recall(found, gaps, features.index, features.index, found.distance) >= 0.8
+    assert recall(found, gaps, features.index, features.index, found.distance) >= 0.93
 
 
 def test_approximate_embedding_search_finds_mostly_true_matches(spark, data_dir):
