@@ -1,7 +1,8 @@
 """The operators applied, with production settings, to the Parquet tables of a folder.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url,
-html) and ``embeddings`` (vec_id, embedding, label). Each query returns checksums in place of bulky outputs.
+html), ``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn, role, text). Each query
+returns checksums in place of bulky outputs.
 """
 
 from __future__ import annotations
@@ -10,24 +11,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
-from tallyloom.llm import exact_dedup, mixing, packing, pii, sharding, toxicity, url_filter, warc
+from tallyloom.llm import bpe, exact_dedup, mixing, packing, pii, sharding, toxicity, url_filter, warc
+from tallyloom.llm.checksums import id_list_digests
 from tallyloom.llm.documents import text_or_empty
 from tallyloom.llm.embedding_dedup import embedding_duplicates
 from tallyloom.llm.near_dedup import near_duplicates
 from tallyloom.llm.pii_examples import planted_examples
 from tallyloom.llm.pii_rules import CERTAIN_KINDS
+from tallyloom.llm.prefix_trie import PrefixTrie, build_prefix_trie
+from tallyloom.llm.spelling import group_variants, letter_runs
 from tallyloom.llm.tokens import Vocabulary
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import output_folder
 
 __all__ = [
     "archived_pages",
+    "conversation_prefixes",
     "document_shards",
+    "document_tokens",
     "embedding_near_copies",
     "exact_copies",
     "packed_pieces",
     "personal_data_spans",
     "source_mix",
+    "spelling_variants",
     "text_near_copies",
     "toxicity_scores",
     "url_verdicts",
@@ -42,6 +49,8 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 VOCABULARY_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
+BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
+SHORTEST_WORD, FEWEST_OCCURRENCES = 5, 3
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +141,39 @@ def personal_data_spans(spark: SparkSession, data_dir: str, model_dir: str | Non
     )
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with who shares it and the text that sharing saves."""
+    return describe_trie(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it again."""
+    vocabulary = bpe.ByteBpe.from_file(BYTE_VOCABULARY_FILE)
+    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point every word of the documents at a word one edit away that is at least twice as common."""
+    words = letter_runs(read_table(spark, data_dir, "documents"), SHORTEST_WORD)
+    return group_variants(words, shortest=SHORTEST_WORD, fewest=FEWEST_OCCURRENCES)
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """The figures of every node, and a checksum of the conversations that end at it."""
+    nodes = trie.nodes.join(id_list_digests(trie.ends, "node", "conv_id"), "node", "left")
+    return nodes.select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The production toxicity model, trained on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())

@@ -44,6 +44,18 @@ class Ragged:
         """Take over an Arrow column of non-null lists."""
         return cls.of_sizes(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
 
+    @classmethod
+    def of_bytes(cls, texts: pa.Array) -> Ragged:
+        """View the bytes of an Arrow column of non-null strings or binaries."""
+        _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+        return cls(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def as_bytes(self) -> pa.Array:
+        """The memory of each list as an Arrow binary, so that lists can be compared as wholes."""
+        offsets, data = self.bounds * np.int64(self.values.itemsize), np.ascontiguousarray(self.values)
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
     def as_lists(self) -> pa.ListArray:
         """The lists as an Arrow column."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
