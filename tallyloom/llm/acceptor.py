@@ -65,10 +65,12 @@ class Acceptor:
             nodes, targets = nodes[sizes[nodes] >= height], states[sizes[nodes] >= height]
             letters = words.values[words.bounds[nodes + 1] - height].astype(np.int64)
             leads = np.flatnonzero(shared[nodes] < sizes[nodes] - height)
-            alike = Ragged(targets << _LETTER_BITS | letters, np.append(leads, len(nodes))).as_bytes().dictionary_encode()
+            signatures = Ragged(targets << _LETTER_BITS | letters, np.append(leads, len(nodes)))
+            alike = signatures.as_bytes().dictionary_encode()
             distinct = Ragged.of_bytes(alike.dictionary)
             owners = n_states + np.repeat(np.arange(len(distinct)), distinct.sizes // targets.itemsize)
-            arcs.append([owners, np.full(len(owners), height), *np.divmod(distinct.values.view(np.int64), 1 << _LETTER_BITS)])
+            targets, letters = np.divmod(distinct.values.view(np.int64), 1 << _LETTER_BITS)
+            arcs.append([owners, np.full(len(owners), height), targets, letters])
             nodes, states = nodes[leads], n_states + alike.indices.to_numpy().astype(np.int64)
             initial[sets[nodes]], n_states = states, n_states + len(distinct)
 
@@ -77,8 +79,8 @@ class Acceptor:
         n_words[_FINAL], height[owners] = 1, heights
         for level_owners, _, level_targets, _ in arcs:
             np.add.at(n_words, level_owners, n_words[level_targets])
-        first_arc, before = np.searchsorted(owners, np.arange(n_states + 1)), np.cumsum(n_words[targets]) - n_words[targets]
-        keys = owners << _LETTER_BITS | letters
+        first_arc, keys = np.searchsorted(owners, np.arange(n_states + 1)), owners << _LETTER_BITS | letters
+        before = np.cumsum(n_words[targets]) - n_words[targets]
         return cls(first_arc, n_words, height, keys, targets, before - before[first_arc[owners]]), initial
 
     def one_edit_pairs(self, starts: Paths) -> Iterator[tuple[np.ndarray, np.ndarray]]:

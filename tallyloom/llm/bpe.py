@@ -142,10 +142,11 @@ def _unsupported_settings(definition: dict) -> list[str]:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     marks = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
     edges = ("single_word", "lstrip", "rstrip")
+    splits_plainly = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     problems = {
         "model": model.get("type") != "BPE" or any(map(model.get, marks)),
         "normalizer": definition.get("normalizer"),
-        "pre_tokenizer": splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"],
+        "pre_tokenizer": not splits_plainly,
         "added_tokens": any(token[edge] for token in definition["added_tokens"] for edge in edges),
     }
     return [name for name, is_problem in problems.items() if is_problem]

@@ -49,7 +49,8 @@ class Merges:
         for height in np.unique(heights[sizes > 1]).tolist():
             alike, step = np.flatnonzero(heights == height), max(_LEAVES_PER_STEP >> height, 1)
             for chosen in np.split(alike, range(step, len(alike), step)):
-                places, filled = ranges(pieces.bounds[chosen], sizes[chosen]), np.arange(1 << height) < sizes[chosen, None]
+                places = ranges(pieces.bounds[chosen], sizes[chosen])
+                filled = np.arange(1 << height) < sizes[chosen, None]
                 grid = np.full(filled.shape, _GONE)
                 grid[filled] = symbols[places]
                 symbols[places] = self._merge_rows(grid)[filled]

@@ -85,10 +85,12 @@ def build_prefix_trie(
     counted = _with_counts(prefixes)
 
     shards = max(math.ceil(prefixes.count() / shard_turns), shuffle_partitions(turns.sparkSession))
-    dealt = _with_deeper_totals(counted.drop("content")).withColumn("shard", F.pmod(F.xxhash64("conv_id"), F.lit(shards)))
+    shard = F.pmod(F.xxhash64("conv_id"), F.lit(shards))
+    dealt = _with_deeper_totals(counted.drop("content")).withColumn("shard", shard)
     partial = dealt.groupBy("band", "shard").applyInArrow(_accumulate_shard, _PARTIAL_NODES)
     nodes = partial.groupBy("node", "parent", "depth", F.col("first").alias("conv_id")).agg(
-        F.max("parent_first").alias("parent_conv_id"), *(F.sum(name).alias(name) for name in ("n_children", *_SUBTREE_SUMS))
+        F.max("parent_first").alias("parent_conv_id"),
+        *(F.sum(name).alias(name) for name in ("n_children", *_SUBTREE_SUMS)),
     )
     spoken = given.dropDuplicates(["conv_id", "content"])
     return PrefixTrie(
@@ -136,9 +138,10 @@ def _with_counts(prefixes: DataFrame) -> DataFrame:
         (F.min(origin) == F.max(origin)).alias("agrees"),
     )
     collision = F.raise_error(F.concat(F.lit("Different prefixes share the digest "), F.hex("node")))
-    shared = members.where("n > 1").select("node", F.when(F.col("agrees"), F.col("first")).otherwise(collision), "is_leaf")
+    first = F.when(F.col("agrees"), F.col("first")).otherwise(collision)
+    shared = members.where("n > 1").select("node", first.alias("first"), "is_leaf")
     is_new = F.coalesce(F.col("first") == F.col("conv_id"), F.lit(True))
-    return lookup_join(prefixes, shared.toDF("node", "first", "is_leaf"), ["node"], "conv_id", "left").select(
+    return lookup_join(prefixes, shared, ["node"], "conv_id", "left").select(
         *("conv_id", "band", "depth", "node", "parent", "content"),
         F.coalesce("first", "conv_id").alias("first"),
         is_new.alias("is_new"),
@@ -155,14 +158,14 @@ def _with_deeper_totals(counted: DataFrame) -> DataFrame:
     onwards = Window.partitionBy("conv_id").orderBy(F.desc("band"))
     totals = bands.agg(top, *(F.sum(name).alias(name) for name in _SUBTREE_SUMS))
     totals = totals.select("conv_id", "band", "top.*", *(F.sum(n).over(onwards).alias(n) for n in _SUBTREE_SUMS))
-    return counted.unionByName(totals.withColumn("band", F.col("band") - 1))
+    stand_ins = totals.withColumns({"band": F.col("band") - 1, "in_band": F.lit(False)})
+    return counted.withColumn("in_band", F.lit(True)).unionByName(stand_ins)
 
 
 def _accumulate_shard(rows: pa.Table) -> pa.Table:
     """One row per node of the shard, with the shard's share of its figures."""
-    digests, parent_digests = (
-        Ragged.of_bytes(rows[name].combine_chunks()).values.view(np.uint64).reshape(-1, 2) for name in ("node", "parent")
-    )
+    spelled = (Ragged.of_bytes(rows[name].combine_chunks()).values for name in ("node", "parent"))
+    digests, parent_digests = (values.view(np.uint64).reshape(-1, 2) for values in spelled)
     table = PerfectHash.of(digests)
     slots, example = table.slots(digests), np.empty(len(table), np.int64)
     example[slots] = np.arange(len(slots))
@@ -175,6 +178,7 @@ def _accumulate_shard(rows: pa.Table) -> pa.Table:
     children = children[np.argsort(-depths[children])]
     for level in np.split(children, np.flatnonzero(np.diff(depths[children])) + 1):
         np.add.at(sums, parent_slots[level], sums[level])
+    sums[~rows["in_band"].to_numpy()[example]] = 0
 
     branched = parent_slots[slots[rows["is_new"].to_numpy()]]
     figures = {

@@ -98,9 +98,8 @@ def near_pairs(vocabulary: DataFrame, task_words: int = 100_000) -> DataFrame:
     """
     both_sides = vocabulary.select("id", "word", F.explode(F.lit([True, False])).alias("is_long"))
     width = F.char_length("word") + (~F.col("is_long")).cast("int")
-    entries = both_sides.where(width > 0).select(
-        "id", "is_long", F.unhex(F.hex(width)).alias("part"), F.col("word").alias("open"), F.lit(NO_LETTER).alias("before")
-    )
+    entries = both_sides.where(width > 0).select("id", "is_long", F.unhex(F.hex(width)), "word", F.lit(NO_LETTER))
+    entries = entries.toDF("id", "is_long", "part", "open", "before")
     is_crowded = (_width() > 1) & (F.col(GROUP_ROWS) > task_words) | (_width() > _DEEPEST_ACCEPTOR)
     settled, total = [], 0
     while True:
@@ -130,16 +129,17 @@ def _halves() -> Column:
         part = F.unhex(F.sha2(F.concat_ws(side, F.hex("part"), agreed), 256))
         return F.struct(part.alias("part"), still_open.alias("open"), before.alias("before"))
 
-    front = middle - (~F.col("is_long")).cast("int")
+    head, front = F.left(letters, middle), middle - (~F.col("is_long")).cast("int")
     return F.array(
-        entry(">", F.left(letters, middle), F.substr(letters, middle + 1), F.ascii(F.substr(letters, middle, F.lit(1)))),
+        entry(">", head, F.substr(letters, middle + 1), F.ascii(F.right(head, F.lit(1)))),
         entry("<", F.substr(letters, front + 1), F.left(letters, front), F.col("before")),
     )
 
 
 def _compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build one acceptor for a task's partitions, and enumerate the pairs that start at each partition's states."""
-    entries = pa.Table.from_batches(batches).sort_by([("part", "ascending"), ("is_long", "descending"), ("open", "ascending")])
+    order = [("part", "ascending"), ("is_long", "descending"), ("open", "ascending")]
+    entries = pa.Table.from_batches(batches).sort_by(order)
     ids, is_long, before = (entries[name].to_numpy() for name in ("id", "is_long", "before"))
     parts = entries["part"].combine_chunks().dictionary_encode().indices.to_numpy()
     _, first_word, sets = np.unique(2 * parts + ~is_long, return_index=True, return_inverse=True)

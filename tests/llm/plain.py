@@ -53,4 +53,5 @@ def spelling_groups(occurrences: Iterable[str], shortest: int = 5, fewest: int =
     def root(word: str) -> str:
         return root(forms[word]) if word in forms else word
 
-    return [(word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()]
+    rows = ((word, forms.get(word), n) for word, n in counts.items())
+    return [(word, form, root(word), n, len(near[word]), counts.get(form)) for word, form, n in rows]

@@ -64,7 +64,8 @@ def test_hot_openings_and_long_conversations_in_small_shards_and_bands(cramped):
     trie = build_prefix_trie(small_table(cramped, turn_rows(conversations), SCHEMA), ids, shard_turns=40, band_turns=3)
     assert rows_of(describe_trie(trie)) == ordered(trie_nodes(conversations))
 
-    parents, turns = dict(rows_of(trie.nodes, "node", "parent")), {node: tuple(turn) for node, *turn in rows_of(trie.turns)}
+    parents = dict(rows_of(trie.nodes, "node", "parent"))
+    turns = {node: tuple(turn) for node, *turn in rows_of(trie.turns)}
 
     def spelled(node):
         return [*spelled(parents[node]), turns[node]] if parents[node] else []
