@@ -2,8 +2,8 @@
 
 Identical vectors are collapsed first. The others are shuffled to the boughs of the forest, and a task
 grows the trees below a bough and compares within their leaves. Pairs never leave the task that finds
-them: a pair is counted only in the first bough that its two vectors share, and there in their first
-common leaf, but it joins their groups wherever it is found. A bough sends on at most one row per linked vector.
+them: a pair is counted in the first leaf of the whole forest that its two vectors share, which any task can
+work out from the two vectors. A bough sends on at most one row per linked vector.
 
 A bough that no split can thin out is compared in tiles over many tasks. Usually it holds a mass of near
 copies. Vectors within half the threshold's angle of its centre form a *clique*: by the triangle
@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -35,6 +36,7 @@ from tallyloom.storage import checkpoint
 # Only vectors of one label and length are compared.
 _SPACE = ["label", "dims"]
 _BOUGH = [*_SPACE, "bough"]
+_SHAPE = ["depth", "trunks", "leaf_depth"]
 _NO_CLIQUE = -1
 # Cliques are sought around this many of the largest boughs, each centred on a sample of its vectors.
 _CENTRES, _CENTRE_SAMPLE = 1024, 128
@@ -114,19 +116,22 @@ def _with_boughs(points: DataFrame, forest: Forest, threshold: float) -> DataFra
                 boughs = forest.leaves(_unit_rows(alike), alike["depth"].to_numpy(), alike["trunks"].to_numpy())
                 yield alike.select(kept).append_column("boughs", boughs.as_lists())
 
-    kept, schema = points.columns, points.withColumn("boughs", F.lit(None).cast("array<bigint>")).schema
-    return lookup_join(points, _trunk_shapes(points, forest, threshold), _SPACE, "point").mapInArrow(descend, schema)
+    shaped = lookup_join(points, _trunk_shapes(points, forest, threshold), _SPACE, "point")
+    kept = [*points.columns, "leaf_depth"]
+    return shaped.mapInArrow(descend, shaped.select(*kept, F.lit(None).cast("array<bigint>").alias("boughs")).schema)
 
 
 def _trunk_shapes(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """The ``depth`` and number of ``trunks`` of each space. Vectors that crowd into a cone need deeper ones."""
+    """Each space's ``trunks``, their ``depth``, and the ``leaf_depth`` below. Vectors in a narrow cone need more."""
 
-    @F.arrow_udf("struct<depth: bigint, trunks: bigint>")
+    @F.arrow_udf("struct<depth: bigint, trunks: bigint, leaf_depth: bigint>")
     def shape(counts: pa.Array, cosines: pa.Array) -> pa.Array:
-        spaces = zip(counts.to_pylist(), cosines.to_pylist())
+        spaces = list(zip(counts.to_pylist(), cosines.to_pylist()))
         depths = [forest.depth(forest.bough_rows / count, cosine, threshold) for count, cosine in spaces]
         trunks = {depth: forest.trunk_count(depth, threshold) for depth in set(depths)}
-        return pa.array({"depth": depth, "trunks": trunks[depth]} for depth in depths)
+        shares = ((forest.leaf_rows / min(count, forest.bough_rows), cosine) for count, cosine in spaces)
+        below = [max(forest.depth(*share, threshold), 1) for share in shares]
+        return pa.StructArray.from_arrays([depths, list(map(trunks.get, depths)), below], _SHAPE)
 
     norm = F.aggregate("vector", F.lit(0.0), lambda total, part: F.hypot(total, part))
     parts = points.withColumn("norm", norm).select(*_SPACE, "norm", F.posexplode("vector"))
@@ -199,7 +204,8 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
     is_loose = ~F.col("clique").eqNullSafe(F.col("largest"))
     tiled = into_tiles(entries.fillna({"n_loose": 1, "n_settled": 0}), "point", is_loose)
     earlier = F.filter("boughs", lambda other: other < F.col("bough")).alias("earlier_boughs")
-    return tiled.select(*_BOUGH, "point", "vector", GROUP_ROWS, "clique", earlier, "block", "row", "column")
+    point = ["point", "vector", GROUP_ROWS, "clique"]
+    return tiled.select(*_BOUGH, "leaf_depth", *point, earlier, "block", "row", "column")
 
 
 def _unit_rows(points: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -210,22 +216,29 @@ def _unit_rows(points: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     """For each point linked here: a point of its group, and the rows it links with that are first met here."""
-    bough, row, column_block = (tile[name][0].as_py() for name in ("bough", "row", "column"))
+    bough, depth, row, column_block = (tile[name][0].as_py() for name in ("bough", "leaf_depth", "row", "column"))
     tile = tile.sort_by([("block", "ascending"), ("point", "ascending")])
     ids, copies, block, clique = (tile[name].to_numpy() for name in ("point", GROUP_ROWS, "block", "clique"))
     unit, earlier_boughs = _unit_rows(tile), Ragged.of_lists(tile["earlier_boughs"])
-    leaves = forest.leaves_below(bough, unit, threshold)
+    own_bough = Ragged(np.full(len(tile), bough), np.arange(len(tile) + 1))
+    leaves = forest.leaves_below(own_bough, unit, depth, threshold)
+
+    def leaves_before(leaf: int, points: np.ndarray) -> Ragged:
+        reached = leaves.take(points)
+        return reached.where(reached.values < leaf)
+
+    def leaves_of_earlier_boughs(points: np.ndarray) -> Ragged:
+        boughs = earlier_boughs.take(points)
+        return forest.leaves_below(boughs, unit[points], depth, threshold) if len(boughs.values) else boughs
 
     links, root = np.zeros(len(tile)), np.arange(len(tile))
     for leaf, left, right in _close_pairs(unit, leaves, block == row, block == column_block, threshold):
-        # The trees of an earlier bough may have parted a pair, so it joins groups even where it is not counted.
-        root = union_find(len(tile), root[left], root[right])[root]
         uncounted = (clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE)
-        left, right = _strangers(earlier_boughs, left[uncounted], right[uncounted])
-        left, right = _strangers(leaves, left, right, before=leaf)
+        left, right = _strangers(partial(leaves_before, leaf), left[uncounted], right[uncounted])
+        left, right = _strangers(leaves_of_earlier_boughs, left, right)
+        root = union_find(len(tile), root[left], root[right])[root]
         links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    is_linked = (links > 0) | (ids[root] != ids)
-    return pa.table({"point": ids, "root": ids[root], "links": links.astype(np.int64)}).filter(is_linked)
+    return pa.table({"point": ids, "root": ids[root], "links": links.astype(np.int64)}).filter(links > 0)
 
 
 def _close_pairs(
@@ -244,11 +257,13 @@ def _close_pairs(
 
 
 def _strangers(
-    nodes: Ragged, left: np.ndarray, right: np.ndarray, before: float = math.inf
+    leaves_of: Callable[[np.ndarray], Ragged], left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose two vectors share none of their ``nodes`` that come ``before`` a key."""
-    is_paired = np.zeros(len(nodes), bool)
+    """The pairs whose two vectors share none of the leaves that ``leaves_of`` gives them."""
+    if not len(left):
+        return left, right
+    is_paired = np.zeros(right.max() + 1, bool)
     is_paired[left] = is_paired[right] = True
-    paired, renumbered = nodes.take(np.flatnonzero(is_paired)), np.cumsum(is_paired) - 1
-    unmet = intersection_sizes(paired.where(paired.values < before))[renumbered[left], renumbered[right]] == 0
+    renumbered = np.cumsum(is_paired) - 1
+    unmet = intersection_sizes(leaves_of(np.flatnonzero(is_paired)))[renumbered[left], renumbered[right]] == 0
     return left[unmet], right[unmet]

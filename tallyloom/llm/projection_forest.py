@@ -62,14 +62,16 @@ class Forest:
         """The trees needed this far below a bough to miss at most the other half."""
         return max(self.trees, self.trunk_count(depth, threshold))
 
-    def leaves_below(self, bough: int, unit: np.ndarray, threshold: float) -> Ragged:
-        """The leaves that each vector of a bough reaches, in trees as deep as these vectors need."""
-        # The squared length of the mean unit vector is the mean cosine.
-        depth = max(self.depth(self.leaf_rows / len(unit), np.square(unit.mean(axis=0)).sum(), threshold), 1)
-        trees = self.tree_count(depth, threshold)
-        return self.leaves(unit, np.full(len(unit), depth), np.full(len(unit), trees), bough)
-
-    def leaves(self, unit: np.ndarray, depths: np.ndarray, trees: np.ndarray, below: int = 0) -> Ragged:
+    def leaves_below(self, boughs: Ragged, unit: np.ndarray, depth: int, threshold: float) -> Ragged:
+        """The leaves that each vector reaches ``depth`` levels below some ``boughs`` of its own.
+
+        They follow from the vector alone, so any task can tell where else two vectors were compared.
+        """
+        shape = (np.full(len(boughs.values), value) for value in (depth, self.tree_count(depth, threshold)))
+        reached = self.leaves(unit[boughs.owners], *shape, boughs.values)
+        return Ragged(reached.values, reached.bounds[boughs.bounds])
+
+    def leaves(self, unit: np.ndarray, depths: np.ndarray, trees: np.ndarray, below: np.ndarray | int = 0) -> Ragged:
         """The keys of the nodes that each vector reaches ``below`` a node, given its own depth and number of trees."""
         directions = np.random.default_rng([self.seed, unit.shape[1]]).standard_normal((_DIRECTIONS, unit.shape[1]))
         step = max(_VALUES_PER_STEP // unit.shape[1], 1)
@@ -86,6 +88,7 @@ class Forest:
                 descend(np.r_[some[left], some[right]], scramble(np.r_[at[left] + 1, at[right] + 2]), level + 1)
 
         rows, tree = np.nonzero(np.arange(trees.max()) < trees[:, None])
-        descend(rows, scramble((tree.astype(np.uint64) + 1) * np.uint64(GOLDEN_GAMMA) + np.uint64(below % 2**64)), 0)
+        tops = np.broadcast_to(below, len(unit))[rows].astype(np.uint64)
+        descend(rows, scramble((tree.astype(np.uint64) + 1) * np.uint64(GOLDEN_GAMMA) + tops), 0)
         rows, nodes = map(np.concatenate, zip(*reached))
         return Ragged.of_sizes(nodes[np.argsort(rows, kind="stable")].view(np.int64), np.bincount(rows))

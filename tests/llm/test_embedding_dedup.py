@@ -1,6 +1,7 @@
 """The projection forest against comparing all pairs of vectors."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tallyloom.frames import small_table
 from tallyloom.llm import embedding_dedup
 from tallyloom.llm.embedding_dedup import embedding_duplicates
 from tallyloom.llm.projection_forest import Forest
+from tallyloom.llm.words import Ragged
 from tallyloom.llm.queries import embedding_near_copies
 from tests.llm.corpus import least_reachable, ordered, rows_of, with_clashing_columns
 
@@ -99,22 +101,26 @@ def test_a_mass_of_near_copies_is_counted_without_pairing_its_blocks(table, sent
     assert sent[0].count() < 2 * Forest().trees * len(vectors)
 
 
-def test_a_pair_parted_below_its_first_bough_is_grouped_when_a_later_one_finds_it(table, sent):
+def test_every_verified_pair_is_counted_once_whichever_bough_finds_it(table, sent):
     draw, forest = np.random.default_rng(0), Forest(leaf_rows=2, bough_rows=64, trees=1, recall=0.5)
     vectors = np.repeat(draw.normal(size=(300, 32)), 2, axis=0) + draw.normal(size=(600, 32)) / 4
     rows = table([(at, vector, 0) for at, vector in enumerate(vectors.tolist())], SCHEMA)
     found = sorted(rows_of(embedding_duplicates(rows, 0.93, forest=forest)))
 
     compared = []
-    for bough, points in sent[0].select("bough", "point").toPandas().groupby("bough").point:
+    for (bough, depth), points in sent[0].toPandas().groupby(["bough", "leaf_depth"]).point:
         ids = np.sort(points)
         directions = unit(vectors[ids])
-        leaves = list(map(set, forest.leaves_below(int(bough), directions, 0.93)))
+        boughs = Ragged(np.full(len(ids), bough), np.arange(len(ids) + 1))
+        leaves = list(map(set, forest.leaves_below(boughs, directions, depth, 0.93)))
         close = np.argwhere(directions @ directions.T >= 0.93)
         compared += [ids[[left, right]].tolist() for left, right in close if leaves[left] & leaves[right]]
     groups = least_reachable(range(len(vectors)), compared)
     assert sum(kept for *_, kept in found) == sum(groups[at] == at for at in range(len(vectors)))
     assert [group for _, _, group, _ in found] == [groups[at] for at in range(len(vectors))]
+    partners = Counter(left for left, right in set(map(tuple, compared)) if left != right)
+    assert [n_links for _, n_links, *_ in found] == [partners[at] for at in range(len(vectors))]
+    assert all(kept or n_links for _, n_links, _, kept in found)
 
 
 def test_odd_rows(table):
