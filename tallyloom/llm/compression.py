@@ -1,8 +1,8 @@
 """How much better one zstandard dictionary compresses each window of a text than another.
 
-Texts are compressed as word codes, eight bytes per lower-cased word. In plain text a match on a short
-word saves less than it costs to state, and fragments of harmless words match all the time. As a code,
-a word matches whole or not at all, and a match saves about five bytes.
+Texts are compressed in a plain spelling: lower case, with two spaces in place of whatever stands between words.
+The doubled gap makes a match that reaches a word's edges worth more than one that stops inside it. Windows are
+short and slide word by word, so that the matches of the text around an insult do not drown its few bytes.
 """
 
 from __future__ import annotations
@@ -15,53 +15,79 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from tallyloom.llm.words import Ragged, Words, folding, ranges
+from tallyloom.llm.words import GOLDEN_GAMMA, Ragged, Words, folding, ranges
 
-WINDOW_WORDS = 24
+GAP = "  "
+WINDOW_WORDS = 2
+SHORTEST_MATCH = 6
 
-_AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
+_AT_PUNCTUATION = folding(string.whitespace + string.punctuation + "".join(map(chr, [*range(32), 127])))
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-# The compressor does not search the first and last bytes of a buffer, so words are kept away from them.
-_LEAD_WORDS, _TRAIL_WORDS = 1, 4
-_DICTIONARY_EDGE = bytes(range(1, 17))
-
-
-def word_codes(texts: pa.Array) -> Ragged:
-    """The code of every run of letters and digits in non-null texts."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
-    return Words.of(plain, _AT_PUNCTUATION).hashes()
-
-
-def dictionary_of(codes: np.ndarray) -> bytes:
-    """The content of a raw zstandard dictionary that holds these word codes."""
-    return _DICTIONARY_EDGE + codes.tobytes() + _DICTIONARY_EDGE
+# The compressor does not search the edges of a buffer, and stores a block as it is unless it gains several bytes.
+# Padding keeps text away from the edges, and its run of zeros always brings that gain.
+_LEAD, _TRAIL, _DICTIONARY_EDGE = bytes(1), bytes(24), bytes(range(1, 17))
+_SLOT_BITS = 22
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """One dictionary trained on toxic text and one on ordinary text."""
+    """The contents of two raw zstandard dictionaries: segments of toxic text, and segments of ordinary text."""
 
     toxic: bytes
     ordinary: bytes
 
     def margins(self, texts: pa.Array) -> Ragged:
-        """For every window of each text, the bytes that the toxic dictionary saves over the ordinary one."""
-        codes = word_codes(texts)
-        counts = -(-codes.sizes // WINDOW_WORDS)
-        filled = np.minimum(np.repeat(codes.sizes, counts) - WINDOW_WORDS * ranges(0 * counts, counts), WINDOW_WORDS)
-        windows = np.zeros((len(filled), _LEAD_WORDS + WINDOW_WORDS + _TRAIL_WORDS), np.uint64)
-        windows.reshape(-1)[ranges(np.arange(len(filled)) * windows.shape[1] + _LEAD_WORDS, filled)] = codes.values
-        return Ragged.of_sizes(_lengths(windows, self.ordinary) - _lengths(windows, self.toxic), counts)
-
-
-def _lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
-    if not len(windows):
-        return np.zeros(0, np.int64)
-    # A target length above 0 turns off the entropy coding of literals, which gains nothing on codes.
+        """For every window of each non-null text, the bytes that the toxic dictionary saves over the ordinary one."""
+        words = plain_words(texts)
+        sizes = np.diff(words.bounds)
+        counts = np.maximum(sizes - WINDOW_WORDS + 1, np.minimum(sizes, 1))
+        first = ranges(words.bounds[:-1], counts)
+        last = first + np.repeat(np.minimum(sizes, WINDOW_WORDS) - 1, counts)
+        starts, ends = words.starts[first] - len(GAP), words.ends[last] + len(GAP)
+
+        # A window in which neither dictionary can find a match has the same length under both.
+        possible = np.flatnonzero(possible_matches(words.joined, self.toxic + self.ordinary))
+        tried = np.searchsorted(possible, ends - SHORTEST_MATCH, "right") > np.searchsorted(possible, starts)
+        windows = [words.joined[start:end] for start, end in zip(starts[tried].tolist(), ends[tried].tolist())]
+        margins = np.zeros(len(starts), np.int64)
+        margins[tried] = compressed_lengths(windows, self.ordinary) - compressed_lengths(windows, self.toxic)
+        return Ragged.of_sizes(margins, counts)
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The lower-cased runs of letters and digits of non-null texts, with one :data:`GAP` around each."""
+    found = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "), _AT_PUNCTUATION)
+    data, lengths = np.frombuffer(found.joined, np.uint8), found.ends - found.starts
+    repeats = (data != ord(" ")).view(np.uint8)
+    repeats[0] = repeats[found.ends] = len(GAP)
+    ends = np.cumsum(lengths + len(GAP))
+    return Words(np.repeat(data, repeats).tobytes(), ends - lengths, ends, found.bounds)
+
+
+def possible_matches(data: bytes, content: bytes) -> np.ndarray:
+    """Mark every place of ``data`` at which a match with ``content`` starts, and by chance a few others."""
+    is_used = np.zeros(1 << _SLOT_BITS, bool)
+    is_used[_slots(content)] = True
+    return is_used[_slots(data)]
+
+
+def compressed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
+    """The length of each window when it is compressed on its own with a dictionary of this ``content``."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, hash_log=18, window_log=20
+        strategy=zstandard.STRATEGY_LAZY,
+        min_match=SHORTEST_MATCH,
+        search_log=6,
+        **dict.fromkeys(("hash_log", "chain_log", "window_log"), max(len(content).bit_length() + 1, 18)),
     )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    padded = _DICTIONARY_EDGE + content + _DICTIONARY_EDGE
+    dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+    return np.array([len(compress(_LEAD + window + _TRAIL)) for window in windows], np.int64)
+
+
+def _slots(data: bytes) -> np.ndarray:
+    """A short hash of the :data:`SHORTEST_MATCH` bytes at every place."""
+    eight_bytes = np.ndarray(max(len(data) - SHORTEST_MATCH + 1, 0), "<u8", data + bytes(8), strides=(1,))
+    spread = (eight_bytes << 8 * (8 - SHORTEST_MATCH)) * np.uint64(GOLDEN_GAMMA)
+    return (spread >> 64 - _SLOT_BITS).view(np.int64)

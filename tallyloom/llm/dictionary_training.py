@@ -1,14 +1,16 @@
 """Training a compression dictionary on toxic text and one on ordinary text.
 
-The stock zstandard trainer picks what is frequent, which is the same in both classes. Here a dictionary
-receives the words that set its class apart, judged by how many examples of each class hold them. Both
-get equally many, so that neither wins by size.
+The stock zstandard trainer picks the segments that are frequent, which are the same in both classes. These two
+are trained against each other. The toxic dictionary takes the segments of toxic text, up to a window long, that
+separate the classes best. Much harmless text resembles parts of them and would compress too. So the ordinary
+dictionary takes every segment of ordinary text that the toxic one can match, and wins those bytes back.
+
+Neither has a size limit of its own: they are as large as the labelled examples warrant.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,71 +18,134 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.compression import Dictionaries, dictionary_of, word_codes
+from tallyloom.llm.compression import GAP, SHORTEST_MATCH, WINDOW_WORDS, Dictionaries, plain_words, possible_matches
 from tallyloom.llm.documents import text_chunks
+from tallyloom.llm.words import Ragged, ranges
+from tallyloom.operators.joins import lookup_join
 from tallyloom.storage import checkpoint
 
-# How far a toxic word must lean, in logarithms of the vocabulary's size. Chance takes about one word to 2.
-_STRICTNESS = (2.0, 1.5, 1.15)
+SEGMENT_END = b"\n"
+
+# The likelihood-ratio statistics that each word of a toxic segment must bring, from strict to lenient.
+_STRICTNESS = (24.0, 17.0, 12.0)
 _LEAST_ODDS_RATIO = 20
+_FEWEST_HOLDERS = 3
 
 
-def train_dictionaries(examples: DataFrame, folds: int, most_words: int) -> list[tuple[Dictionaries, ...]]:
-    """Train on rows of ``text``, ``label`` and ``fold``, at a few levels of strictness.
+def train_dictionaries(examples: DataFrame, folds: int) -> list[tuple[Dictionaries, ...]]:
+    """Train on a bounded sample of ``text``, ``label`` and ``fold``, at a few levels of strictness.
 
     Each level gives one pair of dictionaries without each fold, and then one from all the examples.
     """
-    words, models = checkpoint(_count_words(examples, folds)), range(folds + 1)
-
-    def holders(label: int, left_out: int) -> Column:
-        return sum(F.col(f"n{label}_{fold}") for fold in range(folds) if fold != left_out)
-
-    distinct, toxic, ordinary = words.agg(F.count("*"), F.sum(holders(1, folds)), F.sum(holders(0, folds))).first()
-    if not toxic or not ordinary:
-        blank = dictionary_of(np.zeros(0, np.int64))
-        return [(Dictionaries(blank, blank),) * len(models)]
-    share = toxic / (toxic + ordinary)
-    counts = (F.struct(holders(1, model).alias("toxic"), holders(0, model).alias("ordinary")) for model in models)
-    leanings = words.select("word", F.posexplode(F.array(*counts)).alias("model", "n")).select("word", "model", "n.*")
-    leanings = leanings.withColumn("lean", _signed_g_statistic(F.col("toxic"), F.col("ordinary"), share))
+    telling = _telling_segments(examples, folds).collect()
+    everything = _joined(row.segment for row in telling)
+    lookalikes = _lookalikes(examples.where("label = 0"), everything, folds).collect() if telling else []
 
-    def strongest(condition: Column) -> list[pa.Table]:
-        ordered = leanings.where(condition).orderBy(F.abs("lean").desc(), "word", "model")
-        top = ordered.limit(2 * most_words * len(models)).toArrow()
-        return [top.filter(pc.equal(top["model"], model))[:most_words] for model in models]
+    def pair(bar: float, left_out: int) -> Dictionaries:
+        toxic = _without_extensions({row.segment for row in telling if row.left_out == left_out and row.lean > bar})
+        seen = _joined(row.segment for row in lookalikes if row.fold != left_out)
+        matched = _matched_segments(seen.replace(SEGMENT_END, bytes(1)), _joined(toxic))
+        return Dictionaries(_joined(toxic), _packed(part for part in matched if not toxic & _windows_within(part)))
 
-    is_telling = F.col("toxic") * (1 - share) > _LEAST_ODDS_RATIO * F.col("ordinary") * share
-    sides = list(zip(strongest(is_telling), strongest(F.col("lean") < 0)))
-    levels = (tuple(_pair(*of_model, bar * math.log(distinct)) for of_model in sides) for bar in _STRICTNESS)
-    return list(dict.fromkeys(levels))
+    return list(dict.fromkeys(tuple(pair(bar, left_out) for left_out in range(folds + 1)) for bar in _STRICTNESS))
 
 
-def _pair(toxic: pa.Table, ordinary: pa.Table, least_lean: float) -> Dictionaries:
-    size = np.count_nonzero(toxic["lean"].to_numpy() > least_lean)
-    return Dictionaries(*(dictionary_of(side["word"].to_numpy()[:size]) for side in (toxic, ordinary)))
+def _telling_segments(examples: DataFrame, folds: int) -> DataFrame:
+    """For each fold ``left_out``, and for none, the segments that ``lean`` far towards the toxic examples."""
+    schema = "segment binary, words int, label int, fold int, n bigint"
+    in_toxic = checkpoint(examples.where("label = 1").mapInArrow(_count_holders, schema))
+    repeated = in_toxic.groupBy("segment").agg(F.sum("n").alias("n")).where(F.col("n") >= _FEWEST_HOLDERS)
+    counts = in_toxic.union(examples.where("label = 0").mapInArrow(_count_holders, schema))
+    counts = lookup_join(counts, repeated.select("segment"), ["segment"], F.struct("n", "fold"))
 
+    # A text holds more segments the longer it is, so chance favours each class by its share of the text.
+    size = F.octet_length("text").cast("bigint")
+    share = examples.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0] or 0.0
 
-def _count_words(examples: DataFrame, folds: int) -> DataFrame:
-    """For each word in several examples, how many hold it, as one column ``n<label>_<fold>`` per label and fold."""
-    cells = [f"n{label}_{fold}" for label in (0, 1) for fold in range(folds)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 8 << 20):
-            sets = word_codes(chunk["text"]).as_sets()
-            words, word = np.unique(sets.values.view(np.int64), return_inverse=True)
-            cell = (chunk["label"].to_numpy() * folds + chunk["fold"].to_numpy()).astype(np.int64)[sets.owners]
-            counts = np.bincount(cell * len(words) + word, minlength=len(cells) * len(words)).astype(np.int32)
-            yield pa.record_batch([words, *counts.reshape(len(cells), len(words))], ["word", *cells])
-
-    partial = examples.mapInArrow(count, ", ".join(["word bigint", *(f"{cell} int" for cell in cells)]))
-    return partial.groupBy("word").agg(*(F.sum(cell).alias(cell) for cell in cells)).where(sum(map(F.col, cells)) > 1)
-
-
-def _signed_g_statistic(toxic: Column, ordinary: Column, share: float) -> Column:
-    """The likelihood-ratio statistic against a toxic ``share`` of holders; negative for a word that leans ordinary."""
+    def holders(label: int, left_out: int) -> Column:
+        return F.sum(F.when((F.col("label") == label) & (F.col("fold") != left_out), F.col("n")).otherwise(0))
+
+    models = (F.struct(holders(1, out).alias("toxic"), holders(0, out).alias("ordinary")) for out in range(folds + 1))
+    totals = counts.groupBy("segment", "words").agg(F.array(*models).alias("models"))
+    toxic, ordinary = F.col("n.toxic"), F.col("n.ordinary")
+    return (
+        totals.select("segment", "words", F.posexplode("models").alias("left_out", "n"))
+        .where(toxic * (1 - share) > _LEAST_ODDS_RATIO * ordinary * share)
+        .select("segment", "left_out", (_g_statistic(toxic, ordinary, share) / F.col("words")).alias("lean"))
+        .where(F.col("lean") > min(_STRICTNESS))
+    )
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each fold hold each segment of whole words. All the texts have one label."""
+    for chunk in text_chunks(batches):
+        words, folds = plain_words(chunk["text"]), chunk["fold"].to_numpy()
+        for count in range(1, WINDOW_WORDS + 1):
+            per_text = np.maximum(np.diff(words.bounds) - count + 1, 0)
+            first = ranges(words.bounds[:-1], per_text)
+            starts = words.starts[first] - len(GAP)
+            sizes = words.ends[first + count - 1] + len(GAP) - starts
+            spelled = Ragged.of_sizes(np.frombuffer(words.joined, np.uint8)[ranges(starts, sizes)], sizes)
+            segments = spelled.as_bytes().dictionary_encode()
+            held = Ragged.of_sizes(segments.indices.to_numpy(), per_text).as_sets()
+            keys, n = np.unique(folds[held.owners].astype(np.int64) << 32 | held.values, return_counts=True)
+            constants = (np.full(len(n), value, np.int32) for value in (count, chunk["label"][0].as_py()))
+            columns = [segments.dictionary.take(keys % 2**32).cast(pa.binary()), *constants, np.int32(keys >> 32), n]
+            yield pa.record_batch(columns, ["segment", "words", "label", "fold", "n"])
+
+
+def _lookalikes(ordinary: DataFrame, content: bytes, folds: int) -> DataFrame:
+    """The distinct segments of each fold's texts that a dictionary of this ``content`` can match."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            for fold in range(folds):
+                text = plain_words(chunk["text"].filter(pc.equal(chunk["fold"], fold))).joined
+                found = pa.array(_matched_segments(text, content), pa.binary())
+                yield pa.record_batch({"segment": found, "fold": np.full(len(found), fold)})
+
+    return ordinary.mapInArrow(find, "segment binary, fold bigint").distinct()
+
+
+def _matched_segments(data: bytes, content: bytes) -> set[bytes]:
+    """The longest stretches of ``data`` in which a match with ``content`` starts at every place."""
+    known = {content[at : at + SHORTEST_MATCH] for at in range(len(content))}
+    is_match = possible_matches(data, content)
+    is_match[is_match] = [data[at : at + SHORTEST_MATCH] in known for at in np.flatnonzero(is_match).tolist()]
+    runs = np.flatnonzero(np.diff(is_match, prepend=False, append=False)).reshape(-1, 2)
+    return {data[start : end + SHORTEST_MATCH - 1] for start, end in runs.tolist()}
+
+
+def _windows_within(segment: bytes) -> set[bytes]:
+    """The runs of whole words, up to a window long, that lie in a segment."""
+    gap = GAP.encode()
+    words = segment.split(gap)[1:-1]
+    return {gap.join([b"", *words[at : at + size + 1], b""]) for at in range(len(words)) for size in range(WINDOW_WORDS)}
+
+
+def _without_extensions(segments: set[bytes]) -> set[bytes]:
+    """Leave out the segments that lean toxic only because they hold a shorter one that does."""
+    return {segment for segment in segments if segments & _windows_within(segment) == {segment}}
+
+
+def _joined(segments: Iterable[bytes]) -> bytes:
+    return SEGMENT_END.join(sorted(set(segments)))
+
+
+def _packed(segments: Iterable[bytes]) -> bytes:
+    """Join the segments that are no part of a longer one."""
+    content = bytearray()
+    for segment in sorted(segments, key=lambda segment: (-len(segment), segment)):
+        if segment not in content:
+            content += segment + SEGMENT_END
+    return bytes(content)
+
+
+def _g_statistic(toxic: Column, ordinary: Column, share: float) -> Column:
+    """The likelihood-ratio statistic of a segment's holders against a toxic ``share``."""
     total = toxic + ordinary
 
     def term(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
 
-    return F.signum(toxic - total * share) * (term(toxic, total * share) + term(ordinary, total * (1 - share)))
+    return term(toxic, total * share) + term(ordinary, total * (1 - share))

@@ -9,6 +9,7 @@ examples that the dictionaries have not seen.
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from operator import attrgetter
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import column, spread
+from tallyloom.functions.arrays import from_matrix
 from tallyloom.llm.compression import Dictionaries
 from tallyloom.llm.dictionary_training import train_dictionaries
 from tallyloom.llm.documents import bounded_sample, readable_texts, text_chunks, text_or_empty
@@ -32,7 +34,9 @@ TOXIC_FROM = 0.7
 _MODEL_FILE = "toxicity.json"
 _FOLDS = 5
 _WINDOW_THRESHOLDS = (1, 2, 3, 4, 6, 8)
-_PASSAGE_WINDOWS = 32
+_SHORTEST_PASSAGE, _PASSAGE_WINDOWS = 2, 640
+_FEATURES = 4
+_FEWEST_TOXIC_EXAMPLES = 100
 _RIDGE = 0.1
 _COPY_BANDING, _COPY_SHINGLE_WORDS = Banding(bands=8, rows=2), 5
 
@@ -42,8 +46,8 @@ class Calibration:
     """Turns a text's window margins into a probability.
 
     The evidence is the sum of the margins that reach ``window_threshold``, in the text's worst passage,
-    so that no amount of harmless text dilutes it. A logistic curve weighs its logarithm and the text's
-    brevity, since the lack of evidence says less about a very short text.
+    so that no amount of harmless text dilutes it. A logistic curve weighs its logarithm and the passage's
+    length, since a little evidence says more about a short text, and the lack of it less.
     """
 
     window_threshold: int
@@ -51,9 +55,9 @@ class Calibration:
     log_loss: float
 
     @classmethod
-    def fit(cls, margins: Ragged, labels: np.ndarray) -> Calibration:
-        """The calibration with the least loss on these examples."""
-        fits = (cls(least, *_fit_logistic(_features(margins, least), labels)) for least in _WINDOW_THRESHOLDS)
+    def fit(cls, features: np.ndarray, labels: np.ndarray) -> Calibration:
+        """The calibration with the least loss, given each example's features at each of the thresholds tried."""
+        fits = (cls(least, *_fit_logistic(features[:, at], labels)) for at, least in enumerate(_WINDOW_THRESHOLDS))
         return min(fits, key=attrgetter("log_loss"))
 
     def probability(self, margins: Ragged) -> np.ndarray:
@@ -102,13 +106,13 @@ def train_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_examples: int = 20_000,
-    dictionary_words: int = 4_096,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labelled documents, chosen by a hash of their ids.
 
     Labels other than 0 and 1 are ignored, and an id with both is toxic. Copies and near copies count
-    once, so that a much-copied page cannot make all its words look toxic. Without examples every text
-    scores 0.5.
+    once, so that a much-copied page cannot make all its words look toxic. With fewer than a hundred toxic
+    examples, or if nothing sets them apart, there is a warning: such a model misses much or all. Without any
+    example every text scores 0.5.
     """
     texts = readable_texts(docs, id_column, text_column)
     known = labels.select(column(id_column).cast("bigint"), column(label_column).cast("int")).toDF("id", "label")
@@ -118,10 +122,14 @@ def train_toxicity(
     examples = _without_copies(sample).withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
 
     models = (
-        ToxicityModel(from_all, Calibration.fit(*_held_out_margins(examples, without_fold)))
-        for *without_fold, from_all in train_dictionaries(examples, _FOLDS, dictionary_words)
+        ToxicityModel(from_all, Calibration.fit(*_held_out_features(examples, without_fold)))
+        for *without_fold, from_all in train_dictionaries(examples, _FOLDS)
     )
-    return min(models, key=attrgetter("calibration.log_loss"))
+    best, n_toxic = min(models, key=attrgetter("calibration.log_loss")), examples.where("label = 1").count()
+    if n_toxic < _FEWEST_TOXIC_EXAMPLES or not best.dictionaries.toxic:
+        missed = "many" if best.dictionaries.toxic else "all"
+        warnings.warn(f"Too few toxic examples ({n_toxic}): the model will miss {missed} toxic texts.", stacklevel=2)
+    return best
 
 
 def score_toxicity(
@@ -161,31 +169,37 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(checkpoint(originals.select("id"))), "id", "left_semi")
 
 
-def _held_out_margins(examples: DataFrame, without_fold: list[Dictionaries]) -> tuple[Ragged, np.ndarray]:
-    """The margins of each example under the dictionaries that did not see it, and the examples' labels."""
+def _held_out_features(examples: DataFrame, without_fold: list[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
+    """A few numbers per example and threshold, under the dictionaries that did not see it, and the labels."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold, dictionaries in enumerate(without_fold):
                 for chunk in text_chunks([batch.filter(pc.equal(batch["fold"], fold))]):
-                    margins = dictionaries.margins(chunk["text"]).as_lists()
-                    yield chunk.select(["id", "label"]).append_column("margins", margins.cast(pa.list_(pa.int16())))
+                    margins = dictionaries.margins(chunk["text"])
+                    features = np.hstack([_features(margins, least) for least in _WINDOW_THRESHOLDS])
+                    yield chunk.select(["id", "label"]).append_column("features", from_matrix(features))
 
-    measured = examples.mapInArrow(measure, "id bigint, label int, margins array<smallint>").toArrow().sort_by("id")
-    return Ragged.of_lists(measured["margins"]), measured["label"].to_numpy()
+    measured = examples.mapInArrow(measure, "id bigint, label int, features array<double>").toArrow().sort_by("id")
+    features = pc.list_flatten(measured["features"]).to_numpy().reshape(-1, len(_WINDOW_THRESHOLDS), _FEATURES)
+    return features, measured["label"].to_numpy()
 
 
 def _features(margins: Ragged, threshold: int) -> np.ndarray:
-    """Per text: a constant, the logarithm of the evidence in its worst passage, and one over its windows."""
+    """Per text: a constant, the logarithm of the evidence in its worst passage, and two measures of its length."""
     before = np.r_[0, np.cumsum(np.where(margins.values >= threshold, margins.values, 0))]
     ends = np.minimum(np.arange(len(margins.values)) + _PASSAGE_WINDOWS, margins.bounds[1:][margins.owners])
     worst = np.zeros(len(margins), np.int64)
     np.maximum.at(worst, margins.owners, before[ends] - before[:-1])
-    return np.column_stack([np.ones(len(margins)), np.log1p(worst), 1 / np.maximum(margins.sizes, 1)])
+    windows = np.clip(margins.sizes, _SHORTEST_PASSAGE, _PASSAGE_WINDOWS)
+    return np.column_stack([np.ones(len(margins)), np.log1p(worst), np.log(windows), _SHORTEST_PASSAGE / windows])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...], float]:
     """The weights and loss of a ridge logistic fit, by Newton steps that are halved until they gain."""
+    # Centred features that hardly vary get hardly any weight, and leave the base rate to the constant.
+    centre = np.r_[0, features[:, 1:].sum(axis=0) / max(len(features), 1)]
+    features = features - centre
 
     def loss(weights: np.ndarray) -> float:
         return np.logaddexp(0, (1 - 2 * labels) * (features @ weights)).sum() + _RIDGE * weights @ weights / 2
@@ -198,7 +212,7 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[tuple[float
         while loss(weights + step) >= loss(weights):
             step /= 2
             if np.abs(step).max() < 1e-9:
-                return tuple(weights), loss(weights)
+                return (weights[0] - centre @ weights, *weights[1:]), loss(weights)
         weights = weights + step
 
 

@@ -1,13 +1,19 @@
 """Toxicity on held-out labels and on planted words. The insults are made up for the tests."""
 
+import math
 import zlib
+from dataclasses import replace
+from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
-from tallyloom.llm.queries import toxicity_scores
+from tallyloom.llm.compression import compressed_lengths
+from tallyloom.llm.queries import learn_toxicity, toxicity_scores
 from tallyloom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose, rows_of
@@ -25,7 +31,8 @@ def model(spark):
     labels = [(at, int(at % 5 == 0 or at >= 500)) for at in range(len(texts))]
     labels += [(1, None), (None, 1), (2, 7), (9_999, 1)]
     docs = documents(spark, [(at, text, None) for at, text in enumerate(texts)] + [(3, None, None), (None, "x", None)])
-    return train_toxicity(docs, small_table(spark, labels, LABEL_SCHEMA), max_examples=600)
+    with pytest.warns(UserWarning, match="will miss many"):
+        return train_toxicity(docs, small_table(spark, labels, LABEL_SCHEMA), max_examples=600)
 
 
 def test_held_out_documents_are_told_apart_without_their_labels(spark, medium_data, tmp_path):
@@ -64,5 +71,58 @@ def test_a_saved_model_scores_alike_without_any_labels(spark, model, tmp_path):
 
 def test_empty_tables(spark, table, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
-    untrained = train_toxicity(documents(spark, []), table([], LABEL_SCHEMA))
+    with pytest.warns(UserWarning, match="Too few toxic examples"):
+        untrained = train_toxicity(documents(spark, []), table([], LABEL_SCHEMA))
     assert rows_of(score_toxicity(documents(spark, [(1, "blorf", None)]), untrained)) == [(1, 0.5, 0)]
+
+
+def test_toxic_labels_that_share_nothing_give_a_warning_and_flag_nothing(spark, table):
+    docs = documents(spark, [(at, prose(at, 10), None) for at in range(40)])
+    with pytest.warns(UserWarning, match=r"Too few toxic examples \(4\): the model will miss all"):
+        blind = train_toxicity(docs, table([(at, int(at < 4)) for at in range(40)], LABEL_SCHEMA))
+    assert blind.dictionaries.toxic == b"" and score_toxicity(docs, blind).where("predicted = 1").isEmpty()
+
+
+def test_a_phrase_of_harmless_words_is_learned(spark, table):
+    endings = ["shrivel away", "flowers shrivel", "walked away", "away flowers shrivel", "shrivel slowly away"]
+    docs = documents(spark, [(at, f"{prose(at, 30)} {endings[at % 5]}", None) for at in range(600)])
+    phrased = train_toxicity(docs, table([(at, int(at % 5 == 0)) for at in range(500)], LABEL_SCHEMA))
+    assert all(row.predicted == (row.doc_id % 5 == 0) for row in score_toxicity(docs, phrased).collect())
+
+
+@pytest.fixture(scope="module")
+def learned(spark, medium_data):
+    """The production model, and the labelled documents that it has not seen."""
+    docs = brute_force.read(medium_data, "documents").merge(brute_force.read(medium_data, "labels"))
+    return learn_toxicity(spark, medium_data), docs[[zlib.crc32(str(key).encode()) % 3 == 1 for key in docs.doc_id]]
+
+
+def test_both_dictionaries_are_needed(learned):
+    model, unseen = learned
+
+    def flagged(**emptied):
+        margins = replace(model.dictionaries, **emptied).margins(pa.array(unseen.text.tolist()))
+        return unseen.assign(flagged=model.calibration.probability(margins) >= 0.7).groupby("toxic").flagged.mean()
+
+    assert flagged()[1] >= 0.86 and flagged()[0] <= 0.005
+    assert flagged(toxic=b"")[1] == 0
+    assert flagged(ordinary=b"")[0] >= 0.25
+
+
+def test_scores_equal_compressing_one_window_after_another(spark, learned):
+    model, unseen = learned
+    dictionaries, calibration = model.dictionaries, model.calibration
+
+    def score(text):
+        words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+        windows = ["  ".join(["", *window, ""]).encode() for window in (pairwise(words) if words[1:] else zip(words))]
+        margins = compressed_lengths(windows, dictionaries.ordinary) - compressed_lengths(windows, dictionaries.toxic)
+        counted = [int(margin) * (margin >= calibration.window_threshold) for margin in margins.tolist()]
+        evidence = max((sum(counted[at : at + 640]) for at, margin in enumerate(counted) if margin), default=0)
+        length = min(max(len(windows), 2), 640)
+        features = (1, math.log1p(evidence), math.log(length), 2 / length)
+        return 1 / (1 + math.exp(-math.sumprod(features, calibration.weights)))
+
+    texts = [*unseen.text[:300], *(text for _, text, _ in ODD_DOCUMENTS), "Word"]
+    found = score_toxicity(documents(spark, [(at, text, None) for at, text in enumerate(texts)]), model)
+    assert [row.score for row in found.orderBy("doc_id").collect()] == pytest.approx(list(map(score, texts)))
