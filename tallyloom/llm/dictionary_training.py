@@ -120,7 +120,8 @@ def _windows_within(segment: bytes) -> set[bytes]:
     """The runs of whole words, up to a window long, that lie in a segment."""
     gap = GAP.encode()
     words = segment.split(gap)[1:-1]
-    return {gap.join([b"", *words[at : at + size + 1], b""]) for at in range(len(words)) for size in range(WINDOW_WORDS)}
+    runs = (words[at : at + size] for at in range(len(words)) for size in range(1, WINDOW_WORDS + 1))
+    return {gap + gap.join(run) + gap for run in runs}
 
 
 def _without_extensions(segments: set[bytes]) -> set[bytes]:
