@@ -6,7 +6,6 @@ Documents have ``document_id``, ``collection_id``, ``file_name`` and ``text``; q
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,51 +13,62 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import with_computed
+from tallyloom.frames import spread, with_computed
 from tallyloom.functions.arrays import has_direction
 from tallyloom.functions.numeric import share
 from tallyloom.functions.text import keyword_tokens, or_empty, present, strip, terms, words
 from tallyloom.operators.joins import GROUP_ROWS, lookup_join, salted_join
 from tallyloom.operators.neighbours import knn_join
 from tallyloom.operators.ranking import list_in_order
-from tallyloom.operators.term_search import top_documents
+from tallyloom.operators.term_search import DOCUMENT, TERM, TermIndex, number_documents
 from tallyloom.session import run_together
-from tallyloom.sources.sinks import write_table
-from tallyloom.storage import checkpoint, exists, read_text, write_text
+from tallyloom.sources.index_tables import IndexTable, load_index, save_index
+from tallyloom.storage import checkpoint
 
 NO_MATCH = "None found"
 PASSAGE = ["document_id", "chunk_no"]
-_INDEX_TABLES = ("passages", "collections", "vocabulary", "vectors")
-_INDEX_SETTINGS = "index.json"
 CONTEXT_PROMPT = (
     "Answer the question using only the sources between the lines. "
     "If they do not hold the answer, say so.\n-----\n%s\n-----\nQuestion: %s\nAnswer:"
 )
 
 
-def keyword_retrieve(questions: DataFrame, documents: DataFrame) -> DataFrame:
-    """For every question, the document that shares the most keywords with it, and that ``score``.
+@dataclass(frozen=True)
+class KeywordIndex:
+    """A stored index of the documents' keywords."""
 
-    Ties go to the greatest file name, then document id. A question without any shared keyword
-    gets the file name :data:`NO_MATCH` and a score of 0.
-    """
+    keywords: TermIndex
 
-    def keyword_sets(rows: DataFrame, row_id: Column) -> DataFrame:
-        tokens = with_computed(rows, id=row_id, terms=F.sort_array(keyword_tokens("text")))
-        return tokens.withColumn("weights", F.array_repeat(F.lit(1.0), F.array_size("terms")))
+    @classmethod
+    def build(cls, documents: DataFrame, folder: str) -> KeywordIndex:
+        """Store the index below ``folder``."""
+        names = ["file_name", "document_id"]
+        tokenised = documents.select("collection_id", *names, keyword_tokens("text").alias("tokens"))
+        numbered = number_documents(tokenised, names, greatest_wins=True)
+        entries = numbered.select(*DOCUMENT, F.explode("tokens").alias("term"), F.lit(1.0).alias("weight"))
+        keywords = TermIndex.build(numbered.drop("tokens"), entries, folder)
+        save_index(documents.sparkSession, folder, **vars(keywords))
+        return cls(keywords)
 
-    best = top_documents(
-        keyword_sets(questions, F.col("question_id")),
-        keyword_sets(documents, F.struct("file_name", "document_id")),
-        k=1,
-        greatest_id_wins=True,
-    )
-    return questions.join(best.withColumnRenamed("id", "question_id"), "question_id", "left").select(
-        "question_id",
-        "document.document_id",
-        F.coalesce("document.file_name", F.lit(NO_MATCH)).alias("file_name"),
-        F.coalesce(F.col("score").cast("int"), F.lit(0)).alias("score"),
-    )
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KeywordIndex:
+        """Open an index that :meth:`build` stored."""
+        return cls(TermIndex(**load_index(spark, folder, "keyword index")))
+
+    def best_documents(self, questions: DataFrame) -> DataFrame:
+        """For every question, the document that shares the most keywords with it, and that ``score``.
+
+        Ties go to the greatest file name, then document id. A question without any shared keyword
+        gets the file name :data:`NO_MATCH` and a score of 0.
+        """
+        asked = with_computed(questions, id=F.col("question_id"), terms=keyword_tokens("text"))
+        best = self.keywords.search(asked.withColumn("weights", F.array_repeat(F.lit(1.0), F.array_size("terms"))), 1)
+        return questions.join(best.withColumnRenamed("id", "question_id"), "question_id", "left").select(
+            "question_id",
+            "document_id",
+            F.coalesce("file_name", F.lit(NO_MATCH)).alias("file_name"),
+            F.coalesce(F.col("score").cast("int"), F.lit(0)).alias("score"),
+        )
 
 
 def chunk_documents(documents: DataFrame, size: int = 100, overlap: int = 20) -> DataFrame:
@@ -104,102 +114,109 @@ def term_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return with_computed(ordered, ends=ends).select(*key, counted)
 
 
+def smooth_idf(n_texts: Column | int) -> Column:
+    """The weight of a term that ``df`` of so many texts hold."""
+    return 1 + F.ln((1 + n_texts) / (1 + F.col("df")))
+
+
+def unit_vectors(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Turn rows of ``term``, ``term_count`` and ``idf`` into one row per text, whose weights have length 1.
+
+    Its parallel arrays are ``terms``, ``term_counts`` and ``weights``.
+    """
+    raw = (F.col("term_count") * F.col("idf")).alias("raw")
+    entries = F.sort_array(F.collect_list(F.struct("term", "term_count", raw)))
+    gathered = counts.groupBy(*key).agg(entries.alias("entries"))
+    length = F.expr("sqrt(aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw))")
+    return with_computed(gathered, length=length).selectExpr(
+        *key,
+        "entries.term as terms",
+        "entries.term_count as term_counts",
+        "transform(entries.raw, raw -> raw / length) as weights",
+    )
+
+
+def vector_entries(vectors: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Turn :func:`unit_vectors` into one row per text and ``term``, with its ``term_count`` and ``weight``."""
+    entries = F.inline(F.arrays_zip("terms", "term_counts", "weights"))
+    return vectors.select(*key, entries.alias("term", "term_count", "weight"))
+
+
+def searched_collection(shared_collection: int | None) -> Column:
+    """The collection that a question searches: its own, unless an index has one that all questions share."""
+    return F.coalesce(F.lit(shared_collection).cast("bigint"), "collection_id")
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """A stored TF-IDF index: it matches shared terms, not synonyms.
 
-    ``passages`` holds each passage's text and file name, ``vectors`` its unit-length term weights,
-    ``collections`` their number per collection, and ``vocabulary`` the document frequencies by which
-    later questions are weighed alike. Within its collection a document is known by ``document_key``,
-    which also settles ties. If there is a ``shared_collection``, every question searches that one.
+    ``passages`` holds each passage's text, file name and unit-length term weights, ``collections`` their number
+    per collection, and ``vocabulary`` the document frequencies by which later questions are weighed alike.
+    If there is a ``shared_collection``, every question searches that one.
     """
 
-    passages: DataFrame
-    collections: DataFrame
-    vocabulary: DataFrame
-    vectors: DataFrame
-    document_key: str
+    passages: TermIndex
+    collections: IndexTable
+    vocabulary: IndexTable
     shared_collection: int | None
 
     @classmethod
     def build(
         cls, documents: DataFrame, folder: str, document_key: str = "document_id", shared_collection: int | None = None
     ) -> PassageIndex:
-        """Split and weigh the documents and store the index below ``folder``; its settings are written last."""
+        """Split and weigh the documents and store the index below ``folder``.
+
+        Within its collection a document is known by ``document_key``, which also settles ties.
+        """
         spark, key = documents.sparkSession, [document_key, "chunk_no"]
-        write_text(spark, f"{folder}/{_INDEX_SETTINGS}")
         chunks = chunk_documents(documents).select(*dict.fromkeys([*key, "collection_id", "file_name", "text"]))
-        passages = write_table(chunks, f"{folder}/passages")
-        sizes = passages.groupBy("collection_id").agg(F.count("*").alias("n_passages"))
-        steps = [
-            partial(write_table, sizes, f"{folder}/collections"),
-            partial(checkpoint, term_counts(passages, ["collection_id", *key])),
-        ]
-        collections, counts = run_together(spark, steps)
-        frequencies = counts.groupBy("collection_id", "term").agg(F.count("*").alias("df"))
-        idf = 1 + F.ln((1 + F.col("n_passages")) / (1 + F.col("df")))
-        weighed = lookup_join(frequencies, collections, ["collection_id"], "term").withColumn("idf", idf)
-        vocabulary = write_table(weighed, f"{folder}/vocabulary")
-        holders = vocabulary.withColumn(GROUP_ROWS, F.col("df"))
-        vectors = write_table(_unit_vectors(counts, vocabulary, key, holders), f"{folder}/vectors")
-        settings = {"document_key": document_key, "shared_collection": shared_collection}
-        write_text(spark, f"{folder}/{_INDEX_SETTINGS}", json.dumps(settings))
-        return cls(passages, collections, vocabulary, vectors, **settings)
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Tell whether :meth:`build` has stored a whole index in the folder."""
-        has_parts = all(exists(spark, f"{folder}/{name}") for name in (*_INDEX_TABLES, _INDEX_SETTINGS))
-        return has_parts and bool(read_text(spark, f"{folder}/{_INDEX_SETTINGS}"))
+        numbered = number_documents(checkpoint(chunks), key)
+        sizes = numbered.groupBy("collection_id").agg(F.count("*").alias("n_passages"))
+        counts = checkpoint(term_counts(spread(numbered), DOCUMENT))
+        frequencies = lookup_join(counts.groupBy(TERM).agg(F.count("*").alias("df")), sizes, ["collection_id"], "term")
+        known = checkpoint(frequencies.select(*TERM, "df", smooth_idf(F.col("n_passages")).alias("idf")))
+
+        def index_passages() -> TermIndex:
+            weighed = salted_join(counts, known, TERM, "number", counts=known.withColumn(GROUP_ROWS, F.col("df")))
+            entries = vector_entries(checkpoint(unit_vectors(weighed, DOCUMENT)), DOCUMENT)
+            return TermIndex.build(numbered, entries, folder)
+
+        def store(name: str, rows: DataFrame, by: list[str]) -> IndexTable:
+            return IndexTable.write(rows, folder, name, by, rows.count())
+
+        lookups = [partial(store, "collections", sizes, ["collection_id"]), partial(store, "vocabulary", known, TERM)]
+        index = cls(*run_together(spark, [index_passages, *lookups]), shared_collection)
+        own_parts = {name: part for name, part in vars(index).items() if name != "passages"}
+        save_index(spark, folder, **own_parts, **vars(index.passages))
+        return index
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PassageIndex:
         """Open an index that :meth:`build` stored."""
-        if not cls.is_saved(spark, folder):
-            raise FileNotFoundError(f"The passage index at {folder} is missing or incomplete. Build the index first.")
-        tables = (spark.read.parquet(f"{folder}/{name}") for name in _INDEX_TABLES)
-        return cls(*tables, **json.loads(read_text(spark, f"{folder}/{_INDEX_SETTINGS}")))
+        parts = load_index(spark, folder, "passage index")
+        own_parts = {name: parts.pop(name) for name in ("collections", "vocabulary", "shared_collection")}
+        return cls(TermIndex(**parts), **own_parts)
+
+    def weights(self) -> DataFrame:
+        """One row per passage and ``term``, with its ``term_count``, ``df`` and ``weight``."""
+        known = self.vocabulary.rows
+        holders = known.withColumn(GROUP_ROWS, F.col("df"))
+        return salted_join(self.passages.entries(), known, TERM, "number", counts=holders)
 
     def search(self, questions: DataFrame, k: int) -> DataFrame:
         """Each question's ``k`` passages with the greatest cosine ``score`` above 0, by ``rank``."""
-        passage = ["collection_id", self.document_key, "chunk_no"]
-        counts = term_counts(questions.withColumn("collection_id", self._searched()), ["collection_id", "question_id"])
-        asked = _unit_vectors(counts, self.vocabulary, ["question_id"]).withColumnRenamed("question_id", "id")
-        best = top_documents(asked, self.vectors.withColumn("id", F.struct(*passage)), k)
-        hits = best.select(F.col("id").alias("question_id"), "rank", "document.*", "score")
-        return hits.join(self.passages, passage).drop("collection_id")
+        key = ["id", "collection_id"]
+        asked = questions.select("question_id", searched_collection(self.shared_collection), "text").toDF(*key, "text")
+        weighed = self.vocabulary.attach_to(checkpoint(term_counts(asked, key)), "id")
+        return self.passages.search(unit_vectors(weighed, key), k).withColumnRenamed("id", "question_id")
 
     def with_coverage(self, questions: DataFrame) -> DataFrame:
         """Add ``has_passages``: whether the index holds anything that the question may search."""
-        known = self.collections.select(F.col("collection_id").alias("_searched"), F.lit(True).alias("has_passages"))
-        asked = questions.withColumn("_searched", self._searched())
-        joined = lookup_join(asked, known, ["_searched"], "question_id", "left")
-        return joined.fillna({"has_passages": False}).drop("_searched")
-
-    def _searched(self) -> Column:
-        return F.coalesce(F.lit(self.shared_collection).cast("bigint"), "collection_id")
-
-
-def _unit_vectors(
-    counts: DataFrame, vocabulary: DataFrame, key: Sequence[str], holders: DataFrame | None = None
-) -> DataFrame:
-    """One row per text with the parallel arrays ``terms``, ``term_counts``, ``dfs``, ``weights``."""
-    raw = (F.col("term_count") * F.col("idf")).alias("raw")
-    entries = F.sort_array(F.collect_list(F.struct("term", "term_count", "df", raw)))
-    gathered = (
-        salted_join(counts, vocabulary, ["collection_id", "term"], F.struct(*key), counts=holders)
-        .groupBy("collection_id", *key)
-        .agg(entries.alias("entries"))
-    )
-    length = F.expr("sqrt(aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw))")
-    return with_computed(gathered, length=length).selectExpr(
-        "collection_id",
-        *key,
-        "entries.term as terms",
-        "entries.term_count as term_counts",
-        "entries.df as dfs",
-        "transform(entries.raw, raw -> raw / length) as weights",
-    )
+        own = {"_own": F.col("collection_id"), "collection_id": searched_collection(self.shared_collection)}
+        joined = self.collections.attach_to(questions.withColumns(own), "question_id", "left")
+        restored = joined.withColumn("collection_id", F.col("_own"))
+        return restored.select(*questions.columns, F.col("n_passages").isNotNull().alias("has_passages"))
 
 
 def embedding_vectors(rows: DataFrame, key: str, dimensions: int) -> DataFrame:

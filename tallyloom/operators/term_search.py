@@ -1,165 +1,190 @@
-"""Exact top-k search over sparse term vectors, such as keyword sets or TF-IDF weights.
-
-Joining questions to postings would emit a row for every question and document that share a common
-word. Instead, each collection is cut into shards. A shard scores its visitors through an inverted
-index inside one task and returns only their best documents. In a collection with several shards, a
-question first visits the most promising one, which gives it a score to beat. Its commonest terms cannot
-reach that score together, so only shards that hold one of its rarer terms remain (MaxScore: Turtle and
-Flood, 1995). Each shard's greatest weight per term rules out most of those. Shards are runs of
-documents in the order that settles ties, so one that could merely tie and would lose is skipped too.
-
-Both tables have a ``collection_id``, an ``id``, and the parallel arrays ``terms`` (distinct) and
-``weights`` (positive). A score is the dot product. A document's ``id`` is a struct that settles ties.
+"""Exact top-k search in a stored inverted index of sparse term vectors, such as keyword sets or TF-IDF weights.
+
+The documents of a collection are numbered in the order that settles ties, and cut into *blocks*. A term has one
+posting list per block. All lists of a collection and term lie in one partition, so a question opens only its own
+terms' partitions, and nothing else of the index is read, shuffled or stored again.
+
+Above the lists stands a tree of block maxima: each node knows a term's greatest weight below each of its children,
+which bounds the score of any document there (after Ding and Suel, 2011). A question first scores
+block 0 and the block that a greedy descent leads to, which gives it a document to beat. A second descent then
+enters only the subtrees that could beat that one, or tie with it and win. Within a block, one task scores all
+visiting questions from the lists that they need and returns only their best, so no table of pairs arises.
+
+Questions have an ``id``, a ``collection_id`` and the parallel arrays ``terms`` (distinct) and ``weights``
+(positive). A score is the dot product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.frames import broadcast_if_small
 from tallyloom.functions.numeric import TIE_DECIMALS, tie_key
-from tallyloom.operators.joins import lookup_join, salted_join
 from tallyloom.operators.ranking import first_per_group, top_per_group
-from tallyloom.operators.running import with_position
-from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, meet_in_tiles, query_chunks
-from tallyloom.session import setting
+from tallyloom.operators.running import Running, with_running
+from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, query_chunks
+from tallyloom.session import run_together, setting, shuffle_partitions
+from tallyloom.sources.index_tables import IndexTable
 from tallyloom.storage import checkpoint
 
-_VECTOR = ["collection_id", "id", "terms", "weights"]
+DOCUMENT = ["collection_id", "number"]
+TERM = ["collection_id", "term"]
+
+_QUESTION = ["id", "collection_id", "terms", "weights"]
+_TASK = ["collection_id", "block", "batch"]
+_HITS = "collection_id bigint, number bigint, score double, cost double"
+_FAN_OUT = 32
 _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
-_TERM = ["collection_id", "term"]
-# A question's first shard is chosen among this many for each of its terms.
-_LEADING_SHARDS = 16
 _SUM_ERROR = 1e-12
 
 
-def top_documents(questions: DataFrame, documents: DataFrame, k: int, greatest_id_wins: bool = False) -> DataFrame:
-    """Each question's ``k`` best documents with a score above 0.
-
-    Returns the question's ``id``, ``rank``, the ``document`` id and ``score``. Scores that agree to
-    nine decimals go to the smaller document id, or with ``greatest_id_wins`` to the greater.
-    """
-    nullable_id = F.col("id").cast(documents.schema["id"].dataType.toNullable())
-    shards = _Shards.of(documents.withColumn("id", nullable_id).select(_VECTOR), k, greatest_id_wins)
-    questions = checkpoint(questions.select(_VECTOR))
-    if shards.any_divided:
-        return _routed_search(questions, shards).drop("cost")
-    return shards.best(shards.scan(questions.selectExpr("*", "0L as shard", "0D as floor"))).drop("cost")
+def number_documents(documents: DataFrame, ties: Sequence[str], greatest_wins: bool = False) -> DataFrame:
+    """Give each document its ``number`` in its collection, from 0 for the one that wins all ``ties``, and store it."""
+    place = Running("sum", F.lit(1), "after" if greatest_wins else "through")
+    numbered = with_running(documents, ["collection_id"], ties, number=place)
+    return checkpoint(numbered if greatest_wins else numbered.withColumn("number", F.col("number") - 1))
 
 
 @dataclass(frozen=True)
-class _Shards:
-    """Documents with their ``shard``: 0 in a collection that fits one, else from 1 with the winners of ties first."""
+class TermIndex:
+    """The ``documents``, their ``postings``, and ``height`` levels of ``maxima`` above blocks of ``block_size``.
+
+    Block 0 is always visited, so it has no maxima; neither has an index whose collections all fit one block.
+    """
 
-    documents: DataFrame
-    any_divided: bool
-    k: int
-    greatest_id_wins: bool
+    documents: IndexTable
+    postings: IndexTable
+    maxima: IndexTable | None
+    block_size: int
+    height: int
 
     @classmethod
-    def of(cls, documents: DataFrame, k: int, greatest_id_wins: bool) -> _Shards:
-        # Of many equal documents, only the k that win ties can ever be returned.
-        copies = [F.xxhash64("terms"), "collection_id", "terms", "weights"]
-        winners_first = F.desc("id") if greatest_id_wins else F.asc("id")
-        distinct = checkpoint(top_per_group(documents, copies, [winners_first], k).drop("rank"))
-
-        shard_rows = setting(documents.sparkSession, "shardRows")
-        divided = distinct.groupBy("collection_id").count().where(F.col("count") > shard_rows)
-        if divided.isEmpty():
-            return cls(distinct.withColumn("shard", F.lit(0).cast("bigint")), False, k, greatest_id_wins)
-        sized = lookup_join(distinct, divided, ["collection_id"], "id", "left")
-        numbered = with_position(sized.where(F.col("count").isNotNull()), ["id"], ["collection_id"])
-        place = F.col("count") + 1 - F.col("position") if greatest_id_wins else F.col("position")
-        sharded = numbered.select(*_VECTOR, F.ceil(place / shard_rows).alias("shard"))
-        whole = sized.where(F.col("count").isNull()).select(*_VECTOR, F.lit(0))
-        return cls(checkpoint(sharded.union(whole)), True, k, greatest_id_wins)
-
-    def scan(self, visits: DataFrame) -> DataFrame:
-        """Each visiting question's best documents in its ``shard`` that reach its ``floor``."""
-        question_type, document_type = (dict(rows.dtypes)["id"] for rows in (visits, self.documents))
-        schema = f"id {question_type}, document {document_type}, score double, cost double"
-        kernel = partial(_best_in_shard, k=self.k, greatest_id_wins=self.greatest_id_wins)
-        return meet_in_tiles(self.documents, visits, ["collection_id", "shard"], kernel, schema)
-
-    def best(self, hits: DataFrame) -> DataFrame:
-        """Merge the hits of several shards."""
-        winners_first = F.desc("document") if self.greatest_id_wins else F.asc("document")
-        return top_per_group(hits, ["id"], ["cost", winners_first], self.k)
-
-
-def _routed_search(questions: DataFrame, shards: _Shards) -> DataFrame:
-    """Visit each question's most promising shard, then those that could still improve on it."""
-    entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
-    postings = shards.documents.where("shard > 0").select("collection_id", "shard", entries)
-    peaks = checkpoint(postings.groupBy(*_TERM, "shard").agg(F.max("weight").alias("peak")))
-    asked = questions.select("collection_id", "id", entries)
-    asked = checkpoint(salted_join(asked, _term_summaries(peaks), _TERM, "id"))
-
-    promise = asked.select("id", "weight", F.inline("leaders")).groupBy("id", "shard").agg(_bound().alias("bound"))
-    openings = checkpoint(first_per_group(promise, ["id"], [F.desc("bound"), "shard"]).select("id", "shard"))
-    first_visits = questions.join(openings, "id", "left").fillna({"shard": 0}).withColumn("floor", F.lit(0.0))
-    found = checkpoint(shards.best(shards.scan(first_visits)))
-
-    floors = found.where(F.col("rank") == shards.k).select("id", F.col("score").alias("floor"))
-    progress = openings.withColumnRenamed("shard", "visited").join(floors, "id", "left").fillna({"floor": 0.0})
-    promising = checkpoint(_promising_shards(asked.drop("leaders").join(progress, "id"), peaks))
-    return shards.best(found.drop("rank").unionByName(shards.scan(questions.join(promising, "id"))))
-
-
-def _bound() -> Column:
-    return F.sum(F.col("weight") * F.col("peak"))
-
-
-def _term_summaries(peaks: DataFrame) -> DataFrame:
-    """For each term: how many shards hold it, its greatest ``peak``, and the ``leaders`` in which it weighs most."""
-    leading = top_per_group(peaks, _TERM, [F.desc("peak"), "shard"], _LEADING_SHARDS).groupBy(_TERM)
-    leaders = leading.agg(F.max("peak").alias("peak"), F.collect_list(F.struct("shard", "peak")).alias("leaders"))
-    return peaks.groupBy(_TERM).agg(F.count("*").alias("n_shards")).join(leaders, _TERM)
-
-
-def _promising_shards(asked: DataFrame, peaks: DataFrame) -> DataFrame:
-    """The shards, other than the one ``visited``, in which a document could still displace a question's last."""
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("n_shards"), "term")
-    reach, floor = F.col("reach"), F.col("floor")
-    is_needed = reach >= floor - _TIE_WIDTH
-    skipped = F.coalesce(F.max(F.when(~is_needed, reach)).over(Window.partitionBy("id")), F.lit(0.0))
-    terms = asked.withColumn("reach", _bound().over(commonest_first)).withColumn("skipped", skipped)
-    needed = checkpoint(terms.where(is_needed).select(*_TERM, "id", "weight", "visited", "floor", "skipped"))
-
-    elsewhere = salted_join(needed, peaks, _TERM, "id").where("shard != visited")
-    bounds = elsewhere.groupBy("id", "shard", "visited", "floor")
-    bounds = bounds.agg(tie_key(_bound() + F.max("skipped") + _SUM_ERROR).alias("bound"))
-    wins_a_tie = (F.col("bound") == tie_key(floor)) & ((F.col("shard") < F.col("visited")) | (floor == 0))
-    return bounds.where((F.col("bound") > tie_key(floor)) | wins_a_tie).select("id", "shard", "floor")
-
-
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The row, term and weight of every entry of a table of sparse vectors."""
-    terms, weights = (vectors[name].combine_chunks() for name in ("terms", "weights"))
-    return pc.list_parent_indices(terms).to_numpy(), terms.flatten(), weights.flatten().to_numpy()
-
-
-def _score_matrices(documents: pa.Table, questions: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """Runs of questions, each with its scores against all documents, summed from posting lists."""
-    asker, asked_terms, asked_weights = _entries(questions)
-    holder, held_terms, held_weights = _entries(documents)
-
-    # Sorting the documents' entries by term gives every asked term one stretch of postings.
-    vocabulary = asked_terms.dictionary_encode()
-    held_codes = pc.index_in(held_terms, vocabulary.dictionary).fill_null(-1).to_numpy()
-    by_term = np.argsort(held_codes, kind="stable")
-    holder, held_weights, held_codes = holder[by_term], held_weights[by_term], held_codes[by_term]
-    starts = np.searchsorted(held_codes, vocabulary.indices, side="left")
-    lengths = np.searchsorted(held_codes, vocabulary.indices, side="right") - starts
-
-    width = documents.num_rows
+    def build(cls, documents: DataFrame, entries: DataFrame, folder: str) -> TermIndex:
+        """Write the tables for documents from :func:`number_documents`.
+
+        ``entries`` is a stored table with a document's ``collection_id`` and ``number``, a ``term`` and its
+        ``weight``. Any other columns are kept in the posting lists.
+        """
+        spark = documents.sparkSession
+        block_size, n_entries = setting(spark, "shardRows"), entries.count()
+        entry = F.struct(*(name for name in entries.columns if name not in TERM))
+        lists = entries.groupBy(*TERM, F.expr(f"number div {block_size} as block")).agg(
+            F.max("weight").alias("peak"), F.collect_list(entry).alias("entries")
+        )
+        steps = [
+            partial(IndexTable.write, documents, folder, "documents", DOCUMENT, n_entries),
+            partial(IndexTable.write, lists, folder, "postings", TERM, n_entries, within=["block"]),
+            lambda: documents.agg(F.max("number")).first()[0] or 0,
+        ]
+        stored_documents, postings, last_number = run_together(spark, steps)
+
+        height = 0
+        while last_number >= block_size * _FAN_OUT**height:
+            height += 1
+        maxima = None
+        if height:
+            tree = _maxima_tree(postings.rows.where("block > 0"), height)
+            maxima = IndexTable.write(tree, folder, "maxima", TERM, n_entries // _FAN_OUT, within=["level", "node"])
+        return cls(stored_documents, postings, maxima, block_size, height)
+
+    def entries(self) -> DataFrame:
+        """The entries that the index was built from, each with the columns of its document."""
+        return self.postings.rows.select(*TERM, F.inline("entries")).join(self.documents.rows, DOCUMENT)
+
+    def search(self, questions: DataFrame, k: int) -> DataFrame:
+        """Each question's ``id`` with the ``rank``, ``score`` and columns of its ``k`` best documents above 0.
+
+        Scores that agree to nine decimals go to the smaller ``number``.
+        """
+        questions = checkpoint(questions.select(_QUESTION))
+        at_root = questions.withColumns({"node": F.lit(0).cast("bigint"), "floor": F.lit(0.0)})
+        if not self.height:
+            return self._with_documents(self._best(self._scan(at_root, k), k))
+
+        first_visits = checkpoint(at_root.unionByName(self._descend(at_root, greedy=True)))
+        found = self._best(self._scan(first_visits, k), k)
+        last = found.where(F.col("rank") == k).selectExpr("id", "score as floor", "number as floor_number")
+        promising = self._descend(at_root.drop("floor").join(last, "id", "left").fillna({"floor": 0.0}))
+        later_visits = checkpoint(promising.join(first_visits.select("id", "node"), ["id", "node"], "left_anti"))
+        return self._with_documents(self._best(found.drop("rank").unionByName(self._scan(later_visits, k)), k))
+
+    def _descend(self, at_root: DataFrame, greedy: bool = False) -> DataFrame:
+        """Move the questions' ``node`` down to the one most promising block, or to all that can beat their floor."""
+        questions = checkpoint(at_root.drop("node"))
+        reached = at_root.select("id", "node")
+        weighed_terms = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
+        bound, floor = F.col("bound"), tie_key("floor")
+        for level in reversed(range(self.height)):
+            asked = reached.join(questions, "id").select("id", "collection_id", "node", weighed_terms)
+            met = self.maxima.attach_to(checkpoint(asked.withColumn("level", F.lit(level))), "id")
+            children = met.select("id", "weight", F.inline("children")).groupBy("id", F.col("child").alias("node"))
+            bounds = children.agg(tie_key(F.sum(F.col("weight") * F.col("peak")) + _SUM_ERROR).alias("bound"))
+            if greedy:
+                kept = first_per_group(bounds, ["id"], [bound.desc(), "node"])
+            else:
+                starts_later = F.col("node") * (self.block_size * _FAN_OUT**level) > F.col("floor_number")
+                wins_a_tie = (bound == floor) & ~F.coalesce(starts_later, F.lit(False))
+                kept = bounds.join(questions, "id").where((bound > floor) | wins_a_tie)
+            reached = kept.select("id", "node")
+        return reached.join(questions, "id")
+
+    def _scan(self, visits: DataFrame, k: int) -> DataFrame:
+        """Each question's best documents that reach its ``floor``, in the block that its ``node`` names.
+
+        The visitors of a crowded block are dealt into batches, each of which gets the lists of its own terms.
+        """
+        spark, block = visits.sparkSession, _TASK[:2]
+        visits = visits.select(*_QUESTION, "floor", F.col("node").alias("block"))
+        loads = visits.groupBy(block).agg(F.ceil(F.count("*") / setting(spark, "tileRows")).alias("batches"))
+        batch = F.pmod(F.xxhash64("id"), F.coalesce("batches", F.lit(1)))
+        dealt = visits.join(broadcast_if_small(loads.where("batches > 1")), block, "left").withColumn("batch", batch)
+        needed = checkpoint(dealt.select(*_TASK, F.explode("terms").alias("term")).distinct())
+        lists = self.postings.attach_to(needed, "batch").select(*_TASK, "term", "entries.number", "entries.weight")
+
+        # Renaming tells the two sides apart. Their tasks are small in bytes but heavy in arithmetic.
+        sides = (side.toDF(*side.columns).repartition(shuffle_partitions(spark), *_TASK) for side in (lists, dealt))
+        held, visiting = (side.groupBy(_TASK) for side in sides)
+
+        def score(lists: pa.Table, questions: pa.Table) -> pa.Table:
+            return _best_in_block(lists, questions, k) if lists.num_rows else pa.table({})
+
+        return held.cogroup(visiting).applyInArrow(score, f"id {dict(visits.dtypes)['id']}, {_HITS}")
+
+    @staticmethod
+    def _best(hits: DataFrame, k: int) -> DataFrame:
+        return checkpoint(top_per_group(hits, ["id"], ["cost", "number"], k))
+
+    def _with_documents(self, best: DataFrame) -> DataFrame:
+        return self.documents.attach_to(best, "id").drop("cost", *DOCUMENT)
+
+
+def _maxima_tree(postings: DataFrame, height: int) -> DataFrame:
+    """Per term, ``level`` and ``node``, the term's ``peak`` in each ``child``. The children of level 0 are blocks."""
+    above = F.array(*(F.expr(f"block div {_FAN_OUT**level}") for level in range(height)))
+    peaks = postings.select(*TERM, "peak", F.posexplode(above).alias("level", "child"))
+    children = peaks.groupBy(*TERM, "level", "child").agg(F.max("peak").alias("peak"))
+    nodes = children.groupBy(*TERM, "level", F.expr(f"child div {_FAN_OUT} as node"))
+    return nodes.agg(F.collect_list(F.struct("child", "peak")).alias("children"))
+
+
+def _score_matrices(lists: pa.Table, holder: np.ndarray, questions: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of questions, each with its scores against all the holders of any list."""
+    terms, held_weights = questions["terms"].combine_chunks(), pc.list_flatten(lists["weight"]).to_numpy()
+    asker, asked_weights = pc.list_parent_indices(terms).to_numpy(), pc.list_flatten(questions["weights"]).to_numpy()
+    # A term without a list in this block gets the empty one at the end.
+    sizes = np.append(pc.list_value_length(lists["number"]), 0)
+    own_list = pc.index_in(terms.flatten(), lists["term"].combine_chunks()).fill_null(-1).to_numpy()
+    starts, lengths = (sizes.cumsum() - sizes)[own_list], sizes[own_list]
+
+    width = holder.max() + 1
     for run in query_chunks(questions.num_rows, width + np.bincount(asker, lengths, questions.num_rows)):
         asked = np.arange(*np.searchsorted(asker, [run.start, run.stop]))
         entry = np.repeat(asked, lengths[asked])
@@ -170,21 +195,20 @@ def _score_matrices(documents: pa.Table, questions: pa.Table) -> Iterator[tuple[
         yield run, totals.astype(float, copy=False).reshape(-1, width)
 
 
-def _best_in_shard(documents: pa.Table, questions: pa.Table, k: int, greatest_id_wins: bool) -> pa.Table:
-    ids, direction = documents["id"].combine_chunks(), "descending" if greatest_id_wins else "ascending"
-    tie_order = np.argsort(pc.sort_indices(ids, [(field.name, direction) for field in ids.type]))
+def _best_in_block(lists: pa.Table, questions: pa.Table, k: int) -> pa.Table:
+    numbers, holder = np.unique(pc.list_flatten(lists["number"]).to_numpy(), return_inverse=True)
     floors = questions["floor"].to_numpy()
 
     hits = []
-    for run, scores in _score_matrices(documents, questions):
+    for run, scores in _score_matrices(lists, holder, questions):
         costs = -scores
         ceilings = np.minimum(kth_cost_bound(costs, k), -floors[run]) + _TIE_WIDTH
         question, document = entries_within(costs, np.minimum(ceilings, -np.finfo(float).tiny))
         score = scores[question, document]
         cost = -np.round(score, TIE_DECIMALS)
-        best = best_per_query(question, cost, tie_order[document], k)
-        hits.append((question[best] + run.start, document[best], score[best], cost[best]))
+        best = best_per_query(question, cost, document, k)
+        hits.append((question[best] + run.start, numbers[document[best]], score[best], cost[best]))
 
-    question, document, score, cost = map(np.concatenate, zip(*hits))
-    matched = {"id": questions["id"].take(question), "document": ids.take(document)}
-    return pa.table(matched | {"score": score, "cost": cost})
+    question, number, score, cost = map(np.concatenate, zip(*hits))
+    askers = {name: questions[name].take(question) for name in ("id", "collection_id")}
+    return pa.table(askers | {"number": number, "score": score, "cost": cost})

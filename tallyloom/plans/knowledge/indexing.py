@@ -97,7 +97,5 @@ def document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_vector_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the passage index, and list its weight for every passage and term."""
     folder = f"{output_folder(spark, output_dir, 'chunk_vector_index')}/passage_index"
-    index = PassageIndex.build(spread(documents(spark, data_dir)), folder)
-    entries = F.inline(F.arrays_zip("terms", "term_counts", "dfs", "weights"))
-    weights = index.vectors.select("*", entries.alias("term", "term_count", "df", "weight"))
+    weights = PassageIndex.build(spread(documents(spark, data_dir)), folder).weights()
     return weights.select(*PASSAGE, "term", "collection_id", "term_count", "df", "weight")

@@ -10,6 +10,7 @@ from tallyloom.operators.retrieval import PassageIndex
 from tallyloom.plans.knowledge.citing import index_files
 from tallyloom.plans.knowledge.indexing import existing_files
 from tallyloom.plans.knowledge.search import cite_passages
+from tallyloom.sources.index_tables import is_saved_index
 from tallyloom.sources.tables import stream_table
 from tallyloom.storage import checkpoint, exists, output_folder
 from tallyloom.streaming.batches import append_batch, drain
@@ -43,6 +44,6 @@ def stream_question_sources(
     folder = output_folder(spark, output_dir, "stream_question_sources")
     if index_dir is None:
         index_dir = f"{folder}/passage_index"
-        if not PassageIndex.is_saved(spark, index_dir):
+        if not is_saved_index(spark, index_dir):
             index_files(existing_files(spark, data_dir), folder)
     return ask_saved_index(spark, data_dir, index_dir, folder)

@@ -67,7 +67,8 @@ def test_a_word_in_every_text_is_spread_when_texts_are_weighed(untuned, tmp_path
     texts = untuned.range(1_000).selectExpr("id as document_id", "1L as collection_id", "'f' as file_name")
     texts = texts.withColumn("text", F.format_string("the a%1$d b%1$d", "document_id"))
     index = retrieval.PassageIndex.build(texts, str(tmp_path))
-    term_vectors.embed_texts(texts, ["document_id"], index.vocabulary.selectExpr("term", "array(idf) as vector"), 1)
+    encoder = index.vocabulary.rows.selectExpr("term", "array(idf) as vector")
+    term_vectors.embed_texts(texts, ["document_id"], encoder, 1)
     assert len(shares) == 3 and max(shares) < 0.2
 
 

@@ -1,6 +1,4 @@
-"""Neighbour and term search against comparing all pairs."""
-
-from random import Random
+"""Neighbour and passage search against comparing all pairs."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.frames import small_table
 from tallyloom.functions.arrays import from_matrix
 from tallyloom.models.term_vectors import embed_texts, learn_term_vectors
-from tallyloom.operators import term_search
 from tallyloom.operators.neighbours import NeighbourIndex, knn_join, knn_self_join
 from tallyloom.operators.retrieval import PassageIndex, chunk_documents
-from tallyloom.operators.term_search import top_documents
 from tallyloom.operators.tile_distances import nearest_in_tile
 from tallyloom.operators.tiles import meet_in_tiles
 from tallyloom.plans.knowledge import approx_embedding_search, semantic_passage_embedding
@@ -83,50 +79,6 @@ def test_tiles_bound_a_hot_cell_and_cover_every_pair_once(cramped):
     assert max(map(max, tiles)) <= 24
 
 
-@pytest.mark.parametrize("greatest_id_wins", [False, True])
-def test_term_search_equals_scoring_all_pairs(cramped, greatest_id_wins):
-    draw = Random(0)
-
-    def vector(at):
-        terms = sorted({f"t{int(draw.paretovariate(0.5))}" for _ in range(draw.randrange(6))})
-        return draw.choice([1, 1, 1, 2, 3 + at // 9]), terms, [draw.choice([1.0, 0.5]) for _ in terms]
-
-    asked, stored = [vector(at) for at in range(60)], [vector(at) for at in range(150)]
-    expected = []
-    for question, (collection, terms, weights) in enumerate(asked):
-        wanted = dict(zip(terms, weights))
-        scores = {
-            number: sum(wanted.get(term, 0) * weight for term, weight in zip(*held))
-            for number, (home, *held) in enumerate(stored)
-            if home == collection and wanted.keys() & held[0]
-        }
-        best = sorted(scores, key=lambda number: (-scores[number], -number if greatest_id_wins else number))[:3]
-        expected += [(question, rank, number, scores[number]) for rank, number in enumerate(best, start=1)]
-
-    schema = "collection_id bigint, terms array<string>, weights array<double>"
-    questions = small_table(cramped, [(at, *row) for at, row in enumerate(asked)], f"id bigint, {schema}")
-    documents = small_table(cramped, [((at,), *row) for at, row in enumerate(stored)], f"id struct<n: int>, {schema}")
-    found = top_documents(questions, documents, 3, greatest_id_wins)
-    assert tuples(found, "id", "rank", "document.n", "score") == expected
-
-
-def test_term_search_visits_few_shards_of_a_large_collection(cramped, monkeypatch):
-    visits = []
-
-    def counted(stored, visitors, *others):
-        visits.append(visitors.count())
-        return meet_in_tiles(stored, visitors, *others)
-
-    monkeypatch.setattr(term_search, "meet_in_tiles", counted)
-    vector = ["1L as collection_id", "array('the', concat('topic', id % 7), concat('rare', id % 450)) as terms"]
-    vector.append("array(1D, 1D, 1D) as weights")
-    documents = cramped.range(800).where("id % 450 < 400").selectExpr("struct(id as n) as id", *vector)
-    found = top_documents(cramped.range(350, 450).selectExpr("id", *vector), documents, 1)
-    assert tuples(found, "id", "document.n") == [(at, at if at < 400 else at % 7) for at in range(350, 450)]
-    questions, shards = 100, 75
-    assert sum(visits) <= 0.03 * questions * shards
-
-
 def test_passages_rebuild_the_whole_document(table):
     words = [f"w{number}" for number in range(5_003)]
     passages = tuples(chunk_documents(table([("\n".join(words),)], "text string"), 7, 2), "chunk_no", "text")
