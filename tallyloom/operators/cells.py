@@ -1,83 +1,113 @@
-"""Dividing large spaces of vectors into cells around k-means centres, and routing queries to them.
+"""Dividing large spaces of vectors into cells, the leaves of a metric tree, and routing queries to them.
 
-Cells are small, so that most can be ruled out. Neighbouring cells form *bundles*, and a query is
-sent once per bundle with a mask of the cells it needs, so that it is not copied for every cell.
+Spark fits the tree level by level: it counts the members of every leaf, and clusters a bounded sample of each
+one that is too large in a task of its own. A last pass over all vectors measures the planes that enclose each node.
 
-In many dimensions a cell's members keep well away from its borders. So a cell is ruled out by planes
-that touch its members, one facing each of a bounded number of *pivot* centres.
+Cells are small, so that most can be ruled out. The cells below one node form a *bundle*, and a query is sent once
+per bundle with a mask of the cells it needs, so that it is not copied for every cell.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyloom.frames import small_table
 from tallyloom.functions.arrays import from_matrix, to_matrix
+from tallyloom.operators.metric_tree import (
+    DEEPEST,
+    FAN_OUT,
+    MOST_PIVOTS,
+    ROOT,
+    SAMPLES_PER_CHILD,
+    MetricTree,
+    cluster_centres,
+    fan_out,
+)
 from tallyloom.operators.partials import reduce_batches
 from tallyloom.operators.tiles import query_chunks
 from tallyloom.session import setting
+from tallyloom.storage import checkpoint
 
-# Bounds the centres that are broadcast; beyond it cells grow instead, and are searched in tiles.
+# Bounds the trees that are broadcast; beyond it cells grow instead, and are searched in tiles.
 MAX_CELLS = 16_384
-CELLS_PER_BUNDLE = 32
-_MAX_PIVOTS = 256
-_SAMPLES_PER_CELL = 24
-_LLOYD_PASSES = 6
+
+_TREE_SCHEMA = "space bigint, node bigint, centre array<double>, margins array<double>"
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The centres of each divided space. Any other space is one cell, numbered 0.
+    """The fields of the :class:`MetricTree` of each divided space. Any other space is one cell, the root.
 
     With ``by_direction`` every vector is taken at unit length, where the nearer has the greater cosine.
     """
 
-    centres: Broadcast[dict[int, np.ndarray]]
+    trees: Broadcast[dict[int, tuple]]
     by_direction: bool
-    margins: Broadcast[dict[int, np.ndarray]] | None = None
 
     @classmethod
-    def fit(cls, vectors: DataFrame, by_direction: bool, at_any_size: bool) -> Cells:
-        """Divide each ``space`` of a stored table of vectors, ``at_any_size`` or only if it does not fit one tile."""
-        share = vectors.sparkSession.sparkContext.broadcast
-        cells = cls(share(_fit_centres(vectors, by_direction, at_any_size)), by_direction)
-        if not cells.divided_spaces:
-            return cells
-        return replace(cells, margins=share(reduce_batches(vectors.select("space", "vector"), cells._margins, _least)))
+    def from_table(cls, nodes: DataFrame, by_direction: bool) -> Cells:
+        """Read what :meth:`as_table` gave."""
+        stored, trees = nodes.toArrow().sort_by("node"), {}
+        for space in set(stored["space"].to_pylist()):
+            own = stored.filter(stored["space"].to_numpy() == space)
+            tree = MetricTree(own["node"].to_numpy(), to_matrix(own["centre"]), margins=to_matrix(own["margins"]))
+            trees[space] = _with_pivots(tree)
+        return cls.of(nodes.sparkSession, trees, by_direction)
+
+    @classmethod
+    def of(cls, spark: SparkSession, trees: dict[int, MetricTree], by_direction: bool) -> Cells:
+        """Broadcast the trees."""
+        return cls(spark.sparkContext.broadcast({space: tuple(tree) for space, tree in trees.items()}), by_direction)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per node of every tree."""
+        if not self.divided_spaces:
+            return small_table(spark, [], _TREE_SCHEMA)
+        names = StructType.fromDDL(_TREE_SCHEMA).names
+        parts = [
+            pa.table([np.full(len(nodes), space), nodes, from_matrix(centres), from_matrix(margins)], names)
+            for space, (nodes, centres, _, margins) in self.trees.value.items()
+        ]
+        return spark.createDataFrame(pa.concat_tables(parts), _TREE_SCHEMA)
 
     @property
     def divided_spaces(self) -> list[int]:
-        """The spaces that have centres."""
-        return list(self.centres.value)
+        """The spaces that have a tree."""
+        return list(self.trees.value)
 
     def home(self) -> Column:
-        """The cell of each row's ``space`` whose centre is nearest to its ``vector``."""
+        """The cell of each row's ``space`` that its ``vector`` falls into."""
 
-        def nearest(space: pa.Array, vector: pa.Array) -> pa.Array:
-            cells = np.zeros(len(space), dtype=np.int32)
+        def descend(space: pa.Array, vector: pa.Array) -> pa.Array:
+            cells = np.full(len(space), ROOT, dtype=np.int32)
             for rows, points, name in self._runs(space, vector):
-                cells[rows] = _nearest_centre(points, self.centres.value[name])
+                cells[rows] = self._tree(name).homes(points)
             return pa.array(cells)
 
-        return F.arrow_udf(nearest, "int")("space", "vector") if self.divided_spaces else F.lit(0)
+        return F.arrow_udf(descend, "int")("space", "vector") if self.divided_spaces else F.lit(ROOT)
 
     def distance_to(self, other_cell: str) -> Column:
-        """A lower bound on the distance from a row, which lies in its ``cell``, to anything in another."""
+        """A lower bound on the distance from a row to anything in a cell."""
 
-        def bound(space: pa.Array, vector: pa.Array, cell: pa.Array, other: pa.Array) -> pa.Array:
-            homes, others, found = cell.to_numpy(), other.to_numpy(), np.zeros(len(space))
+        def bound(space: pa.Array, vector: pa.Array, other: pa.Array) -> pa.Array:
+            paths, found = other.to_numpy()[:, None] // FAN_OUT ** np.arange(DEEPEST), np.zeros(len(space))
             for rows, points, name in self._runs(space, vector):
-                found[rows] = self._least_distances(points, homes[rows], name)[np.arange(len(rows)), others[rows]]
+                own = paths[rows, :, None]
+                row, _, bounds = self._tree(name).reach(points, lambda at, nodes, _: (own[at] == nodes).any(axis=1))
+                found[rows[row]] = bounds
             return pa.array(found)
 
-        return F.arrow_udf(bound, "double")("space", "vector", "cell", other_cell)
+        return F.arrow_udf(bound, "double")("space", "vector", other_cell)
 
     def within(self, radius: Column) -> Column:
         """Each ``bundle`` with the ``mask`` of its cells that lie near a row, other than the row's ``cell``."""
@@ -85,12 +115,12 @@ class Cells:
         def reachable(space: pa.Array, vector: pa.Array, cell: pa.Array, reach: pa.Array) -> pa.Array:
             homes, radii, found = cell.to_numpy(), reach.to_numpy(), []
             for rows, points, name in self._runs(space, vector):
-                near = self._least_distances(points, homes[rows], name) <= radii[rows, None]
-                near[np.arange(len(rows)), homes[rows]] = False
-                padded = np.pad(near, ((0, 0), (0, -near.shape[1] % CELLS_PER_BUNDLE)))
-                masks = np.packbits(padded, axis=1, bitorder="little").view("<u4")
-                row, bundle = np.nonzero(masks)
-                found.append(np.column_stack([rows[row], bundle, masks[row, bundle]]))
+                own = radii[rows, None]
+                row, near, _ = self._tree(name).reach(points, lambda at, _, bounds: bounds <= own[at])
+                is_foreign = near != homes[rows[row]]
+                bundle, bit = np.divmod(near[is_foreign], FAN_OUT)
+                keys, visit = np.unique(rows[row[is_foreign]] << 32 | bundle, return_inverse=True)
+                found.append(np.column_stack([*np.divmod(keys, 2**32), np.bincount(visit, 1 << bit).astype(np.int64)]))
             visits = np.concatenate(found)
             row, bundle, mask = visits[np.argsort(visits[:, 0])].T
             offsets = np.searchsorted(row, np.arange(len(space) + 1))
@@ -99,47 +129,49 @@ class Cells:
         visits = F.arrow_udf(reachable, "array<struct<bundle: bigint, mask: bigint>>")
         return visits("space", "vector", "cell", radius)
 
+    def _tree(self, space: int) -> MetricTree:
+        return MetricTree(*self.trees.value[space])
+
     def _runs(self, space: pa.Array, vector: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """Runs of a batch's rows that lie in one divided space, with their points and that space."""
         spaces = space.to_numpy()
-        for name in self.centres.value.keys() & set(np.unique(spaces).tolist()):
+        for name in self.trees.value.keys() & set(np.unique(spaces).tolist()):
             rows = np.flatnonzero(spaces == name)
-            for chunk in query_chunks(len(rows), len(self.centres.value[name])):
+            for chunk in query_chunks(len(rows), len(self._tree(name).nodes) // 4):
                 yield rows[chunk], as_points(vector.take(rows[chunk]), self.by_direction), name
 
-    def _margins(self, batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-        """Per space, cell and pivot: how much nearer than the pivot every member is to its own centre, squared."""
-        margins = {}
-        for _, points, name in self._runs(batch["space"], batch["vector"]):
-            centres = self.centres.value[name]
-            to_centres, allowance = _squared_distances(points, centres), _rounding(points, centres)
-            pivots = _pivots(centres)
-            # A point on a border counts for every cell that it may have been given to.
-            row, cell = np.nonzero(to_centres <= to_centres.min(axis=1, keepdims=True) + allowance)
-            if name not in margins:
-                margins[name] = np.full((len(centres), len(pivots)), np.inf)
-            np.minimum.at(margins[name], cell, (to_centres[:, pivots] - allowance)[row] - to_centres[row, cell, None])
-        return margins
-
-    def _least_distances(self, points: np.ndarray, homes: np.ndarray, space: int) -> np.ndarray:
-        """A lower bound on the distance from each point to anything in each cell.
-
-        It is the distance to the further of two planes: the border between the cell and the point's
-        home, and the plane that touches the cell's members and faces the point's nearest pivot.
-        """
-        centres = self.centres.value[space]
-        to_centres, allowance = _squared_distances(points, centres), _rounding(points, centres)
-        pivots = _pivots(centres)
-
-        def to_plane(origins: np.ndarray, margins: np.ndarray | float) -> np.ndarray:
-            excess = to_centres - np.take_along_axis(to_centres, origins[:, None], axis=1) + margins - allowance
-            used, position = np.unique(origins, return_inverse=True)
-            spans = np.sqrt(np.abs(_squared_distances(centres[used], centres))[position] + allowance)
-            return np.divide(excess, 2 * spans, out=np.zeros_like(excess), where=excess > 0)
-
-        nearest = to_centres[:, pivots].argmin(axis=1)
-        touching = to_plane(pivots[nearest], self.margins.value[space].T[nearest])
-        return touching if len(pivots) == len(centres) else np.maximum(touching, to_plane(homes, 0.0))
+
+def fit_cells(vectors: DataFrame, by_direction: bool, at_any_size: bool) -> tuple[Cells, DataFrame]:
+    """Divide each ``space`` of a stored table, ``at_any_size`` or only if it does not fit one tile.
+
+    Also returns the vectors with their ``cell``.
+    """
+    spark, total = vectors.sparkSession, vectors.count()
+    fewest_rows, tile_rows = (1, 0) if at_any_size else (setting(spark, "cellRows"), setting(spark, "tileRows"))
+    cell_rows = max(fewest_rows, math.isqrt(total), math.ceil(total / MAX_CELLS))
+    undivided_rows = max(tile_rows, 2 * cell_rows)
+    large = vectors.groupBy("space", F.lit(ROOT).alias("cell")).count().where(F.col("count") > undivided_rows)
+    if total <= undivided_rows or not (crowded := large.collect()):
+        return Cells.of(spark, {}, by_direction), vectors.withColumn("cell", F.lit(ROOT))
+
+    # The sample holds a fixed number of vectors per cell, so it is bounded like the trees.
+    share, trees = min(1.0, SAMPLES_PER_CHILD / cell_rows), {}
+    sample = vectors.where(F.col("space").isin([row.space for row in crowded]) & (_draw() < share))
+    sample = checkpoint(sample.select("space", "id", "vector"))
+    for _ in range(DEEPEST):
+        homed = sample.withColumn("cell", Cells.of(spark, trees, by_direction).home())
+        if trees:
+            sizes = homed.groupBy("space", "cell").agg(F.ceil(F.count("*") / share).alias("count"))
+            crowded = sizes.where(F.col("count") > 4 * cell_rows).collect()
+        if not crowded:
+            break
+        trees = _with_children(trees, _split(homed, crowded, cell_rows, by_direction))
+
+    cells = Cells.of(spark, {space: _with_pivots(tree) for space, tree in trees.items()}, by_direction)
+    homed = checkpoint(vectors.withColumn("cell", cells.home()))
+    margins = reduce_batches(homed.select("space", "vector", "cell"), partial(_margins, cells), _least)
+    measured = {space: _with_pivots(tree)._replace(margins=margins[space]) for space, tree in trees.items()}
+    return Cells.of(spark, measured, by_direction), homed
 
 
 def as_points(vectors: pa.Array | pa.ChunkedArray, by_direction: bool) -> np.ndarray:
@@ -148,66 +180,49 @@ def as_points(vectors: pa.Array | pa.ChunkedArray, by_direction: bool) -> np.nda
     return points / np.linalg.norm(points, axis=1, keepdims=True) if by_direction else points
 
 
-def _pivots(centres: np.ndarray) -> np.ndarray:
-    return np.arange(0, len(centres), math.ceil(len(centres) / _MAX_PIVOTS))
+def _draw() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("id", "space"), 1) / 2.0**63
 
 
-def _rounding(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point, an allowance for the rounding in its squared distances to the centres."""
-    return 1e-12 * (np.square(points).sum(axis=1) + np.square(centres).sum(axis=1).max())[:, None]
+def _split(sample: DataFrame, crowded: list[tuple], cell_rows: int, by_direction: bool) -> pa.Table:
+    """The children of the crowded leaves, which are given by ``space``, ``cell`` and ``count``."""
 
+    def cluster(members: pa.Table) -> pa.Table:
+        space, node, count = (members[name][0].as_py() for name in ("space", "cell", "count"))
+        centres = cluster_centres(as_points(members.sort_by("id")["vector"], by_direction), fan_out(count / cell_rows))
+        nodes = FAN_OUT * node + np.arange(len(centres))
+        return pa.table({"space": np.full(len(nodes), space), "node": nodes, "centre": from_matrix(centres)})
 
-def _least(left: dict[int, np.ndarray], right: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    return left | {space: np.minimum(margins, left.get(space, np.inf)) for space, margins in right.items()}
+    leaves = F.broadcast(small_table(sample.sparkSession, crowded, "space bigint, cell int, count bigint"))
+    members = sample.join(leaves, ["space", "cell"]).where(_draw() * F.col("count") < FAN_OUT * SAMPLES_PER_CHILD)
+    children = members.groupBy("space", "cell").applyInArrow(cluster, "space bigint, node bigint, centre array<double>")
+    return children.toArrow()
 
 
-def _fit_centres(vectors: DataFrame, by_direction: bool, at_any_size: bool) -> dict[int, np.ndarray]:
-    spark, total = vectors.sparkSession, vectors.count()
-    fewest_rows, tile_rows = (1, 0) if at_any_size else (setting(spark, "cellRows"), setting(spark, "tileRows"))
-    cell_rows = max(fewest_rows, math.isqrt(total), math.ceil(total / MAX_CELLS))
-    undivided_rows = max(tile_rows, 2 * cell_rows)
-    if total <= undivided_rows:
-        return {}
-    large = vectors.groupBy("space").count().where(F.col("count") > undivided_rows)
-    n_cells = {space: size // cell_rows for space, size in large.collect()}
-    if not n_cells:
-        return {}
-
-    def fit(sample: pa.Table) -> pa.Table:
-        space = sample["space"][0].as_py()
-        centres = _lloyd(as_points(sample["vector"], by_direction), n_cells[space])
-        return pa.table({"space": [space] * len(centres), "centre": from_matrix(centres)})
-
-    # The sample holds a fixed number of vectors per cell, so it is bounded like the centres.
-    sample = vectors.where(F.col("space").isin(*n_cells)).sample(min(1.0, _SAMPLES_PER_CELL / cell_rows), seed=0)
-    fitted = sample.groupBy("space").applyInArrow(fit, "space bigint, centre array<double>").toArrow()
-    spaces = fitted["space"].to_numpy()
-    return {int(space): _in_bundles(to_matrix(fitted["centre"].filter(spaces == space))) for space in set(spaces)}
-
-
-def _lloyd(points: np.ndarray, n_centres: int) -> np.ndarray:
-    centres = np.random.default_rng(0).permutation(np.unique(points, axis=0))[:n_centres]
-    for _ in range(_LLOYD_PASSES):
-        homes = np.concatenate([_nearest_centre(points[c], centres) for c in query_chunks(len(points), len(centres))])
-        sums, sizes = np.zeros_like(centres), np.bincount(homes, minlength=len(centres))
-        np.add.at(sums, homes, points)
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
-
-
-def _in_bundles(centres: np.ndarray) -> np.ndarray:
-    """Order centres by repeated halving along their longest axis, so that a bundle's lie together."""
-    n_bundles = math.ceil(len(centres) / CELLS_PER_BUNDLE)
-    if n_bundles <= 1:
-        return centres
-    axis = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False)[2][0]
-    halves = np.split(centres[np.argsort(centres @ axis)], [n_bundles // 2 * CELLS_PER_BUNDLE])
-    return np.concatenate([_in_bundles(half) for half in halves])
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * left @ right.T
-
-
-def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+def _with_children(trees: dict[int, MetricTree], children: pa.Table) -> dict[int, MetricTree]:
+    grown = dict(trees)
+    for space in set(children["space"].to_pylist()):
+        own = children.filter(children["space"].to_numpy() == space)
+        nodes, centres = own["node"].to_numpy(), to_matrix(own["centre"])
+        if space in trees:
+            nodes, centres = np.r_[trees[space].nodes, nodes], np.r_[trees[space].centres, centres]
+        grown[space] = MetricTree(np.sort(nodes), centres[np.argsort(nodes)])
+    return grown
+
+
+def _with_pivots(tree: MetricTree) -> MetricTree:
+    cells = tree.centres[tree.is_leaf]
+    return tree._replace(pivots=cells[:: math.ceil(len(cells) / MOST_PIVOTS)])
+
+
+def _margins(cells: Cells, batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    spaces, margins = batch["space"].to_numpy(), {}
+    for name in cells.trees.value.keys() & set(np.unique(spaces).tolist()):
+        own = batch.filter(spaces == name)
+        points = as_points(own["vector"], cells.by_direction)
+        margins[name] = MetricTree(*cells.trees.value[name]).measure(points, own["cell"].to_numpy())
+    return margins
+
+
+def _least(left: dict[int, np.ndarray], right: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return left | {space: np.minimum(margins, left.get(space, np.inf)) for space, margins in right.items()}

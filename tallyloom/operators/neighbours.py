@@ -1,45 +1,55 @@
 """Nearest-neighbour joins, exact or with a chosen recall, without a table of all pairs.
 
-A query first searches its own cell, which gives it a search radius, and then only the cells whose
-border lies within that radius. No nearer neighbour can lie anywhere else, so the result is exact
+A query first searches its own cell of a metric tree, which gives it a search radius, and then only the
+cells that the tree cannot place beyond that radius. No nearer neighbour can lie anywhere else, so the result is exact
 (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). The
 approximate search shrinks that radius as far as a sample of exactly answered queries allows.
 
 Tables of vectors have the columns ``id`` (bigint) and ``vector`` (finite numbers), and optionally:
 
 * ``space`` (bigint): only vectors of the same space are compared;
-* ``fold`` (int): vectors of the same non-null fold are not compared, for cross-validation.
+* ``fold`` (int): vectors of the same non-null fold are not compared, for cross-validation;
+* ``code``: a short form of a candidate's vector, which a saved index stores in its place.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.cells import CELLS_PER_BUNDLE, Cells
+from tallyloom.operators.cells import Cells, fit_cells
+from tallyloom.operators.metric_tree import FAN_OUT
 from tallyloom.operators.ranking import top_per_group
-from tallyloom.operators.tile_distances import HIT_SCHEMA, TIE_WIDTHS, Metric, nearest_in_tile
+from tallyloom.operators.tile_distances import HIT_SCHEMA, TIE_WIDTHS, Effort, Metric, nearest_in_tile
 from tallyloom.operators.tiles import meet_in_tiles
+from tallyloom.sources.index_tables import IndexTable
 from tallyloom.storage import checkpoint
 
 _CALIBRATION_QUERIES = 1_000
 _EVERY_CELL = -1
 _QUERY = ["space", "id"]
+_BUNDLE = ["space", "bundle"]
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Candidate vectors assigned to cells, ready to give any query its ``k`` nearest."""
+    """Candidate vectors assigned to cells, ready to give any query its ``k`` nearest.
 
-    vectors: DataFrame
+    Searches count their work in ``effort``, if there is one. Stored codes become vectors through ``decode``.
+    """
+
+    vectors: DataFrame | IndexTable
     cells: Cells
     k: int
     metric: Metric
     recall: float
+    effort: Effort | None = None
+    decode: Callable[[pa.ChunkedArray], pa.Array] | None = None
 
     @classmethod
     def build(cls, candidates: DataFrame, k: int, metric: Metric = "euclidean", recall: float = 1.0) -> NeighbourIndex:
@@ -53,9 +63,25 @@ class NeighbourIndex:
         # Ties go to the smaller id, so only the first k of many equal vectors can ever be found.
         copies = [F.xxhash64("space", "vector"), "space", "fold", "vector"]
         vectors = checkpoint(top_per_group(_standard_form(candidates), copies, ["id"], k).drop("rank"))
-        cells = Cells.fit(vectors, by_direction=metric == "cosine", at_any_size=recall < 1)
-        homed = vectors.withColumn("cell", cells.home())
-        return cls(checkpoint(homed) if cells.divided_spaces else homed, cells, k, metric, recall)
+        cells, homed = fit_cells(vectors, by_direction=metric == "cosine", at_any_size=recall < 1)
+        return cls(_with_bundle(homed), cells, k, metric, recall)
+
+    def write(self, folder: str) -> dict:
+        """Store the tree and, by bundle, the vectors below ``folder``. Returns the parts that :meth:`read` takes."""
+        size, nodes = self.vectors.count(), self.cells.as_table(self.vectors.sparkSession)
+        coded = "code" in self.vectors.columns
+        rows = self.vectors.drop("vector").withColumnRenamed("code", "vector") if coded else self.vectors
+        return {
+            "vectors": IndexTable.write(rows, folder, "vectors", _BUNDLE, size),
+            "tree": IndexTable.write(nodes, folder, "tree", ["space"], 0),
+            "k": self.k,
+            "metric": self.metric,
+        }
+
+    @classmethod
+    def read(cls, vectors: IndexTable, tree: IndexTable, k: int, metric: Metric, **options) -> NeighbourIndex:
+        """Open a stored index. A search reads only the bundles that its queries visit."""
+        return cls(vectors, Cells.from_table(tree.rows, metric == "cosine"), k, metric, 1.0, **options)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Find each query's nearest candidates; ties go to the smaller ``neighbour_id``.
@@ -65,7 +91,7 @@ class NeighbourIndex:
         """
         homed = checkpoint(_standard_form(queries).withColumn("cell", self.cells.home()))
         unlimited = homed.withColumns({"limit": F.lit(math.inf), "mask": F.lit(_EVERY_CELL)})
-        found = self._best(self._scan(unlimited, "cell"))
+        found = self._best(self._scan(_with_bundle(unlimited), "cell"))
         if self.cells.divided_spaces:
             found = checkpoint(found)
             limited = self._with_limits(homed, found)
@@ -75,8 +101,15 @@ class NeighbourIndex:
         return found.selectExpr(*_QUERY, "rank", "neighbour_id", closeness)
 
     def _scan(self, visits: DataFrame, unit: str) -> DataFrame:
-        stored = self.vectors.withColumn("bundle", F.expr(f"cell div {CELLS_PER_BUNDLE}"))
-        kernel = partial(nearest_in_tile, k=self.k, metric=self.metric)
+        stored, k, metric, effort, decode = self.vectors, self.k, self.metric, self.effort, self.decode
+        if isinstance(stored, IndexTable):
+            stored = stored.rows_for(visits)
+
+        def kernel(held: pa.Table, visiting: pa.Table) -> pa.Table:
+            if decode:
+                held = held.drop("vector").append_column("vector", decode(held["vector"]))
+            return nearest_in_tile(held, visiting, k, metric, effort)
+
         return meet_in_tiles(stored, visits, ["space", unit], kernel, HIT_SCHEMA)
 
     def _best(self, hits: DataFrame) -> DataFrame:
@@ -118,11 +151,15 @@ def knn_self_join(vectors: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
     return top_per_group(others, ["id", "space"], ["place"], k).select(*found.columns)
 
 
+def _with_bundle(homed: DataFrame) -> DataFrame:
+    return homed.withColumn("bundle", F.expr(f"cell div {FAN_OUT}"))
+
+
 def _standard_form(rows: DataFrame) -> DataFrame:
     given = rows.columns
     return rows.select(
         (F.col("space") if "space" in given else F.lit(0)).cast("bigint").alias("space"),
         (F.col("fold") if "fold" in given else F.lit(None)).cast("int").alias("fold"),
         F.col("id").cast("bigint"),
-        "vector",
+        *(name for name in ("vector", "code") if name in given),
     )

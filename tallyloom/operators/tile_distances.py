@@ -1,21 +1,27 @@
 """The work of one neighbour-search task: each visiting query's nearest vectors within one tile.
 
-A single-precision matrix product rules out nearly all pairs, with a margin for its rounding. The few
+Pairs are ruled out in three steps. The metric tree goes on within the tile, down to leaves of a few dozen vectors,
+and a query enters only the leaves within its radius, the nearest first. There its distances are taken along the
+leading principal components, which can only fall short of the true ones. Only a query that this leaves a candidate
+gets a single-precision product over all coordinates. Each step keeps a margin for its rounding, and the few pairs
 that remain are measured exactly, so equal vectors are at distance 0 and ties are real ties.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
+from pyspark.sql import SparkSession
 
 from tallyloom.functions.numeric import TIE_DECIMALS
-from tallyloom.operators.cells import CELLS_PER_BUNDLE, as_points
+from tallyloom.operators.cells import as_points
+from tallyloom.operators.metric_tree import FAN_OUT, MOST_PIVOTS, MetricTree, cluster_centres
 from tallyloom.operators.tiles import best_per_query, entries_within, kth_cost_bound, query_chunks
 
 Metric = Literal["euclidean", "rounded_euclidean", "cosine"]
@@ -25,6 +31,29 @@ TIE_WIDTHS = {"euclidean": 0.0, "rounded_euclidean": 1e-4, "cosine": 4 * 10.0**-
 HIT_SCHEMA = "space bigint, id bigint, neighbour_id bigint, neighbour_cell int, squared double, cost double"
 
 _BLOCK_ROWS = 4_096
+_LEAF_ROWS = 32
+# With fewer rows on either side, a tree costs more than it saves.
+_FEWEST_FOR_A_TREE = 256
+_QUERIES_PER_PIVOT = 8
+_LEADING_VARIANCE = 0.85
+# Leaves within this share of a query's radius are entered first, and usually shrink it for the others.
+_NEAR = 0.4
+
+
+@dataclass(frozen=True)
+class Effort:
+    """Counts the distances that searches ``began``, also to centres and pivots, and the pairs that they ``finished``.
+
+    A task that is run again is counted again.
+    """
+
+    began: Accumulator
+    finished: Accumulator
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Effort:
+        """Start both counts at 0."""
+        return cls(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
 
 
 @dataclass(frozen=True)
@@ -59,28 +88,125 @@ class _Sieve:
         )
 
 
-def nearest_in_tile(stored: pa.Table, visitors: pa.Table, k: int, metric: Metric) -> pa.Table:
-    """Each visitor's ``k`` nearest stored rows, as far as they can beat its squared ``limit``."""
-    candidates, queries = (as_points(side["vector"], metric == "cosine") for side in (stored, visitors))
-    candidate_ids = stored["id"].to_numpy()
-
-    hits = []
-    for query, candidate in _close_pairs(stored, visitors, _Sieve.of(queries, candidates), k, TIE_WIDTHS[metric]):
-        squared = np.empty(len(query))
-        for pairs in query_chunks(len(query), queries.shape[1]):
-            squared[pairs] = np.square(queries[query[pairs]] - candidates[candidate[pairs]]).sum(axis=1)
-        cost = _cost(squared, metric)
-        best = best_per_query(query, cost, candidate_ids[candidate], k)
-        hits.append((query[best], candidate[best], squared[best], cost[best]))
-    if not hits:
-        return pa.table({})
-
-    query, candidate, squared, cost = map(np.concatenate, zip(*hits))
-    best = best_per_query(query, cost, candidate_ids[candidate], k)
-    asked = visitors.select(["space", "id"]).take(query[best])
-    near = stored.select(["id", "cell"]).take(candidate[best])
+def nearest_in_tile(
+    stored: pa.Table, visitors: pa.Table, k: int, metric: Metric, effort: Effort | None = None
+) -> pa.Table:
+    """Each visitor's ``k`` nearest stored rows in the cells of its ``mask`` that can beat its squared ``limit``."""
+    search = _Search(stored, visitors, k, metric)
+    if min(stored.num_rows, visitors.num_rows) >= _FEWEST_FOR_A_TREE:
+        search.through_tree()
+    else:
+        search.compare(_blocks(np.arange(visitors.num_rows), np.arange(stored.num_rows)))
+    if effort:
+        effort.began.add(search.began)
+        effort.finished.add(search.finished)
+
+    query, candidate, squared, cost = search.hits
+    asked, near = visitors.select(["space", "id"]).take(query), stored.select(["id", "cell"]).take(candidate)
     names = ["space", "id", "neighbour_id", "neighbour_cell", "squared", "cost"]
-    return pa.table([*asked.columns, *near.columns, squared[best], cost[best]], names)
+    return pa.table([*asked.columns, *near.columns, squared, cost], names)
+
+
+class _Search:
+    """The ``hits`` so far, as positions of query and candidate with their squared distance and cost."""
+
+    def __init__(self, stored: pa.Table, visitors: pa.Table, k: int, metric: Metric) -> None:
+        self._k, self._metric, self._ids = k, metric, stored["id"].to_numpy()
+        self._queries, self._candidates = (as_points(side["vector"], metric == "cosine") for side in (visitors, stored))
+        self._sieve, self._limits = _Sieve.of(self._queries, self._candidates), visitors["limit"].to_numpy().copy()
+        self._masks, self._bits = visitors["mask"].to_numpy(), 1 << stored["cell"].to_numpy().astype(np.int64) % FAN_OUT
+        has_folds = visitors["fold"].null_count < visitors.num_rows
+        self._folds = (visitors["fold"].to_numpy(), stored["fold"].to_numpy()) if has_folds else None
+        self.hits, self.began, self.finished = (*np.zeros((2, 0), np.int64), *np.zeros((2, 0))), 0, 0
+
+    def through_tree(self) -> None:
+        """Compare each query with its own leaf, then with the near and the far leaves within its radius."""
+        origin = np.median(self._candidates, axis=0)
+        queries, candidates = self._queries - origin, self._candidates - origin
+        tree, leaves = MetricTree.grow(candidates, max(_LEAF_ROWS, 3 * self._k))
+        tree = tree._replace(pivots=cluster_centres(queries, min(len(queries) // _QUERIES_PER_PIVOT, MOST_PIVOTS)))
+        tree = tree._replace(margins=tree.measure(candidates, leaves))
+        self.began += (len(queries) + len(candidates)) * len(tree.pivots)
+        members, homes, leading = dict(_grouped(leaves)), tree.homes(queries), _Leading.of(queries, candidates)
+
+        def is_within_radius(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+            self.began += bounds.size
+            return np.square(bounds) <= self._limits[rows, None]
+
+        self.compare(self._enter(members, leading, np.arange(len(queries)), homes, np.zeros(len(queries))))
+        for chunk in query_chunks(len(queries), len(members) // 4):
+            asking = np.arange(len(queries))[chunk]
+            row, leaf, bound = tree.reach(queries[chunk], lambda at, _, bounds: is_within_radius(asking[at], bounds))
+            query, squared = asking[row], np.square(bound)
+            is_near = squared <= _NEAR**2 * self._limits[query]
+            for wave in (is_near, ~is_near):
+                visits = np.flatnonzero(wave & (leaf != homes[query]))
+                self.compare(self._enter(members, leading, query[visits], leaf[visits], squared[visits]))
+
+    def compare(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Improve the hits from blocks of queries and candidates, and shrink the limits to each query's last hit."""
+        found = [self.hits, *(self._best(*self._measure(*self._sift(*block))) for block in blocks)]
+        self.hits = query, _, squared, _ = self._best(*map(np.concatenate, zip(*found)))
+        last = np.flatnonzero(np.arange(len(query)) - np.searchsorted(query, query) == self._k - 1)
+        np.minimum.at(self._limits, query[last], squared[last] + TIE_WIDTHS[self._metric])
+
+    def _enter(
+        self, members: dict[int, np.ndarray], leading: _Leading, query: np.ndarray, leaf: np.ndarray, bound: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The blocks of visits to leaves that neither their squared ``bound`` nor the leading components rule out."""
+        for number, visits in _grouped(leaf):
+            if (held := members.get(number)) is not None:
+                asking = query[visits]
+                may_enter = (self._masks[asking] & np.bitwise_or.reduce(self._bits[held])) != 0
+                for asking, held in _blocks(asking[may_enter & (bound[visits] <= self._limits[asking])], held):
+                    goes_on = leading.least(asking, held) <= self._limits[asking]
+                    self.began += np.count_nonzero(~goes_on) * len(held)
+                    if goes_on.any():
+                        yield asking[goes_on], held
+
+    def _sift(self, asking: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a block that the sieve cannot rule out as neighbours."""
+        sieve = self._sieve
+        bounds = sieve.queries[asking] @ sieve.candidates[held].T
+        self.began, self.finished = self.began + bounds.size, self.finished + bounds.size
+        if self._folds:
+            np.putmask(bounds, self._folds[0][asking, None] == self._folds[1][held], np.inf)
+        if (~self._masks[asking] & np.bitwise_or.reduce(self._bits[held])).any():
+            np.putmask(bounds, (self._masks[asking, None] & self._bits[held]) == 0, np.inf)
+        kth = (kth_cost_bound(bounds, self._k) + sieve.slack[asking]) * sieve.stretch
+        self._limits[asking] = np.minimum(self._limits[asking], kth * sieve.scale + TIE_WIDTHS[self._metric])
+        row, column = entries_within(bounds, self._limits[asking] / sieve.scale)
+        return asking[row], held[column]
+
+    def _measure(self, query: np.ndarray, candidate: np.ndarray) -> tuple[np.ndarray, ...]:
+        squared = np.empty(len(query))
+        for pairs in query_chunks(len(query), self._queries.shape[1]):
+            squared[pairs] = np.square(self._queries[query[pairs]] - self._candidates[candidate[pairs]]).sum(axis=1)
+        return query, candidate, squared, _cost(squared, self._metric)
+
+    def _best(self, query: np.ndarray, candidate: np.ndarray, squared: np.ndarray, cost: np.ndarray) -> tuple:
+        best = best_per_query(query, cost, self._ids[candidate], self._k)
+        return query[best], candidate[best], squared[best], cost[best]
+
+
+@dataclass(frozen=True)
+class _Leading:
+    """A sieve over the leading principal components, and the most that turning onto them can add to a distance."""
+
+    sieve: _Sieve
+    rounding: float
+
+    @classmethod
+    def of(cls, queries: np.ndarray, candidates: np.ndarray) -> _Leading:
+        variances, axes = np.linalg.eigh(candidates.T @ candidates)
+        leading = axes[:, np.searchsorted(np.cumsum(variances), (1 - _LEADING_VARIANCE) * variances.sum()) :]
+        longest = max(np.linalg.norm(side, axis=1).max() for side in (queries, candidates))
+        return cls(_Sieve.of(queries @ leading, candidates @ leading), 1e-12 * longest)
+
+    def least(self, asking: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """For each query, a lower bound on its squared distance to any of the candidates."""
+        partial = (self.sieve.candidates[held] @ self.sieve.queries[asking].T).min(axis=0).astype(float)
+        return np.square(np.maximum(np.sqrt(np.maximum(partial, 0) * self.sieve.scale) - self.rounding, 0))
 
 
 def _cost(squared: np.ndarray, metric: Metric) -> np.ndarray:
@@ -89,26 +215,14 @@ def _cost(squared: np.ndarray, metric: Metric) -> np.ndarray:
     return np.round(squared / 2 - 1 if metric == "cosine" else np.sqrt(squared), TIE_DECIMALS)
 
 
-def _close_pairs(
-    stored: pa.Table, visitors: pa.Table, sieve: _Sieve, k: int, tie_width: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the visitors and stored rows that the sieve cannot rule out as neighbours."""
-    limits = visitors["limit"].to_numpy() / sieve.scale
-    query_folds, candidate_folds = visitors["fold"].to_numpy(), stored["fold"].to_numpy()
-    for asking, held in _blocks(stored, visitors):
-        bounds = sieve.queries[asking] @ sieve.candidates[held].T
-        if visitors["fold"].null_count < visitors.num_rows:
-            np.putmask(bounds, query_folds[asking, None] == candidate_folds[held], np.inf)
-        kth = (kth_cost_bound(bounds, k) + sieve.slack[asking]) * sieve.stretch
-        limits[asking] = np.minimum(limits[asking], kth + tie_width / sieve.scale)
-        row, column = entries_within(bounds, limits[asking])
-        yield asking[row], held[column]
-
-
-def _blocks(stored: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of visitors and of stored rows that together cover every cell in each visitor's ``mask``."""
-    cells, masks = stored["cell"].to_numpy(), visitors["mask"].to_numpy()
-    for cell in np.unique(cells).tolist():
-        members, asking = np.flatnonzero(cells == cell), np.flatnonzero((masks >> (cell % CELLS_PER_BUNDLE)) & 1)
-        for held in np.array_split(members, math.ceil(len(members) / _BLOCK_ROWS)):
-            yield from ((asking[chunk], held) for chunk in query_chunks(len(asking), len(held)))
+def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the positions that hold it."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def _blocks(asking: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of queries and of candidates, of bounded size, that together cover all their pairs."""
+    for held in np.array_split(members, math.ceil(len(members) / _BLOCK_ROWS)):
+        yield from ((asking[chunk], held) for chunk in query_chunks(len(asking), len(held)))

@@ -1,13 +1,12 @@
 """Bring search queries and stored items together in tiles of bounded size.
 
-Both kinds of search route a query to a few *cells* of their index. Within a cell, stored rows and
+A search routes each query to a few *cells* of its index. Within a cell, stored rows and
 visiting queries meet in an Arrow task that keeps only each query's best matches, so no table of
 pairs is ever shuffled. A crowded cell is split on both sides, whatever made it crowded.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -23,7 +22,7 @@ from tallyloom.storage import checkpoint
 # Queries are scored in chunks whose arrays have at most about this many entries.
 _CHUNK_ENTRIES = 1 << 20
 # Splitting a cell into smaller tiles than this costs more in copies than it gains in parallelism.
-_SMALLEST_TILE_ROWS = 2_048
+_SMALLEST_TILE_ROWS = 1_024
 _TILES_PER_PARTITION = 4
 
 
@@ -71,10 +70,13 @@ def _plan_tiles(stored: DataFrame, visitors: DataFrame, cell: Sequence[str]) ->
     )
     pairs = loads.agg(F.expr("sum(double(n_held) * n_visiting)")).first()[0] or 0.0
     partitions = shuffle_partitions(spark)
-    fair_side = math.sqrt(pairs / (partitions * _TILES_PER_PARTITION))
-    side = min(max(fair_side, _SMALLEST_TILE_ROWS), setting(spark, "tileRows"))
-    splits = loads.selectExpr(*cell, f"ceil(n_held / {side}D) as _blocks", f"ceil(n_visiting / {side}D) as _batches")
-    tasks = partitions * _TILES_PER_PARTITION if fair_side > _SMALLEST_TILE_ROWS else partitions
+    fair_pairs, most_rows = pairs / (partitions * _TILES_PER_PARTITION), setting(spark, "tileRows")
+    # Work is shared by splitting the visitors, because stored rows that stay together rule each other out.
+    visitors_at_once = F.lit(fair_pairs) / F.least(F.greatest("n_held", F.lit(1)), F.lit(most_rows))
+    visitors_at_once = F.least(F.greatest(visitors_at_once, F.lit(_SMALLEST_TILE_ROWS)), F.lit(most_rows))
+    blocks, batches = F.ceil(F.col("n_held") / most_rows), F.ceil(F.col("n_visiting") / visitors_at_once)
+    splits = loads.select(*cell, blocks.alias("_blocks"), batches.alias("_batches"))
+    tasks = partitions * _TILES_PER_PARTITION if fair_pairs > 4 * _SMALLEST_TILE_ROWS**2 else partitions
     return broadcast_if_small(splits.where("_blocks > 1 or _batches > 1")), tasks
 
 

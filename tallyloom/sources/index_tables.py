@@ -63,27 +63,36 @@ class IndexTable:
         """What a later run needs to open the table."""
         return {"schema": self.stored.schema.toDDL()} | {n: value for n, value in vars(self).items() if n != "stored"}
 
-    def attach_to(self, asking: DataFrame, spread_by: ColumnLike, how: str = "inner") -> DataFrame:
-        """Join each row of ``asking``, which is read more than once, to the stored rows of its key.
+    def rows_for(self, asking: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``asking``, and perhaps others.
 
-        Only the partitions of the asked keys are opened. While there are no more such keys than may be broadcast,
-        all other rows are dropped in the scan; beyond that they are dropped in the join, which salts hot keys.
+        Only the partitions of those keys are opened. While there are no more keys than may be broadcast, the
+        other rows of these partitions are dropped in the scan.
         """
-        spark, places, on = asking.sparkSession, self._places(), [*self.key, *self.within]
+        return self._fetch(asking)[0]
+
+    def attach_to(self, asking: DataFrame, spread_by: ColumnLike, how: str = "inner") -> DataFrame:
+        """Join ``asking``, which is read more than once, to :meth:`rows_for` its keys. Hot keys are salted."""
+        (found, most_asked), on = self._fetch(asking), [*self.key, *self.within]
+        if most_asked > setting(asking.sparkSession, "tileRows"):
+            return salted_join(asking, found, on, spread_by, how)
+        return asking.join(found, on, how)
+
+    def _fetch(self, asking: DataFrame) -> tuple[DataFrame, float]:
+        """Also returns at most how often one key is asked for."""
+        spark, places = asking.sparkSession, self._places()
         asked = asking.groupBy(*(place.alias(name) for name, place in places.items())).count()
         probe = asked.limit(setting(spark, "broadcastRows") + 1).toArrow()
         if probe.num_rows > setting(spark, "broadcastRows"):
             opened = self.stored.where(_is_among(_BUCKET, asked.select(_BUCKET).distinct().toArrow()))
-            return salted_join(asking, opened.drop(*places), on, spread_by, how)
+            return opened.drop(*places), math.inf
 
         opened = self.stored.where(_is_among(_BUCKET, probe))
         if probe.num_rows <= _KEYS_IN_FILTER:
             found = opened.where(_is_among(_HASH, probe))
         else:
             found = opened.join(F.broadcast(spark.createDataFrame(probe.select([_HASH]))), _HASH, "left_semi")
-        if (pc.max(probe["count"]).as_py() or 0) > setting(spark, "tileRows"):
-            return salted_join(asking, found.drop(*places), on, spread_by, how)
-        return asking.join(found.drop(*places), on, how)
+        return found.drop(*places), pc.max(probe["count"]).as_py() or 0
 
     def _places(self) -> dict[str, Column]:
         def hashed(names: list[str]) -> Column:

@@ -29,6 +29,15 @@ def complete_images(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
     return images, np.stack(images.pixels.tolist()).astype(float)
 
 
+def directions(data_dir: str, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The rising ids of a table's usable embeddings, and those at unit length."""
+    rows = read(data_dir, name).dropna(subset="embedding")
+    rows = rows[[len(e) == 32 and np.isfinite(e).all() and e.any() for e in rows.embedding]]
+    rows = rows.sort_values(rows.columns[0])
+    vectors = np.stack(rows.embedding.tolist()).astype(float)
+    return rows.iloc[:, 0].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def held_out(ids) -> set:
     """The fifth of the ids, rounded up, that comes first by seeded hash."""
     drawn = sorted(ids, key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())

@@ -60,7 +60,7 @@ def test_the_single_precision_sieve_loses_no_neighbour(seed, width, finest, coar
 
 def test_an_approximate_index_routes_however_small_it_is(table):
     rows = table([(at, [float(at)]) for at in range(30)], "id bigint, vector array<double>")
-    assert len(NeighbourIndex.build(rows, 2, recall=0.9).cells.centres.value[0]) > 1
+    assert NeighbourIndex.build(rows, 2, recall=0.9).vectors.select("cell").distinct().count() > 1
 
 
 def test_a_row_is_never_its_own_neighbour(table):
@@ -114,15 +114,8 @@ def test_approximate_email_neighbours_are_mostly_true_ones(spark, data_dir):
 
 
 def test_approximate_embedding_search_finds_mostly_true_matches(spark, data_dir):
-
-    def directions(name):
-        rows = brute_force.read(data_dir, name).dropna(subset="embedding")
-        rows = rows[[len(e) == 32 and np.isfinite(e).all() and e.any() for e in rows.embedding]]
-        rows = rows.sort_values(rows.columns[0])
-        vectors = np.stack(rows.embedding.tolist()).astype(float)
-        return rows.iloc[:, 0].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-    (question_ids, asked), (document_ids, stored) = directions("kb_questions"), directions("kb_documents")
+    question_ids, asked = brute_force.directions(data_dir, "kb_questions")
+    document_ids, stored = brute_force.directions(data_dir, "kb_documents")
     found = approx_embedding_search(spark, data_dir).toPandas()
     assert recall(found, -asked @ stored.T, question_ids, document_ids, -found.score) >= 0.9
 
