@@ -5,7 +5,6 @@ from __future__ import annotations
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
-from functools import partial
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
@@ -13,11 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
 from tallyloom.models.cross_validation import LogisticCandidate, logistic_predictions
+from tallyloom.models.exact_trees import TreeTable
 from tallyloom.models.examples import HOLDOUT, Examples
-from tallyloom.models.trees import BINS, predict_by_depth
-from tallyloom.operators.cleaning import union_by_name
 from tallyloom.operators.roc import roc_auc
-from tallyloom.session import run_together
 from tallyloom.storage import checkpoint
 
 # The usual grid for a logistic model's inverse penalty strength.
@@ -82,10 +79,14 @@ def search_penalty(examples: Examples, inverse_strengths: Sequence[float] = INVE
     return search, models[search.standings[0].candidate, HOLDOUT]
 
 
-def search_depth(examples: Examples, limits: Mapping[str, int | None], bins: int = BINS) -> Search:
-    """Choose a tree's depth limit by cross-validated AUC; ties go to the one listed first."""
-    fits = (
-        partial(predict_by_depth, examples.training_rows(fold), examples.scored_rows(fold), limits, bins)
-        for fold in examples.folds
-    )
-    return _search(union_by_name(run_together(examples.rows.sparkSession, fits)), list(limits))
+def search_depth(examples: Examples, limits: Mapping[str, int | None]) -> Search:
+    """Choose a tree's depth limit by cross-validated AUC; ties go to the one listed first.
+
+    The trees of all folds grow together. If the examples are bounded, those of the training folds learn from
+    the sample, but the one that is tested on the holdout always learns from all training rows.
+    """
+    tree, fold = F.col("tree"), F.col("fold")
+    dealt = examples.rows.where(fold != HOLDOUT).withColumn("tree", F.explode(F.lit(examples.folds)))
+    trees = TreeTable.grow(dealt.where((tree == HOLDOUT) | ((tree != fold) & examples.is_sampled())))
+    predictions = trees.predict_by_depth(examples.rows.withColumn("tree", fold), limits)
+    return _search(checkpoint(predictions.select("candidate", "fold", "label", "probability")), list(limits))

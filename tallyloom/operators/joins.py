@@ -60,15 +60,20 @@ def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(hot, totals.schema).select("key.*", salts))
 
 
+def is_small(spark: SparkSession, rows: int, size: int) -> bool:
+    """Tell whether so many rows and bytes are within ``spark.tallyloom.broadcastRows`` and ``broadcastBytes``."""
+    return rows <= setting(spark, "broadcastRows") and size <= setting(spark, "broadcastBytes")
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a stored table against ``spark.tallyloom.broadcastRows`` and ``broadcastBytes``."""
+    """Measure whether a stored table :func:`is_small`."""
     spark, rows = stored.sparkSession, stored.count()
-    if rows > setting(spark, "broadcastRows"):
+    if not is_small(spark, rows, 0):
         return False
     size = 8 * rows * len(stored.columns)
     if rows and not all(isinstance(field.dataType, NumericType | BooleanType) for field in stored.schema):
         size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return size <= setting(spark, "broadcastBytes")
+    return is_small(spark, rows, size)
 
 
 def lookup_join(

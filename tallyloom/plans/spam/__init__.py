@@ -20,6 +20,7 @@ from tallyloom.plans.spam.training import (
     spam_production_models,
     spam_tree_depth_sweep,
     spam_tree_grid_search,
+    spam_tree_nodes,
 )
 
 __all__ = [
@@ -43,4 +44,5 @@ __all__ = [
     "spam_production_models",
     "spam_tree_depth_sweep",
     "spam_tree_grid_search",
+    "spam_tree_nodes",
 ]

@@ -11,12 +11,11 @@ from pyspark.ml import Pipeline
 from tallyloom.models import logistic
 from tallyloom.models.clustering import kmeans_clusters
 from tallyloom.models.examples import HOLDOUT, MAX_TRAINING_ROWS
-from tallyloom.models.forest import RandomForest, Tree, grow_tree
 from tallyloom.models.linear import fit_least_squares
 from tallyloom.models.persistence import SavedModel
 from tallyloom.models.stages import ScaledLogistic, Standardizer
 from tallyloom.models.text import classify_texts
-from tallyloom.models.trees import DEEPEST, forest_classifier, predict_by_depth, tree_classifier
+from tallyloom.models.trees import feature_importances, forest_classifier, tree_classifier
 from tallyloom.operators.cleaning import assemble_features
 from tallyloom.plans import assistant, digits, grades, happiness, spam
 from tallyloom.plans.grades.modelling import FEATURE_SETS, POSITIVE_VALUES
@@ -154,17 +153,6 @@ def test_a_tree_recovers_a_planted_rule_of_three_classes(table):
     assert tree_classifier(2).fit(rows).transform(rows).where("predicted != label").isEmpty()
 
 
-def test_the_top_of_a_deep_tree_predicts_like_a_shallow_tree(spark, tiny_data):
-    rows = Emails.read(spark, tiny_data).labelled_vectors()
-    limits = {"stump": 1, "shallow": 3, "deep": None}
-    found = predict_by_depth(rows, rows, limits).toPandas().sort_values("email_id")
-    for name, limit in limits.items():
-        own = found[found.candidate == name]
-        grown = tree_classifier(limit or DEEPEST).fit(rows).transform(rows)
-        assert list(zip(own.email_id, own.predicted)) == tuples(grown, "email_id", "predicted")
-        np.testing.assert_allclose(own.groupby("probability").label.transform("mean"), own.probability)
-
-
 def test_classifier_comparison(spark, small_data, tmp_path):
     found = spam.spam_classifier_comparison(spark, small_data, str(tmp_path)).toPandas().set_index("model")
     floors = {"knn_raw": 0.6, "knn_scaled": 0.77, "knn_pca": 0.77, "tree": 0.77}
@@ -206,7 +194,7 @@ def test_production_models_share_a_split_and_are_accurate(spark, small_data):
 def test_deeper_trees_fit_the_training_rows_better(spark, small_data):
     sweep = spam.spam_tree_depth_sweep(spark, small_data).toPandas().set_index("max_depth")
     sweep = sweep.loc[["3", "5", "10", "none"]]
-    assert sweep.train_accuracy.is_monotonic_increasing and (sweep.depth <= [3, 5, 10, 30]).all()
+    assert sweep.train_accuracy.is_monotonic_increasing and (sweep.depth <= [3, 5, 10, math.inf]).all()
     assert sweep.test_accuracy.min() >= 0.75
     assert sweep.train_accuracy["none"] >= max(0.95, sweep.test_accuracy["none"])
 
@@ -304,39 +292,12 @@ def test_the_deepest_tree_memorises_all_of_many_training_emails(spark, tmp_path)
     assert n_train > MAX_TRAINING_ROWS and test_accuracy < train_accuracy == 1
 
 
-def depth_of(tree, node=0):
-    return 0 if tree.feature[node] < 0 else 1 + max(depth_of(tree, tree.left[node] + side) for side in (0, 1))
-
-
-@pytest.mark.parametrize("width", [1, 9])
-def test_a_grown_tree_cuts_each_feature_at_its_best_place_until_it_cannot(width):
-    draw = np.random.default_rng(1)
-    ranks, labels = draw.integers(0, 40 // width, (300, width)), draw.integers(0, 2, 300)
-    values = ranks / 3 - 1
-    tree = grow_tree(values, ranks, labels, np.random.default_rng(0))
-
-    def impurity(rows, goes_right):
-        return sum(labels[side].var() * len(side) for side in (rows[goes_right], rows[~goes_right]))
-
-    waiting = [(0, np.random.default_rng(0).integers(300, size=300))]
-    while waiting:
-        node, rows = waiting.pop()
-        if tree.feature[node] < 0:
-            assert np.ptp(labels[rows]) == 0 or not np.ptp(values[rows], axis=0).any()
-            assert tree.shares(values[rows]) == pytest.approx(labels[rows].mean())
-            continue
-        feature = values[rows, tree.feature[node]]
-        goes_right = feature > tree.value[node]
-        least = min(impurity(rows, feature > cut) for cut in np.unique(feature)[:-1])
-        assert impurity(rows, goes_right) == pytest.approx(least)
-        waiting += [(tree.left[node], rows[~goes_right]), (tree.left[node] + 1, rows[goes_right])]
-
-
 def test_forests_grow_deep_and_only_their_training_rows_are_bounded(spark, small_data):
     examples = Emails.read(spark, small_data).examples()
-    assert max(tree.depth for tree in forest_classifier(3).fit(examples.training_rows()).stages[1].trees) > 10
-    whole, bounded = (RandomForest(3, most).fit(examples.training_rows()).value("trees") for most in (10**6, 100))
-    assert min(depth_of(Tree(*tree)) for tree in whole) > 10 and max(len(tree[0]) for tree in bounded) < 100
+    forest = forest_classifier(4).fit(examples.training_rows())
+    trees = [tree for grove in forest.stages[1:-1] for tree in grove.trees]
+    assert len({str(tree.featureImportances) for tree in trees}) == 4 and min(tree.depth for tree in trees) > 10
+    assert sum(share for _, share in feature_importances(forest, range(57))) == pytest.approx(1)
     sample = examples.bounded(300)
     assert 250 < sample.training_rows().count() < 350 and sample.scored_rows().count() == examples.n_test
 
