@@ -88,3 +88,15 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """Turn the rows of a matrix into an Arrow column of arrays."""
     height, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Turn the rows of a matrix into an Arrow column of their bytes."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix).ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def unpack_rows(packed: pa.Array | pa.ChunkedArray, number_type: type = np.float64) -> np.ndarray:
+    """The matrix that :func:`pack_rows` made a non-empty column of."""
+    return np.frombuffer(b"".join(packed.to_pylist()), number_type).reshape(len(packed), -1)

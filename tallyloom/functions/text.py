@@ -57,6 +57,23 @@ def terms(text: ColumnLike) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def phrases(text: ColumnLike) -> Column:
+    """The :func:`terms`, and every two consecutive ones joined by a space."""
+
+    def with_pairs(single: Column) -> Column:
+        pairs = F.transform(single, lambda term, at: F.concat(term, F.lit(" "), F.get(single, at + 1)))
+        return F.concat(single, F.array_compact(pairs))
+
+    # The outer lambda binds the terms, so that the text is not split again for every pair.
+    return F.transform(F.array(terms(text)), with_pairs)[0]
+
+
+def sentence_terms(text: ColumnLike) -> Column:
+    """The :func:`terms` of each sentence that has any. A sentence ends at ``.``, ``!`` or ``?`` before white space."""
+    pieces = F.split(or_empty(text), f"(?<=[.!?])[{WHITE_SPACE}]")
+    return F.filter(F.transform(pieces, terms), lambda found: F.array_size(found) > 0)
+
+
 def keyword_tokens(text: ColumnLike, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The distinct lower-cased words that are not stop words, less their ASCII punctuation.
 

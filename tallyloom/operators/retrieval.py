@@ -6,7 +6,7 @@ Documents have ``document_id``, ``collection_id``, ``file_name`` and ``text``; q
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -98,12 +98,12 @@ def chunk_documents(documents: DataFrame, size: int = 100, overlap: int = 20) ->
     )
 
 
-def term_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def term_counts(rows: DataFrame, key: Sequence[str], split: Callable[[str], Column] = terms) -> DataFrame:
     """One row per input row and distinct ``term`` of its ``text``, with its ``term_count``.
 
     Counting runs of the sorted terms within the row needs no shuffle.
     """
-    ordered = with_computed(rows.select(*key, "text"), terms=F.sort_array(terms("text")))
+    ordered = with_computed(rows.select(*key, "text"), terms=F.sort_array(split("text")))
     ends = F.expr(
         "array_compact(transform(terms, (term, at) -> if(term <=> get(terms, at + 1), null, at)))"
     )

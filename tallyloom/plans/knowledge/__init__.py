@@ -14,6 +14,7 @@ from tallyloom.plans.knowledge.indexing import (
 )
 from tallyloom.plans.knowledge.search import (
     answer_grounding_scores,
+    answer_supporting_spans,
     approx_embedding_search,
     embedding_top_documents,
     keyword_best_document,
@@ -22,18 +23,22 @@ from tallyloom.plans.knowledge.search import (
     retrieval_depth_sweep,
     retrieval_method_agreement,
 )
+from tallyloom.plans.knowledge.semantic import dense_embedding_index, latent_passage_search
 
 __all__ = [
     "answer_grounding_scores",
+    "answer_supporting_spans",
     "approx_embedding_search",
     "chunk_vector_index",
     "corpus_folder_load",
+    "dense_embedding_index",
     "document_chunks",
     "embedding_top_documents",
     "folder_cited_passages",
     "grounded_answer_generation",
     "keyword_best_document",
     "keyword_index_refresh",
+    "latent_passage_search",
     "model_judged_answers",
     "question_context_prompts",
     "question_source_passages",

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.frames import spread
 from tallyloom.operators.retrieval import PassageIndex
-from tallyloom.plans.knowledge.indexing import FILE_KEY, existing_files, report_documents
+from tallyloom.plans.knowledge.indexing import FILE_KEY, existing_files, report_documents, shared_collection
 from tallyloom.plans.knowledge.search import SOURCES_PER_ANSWER, cite_passages, questions
-from tallyloom.sources.corpus import LOOSE_COLLECTION
 from tallyloom.storage import checkpoint, output_folder
 
 CITATION = ["file_name", "chunk_no", "score", "snippet"]
@@ -21,8 +20,7 @@ def index_files(files: DataFrame, folder: str) -> str:
     """
     loaded = checkpoint(files.select(*FILE_KEY, "text", "is_loose"))
     report_documents(loaded.select(FILE_KEY), folder)
-    is_flat = loaded.where("NOT is_loose").isEmpty()
-    PassageIndex.build(spread(loaded), f"{folder}/passage_index", "file_name", LOOSE_COLLECTION if is_flat else None)
+    PassageIndex.build(spread(loaded), f"{folder}/passage_index", "file_name", shared_collection(loaded))
     return f"{folder}/passage_index"
 
 

@@ -10,7 +10,7 @@ from tallyloom.functions.text import keyword_tokens, snippet
 from tallyloom.operators.ranking import latest_per_key
 from tallyloom.operators.retrieval import PASSAGE, PassageIndex, chunk_documents
 from tallyloom.sources.arrivals import unmerged_batches
-from tallyloom.sources.corpus import read_text_corpus
+from tallyloom.sources.corpus import LOOSE_COLLECTION, read_text_corpus
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.sinks import write_reports
 from tallyloom.sources.tables import read_table
@@ -42,6 +42,11 @@ def existing_files(
     return current_versions(documents(spark, data_dir)).where(F.col("text") != "").withColumn("is_loose", F.lit(False))
 
 
+def shared_collection(files: DataFrame) -> int | None:
+    """The collection that serves every question because the files come from one flat folder, if they do."""
+    return LOOSE_COLLECTION if files.where("NOT is_loose").isEmpty() else None
+
+
 def report_documents(names: DataFrame, folder: str) -> None:
     """Write the names of the documents loaded, and their number in each collection."""
     counts = names.groupBy("collection_id").agg(F.count("*").alias("n_documents"))

@@ -22,6 +22,7 @@ DEFAULT_SETTINGS = {
     "cellRows": 512,
     "shardRows": 8_192,
     "tileRows": 32_768,
+    "blockEntries": 100_000,
     "broadcastRows": 100_000,
     "broadcastBytes": 64 * 1024 * 1024,
     "bucketRows": 250_000,
