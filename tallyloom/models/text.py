@@ -11,48 +11,77 @@ from pyspark.sql import functions as F
 from tallyloom.frames import column, require_columns, with_computed
 from tallyloom.functions.text import terms
 from tallyloom.operators.joins import GROUP_ROWS, salted_join
-from tallyloom.operators.splits import SEED, holdout
+from tallyloom.operators.splits import FOLDS, SEED, holdout
 from tallyloom.storage import checkpoint
 
 # Log-likelihoods are added as multiples of this, so that equal texts get equal sums in any order.
 _LOG_UNIT = 2.0**-32
+_NO_FOLD = -1
 
 
-def classify_texts(rows: DataFrame, key: str, text: str, label: str, classes: Sequence, seed: int = SEED) -> DataFrame:
+def classify_texts(
+    rows: DataFrame, key: str, text: str, label: str, classes: Sequence, seed: int = SEED, out_of_fold: bool = False
+) -> DataFrame:
     """Learn ``label`` from ``text`` and give every row the ``probabilities`` of the classes.
 
     ``side`` is 'new' for rows whose label is not one of the classes, 'test' for a fifth of each
     class, and 'train' for the rest, the only rows learned from. The model is naive Bayes on
     which terms occur. Its counts stay a table that texts are joined to, so every term counts.
+
+    With ``out_of_fold``, training rows get a ``fold`` and are scored by a model of the other folds,
+    so that their probabilities are as honest as those of new rows.
     """
     require_columns(rows, [key, text, label])
     class_no = F.nullif(F.array_position(F.lit(list(classes)), column(label)), F.lit(0)) - 1
     drawn = holdout(checkpoint(rows.withColumn("_class", class_no)), [key], "_class", seed=seed)
     side = F.when(F.col("_class").isNull(), "new").otherwise(F.col("side"))
+    # A model is named after the fold that it leaves out, and scores the rows of that fold.
+    model = F.when((side == "train") & F.lit(out_of_fold), F.col("fold")).otherwise(_NO_FOLD).alias("_model")
     distinct_terms = F.array_distinct(terms(text)).alias("_terms")
-    sided = checkpoint(drawn.select(*rows.columns, "_class", side.alias("side"), distinct_terms))
+    sided = checkpoint(drawn.select(*rows.columns, "_class", side.alias("side"), model, distinct_terms))
 
     training, numbers = sided.where("side = 'train'"), range(len(classes))
-    weights = _term_weights(training, numbers)
-    occurrences = sided.select(column(key), F.explode("_terms").alias("_term"))
+    models = range(_NO_FOLD, FOLDS if out_of_fold else 0)
+    weights = _term_weights(training, numbers, models)
+    occurrences = sided.select(column(key), "_model", F.explode("_terms").alias("_term"))
     sums = F.array(*(F.sum(f"_weight{at}") * _LOG_UNIT for at in numbers)).alias("_sums")
-    evidence = salted_join(occurrences, weights, ["_term"], key, counts=weights).groupBy(column(key)).agg(sums)
+    weighed = salted_join(occurrences, weights, ["_term", "_model"], key, counts=weights)
+    evidence = weighed.groupBy(column(key)).agg(sums)
 
-    sizes = dict(training.groupBy("_class").count().collect())
-    # A class that training never shows is impossible, unless there is no training at all.
-    priors = [math.log(sizes.get(at, 0) + 1) if at in sizes or not sizes else -math.inf for at in numbers]
+    sizes = training.groupBy("_model", "_class").count().collect()
+    priors = _by_model([_log_priors(sizes, numbers, left_out) for left_out in models])
     scores = F.array(*(F.coalesce(F.col("_sums")[at], F.lit(0.0)) + priors[at] for at in numbers))
     odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
     total = sum(F.col("_odds")[at] for at in numbers)
     scored = with_computed(sided.join(evidence, key, "left"), _odds=odds)
-    return scored.select(*rows.columns, "side", F.transform("_odds", lambda part: part / total).alias("probabilities"))
+    fold = [F.nullif("_model", F.lit(_NO_FOLD)).alias("fold")] if out_of_fold else []
+    probabilities = F.transform("_odds", lambda part: part / total).alias("probabilities")
+    return scored.select(*rows.columns, "side", *fold, probabilities)
+
+
+def _term_weights(training: DataFrame, numbers: range, models: range) -> DataFrame:
+    """Per model, each term's log-likelihood in every class, with add-one smoothing, and the texts that hold it."""
+    occurrences = training.select("_class", F.col("_model").alias("_fold"), F.explode("_terms").alias("_term"))
+    by_fold = occurrences.groupBy("_term", "_fold", "_class").count()
+    learned = by_fold.withColumn("_model", F.explode(F.lit(list(models))))
+    learned = learned.where((F.col("_model") == _NO_FOLD) | (F.col("_model") != F.col("_fold")))
+    per_class = (F.sum(F.when(F.col("_class") == at, F.col("count")).otherwise(0)).alias(f"n{at}") for at in numbers)
+    counts = checkpoint(learned.groupBy("_term", "_model").agg(F.sum("count").alias(GROUP_ROWS), *per_class))
+
+    smoothed = F.array(*(F.sum(F.col(f"n{at}") + 1) for at in numbers))
+    found = dict(counts.groupBy("_model").agg(smoothed).collect())
+    totals = _by_model([found.get(model, [1] * len(numbers)) for model in models])
+    weights = {f"_weight{at}": F.floor(F.log((F.col(f"n{at}") + 1) / totals[at]) / _LOG_UNIT) for at in numbers}
+    return counts.withColumns(weights).select("_term", "_model", GROUP_ROWS, *weights)
+
+
+def _log_priors(sizes: list[tuple], numbers: range, left_out: int) -> list[float]:
+    """A class that training never shows is impossible, unless there is no training at all."""
+    learned = [(number, n) for fold, number, n in sizes if left_out == _NO_FOLD or fold != left_out]
+    counts = [sum(n for number, n in learned if number == at) for at in numbers]
+    return [math.log(count + 1) if count or not learned else -math.inf for count in counts]
 
 
-def _term_weights(training: DataFrame, numbers: range) -> DataFrame:
-    """Each term's log-likelihood in every class, with add-one smoothing, and the texts that hold it."""
-    per_class = (F.count_if(F.col("_class") == at).alias(f"n{at}") for at in numbers)
-    occurrences = training.select("_class", F.explode("_terms").alias("_term"))
-    counts = checkpoint(occurrences.groupBy("_term").agg(F.count("*").alias(GROUP_ROWS), *per_class))
-    totals = counts.agg(*(F.sum(F.col(f"n{at}") + 1) for at in numbers)).first()
-    weights = {f"_weight{at}": F.floor(F.log((F.col(f"n{at}") + 1) / (totals[at] or 1)) / _LOG_UNIT) for at in numbers}
-    return counts.withColumns(weights).select("_term", GROUP_ROWS, *weights)
+def _by_model(values: list[list[float]]) -> Column:
+    """The list that belongs to each row's ``_model``."""
+    return F.array(*map(F.lit, values))[F.col("_model") - _NO_FOLD]

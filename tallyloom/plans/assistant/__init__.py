@@ -16,7 +16,12 @@ from tallyloom.plans.assistant.chats import (
     conversation_history,
     tool_call_trace,
 )
-from tallyloom.plans.assistant.classifiers import message_moderation_filter, review_sentiment_classifier
+from tallyloom.plans.assistant.classifiers import (
+    message_moderation_filter,
+    moderation_phrase_weights,
+    review_sentiment_classifier,
+    sentiment_confidence_calibration,
+)
 
 __all__ = [
     "agent_run_outcomes",
@@ -27,9 +32,11 @@ __all__ = [
     "completion_choices",
     "conversation_history",
     "message_moderation_filter",
+    "moderation_phrase_weights",
     "prompt_requests_render",
     "review_sentiment_classifier",
     "sentiment_classification_report",
+    "sentiment_confidence_calibration",
     "sentiment_confusion_matrix",
     "sentiment_replies_parse",
     "tool_call_trace",
