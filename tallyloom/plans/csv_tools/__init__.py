@@ -1,4 +1,4 @@
-"""Jobs that inspect and stack delivered CSV files."""
+"""Jobs that load, inspect and stack delivered CSV files."""
 
 from tallyloom.plans.csv_tools.inspection import (
     commute_speed_correlation,
@@ -6,6 +6,7 @@ from tallyloom.plans.csv_tools.inspection import (
     csv_column_inference,
     csv_column_summaries,
 )
+from tallyloom.plans.csv_tools.large_files import csv_multiline_load
 from tallyloom.plans.csv_tools.stacking import csv_folder_stack
 
 __all__ = [
@@ -14,4 +15,5 @@ __all__ = [
     "csv_column_inference",
     "csv_column_summaries",
     "csv_folder_stack",
+    "csv_multiline_load",
 ]
