@@ -1,22 +1,23 @@
 """Every file below a folder, including those that Spark's own listing passes over.
 
 Spark ignores empty files and names that begin with ``_`` or ``.``. When the file system counts more
-files than Spark lists, tasks walk the tree and fetch the others, so that no file vanishes unnoticed.
+files than Spark lists, the others are found and fetched through the session's own file system, so that no file
+vanishes unnoticed wherever Spark can read.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
-from tallyloom.storage import absolute_path, arrow_file_system, checkpoint, count_files, full_address, require_path
+from tallyloom.session import run_together
+from tallyloom.storage import absolute_path, checkpoint, copy_file, count_files, output_folder, require_path, walk_files
 
 NAMES_IN_MESSAGE = 50
 
@@ -103,20 +104,14 @@ def refuse_files(files: DataFrame, problem: str) -> None:
 
 
 def _passed_over(spark: SparkSession, root: str, ignored: Sequence[str]) -> DataFrame:
-    address = full_address(spark, root)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = arrow_file_system(address)
-        for batch in batches:
-            for top in store.get_file_info(batch["top"].to_pylist()):
-                for entry in [top] if top.is_file else store.get_file_info(FileSelector(top.path, recursive=True)):
-                    path = entry.path.removeprefix(f"{base}/")
-                    if entry.is_file and (not entry.size or _HIDDEN.search(path)) and not _CHECKSUM.search(path):
-                        with store.open_input_file(entry.path) as file:
-                            yield pa.record_batch({"path": [path], "length": [entry.size], "content": [file.read()]})
-
-    file_system, folder = arrow_file_system(address)
-    entries = file_system.get_file_info(FileSelector(folder))
-    tops = small_table(spark, ((top.path,) for top in entries if top.base_name not in ignored), "top string")
-    fetched = tops.mapInArrow(fetch, "path string, length bigint, content binary")
-    return checkpoint(fetched.withColumn("is_listed", F.lit(False)))
+    """The empty and the hidden files. Spark reads the hidden ones from numbered copies in the shared folder."""
+    found = (file for file in walk_files(spark, root, ignored) if not file[1] or _HIDDEN.search(file[0]))
+    others = [(str(number), *file) for number, file in enumerate(found) if not _CHECKSUM.search(file[0])]
+    copies = output_folder(spark, None, "hidden_files")
+    copying = [partial(copy_file, spark, f"{root}/{path}", f"{copies}/{name}") for name, path, size in others if size]
+    contents = small_table(spark, [], "copy string, content binary")
+    if copying:
+        run_together(spark, copying)
+        contents = spark.read.load(copies, "binaryFile").selectExpr("_metadata.file_name as copy", "content")
+    read = small_table(spark, others, "copy string, path string, length bigint").join(contents, "copy", "left")
+    return checkpoint(read.selectExpr("path", "length", "coalesce(content, X'') as content", "false as is_listed"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +74,29 @@ def count_files(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
+def walk_files(spark: SparkSession, root: str, ignored: Sequence[str] = ()) -> Iterator[tuple[str, int]]:
+    """The path below ``root`` and the length of every file, whatever its name, one folder's listing at a time."""
+    file_system, location = _locate(spark, root)
+    waiting = [(location, "")]
+    while waiting:
+        folder, prefix = waiting.pop()
+        for entry in file_system.listStatus(folder):
+            location, length = entry.getPath(), entry.getLen()
+            if (path := prefix + location.getName()) in ignored:
+                continue
+            if entry.isDirectory():
+                waiting.append((location, f"{path}/"))
+            else:
+                yield path, length
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file between any file systems that Spark can use."""
+    (source_system, source_path), (target_system, target_path) = _locate(spark, source), _locate(spark, target)
+    streams = source_system.open(source_path), target_system.create(target_path)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, spark._jsc.hadoopConfiguration())
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """Return ``path`` with the scheme and host that the session gives it."""
     file_system, location = _locate(spark, path)
@@ -86,6 +111,16 @@ def arrow_file_system(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
 
 
+def task_address(spark: SparkSession, path: str, what: str) -> str:
+    """The :func:`full_address` of a folder that Python tasks will open themselves, or a clear refusal."""
+    address = full_address(spark, path)
+    try:
+        arrow_file_system(address)
+    except (OSError, ArrowException) as error:
+        raise ValueError(f"Tasks cannot open the {what} at {address} through pyarrow.fs; choose another.") from error
+    return address
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a Hadoop glob, sorted."""
     file_system, location = _locate(spark, pattern)

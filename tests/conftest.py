@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import partial
 
 import pytest
@@ -56,6 +57,18 @@ def table(spark):
     return partial(small_table, spark)
 
 
+@pytest.fixture
+def mount(spark):
+    """Give a local folder an address that only Hadoop's file systems can open."""
+
+    def mounted(folder) -> str:
+        name = f"test{uuid.uuid4().hex}"
+        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./mounted", f"file://{folder}")
+        return f"viewfs://{name}/mounted"
+
+    return mounted
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
     return data_folder("sf0.001")
@@ -78,4 +91,6 @@ def awkward_data(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), []))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "pages.csv").write_text("page_id,url,html\n")
+    return write_tables(folder, dict.fromkeys(awkward_tables(), []))

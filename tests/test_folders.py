@@ -142,3 +142,10 @@ def test_asking_stops_at_an_index_whose_build_never_finished(spark, tiny_data, t
     parts = {f"{name}/part-0": "x" for name in ("passages", "collections", "vocabulary", "vectors")}
     with pytest.raises(FileNotFoundError, match="missing or incomplete"):
         stream_question_sources(spark, tiny_data, index_dir=folder_of(tmp_path, parts | {"index.json": ""}))
+
+
+def test_empty_and_hidden_files_load_from_a_file_system_that_only_spark_can_read(spark, tmp_path, mount):
+    files = {"1/_faq.txt": "Open daily", "1/empty.txt": "", "2/.notes/a b.txt": "é", "2/menu.txt": "Tea"}
+    loaded = knowledge.corpus_folder_load(spark, "unused", files_dir=mount(folder_of(tmp_path, files)))
+    expected = [(1, "_faq.txt", "Open daily"), (2, ".notes/a b.txt", "é"), (2, "menu.txt", "Tea")]
+    assert tuples(loaded, "collection_id", "file_name", "text") == expected
