@@ -1,9 +1,9 @@
 """A stored table with one row per key that batches are merged into.
 
-Plain Parquet cannot be updated in place without risking the rows being replaced. So each upsert
-writes the buckets it touches to a new numbered folder, and then commits that folder with a marker that
-says where every bucket now lies. A write that stops half-way is never seen, and a batch that was
-committed before is not applied again.
+Plain Parquet cannot be updated in place without risking the rows being replaced. So each upsert writes the buckets
+it touches to a new numbered folder, lists them in a small table, and then commits that folder with an empty marker.
+A Spark aggregate over those lists picks each bucket's newest committed version. A write that stops half-way is
+never seen, and a batch that was committed before is not applied again.
 """
 
 from __future__ import annotations
@@ -11,28 +11,21 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.frames import small_table
 from tallyloom.session import setting
-from tallyloom.storage import checkpoint, exists, glob, publish_text, read_text
+from tallyloom.storage import checkpoint, glob, publish_text
 
 log = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
-
-
-class _Partition(NamedTuple):
-    """At most how many rows a partition holds, and the version that wrote each of its buckets, if any has."""
-
-    rows: int
-    versions: list[str | None]
+_WRITTEN = "part bigint, bucket bigint, rows bigint, buckets bigint, version string"
 
 
 @dataclass(frozen=True)
@@ -60,7 +53,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self._folders(self._layout(self._versions())).values())
+        return self._rows(self._folders(self._current()))
 
     def has_batch(self, name: str) -> bool:
         """Tell whether the batch of this name has been committed."""
@@ -71,75 +64,64 @@ class KeyedTable:
         if self.has_batch(name):
             log.info("Batch %s is already in %s", name, self.path)
             return
-        changes = checkpoint(self.merge(batch.select(self.columns)))
-        versions = self._versions()
-        before = self._layout(versions)
-        added = dict(changes.select(self.partition.alias("part")).groupBy("part").count().collect())
-        after = before | {part: self._grown(part, before.get(part), rows) for part, rows in added.items()}
-        places = self._places({part: len(after[part].versions) for part in added})
-
-        touched = {(part, 0) for part in added}
-        if any(len(before[part].versions) > 1 for part in added.keys() & before.keys()):
-            touched = set(map(tuple, changes.select(*places.values()).distinct().collect()))
-        replaced = [
-            folder
-            for (part, bucket), folder in self._folders(before).items()
-            if (part, bucket) in touched or len(after[part].versions) != len(before[part].versions)
-        ]
+        changes, current = checkpoint(self.merge(batch.select(self.columns))), self._current()
+        buckets, resized = self._bucket_counts(changes, current)
+
+        def count_of(part: Column) -> Column:
+            return F.from_json(F.lit(json.dumps(buckets)), "map<string, bigint>")[part.cast("string")]
+
+        bucket = F.pmod(F.xxhash64(*self.bucket_by or self.key), count_of(self.partition))
+        places = {"part": self.partition.cast("bigint"), "bucket": bucket}
+        stale = current.where(F.col("part").isin(list(buckets)))
+        if any(count > 1 for part, count in buckets.items() if part not in resized):
+            touched = changes.withColumns(places).select(*places).distinct().withColumn("is_touched", F.lit(True))
+            stale = stale.join(touched, list(places), "left").where(F.col("is_touched") | F.col("part").isin(resized))
+        replaced = self._folders(stale)
         merged = self.merge(changes.unionByName(self._rows(replaced))) if replaced else changes
-        version = f"{int(versions[-1].partition('@')[0]) + 1 if versions else 1:09d}@{name}"
+
+        numbers = (int(folder.split("/")[-1].partition("@")[0]) for folder in glob(self.spark, f"{self.path}/*@*"))
+        version = f"{max(numbers, default=0) + 1:09d}@{name}"
         placed = merged.withColumns(places).hint("rebalance", *places).sortWithinPartitions(*places, *self.key)
         placed.write.partitionBy(*places).parquet(f"{self.path}/{version}")
-
-        written = glob(self.spark, f"{self.path}/{version}/part=*/bucket=*")
-        for folder in written:
-            part, bucket = (int(level.partition("=")[2]) for level in folder.split("/")[-2:])
-            after[part].versions[bucket] = version
-        publish_text(self.spark, f"{self.path}/{version}/{_COMMITTED}", json.dumps(after))
-        log.info("Merged batch %s into %d buckets of %s", name, len(written), self.path)
+        written = self.spark.read.schema(placed.schema).parquet(f"{self.path}/{version}").groupBy(*places).count()
+        listed = written.select(*places, "count", count_of(F.col("part")), F.lit(version))
+        listed.toDF(*StructType.fromDDL(_WRITTEN).names).write.parquet(f"{self.path}/written/{version}")
+        publish_text(self.spark, f"{self.path}/{version}/{_COMMITTED}", "")
+        log.info("Merged batch %s into %s, replacing %d buckets", name, self.path, len(replaced))
 
     def superseded_folders(self) -> list[str]:
         """The bucket folders that are no longer read, for a retention job to clear."""
-        current = set(self._folders(self._layout(self._versions())).values())
+        current = set(self._folders(self._current()))
         written = glob(self.spark, f"{self.path}/*@*/part=*/bucket=*")
         return [folder for folder in written if "/".join(folder.split("/")[-3:]) not in current]
 
-    def _versions(self) -> list[str]:
-        return [folder.rpartition("/")[2] for folder in glob(self.spark, f"{self.path}/*@*")]
-
-    def _layout(self, versions: list[str]) -> dict[int, _Partition]:
-        """The partitions as the newest committed version left them."""
-        markers = (f"{self.path}/{version}/{_COMMITTED}" for version in reversed(versions))
-        newest = next((read_text(self.spark, marker) for marker in markers if exists(self.spark, marker)), "{}")
-        return {int(part): _Partition(*fields) for part, fields in json.loads(newest).items()}
+    def _current(self) -> DataFrame:
+        """The newest committed version of every bucket. A partition's number of buckets only ever rises."""
+        versions = [marker.split("/")[-2] for marker in glob(self.spark, f"{self.path}/*@*/{_COMMITTED}")]
+        if not versions:
+            return small_table(self.spark, [], _WRITTEN)
+        written = self.spark.read.schema(_WRITTEN).parquet(*(f"{self.path}/written/{name}" for name in versions))
+        sized = written.withColumn("most", F.max("buckets").over(Window.partitionBy("part"))).where("buckets = most")
+        newest = F.max("version").alias("version"), F.max_by("rows", "version").alias("rows")
+        return sized.groupBy("part", "bucket", "buckets").agg(*newest)
+
+    def _bucket_counts(self, changes: DataFrame, current: DataFrame) -> tuple[dict[int, int], list[int]]:
+        """Each changed partition's buckets, and the partitions that outgrew theirs and got twice what they need."""
+        added = changes.select(self.partition.alias("part"), F.lit(1).alias("rows"), F.lit(0).alias("buckets"))
+        sizes = added.unionByName(current.select(added.columns)).groupBy("part")
+        sizes = sizes.agg(F.sum("rows"), F.max("buckets"), F.min("buckets").alias("least")).where("least = 0").collect()
+        room = setting(self.spark, "bucketRows")
+        grown = {part: math.ceil(2 * rows / room) for part, rows, count, _ in sizes if rows > room * count}
+        return {part: count for part, _, count, _ in sizes} | grown, list(grown)
 
     @staticmethod
-    def _folders(layout: dict[int, _Partition]) -> dict[tuple[int, int], str]:
-        return {
-            (part, bucket): f"{version}/part={part}/bucket={bucket}"
-            for part, partition in layout.items()
-            for bucket, version in enumerate(partition.versions)
-            if version
-        }
-
-    def _rows(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
+    def _folders(buckets: DataFrame) -> list[str]:
+        return [f"{row.version}/part={row.part}/bucket={row.bucket}" for row in buckets.collect()]
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _grown(self, part: int, stored: _Partition | None, added: int) -> _Partition:
-        """A partition with room for more rows. Its buckets at least double when they change, so that this is rare."""
-        stored, bucket_rows = stored or _Partition(0, []), setting(self.spark, "bucketRows")
-        rows, room = stored.rows + added, bucket_rows * len(stored.versions)
-        if rows > room and stored.rows:
-            rows = self._rows(self._folders({part: stored}).values()).count() + added
-        return _Partition(rows, list(stored.versions) if rows <= room else [None] * math.ceil(2 * rows / bucket_rows))
-
-    def _places(self, buckets: dict[int, int]) -> dict[str, Column]:
-        counts = F.from_json(F.lit(json.dumps(buckets)), "map<string, int>")
-        bucket = F.pmod(F.xxhash64(*self.bucket_by or self.key), counts[self.partition.cast("string")])
-        return {"part": self.partition, "bucket": bucket}
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
 def month_of(name: str) -> Column:
