@@ -26,7 +26,7 @@ from tallyloom.frames import column
 from tallyloom.llm.documents import beside_texts, text_or_empty
 from tallyloom.llm.warc_records import RESPONSE, REVISIT, Record, capture, format_record, parse_record
 from tallyloom.operators.joins import GROUP_ROWS, salted_join, with_group_values
-from tallyloom.storage import arrow_file_system, checkpoint, full_address, require_path
+from tallyloom.storage import arrow_file_system, checkpoint, require_path, task_address
 
 _GZIP = 16 + zlib.MAX_WBITS
 _MOST_RECORDS_PER_FILE = 100_000
@@ -58,7 +58,8 @@ def write_archive(
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the smallest id is the
     response and the others revisit it. A file appears under its name only when complete, and is named
-    after its content, so a repeated task cannot spoil the offsets of another attempt.
+    after its content, so a repeated task cannot spoil the offsets of another attempt. A folder that tasks
+    cannot open through ``pyarrow.fs`` is refused before any work is done.
 
     Null html is an empty payload, and a payload of any length is one record. A null or empty URL reads
     back as null. Repeated rows each get the same record. A page without an id is always a response. An
@@ -69,8 +70,8 @@ def write_archive(
         column(url_column).cast("string").alias("url"),
         text_or_empty(html_column).cast("binary").alias("payload"),
     )
-    planned = captured.join(beside_texts(_revisits(captured, revisit_from_bytes)), "id", "left")
     write = partial(_write_files, folder=_records_folder(pages, folder), date=date, file_bytes=file_bytes, level=level)
+    planned = captured.join(beside_texts(_revisits(captured, revisit_from_bytes)), "id", "left")
     index = planned.select("id", "url", "payload", "refers_to").mapInArrow(write, from_arrow_schema(_INDEX))
     index.write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
@@ -140,7 +141,7 @@ def _revisits(captured: DataFrame, from_bytes: int) -> DataFrame:
 
 
 def _records_folder(rows: DataFrame, folder: str) -> str:
-    return full_address(rows.sparkSession, f"{folder}/records")
+    return task_address(rows.sparkSession, f"{folder}/records", "archive folder")
 
 
 def _rows(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[tuple]:
