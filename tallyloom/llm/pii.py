@@ -42,14 +42,18 @@ _SELECTED = pa.list_(pa.struct({**_SPAN, "score": pa.float64()}))
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Boosted trees that score candidate spans, and the score from which a span of each kind is selected."""
+    """Boosted trees that score candidate spans, and the score from which a span of each kind is selected.
 
-    trees: GBTClassificationModel
+    A model that selects no kind needs no trees, and finds only the certain spans.
+    """
+
+    trees: GBTClassificationModel | None
     thresholds: dict[str, float]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder. The thresholds come last, and so mark it as complete."""
-        self.trees.save(f"{folder}/{_TREES}")
+        if self.thresholds:
+            self.trees.save(f"{folder}/{_TREES}")
         publish_text(spark, f"{folder}/{_THRESHOLDS}", json.dumps(self.thresholds))
 
     @classmethod
@@ -57,7 +61,7 @@ class SpanModel:
         """Read the model that :meth:`save` stored."""
         require_path(spark, f"{folder}/{_THRESHOLDS}", "personal-data model", "Train and save one first.")
         thresholds = json.loads(read_text(spark, f"{folder}/{_THRESHOLDS}"))
-        return cls(GBTClassificationModel.load(f"{folder}/{_TREES}"), thresholds)
+        return cls(GBTClassificationModel.load(f"{folder}/{_TREES}") if thresholds else None, thresholds)
 
 
 def train_span_model(annotated: DataFrame, precision: float = 0.98, trees: int = 16, depth: int = 6) -> SpanModel:
@@ -65,7 +69,8 @@ def train_span_model(annotated: DataFrame, precision: float = 0.98, trees: int =
 
     A candidate is right if it equals an annotated span. A quarter of the texts is held out, and each kind
     gets the lowest threshold, from 0.5 up, at which it has the wanted ``precision`` there. A kind that
-    never does is never selected.
+    never does is never selected. Null texts and span lists count as empty, repeated rows count again, and other
+    columns are ignored. Without any candidate to learn from, as in an empty table, no kind is selected.
     """
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -80,6 +85,8 @@ def train_span_model(annotated: DataFrame, precision: float = 0.98, trees: int =
     texts = texts.repartition(math.ceil((texts.count() + 1) / _EXAMPLES_PER_TASK))
     texts = texts.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
     examples = _stored_rows(texts, labelled, _EXAMPLES)
+    if examples.where(~F.col("held_out")).isEmpty():
+        return SpanModel(None, {})
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=0)
     fitted = booster.fit(examples.where(~F.col("held_out")).withColumn("features", array_to_vector("features")))
     unseen = _scored(examples.where("held_out"), fitted).where("score >= 0.5")
@@ -99,7 +106,8 @@ def find_personal_data(
     """Return each document's id, ``text_hash`` and ``spans`` (start, end, kind, score), by start and then ``KINDS``.
 
     Offsets are code points, with the end exclusive. Spans of the certain kinds always stay and score 1. A
-    proposed span overlaps one only by containing it, and never overlaps another proposed span.
+    proposed span overlaps one only by containing it, and never overlaps another proposed span: of two that do,
+    the higher score stays, and of equal scores the longer, the earlier, and then the first kind by name.
 
     A null or empty text has no spans, and a very long one is searched whole. Rows with the same id, or
     none, and the same text give one row. An empty table gives no rows, and other columns are ignored.
@@ -117,8 +125,9 @@ def find_personal_data(
     is_proposed = F.col("features").isNotNull()
     by_kind = (F.when(F.col("kind") == kind, least) for kind, least in model.thresholds.items())
     threshold = F.coalesce(*by_kind, F.lit(math.inf))
-    selected = _scored(found.where(is_proposed), model.trees).where(F.col("score") >= threshold)
-    spans = found.where(~is_proposed).withColumn("score", F.lit(1.0)).unionByName(selected)
+    spans = found.where(~is_proposed).withColumn("score", F.lit(1.0))
+    if model.thresholds:
+        spans = spans.unionByName(_scored(found.where(is_proposed), model.trees).where(F.col("score") >= threshold))
     span = F.when(F.col("kind").isNotNull(), F.struct(*_SPAN, "score"))
     gathered = spans.groupBy("id", "text_hash").agg(F.collect_list(span).alias("spans"))
 

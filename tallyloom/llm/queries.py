@@ -118,8 +118,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """List the personal data in every document. The counts and the checksum cover the spans found by fixed rules.
+    """List the personal data in every document. The checksum covers the spans found by fixed rules.
 
+    Each of their kinds has a count; ``n_spans`` counts all spans, and ``n_secrets`` the keys and passwords among them.
     The model saved in ``model_dir``, if that is given, is used in place of a new one.
     """
     docs = read_table(spark, data_dir, "documents")
@@ -138,6 +139,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str, model_dir: str | Non
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.size(of_kinds("secret")).cast("bigint").alias("n_secrets"),
     )
 
 
