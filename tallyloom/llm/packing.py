@@ -121,7 +121,9 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
     """Join pieces into ``input_ids``, with ``n_tokens`` before padding and the ``offsets`` at which pieces start.
 
-    A sequence is padded to ``window`` unless its length is a power of two.
+    A sequence is padded to ``window`` unless its length is a power of two. The pieces are those of
+    :func:`pack_documents`, which has already settled null, empty, long and repeated texts, and whose places never
+    tie. No pieces give no sequences, and other columns are ignored.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)

@@ -87,7 +87,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder, as Parquet files in slot order below ``shard=N``."""
+    """Write the result of :func:`assign_shards` to a new folder, as Parquet files in slot order below ``shard=N``.
+
+    Every row is written with all its columns as they are, nulls, long texts and repeats included. A shard without
+    rows has no folder, so an empty table leaves only the marker of success.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -80,7 +80,11 @@ def judge_urls(
 def drop_blocked(
     pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url", default: str = ALLOW
 ) -> DataFrame:
-    """Return the pages, with all their columns, whose id :func:`judge_urls` does not block."""
+    """Return the pages, with all their columns, whose id :func:`judge_urls` does not block.
+
+    Rows that share an id, or have none, all go if one of them is blocked. A null or empty URL gets the ``default``,
+    and a URL of any length is judged. An empty table stays empty, and no column of the pages can clash.
+    """
     key = unused_name(pages, "blocked_id")
     judged = judge_urls(pages, rules, id_column, url_column, default)
     blocked = judged.where(F.col("verdict") == BLOCK).select(column(id_column).alias(key))

@@ -51,3 +51,12 @@ def test_odd_rows_without_any_labels_reach_the_sequences(spark, table, tmp_path)
     varied = spark.read.parquet(str(tmp_path / "out" / "near_dedup"))
     assert Counter(row.doc_id for row in varied.select("doc_id").collect()) == Counter([2, 3, 4, 6, None, 2**63 - 1, 7])
     assert pieces.where("start = 0").count() == spark.read.parquet(str(tmp_path / "out" / "mixing")).count() > 0
+
+
+def test_an_empty_corpus_passes_through_every_stage(spark, table, tmp_path):
+    docs = documents(spark, [])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table([], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    with pytest.warns(UserWarning, match="Too few toxic examples"):
+        assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "out" / "mixing")).columns == docs.columns

@@ -82,3 +82,18 @@ def test_odd_rows_are_mixed_as_planned_with_few_or_many_sources(either_session):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_training_mix(docs)).isEmpty() and mix_for_training(docs).isEmpty()
+
+
+def test_the_drawn_documents_are_those_of_a_plain_sort_by_exponential_keys(cramped):
+    docs = cramped.range(400).selectExpr(
+        "id as doc_id", "if(id % 3 = 0, 'rare', 'common') as source", "id % 17 + 1 as words", "id % 5 + 0.5D as quality"
+    )
+    weights = cramped.sql("VALUES ('rare', 1D), ('common', 1D) AS weights(source, weight)")
+    rows = docs.withColumn("hash", F.xxhash64("doc_id", F.lit(0))).toPandas()
+    rows["key"] = -np.log([value % 2**64 / 2**64 for value in rows.hash.tolist()]) / rows.quality
+
+    expected = {}
+    for _, own in rows.sort_values("key").groupby("source"):
+        epochs, budget = divmod(rows.words.sum() / 2, own.words.sum())
+        expected |= dict(zip(own.doc_id, epochs + (own.words.cumsum() - own.words / 2 < budget)))
+    assert dict(rows_of(plan_mix(docs, weights, "words", "quality"), "doc_id", "copies")) == expected

@@ -73,3 +73,10 @@ def test_either_table_may_be_empty(table):
     assert judge_urls(table([], PAGE_SCHEMA), table(URL_RULES, RULE_SCHEMA)).isEmpty()
     unruled = judge_urls(table([(1, "a://b.net/")], PAGE_SCHEMA), table([], RULE_SCHEMA))
     assert rows_of(unruled) == [(1, "b.net", "/", None, "allow")]
+
+
+def test_pages_that_share_an_id_go_together_and_no_pages_stay_none(table):
+    rules = table([("net", "/", "block")], RULE_SCHEMA)
+    pages = [(1, "http://a.net/"), (1, "http://a.org/"), (None, "http://b.net/"), (None, ""), (2, None), (2, None)]
+    assert rows_of(drop_blocked(table(pages, PAGE_SCHEMA), rules)) == [(2, None)] * 2
+    assert drop_blocked(table([], PAGE_SCHEMA), rules).isEmpty()
