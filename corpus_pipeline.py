@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, extra ones included, whatever their names. Every stage
+takes a null text as empty, reads a long one whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,27 +22,45 @@ from tallyloom.storage import exists, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels rejects."""
+    """Drop the documents that a model trained on the folder's labels rejects.
+
+    Each row is judged by its text alone, so repeated rows go or stay together, with or without an id. An empty text
+    holds no evidence. Without usable labels there is a warning, and everything stays.
+    """
     return drop_toxic(docs, learn_toxicity(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
+    """Of identical texts, keep the document with the largest id.
+
+    Null and empty texts are identical. A repeated row stays once, and rows without an id stay.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80 percent of their five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by sharing 80 percent of their five-word shingles, keep the one with the smallest id.
+
+    A text without words is linked to nothing and stays, as do rows without an id. A repeated row stays once.
+    """
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its target share of the words."""
+    """Leave out or repeat documents until every source has its target share of the words.
+
+    Null is a source like any other, and an empty text has no words. Repeated rows are drawn together, as are
+    a source's rows without an id.
+    """
     return mix_for_training(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return the pieces with their token ids and their places in the sequences."""
+    """Tokenise every row, and return the pieces with their token ids and their places in the sequences.
+
+    An empty text is just the end id, and a long one fills many sequences. Rows that share an id, or have none, are
+    all packed and numbered by ``copy``. Other columns are left out.
+    """
     return pack_for_training(docs)
 
 
