@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import ColumnLike, column, quoted
@@ -16,6 +16,17 @@ from tallyloom.storage import checkpoint
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its owner has chosen a size.
+
+    Spark's own bound lets a batch of texts take tens of megabytes, in buffers that both sides then keep.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_or_empty(text: ColumnLike) -> Column:
     """A text in which null counts as empty."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.frames import small_table
 from tallyloom.llm import bpe, exact_dedup, mixing, packing, pii, sharding, toxicity, url_filter, warc
 from tallyloom.llm.checksums import id_list_digests
-from tallyloom.llm.documents import text_or_empty
+from tallyloom.llm.documents import bound_text_batches, text_or_empty
 from tallyloom.llm.embedding_dedup import embedding_duplicates
 from tallyloom.llm.near_dedup import near_duplicates
 from tallyloom.llm.pii_examples import planted_examples
@@ -179,6 +179,7 @@ def describe_trie(trie: PrefixTrie) -> DataFrame:
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The production toxicity model, trained on the labelled documents that are not held out."""
+    bound_text_batches(spark)
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
     return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
@@ -195,6 +196,7 @@ def mix_for_training(docs: DataFrame) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The production packing: each piece's place, its token ``ids`` and their checksum."""
+    bound_text_batches(docs.sparkSession)
     pieces = packing.pack_documents(docs, Vocabulary.from_file(VOCABULARY_FILE, END_ID, by_word=True), WINDOW)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids")
