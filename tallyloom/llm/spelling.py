@@ -28,13 +28,16 @@ from tallyloom.llm.words import Ragged
 from tallyloom.operators.joins import GROUP_ROWS, lookup_join, with_group_values
 from tallyloom.operators.running import with_position
 from tallyloom.session import shuffle_partitions
-from tallyloom.storage import checkpoint
+from tallyloom.sources.sinks import write_table
+from tallyloom.storage import checkpoint, output_folder
 
 # The ASCII letters and the upper quarter of Latin-1, as the inside of a character class.
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 
 # Longer stretches are halved like crowded ones, so that no acceptor is deep.
 _DEEPEST_ACCEPTOR = 64
+# Checkpoints pass on their size estimate, which every cut's join squares. A written table starts it afresh.
+_CUTS_PER_TABLE = 4
 
 
 def letter_runs(
@@ -110,6 +113,8 @@ def near_pairs(vocabulary: DataFrame, task_words: int = 100_000) -> DataFrame:
         if not n_crowded:
             break
         entries = sized.where(is_crowded).select("id", "is_long", F.inline(_halves()))
+        if len(settled) % _CUTS_PER_TABLE == 0:
+            entries = write_table(entries, output_folder(vocabulary.sparkSession, None, "spelling_partitions"))
 
     tasks = max(math.ceil(total / task_words), shuffle_partitions(vocabulary.sparkSession))
     dealt = reduce(DataFrame.union, settled).withColumn("task", F.pmod(F.xxhash64("part"), F.lit(tasks)).cast("int"))

@@ -87,7 +87,7 @@ def test_groups_worked_by_hand(cramped):
 
 
 def test_very_long_words_and_runs_of_one_letter(table):
-    long = "".join(Random(0).choices("abc", k=300))
+    long = "".join(Random(0).choices("abc", k=1_500))
     words = [long, long, long[:77] + long[78:], long[:-1] + "z", "a" * 200, "a" * 201, "", "a", "b" * 200_000]
     found = rows_of(group_variants(table(zip(words), "word string"), shortest=0, fewest=1))
     assert found == ordered([*spelling_groups(words[:-1], 0, 1), (words[-1], None, words[-1], 1, 0, None)])
