@@ -68,7 +68,8 @@ def read_quoted_csv(spark: SparkSession, path: str, separator: str = ",", schema
     refuse_files(places.where("all_quotes % 2 = 1"), f"at {path} end inside a quoted field")
     placed = lookup_join(pieces.select(*_PIECE, "lines"), places, _PIECE, "piece")
 
-    opening = placed.where("records_before <= int(is_inside)")
+    in_header = "records_before <= int(is_inside)"
+    opening = placed.where(in_header).where(F.col("split") <= places.where(in_header).agg(F.max("split")).first()[0])
     headers = _with_cells(_records(opening).where("record_no = 0"), separator).select("cells").distinct().take(2)
     if len(headers) > 1:
         raise ValueError(f"The files at {path} have different headers: {headers[0].cells} and {headers[1].cells}.")
