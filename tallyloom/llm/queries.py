@@ -196,7 +196,6 @@ def mix_for_training(docs: DataFrame) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The production packing: each piece's place, its token ``ids`` and their checksum."""
-    bound_text_batches(docs.sparkSession)
     pieces = packing.pack_documents(docs, Vocabulary.from_file(VOCABULARY_FILE, END_ID, by_word=True), WINDOW)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids")
