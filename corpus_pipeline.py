@@ -12,6 +12,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.llm.documents import bound_text_batches
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
 from tallyloom.llm.near_dedup import drop_near_duplicates
 from tallyloom.llm.queries import learn_toxicity, mix_for_training, pack_for_training
@@ -61,6 +62,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     An empty text is just the end id, and a long one fills many sequences. Rows that share an id, or have none, are
     all packed and numbered by ``copy``. Other columns are left out.
     """
+    bound_text_batches(spark)
     return pack_for_training(docs)
 
 
