@@ -3,12 +3,13 @@
 Leaf ``i`` of a piece's tree holds the rank of the pair that starts at symbol ``i``, and ``i`` itself in its low
 bits. Every inner node holds the least of its children, so the root names the leftmost pair of the lowest rank.
 A merge changes three leaves, each by one walk to the root. The trees of equally wide pieces lie side by side in
-one array and merge in step.
+one array and merge in step. A piece with few of its width, such as a very long one, walks its tree alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -19,6 +20,8 @@ NO_RANK = 2**31 - 1
 _PLACE_BITS = 32
 _GONE = -1
 _LEAVES_PER_STEP = 1 << 17
+# One merge in step costs about as much as this many single ones, however few pieces take part.
+_FEWEST_IN_STEP = 24
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,9 @@ class Merges:
                 filled = np.arange(1 << height) < sizes[chosen, None]
                 grid = np.full(filled.shape, _GONE)
                 grid[filled] = symbols[places]
-                symbols[places] = self._merge_rows(grid)[filled]
+                is_few = len(grid) < _FEWEST_IN_STEP
+                merged = np.stack([self._merge_alone(row) for row in grid]) if is_few else self._merge_rows(grid)
+                symbols[places] = merged[filled]
         return Ragged(symbols.astype(np.int32), pieces.bounds).where(symbols != _GONE)
 
     def _merge_rows(self, grid: np.ndarray) -> np.ndarray:
@@ -76,18 +81,55 @@ class Merges:
             trees.update(rows, np.maximum(previous, 0), self.rank(symbols[rows, previous], made))
             trees.update(rows, left, self.rank(made, symbols[rows, following]))
 
+    def _merge_alone(self, row: np.ndarray) -> np.ndarray:
+        """:meth:`_merge_rows` for one row, on plain numbers."""
+        width, padded, ranks = len(row), np.append(row, _GONE), self._ranks_by_pair
+        tree = RankTree(self.rank(row, padded[1:]))
+        symbols, makes = memoryview(padded), memoryview(self.makes)
+        before, after = (memoryview(np.arange(width + 1) + step) for step in (-1, 1))
+        while True:
+            rank, left = tree.lowest()
+            if rank == NO_RANK:
+                return padded[:width]
+            made, right = makes[rank], after[left]
+            previous, following = before[left], after[right]
+            symbols[left], symbols[right] = made, _GONE
+            after[left], before[following] = following, left
+            tree.update(right, NO_RANK)
+            tree.update(max(previous, 0), ranks.get(_pair_keys(symbols[previous], made), NO_RANK))
+            tree.update(left, ranks.get(_pair_keys(made, symbols[following]), NO_RANK))
+
+    @cached_property
+    def _ranks_by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
+
+class RankTree:
+    """The segment tree of one list of ranks, whose length is a power of two."""
+
+    def __init__(self, ranks: np.ndarray) -> None:
+        self._width, self._nodes = len(ranks), memoryview(_tree_nodes(ranks[None]))
+
+    def lowest(self) -> tuple[int, int]:
+        """The lowest rank and its first place."""
+        return divmod(self._nodes[1], 1 << _PLACE_BITS)
+
+    def update(self, place: int, rank: int) -> None:
+        """Set one leaf, and mend its ancestors up to the first that stays as it is."""
+        nodes, at, least = self._nodes, self._width + place, rank << _PLACE_BITS | place
+        while at and nodes[at] != least:
+            nodes[at] = least
+            if (sibling := nodes[at ^ 1]) < least:
+                least = sibling
+            at >>= 1
+
 
 class RankTrees:
     """One segment tree for each row of a matrix of ranks, whose width is a power of two."""
 
     def __init__(self, ranks: np.ndarray) -> None:
-        self._width = level = ranks.shape[1]
-        nodes = np.empty((len(ranks), 2 * level), np.int64)
-        nodes[:, level:] = ranks << _PLACE_BITS | np.arange(level)
-        while level := level // 2:
-            children = nodes[:, 2 * level : 4 * level]
-            nodes[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes, self._steps_up = nodes.ravel(), np.arange(self._width.bit_length())[:, None]
+        self._width = ranks.shape[1]
+        self._nodes, self._steps_up = _tree_nodes(ranks), np.arange(self._width.bit_length())[:, None]
 
     def lowest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those of the rows that still have a pair, with its lowest rank and the first place of that rank."""
@@ -103,5 +145,16 @@ class RankTrees:
         self._nodes[path] = np.minimum.accumulate(met)
 
 
-def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _tree_nodes(ranks: np.ndarray) -> np.ndarray:
+    """The rows' trees, one after another. In each the root is node 1, and node ``i`` is the parent of ``2 * i``."""
+    level = ranks.shape[1]
+    nodes = np.zeros((len(ranks), 2 * level), np.int64)
+    nodes[:, level:] = ranks << _PLACE_BITS | np.arange(level)
+    while level := level // 2:
+        children = nodes[:, 2 * level : 4 * level]
+        nodes[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
+    return nodes.ravel()
+
+
+def _pair_keys(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
     return left << 32 | right

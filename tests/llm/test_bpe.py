@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm.bpe import ByteBpe, decode_documents, encode_documents
-from tallyloom.llm.merge_tree import NO_RANK, Merges, RankTrees
+from tallyloom.llm.merge_tree import NO_RANK, Merges, RankTree, RankTrees
 from tallyloom.llm.queries import BYTE_VOCABULARY_FILE, VOCABULARY_FILE, document_tokens
 from tallyloom.llm.words import Ragged
 from tests import brute_force
@@ -56,8 +56,14 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first_under_any_rules(seed):
     pairs = {(draw.randrange(made), draw.randrange(made)): made for made in range(2, 9) for _ in range(3)}
     rules = draw.sample([(*pair, made) for pair, made in pairs.items()], len(pairs))
     pieces = [draw.choices([0, 1], k=size) for size in range(70)]
-    merged = Merges.of(rules).apply(Ragged.of_lists(pa.array(pieces)))
-    assert merged.as_lists().to_pylist() == [merge_plainly(piece, rules) for piece in pieces]
+    merges, expected = Merges.of(rules), [merge_plainly(piece, rules) for piece in pieces]
+
+    def merged(some):
+        return merges.apply(Ragged.of_lists(pa.array(some, pa.list_(pa.int64())))).as_lists().to_pylist()
+
+    assert merged(pieces) == expected
+    assert merged(pieces * 30) == expected * 30
+    assert [merged([piece])[0] for piece in pieces] == expected
 
 
 def test_the_root_follows_every_point_update():
@@ -72,6 +78,17 @@ def test_the_root_follows_every_point_update():
         np.testing.assert_equal(trees.lowest(rows), [part[is_open] for part in (rows, ranks.min(1), ranks.argmin(1))])
 
 
+def test_the_root_of_a_single_tree_follows_every_point_update():
+    draw = Random(0)
+    ranks = draw.choices(range(9), k=32)
+    tree = RankTree(np.array(ranks))
+    for _ in range(1_000):
+        place, rank = draw.randrange(32), draw.choice([3, 5, *[NO_RANK] * 30])
+        tree.update(place, rank)
+        ranks[place] = rank
+        assert tree.lowest() == (min(ranks), ranks.index(min(ranks)))
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=5))
 def test_ids_equal_the_library_and_decode_to_the_text(bpe, library, texts):
@@ -91,6 +108,11 @@ def test_pieces_of_thousands_of_bytes(bpe, library):
     assert encoded(bpe, texts) == expected_ids(library, texts)
 
 
+def test_unbroken_runs_of_hundreds_of_thousands_of_letters(bpe, library):
+    texts = ["a" * 300_001, "".join(Random(0).choices("ACGT", k=200_000))]
+    assert encoded(bpe, texts) == expected_ids(library, texts)
+
+
 def test_special_tokens_can_be_taken_as_text_and_never_span_two_texts(bpe, library):
     assert encoded(bpe, ["<|endof", "text|>"]) == expected_ids(library, ["<|endof", "text|>"])
     literal = ByteBpe.from_file(BYTE_VOCABULARY_FILE, match_special=False)
