@@ -11,6 +11,7 @@ from tallyloom.plans.spam.exploration import (
     emails_with_labels,
     spam_feature_box_stats,
 )
+from tallyloom.plans.spam.forest import spam_forest_out_of_bag
 from tallyloom.plans.spam.gateways import gateway_auc_summary, gateway_best_f1_threshold, gateway_roc_curve
 from tallyloom.plans.spam.training import (
     spam_classifier_comparison,
@@ -37,6 +38,7 @@ __all__ = [
     "spam_classifier_comparison",
     "spam_feature_box_stats",
     "spam_feature_importances",
+    "spam_forest_out_of_bag",
     "spam_logistic_grid_search",
     "spam_model_roc_points",
     "spam_model_save_reload",
