@@ -8,12 +8,18 @@ from tallyloom.sources.quoted_csv import read_quoted_csv
 
 
 def csv_multiline_load(
-    spark: SparkSession, data_dir: str, file_name: str = "pages.csv", schema: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    file_name: str = "pages.csv",
+    schema: str | None = None,
+    separator: str = ",",
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Load one large CSV file in parallel, keeping records with quoted line breaks whole and numbered in order.
 
     Each row has its ``row_no`` and the ``first_line`` of its record, then the file's columns, whose types are
-    inferred unless a ``schema`` gives them. A file that ends inside a quoted field is refused.
+    inferred unless a ``schema`` gives them. A file that ends inside a quoted field is refused. A malformed record
+    stops the job, unless there is a ``quarantine_dir`` to which it can be written with its reason.
     """
-    records = read_quoted_csv(spark, f"{data_dir}/{file_name}", schema=schema)
+    records = read_quoted_csv(spark, f"{data_dir}/{file_name}", separator, schema, quarantine_dir)
     return records.select("row_no", "first_line", "fields.*")

@@ -47,7 +47,9 @@ _INFERRED = {
 }
 
 
-def read_quoted_csv(spark: SparkSession, path: str, separator: str = ",", schema: str | None = None) -> DataFrame:
+def read_quoted_csv(
+    spark: SparkSession, path: str, separator: str = ",", schema: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Read a UTF-8 file, or a folder of files that share a header, as :data:`POSITION` and a struct of ``fields``.
 
     ``row_no`` numbers a file's data records from 0, and ``first_line`` its lines from 1. Records end in LF or CRLF,
@@ -56,7 +58,8 @@ def read_quoted_csv(spark: SparkSession, path: str, separator: str = ",", schema
     types the columns in order; without one the header names them and their types are inferred.
 
     A file that ends inside quotes is refused at once. A record with a stray quote or too many fields stops
-    the job when it is read.
+    the job when it is read. Given a ``quarantine``, such records, and those with a field that does not fit the
+    ``schema``, are written to that table with their position, text and ``reason``. The others keep their numbers.
     """
     require_path(spark, path, "CSV file")
     lines = spark.read.text(path, lineSep="\n").selectExpr(
@@ -74,14 +77,30 @@ def read_quoted_csv(spark: SparkSession, path: str, separator: str = ",", schema
     if len(headers) > 1:
         raise ValueError(f"The files at {path} have different headers: {headers[0].cells} and {headers[1].cells}.")
     header = [name or f"_c{at}" for at, name in enumerate(headers[0].cells if headers else [])]
-    rows = _with_cells(_records(placed).where("record_no > 0"), separator, most_cells=len(header))
+    records = _records(placed).where("record_no > 0")
+    rows = _with_cells(records, separator, most_cells=len(header), keep_flawed=bool(quarantine))
+    rows = rows.withColumn("row_no", F.col("record_no") - 1)
+    if quarantine:
+        rows = _set_aside(rows, StructType.fromDDL(schema) if schema else StructType(), quarantine)
     if schema is None:
         names = [name if header.count(name) == 1 else f"{name}{at}" for at, name in enumerate(header)]
         types = zip(names, _inferred_types(rows, len(header)))
     else:
         types = ((field.name, field.dataType) for field in StructType.fromDDL(schema))
     fields = F.struct(*(F.get("cells", at).cast(kind).alias(name) for at, (name, kind) in enumerate(types)))
-    return rows.select("path", (F.col("record_no") - 1).alias("row_no"), "first_line", fields.alias("fields"))
+    return rows.select(*POSITION, fields.alias("fields"))
+
+
+def _set_aside(rows: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
+    """Write the flawed records, each with its first flaw, and return the others."""
+    cells = ((field, F.get("cells", at)) for at, field in enumerate(schema))
+    misfits = (
+        F.when(cell.isNotNull() & cell.try_cast(field.dataType).isNull(), f"bad_value: {field.name}")
+        for field, cell in cells
+    )
+    judged = rows.withColumn("reason", F.coalesce("reason", *misfits))
+    write_table(judged.where("reason IS NOT NULL").select(*POSITION, "record", "reason"), quarantine)
+    return judged.where("reason IS NULL")
 
 
 def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +168,10 @@ def _assemble(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.Rec
             )
 
 
-def _with_cells(records: DataFrame, separator: str, most_cells: float = float("inf")) -> DataFrame:
+def _with_cells(
+    records: DataFrame, separator: str, most_cells: float = float("inf"), keep_flawed: bool = False
+) -> DataFrame:
+    """Split each record into ``cells``. A flawed one is an error, or with ``keep_flawed`` is given a ``reason``."""
     record, gap = F.col("record"), re.escape(separator)
     bare = F.when(record.endswith("\r"), F.left(record, F.char_length(record) - 1)).otherwise(record)
     closed = with_computed(records, record=F.concat(F.make_valid_utf8(bare), F.lit(separator)))
@@ -163,8 +185,12 @@ def _with_cells(records: DataFrame, separator: str, most_cells: float = float("i
     rejoined = F.concat(F.array_join("written", separator), F.lit(separator))
     is_sound = (rejoined == record) & (F.array_size("written") <= most_cells)
     problem = F.format_string("The record at line %d of %s has a stray quote or too many fields.", "first_line", "path")
-    cells = F.when(is_sound, F.transform(column("written"), unquoted)).otherwise(F.raise_error(problem))
-    return with_computed(split, cells=cells).drop("record", "written")
+    cells = F.when(is_sound, F.transform(column("written"), unquoted))
+    if not keep_flawed:
+        return with_computed(split, cells=cells.otherwise(F.raise_error(problem))).drop("record", "written")
+    reason = F.when(rejoined != record, "stray_quote").when(~is_sound, "too_many_fields")
+    as_written = F.left(record, F.char_length(record) - len(separator))
+    return with_computed(split, cells=cells, reason=reason, record=as_written).drop("written")
 
 
 def _inferred_types(rows: DataFrame, width: int) -> list[str]:
