@@ -45,6 +45,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, and have Spark free the shuffles behind ``rows`` now.
+
+    Left alone, it keeps them on the executors' disks until the driver happens to collect its garbage.
+    """
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,7 @@ import pytest
 from tallyloom import cli
 from tallyloom.frames import broadcast_if_small
 from tallyloom.jobs import all_jobs, purpose
-from tallyloom.storage import output_folder, shared_folder
+from tallyloom.storage import checkpoint_and_release, output_folder, shared_folder
 
 
 def cluster_session(settings):
@@ -30,6 +30,17 @@ def test_checkpoints_and_runs_go_to_the_named_folder():
     assert chosen[0] == "hdfs:///shared"
 
 
+def test_a_released_checkpoint_leaves_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before, counts = shuffle_files(), spark.range(1_000).selectExpr("id % 2 AS half").groupBy("half").count()
+    stored = checkpoint_and_release(counts)
+    assert shuffle_files() <= before
+    assert sorted(stored.collect()) == [(0, 500), (1, 500)]
+
+
 def test_only_small_lookups_are_broadcast(cramped, capsys):
     for size, is_broadcast in {2: True, 3: False}.items():
         joined = cramped.range(10**9).join(broadcast_if_small(cramped.range(size)), "id")
