@@ -12,6 +12,7 @@ import json
 import math
 from bisect import bisect_right
 from collections import defaultdict
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +37,9 @@ class Boundary(NamedTuple):
     rows: int
 
 
+_ORIGIN = Boundary(0, 0, 0)
+
+
 class _Bucket(NamedTuple):
     """The rows between two neighbouring probes, and the least and greatest key among them."""
 
@@ -59,12 +63,14 @@ def assign_shards(
     tolerance: float = 0.002,
     range_bytes: int = 1 << 30,
     seed: int = 0,
+    whole_share: float = 0.05,
 ) -> DataFrame:
     """Add ``shard``, and ``slot``, the row's place in it from 0 without gaps. Rows come sorted by both.
 
     Each cut between shards lies within ``tolerance`` of a shard's size from its ideal place, or within
-    half the largest row if that is more. Rows with equal ``group`` share a shard unless that bound can
-    only be met by cutting through them. No task sorts much more than ``range_bytes``.
+    half the largest row if that is more. Rows with equal ``group`` always share a shard if they fill at most
+    ``whole_share`` of one: the cut then moves to the group's nearer end. A larger group is cut only where the
+    bound cannot be met otherwise. No task sorts much more than ``range_bytes``.
 
     A null or negative size counts as 0, and null ids and groups are values like any other. Repeated rows
     take neighbouring slots. An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced.
@@ -75,7 +81,7 @@ def assign_shards(
     keyed = rows.withColumn(key, _sort_key(column(id_column if group is None else group), column(id_column), seed))
     weight = F.greatest(column(size).cast("bigint"), F.lit(0))
     keys = checkpoint(keyed.select(F.col(key).alias("key"), weight.alias("size")))
-    starts = find_splitters(keys, shards, tolerance, range_bytes)
+    starts = find_splitters(keys, shards, tolerance, range_bytes, whole_share)
     per_shard = len(starts) // shards
     first_slots = [start.rows - starts[at - at % per_shard].rows for at, start in enumerate(starts)]
 
@@ -95,18 +101,31 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes: int) -> list[Boundary]:
+def find_splitters(
+    keys: DataFrame, shards: int, tolerance: float, range_bytes: int, whole_share: float
+) -> list[Boundary]:
     """Return where each range of the ``(key, size)`` rows starts; every shard has equally many ranges."""
-    total, largest = (value or 0 for value in keys.agg(F.sum("size"), F.max("size")).first())
+    total, largest, rows = (value or 0 for value in keys.agg(F.sum("size"), F.max("size"), F.count("*")).first())
     per_shard = math.ceil(max(total / range_bytes, shuffle_partitions(keys.sparkSession)) / shards)
-    ranges = shards * per_shard
-    starts = [Boundary(0, 0, 0)] * ranges
+    if not total:
+        return [_ORIGIN] * shards * per_shard
     # Cuts inside a shard only balance tasks, so they may be much rougher than cuts between shards.
-    rough = total / ranges / 4
-    fine = min(tolerance * total / shards, rough)
-
-    searching = dict.fromkeys(range(1, ranges) if total else (), starts[0])
-    shift = _KEY_BITS
+    shard_bytes = total / shards
+    rough = shard_bytes / per_shard / 4
+    ideal = [total * shard // shards for shard in range(1, shards)]
+    cuts = _settle(keys, ideal, min(tolerance * shard_bytes, rough), largest, whole_share * shard_bytes)
+
+    spans = list(pairwise([_ORIGIN, *cuts, Boundary(1 << _KEY_BITS, total, rows)]))
+    inner = [(start, end, part) for start, end in spans for part in range(1, per_shard)]
+    targets = [min(start.size + (end.size - start.size) * part // per_shard, total - 1) for start, end, part in inner]
+    found = zip(inner, _settle(keys, targets, rough, largest))
+    return sorted([_ORIGIN, *cuts, *(min(max(cut, start), end) for (start, end, _), cut in found)])
+
+
+def _settle(keys: DataFrame, targets: list[int], slack: float, largest: int, whole_bytes: float = 0) -> list[Boundary]:
+    """Probe ever more finely until each of the rising ``targets`` has a boundary with about that many bytes below."""
+    found = [_ORIGIN] * len(targets)
+    searching, shift = dict(enumerate(found)), _KEY_BITS
     while searching:
         intervals = set(searching.values())
         bits = max(_PROBE_BITS - len(intervals).bit_length(), 4)
@@ -114,17 +133,16 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes:
         histograms = _probe(keys, intervals, shift, finer)
         unsettled = {}
         for cut, interval in searching.items():
-            target = total * cut // ranges
-            buckets = histograms[interval]
-            bucket = buckets[bisect_right(buckets, target, key=lambda found: found.end.size)]
-            starts[cut] = min(bucket.start, bucket.end, key=lambda edge: abs(edge.size - target))
-            allowed = rough if cut % per_shard else fine
+            target, buckets, allowed = targets[cut], histograms[interval], slack
+            bucket = buckets[bisect_right(buckets, target, key=lambda probed: probed.end.size)]
+            found[cut] = min(bucket.start, bucket.end, key=lambda edge: abs(edge.size - target))
             if bucket.least >> _MEMBER_BITS == bucket.greatest >> _MEMBER_BITS:
-                allowed = max(allowed, largest / 2)
-            if abs(starts[cut].size - target) > allowed and bucket.least < bucket.greatest:
+                stays_whole = finer >= _MEMBER_BITS and bucket.end.size - bucket.start.size <= whole_bytes
+                allowed = math.inf if stays_whole else max(slack, largest / 2)
+            if abs(found[cut].size - target) > allowed and bucket.least < bucket.greatest:
                 unsettled[cut] = bucket.start
         searching, shift = unsettled, finer
-    return sorted(starts)
+    return sorted(found)
 
 
 def _probe(keys: DataFrame, intervals: set[Boundary], shift: int, finer: int) -> dict[Boundary, list[_Bucket]]:
