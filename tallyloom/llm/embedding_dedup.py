@@ -3,7 +3,8 @@
 Identical vectors are collapsed first. The others are shuffled to the boughs of the forest, and a task
 grows the trees below a bough and compares within their leaves. Pairs never leave the task that finds
 them: a pair is counted in the first leaf of the whole forest that its two vectors share, which any task can
-work out from the two vectors. A bough sends on at most one row per linked vector.
+work out from the two vectors. A bough sends on at most one row per linked vector. Boughs need nothing from
+each other, so a deep forest is worked through in waves, each of which frees its shuffle for the next.
 
 A bough that no split can thin out is compared in tiles over many tasks. Usually it holds a mass of near
 copies. Vectors within half the threshold's angle of its centre form a *clique*: by the triangle
@@ -31,12 +32,13 @@ from tallyloom.llm.projection_forest import Forest
 from tallyloom.llm.tiling import into_tiles
 from tallyloom.llm.words import Ragged
 from tallyloom.operators.joins import GROUP_ROWS, lookup_join, salted_join
-from tallyloom.storage import checkpoint
+from tallyloom.storage import checkpoint, checkpoint_and_release
 
 # Only vectors of one label and length are compared.
 _SPACE = ["label", "dims"]
 _BOUGH = [*_SPACE, "bough"]
 _SHAPE = ["depth", "trunks", "leaf_depth"]
+_LINKS = "point bigint, root bigint, links bigint"
 _NO_CLIQUE = -1
 # Cliques are sought around this many of the largest boughs, each centred on a sample of its vectors.
 _CENTRES, _CENTRE_SAMPLE = 1024, 128
@@ -51,12 +53,14 @@ def embedding_duplicates(
     label_column: str | None = None,
     forest: Forest = Forest(),
     tile_rows: int = 16_384,
+    copies_at_once: int = 2,
 ) -> DataFrame:
     """Return for every row its id, ``n_links``, ``component_id`` (the least id it reaches) and ``kept``.
 
     Two rows are linked when their cosine, in double precision, is at least ``threshold`` and, if a
     ``label_column`` is named, their labels are equal. Each such pair is found with the recall of
-    ``forest`` or better. A task holds about twice ``tile_rows`` vectors at most.
+    ``forest`` or better. A task holds about twice ``tile_rows`` vectors at most. However many boughs a vector
+    reaches, on average it is on its way to at most ``copies_at_once`` of them, which does not change the result.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a
     null or non-finite part. Vectors of different lengths never link. Repeated rows link with each other,
@@ -64,6 +68,8 @@ def embedding_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1].")
+    if copies_at_once < 1:
+        raise ValueError("At least one copy of the vectors must be shuffled at a time.")
     keyed = _fingerprinted(rows, id_column, vector_column, label_column)
     points = checkpoint(
         keyed.where(F.col("fingerprint").isNotNull())
@@ -77,9 +83,11 @@ def embedding_duplicates(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, forest, threshold)
 
-    tiles = _tiles(placed, tile_rows).groupBy(*_BOUGH, "row", "column")
-    compared = tiles.applyInArrow(compare, "point bigint, root bigint, links bigint")
-    found = checkpoint(compared.union(_clique_links(placed)))
+    tiles, found = _tiles(placed, tile_rows), checkpoint(_clique_links(placed))
+    waves = math.ceil((placed.agg(F.avg(F.size("boughs"))).first()[0] or 0) / copies_at_once)
+    for wave in range(waves):
+        due = tiles.where(F.pmod("bough", F.lit(waves)) == wave).groupBy(*_BOUGH, "row", "column")
+        found = found.union(checkpoint_and_release(due.applyInArrow(compare, _LINKS)))
     summary = (
         points.select("fingerprint", "point", GROUP_ROWS)
         .join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
@@ -181,7 +189,7 @@ def _crowded_centres(placed: DataFrame, tile_rows: int) -> DataFrame:
 def _clique_links(placed: DataFrame) -> DataFrame:
     members, clique = placed.where(F.col("clique") != _NO_CLIQUE), [*_SPACE, "clique"]
     totals = members.groupBy(clique).agg(F.min("point").alias("root"), F.sum(GROUP_ROWS).alias("total"))
-    return members.join(F.broadcast(totals), clique).select("point", "root", F.col("total") - F.col(GROUP_ROWS))
+    return members.join(F.broadcast(totals), clique).selectExpr("point", "root", f"total - {GROUP_ROWS} AS links")
 
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:

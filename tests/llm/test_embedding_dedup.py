@@ -123,6 +123,22 @@ def test_every_verified_pair_is_counted_once_whichever_bough_finds_it(table, sen
     assert all(kept or n_links for _, n_links, _, kept in found)
 
 
+def test_waves_bound_the_shuffled_copies_and_leave_the_result_alone(table, sent, monkeypatch):
+    vectors, labels = clustered(450)
+    rows = table(zip(range(len(labels)), vectors.tolist(), labels.tolist()), SCHEMA)
+    forest, waves = Forest(leaf_rows=8, bough_rows=64), []
+    at_once = rows_of(embedding_duplicates(rows, 0.93, forest=forest, copies_at_once=1_000))
+
+    def watched(links, release=embedding_dedup.checkpoint_and_release):
+        waves.append(links)
+        return release(links)
+
+    monkeypatch.setattr(embedding_dedup, "checkpoint_and_release", watched)
+    assert rows_of(embedding_duplicates(rows, 0.93, forest=forest)) == at_once
+    per_wave = np.bincount(sent[1].select("bough").toPandas().bough % len(waves))
+    assert len(waves) > 2 and per_wave.max() < 3.5 * len(vectors)
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     ones = [1.0, 1.0]
