@@ -11,6 +11,7 @@ from tallyloom.plans.digits.neighbours import (
     digit_knn_k_sweep,
     digit_nearest_neighbours,
 )
+from tallyloom.plans.digits.trees import digit_tree_pruning
 
 __all__ = [
     "digit_first_examples",
@@ -21,4 +22,5 @@ __all__ = [
     "digit_one_vs_rest_path",
     "digit_pca_projection",
     "digit_pca_reconstruction",
+    "digit_tree_pruning",
 ]
