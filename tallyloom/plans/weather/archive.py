@@ -21,6 +21,8 @@ ARCHIVE_SCHEMA = f"""
     location_id bigint, day date, payload_id bigint, fetched_at timestamp_ntz, position int,
     {", ".join(f"{name} double" for name in MEASURES)}"""
 
+_VERSION = ["fetched_at", "payload_id", "position"]
+
 
 def stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reply of the weather service."""
@@ -34,7 +36,18 @@ def unfold_replies(replies: DataFrame) -> DataFrame:
 
 def load_readings(replies: DataFrame, quarantine: str) -> DataFrame:
     """The good readings; failed replies and undated positions are written to the table ``quarantine``."""
-    rows = checkpoint(unfold_replies(replies))
+    return _set_aside(checkpoint(unfold_replies(replies)), quarantine)
+
+
+def load_latest_readings(replies: DataFrame, quarantine: str) -> DataFrame:
+    """The :func:`latest_readings` of :func:`load_readings`, without ever storing the superseded ones."""
+    # A bad row has a key of its own, so it passes through the same shuffle and no reply is parsed twice.
+    own_key = F.when(F.col("reason").isNotNull(), F.struct("payload_id", "position"))
+    latest = latest_per_key(unfold_replies(replies).withColumn("own", own_key), [*ARCHIVE_KEY, "own"], _VERSION)
+    return _set_aside(checkpoint(latest.drop("own")), quarantine)
+
+
+def _set_aside(rows: DataFrame, quarantine: str) -> DataFrame:
     is_bad = F.col("reason").isNotNull()
     set_aside = rows.where(is_bad).select("payload_id", "location_id", "position", "reason")
     write_table(set_aside, quarantine)
@@ -43,7 +56,7 @@ def load_readings(replies: DataFrame, quarantine: str) -> DataFrame:
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The most recently fetched reading of each location and day, whole."""
-    return latest_per_key(readings, ARCHIVE_KEY, ["fetched_at", "payload_id", "position"])
+    return latest_per_key(readings, ARCHIVE_KEY, _VERSION)
 
 
 def stored_archive(spark: SparkSession, path: str) -> KeyedTable:

@@ -17,17 +17,10 @@ from tallyloom.operators.cleaning import assemble_features, rule_label
 from tallyloom.operators.metrics import classification_report, outcome_counts
 from tallyloom.operators.profile import class_balance, describe_columns
 from tallyloom.operators.roc import roc_curve, score_steps
-from tallyloom.plans.weather.archive import (
-    ARCHIVE_KEY,
-    COORDINATES,
-    MEASURES,
-    latest_readings,
-    load_readings,
-    stored_replies,
-)
+from tallyloom.plans.weather.archive import ARCHIVE_KEY, COORDINATES, MEASURES, load_latest_readings, stored_replies
 from tallyloom.plans.weather.forecasts import GOOD_FOR_RUNNING, distinct_forecasts
 from tallyloom.sources.sinks import write_reports
-from tallyloom.storage import checkpoint, output_folder
+from tallyloom.storage import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +38,8 @@ class Training:
 
 def train_running_model(spark: SparkSession, data_dir: str, folder: str) -> Training:
     """Tune the penalty by cross-validated AUC, and save the refitted winner below ``folder``."""
-    archive = latest_readings(load_readings(stored_replies(spark, data_dir), f"{folder}/set_aside"))
-    days = checkpoint(rule_label(archive.where(all_finite(MEASURES)), GOOD_FOR_RUNNING))
+    archive = load_latest_readings(stored_replies(spark, data_dir), f"{folder}/set_aside")
+    days = rule_label(archive.where(all_finite(MEASURES)), GOOD_FOR_RUNNING)
     labelled = assemble_features(days, MEASURES).select(*ARCHIVE_KEY, "features", "label")
     examples = Examples.split(labelled, ARCHIVE_KEY)
     search, model = search_penalty(examples)

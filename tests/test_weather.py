@@ -11,6 +11,7 @@ from tallyloom import streaming
 from tallyloom.jobs import check_sql
 from tallyloom.models.persistence import SavedModel
 from tallyloom.plans import weather
+from tallyloom.plans.weather import archive
 from tallyloom.plans.weather.archive import MEASURES
 from tests import brute_force
 from tests.awkward_tables import awkward_tables, write_rows
@@ -125,3 +126,13 @@ def test_approximate_profile_is_within_its_bounds(request, spark, data):
         for name, p in {"q1": 0.25, "median": 0.5, "q3": 0.75}.items():
             assert (group.value < row[name]).sum() <= (p + 0.01) * row.n + 1
             assert (group.value <= row[name]).sum() >= (p - 0.01) * row.n - 1
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_loading_only_the_latest_readings_sets_the_same_rows_aside(request, spark, tmp_path, data):
+    replies = archive.stored_replies(spark, request.getfixturevalue(data))
+    in_steps = archive.latest_readings(archive.load_readings(replies, str(tmp_path / "steps")))
+    at_once = archive.load_latest_readings(replies, str(tmp_path / "once"))
+    set_aside = [spark.read.parquet(str(tmp_path / name)) for name in ("once", "steps")]
+    for found, expected in [(at_once, in_steps), set_aside]:
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())) != []
