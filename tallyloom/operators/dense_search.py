@@ -18,7 +18,7 @@ from tallyloom.functions.arrays import from_matrix, has_direction, unpack_rows
 from tallyloom.functions.numeric import tie_key
 from tallyloom.models.quantizer import ProductQuantizer, fit_quantizer
 from tallyloom.operators.cells import as_points
-from tallyloom.operators.neighbours import NeighbourIndex
+from tallyloom.operators.neighbours import NeighbourIndex, knn_join
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.session import run_together
 from tallyloom.sources.index_tables import IndexTable, load_index, save_index
@@ -75,7 +75,7 @@ class DenseIndex:
         The shortlist holds the documents whose rebuilt vectors are nearest; ties go to the smaller id. A ``recall``
         below 1 finds only about that share of them, for less work. A question without a usable embedding has no rows.
         """
-        usable = questions.where(has_direction("embedding", self.quantizer.centres[:, 0].size))
+        usable = self._usable(questions)
         found = replace(self.codes, recall=recall).search(usable.selectExpr("question_id as id", "embedding as vector"))
         shortlists = checkpoint(found.selectExpr("id as question_id", "neighbour_id as id"))
         pairs = self.documents.attach_to(shortlists, "question_id").join(usable, "question_id")
@@ -84,6 +84,20 @@ class DenseIndex:
         best = top_per_group(scored, ["question_id"], [tie_key("score").desc(), "document_id"], k)
         return best.select("question_id", "rank", "document_id", "score")
 
+    def audit(self, questions: DataFrame, found: DataFrame, k: int) -> DataFrame:
+        """Compare what :meth:`search` ``found`` for these questions with an exact search of the stored embeddings.
+
+        One row per true ``rank`` gives its ``n_questions``, and the ``recall`` of the documents that have it.
+        """
+        asked = self._usable(questions).selectExpr("question_id as id", "embedding as vector")
+        exact = knn_join(asked, self.documents.rows.select("id", "vector"), k, "cosine")
+        wanted = exact.selectExpr("id as question_id", "neighbour_id as document_id", "rank")
+        compared = wanted.join(found.drop("rank"), ["question_id", "document_id"], "left").groupBy("rank")
+        return compared.agg(F.count("*").alias("n_questions"), F.expr("count(score) / count(*) AS recall"))
+
+    def _usable(self, questions: DataFrame) -> DataFrame:
+        return questions.where(has_direction("embedding", self.quantizer.centres[:, 0].size))
+
 
 def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((as_points(left, by_direction=True) * as_points(right, by_direction=True)).sum(axis=1))
