@@ -80,3 +80,19 @@ def test_the_work_of_a_digit_search_grows_much_slower_than_its_pairs(spark, medi
         counts.append((effort.began.value, effort.finished.value))
     began_power, finished_power = np.polyfit(np.log(sizes), np.log(counts), 1)[0]
     assert began_power < 1.65 and finished_power < 1.5, counts
+
+
+def sparse_counts(count):
+    """Made-up rows that are mostly zeros with a few large counts, which gives a lopsided tree."""
+    draw = np.random.default_rng(0)
+    return (draw.exponential(6, (count, 30)) * (draw.random((count, 30)) < 0.2)).round()
+
+
+def test_a_lopsided_tree_fills_its_bundles_and_keeps_the_recall(spark):
+    points = sparse_counts(8_000)
+    index = NeighbourIndex.build(vectors(spark, points), 5, recall=0.95)
+    n_cells = np.count_nonzero(MetricTree(*index.cells.trees.value[0]).is_leaf)
+    assert index.vectors.select("bundle").distinct().count() == -(-n_cells // FAN_OUT)
+
+    found = index.search(vectors(spark, points[:300])).toArrow().sort_by("id")["distance"].to_numpy().reshape(300, 5)
+    assert (found <= np.sort(brute_force.distances(points[:300], points))[:, 4:5] + 1e-6).mean() >= 0.9
