@@ -85,6 +85,26 @@ def test_the_sparse_solver_reaches_the_optimum_with_its_state_in_a_table_or_not(
     np.testing.assert_allclose([coefficient for _, coefficient in tuples(fitted)], expected, atol=3e-4)
 
 
+@pytest.mark.parametrize("c", [1.0, 50.0])
+def test_features_of_one_row_reach_the_optimum_without_a_state_table(spark, monkeypatch, c):
+    session, draw = spark.newSession(), np.random.default_rng(0)
+    session.conf.set("spark.tallyloom.broadcastBytes", 100)
+    session.conf.set("spark.tallyloom.solverBytes", 1_000)
+    monkeypatch.setattr("tallyloom.models.sparse_logistic._TableState", None)
+    own = [np.diag(draw.normal(size=40))[:, :width] for width in (30, 10)]
+    values = np.column_stack([draw.normal(size=(40, 2)), *own])
+    labels = values[:, 0] + draw.logistic(size=40) > 0
+    entries = [(int(row), f"t{term:02d}", values[row, term]) for row, term in np.argwhere(values)]
+    fitted = fit_sparse_logistic(
+        small_table(session, entries, "id bigint, term string, weight double"),
+        small_table(session, enumerate(labels.tolist()), "id bigint, label boolean"),
+        c,
+        tolerance=1e-7,
+    )
+    expected = np.roll(brute_force.logistic_optimum(values, labels, c), 1)
+    np.testing.assert_allclose([coefficient for _, coefficient in tuples(fitted)], expected, atol=1e-5)
+
+
 def test_the_penalised_gradient_of_the_moderation_model_vanishes(spark, small_data, tmp_path):
     messages = brute_force.read(small_data, "chat_messages").drop_duplicates("message_id").set_index("message_id")
     messages = messages[(messages.role == "user") & (messages.content.fillna("").str.strip() != "")]
