@@ -39,13 +39,16 @@ def pruned_nodes(trees: TreeTable, penalties: Sequence[float]) -> DataFrame:
     splits = lookup_join(trees.decreases(), sizes, ["tree"], "path").withColumn("penalty", each_penalty)
     undone = _worthless(checkpoint(splits.selectExpr(*_PRUNED_NODE, "decrease / n - penalty AS worth")))
 
-    nodes = trees.nodes.withColumn("penalty", each_penalty)
-    ways = nodes.select("penalty", "tree", F.col("path").alias("node"), lineage().alias("path"))
-    blocked = lookup_join(ways, undone, _PRUNED_NODE, "node").groupBy("penalty", "tree", "node")
-    stops = blocked.agg(F.min(F.char_length("path"))).toDF(*_PRUNED_NODE, "stop")
-    kept = nodes.join(stops, _PRUNED_NODE, "left").where("stop IS NULL OR stop = depth")
-    split = {name: F.when(F.col("stop").isNull(), F.col(name)) for name in ("feature", "threshold")}
-    return checkpoint(kept.withColumns(split).drop("stop"))
+    # A split that one penalty undoes is undone by every greater one, so the least of them says it all.
+    limits = undone.groupBy(NODE).agg(F.min("penalty").alias("least"))
+    ways = trees.nodes.select("tree", F.col("path").alias("node"), lineage().alias("path"))
+    blocked = lookup_join(ways, limits, NODE, "node").groupBy("tree", "node")
+    stops = blocked.agg(*(F.expr(f"min(if(path {test} node, least, null))") for test in ("=", "!=")))
+    nodes = trees.nodes.join(stops.toDF(*NODE, "leaf_from", "gone_from"), NODE, "left")
+    kept = nodes.withColumn("penalty", each_penalty).where("gone_from IS NULL OR penalty < gone_from")
+    still_splits = F.expr("leaf_from IS NULL OR penalty < leaf_from")
+    split = {name: F.when(still_splits, F.col(name)) for name in ("feature", "threshold")}
+    return checkpoint(kept.withColumns(split).select(*_PRUNED_NODE, *trees.nodes.drop(*NODE).columns))
 
 
 def _worthless(splits: DataFrame) -> DataFrame:
