@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.plans import csv_tools, happiness, knowledge
 from tallyloom.sources.corpus import read_text_corpus
 from tallyloom.sources.delivery import Delivery
+from tallyloom.sources.folders import FolderTree
 from tallyloom.streaming import questions, stream_question_sources, stream_yearly_file_stats
 from tests.awkward_tables import SKIPPED_TIME, write_rows
 from tests.comparison import tuples
@@ -32,6 +33,17 @@ def test_hidden_and_nested_documents_are_read_once(spark, tmp_path):
     assert tuples(read_text_corpus(spark, root).drop("is_loose")) == [(2, name, name) for name in sorted(names)]
 
 
+def test_many_folders_are_listed_by_few_tasks_and_not_walked_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.folders.walk_files", None)
+    files = {f"{at}/yearly/{'_' * (at % 3 == 0)}a.csv": "x" * (at % 5) for at in range(200)}
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    tree = FolderTree.open(session, folder_of(tmp_path, files), "folder")
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 50
+    assert dict(tuples(tree.files(), "path", "content")) == files
+
+
 @pytest.mark.parametrize("names", [["cafe/menu.txt", "bakery/menu.txt"], ["menu.txt", "0/menu.txt"], ["07/menu.txt"]])
 def test_documents_without_a_key_of_their_own_are_refused(spark, tmp_path, names):
     with pytest.raises(ValueError, match=names[0]):
