@@ -119,13 +119,13 @@ def smooth_idf(n_texts: Column | int) -> Column:
     return 1 + F.ln((1 + n_texts) / (1 + F.col("df")))
 
 
-def unit_vectors(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+def unit_vectors(counts: DataFrame, key: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Turn rows of ``term``, ``term_count`` and ``idf`` into one row per text, whose weights have length 1.
 
-    Its parallel arrays are ``terms``, ``term_counts`` and ``weights``.
+    Its parallel arrays are ``terms``, ``term_counts``, ``weights`` and one for each ``carried`` column.
     """
     raw = (F.col("term_count") * F.col("idf")).alias("raw")
-    entries = F.sort_array(F.collect_list(F.struct("term", "term_count", raw)))
+    entries = F.sort_array(F.collect_list(F.struct("term", "term_count", raw, *carried)))
     gathered = counts.groupBy(*key).agg(entries.alias("entries"))
     length = F.expr("sqrt(aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw))")
     return with_computed(gathered, length=length).selectExpr(
@@ -133,13 +133,14 @@ def unit_vectors(counts: DataFrame, key: Sequence[str]) -> DataFrame:
         "entries.term as terms",
         "entries.term_count as term_counts",
         "transform(entries.raw, raw -> raw / length) as weights",
+        *(f"entries.{name} as {name}" for name in carried),
     )
 
 
-def vector_entries(vectors: DataFrame, key: Sequence[str]) -> DataFrame:
+def vector_entries(vectors: DataFrame, key: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Turn :func:`unit_vectors` into one row per text and ``term``, with its ``term_count`` and ``weight``."""
-    entries = F.inline(F.arrays_zip("terms", "term_counts", "weights"))
-    return vectors.select(*key, entries.alias("term", "term_count", "weight"))
+    entries = F.inline(F.arrays_zip("terms", "term_counts", "weights", *carried))
+    return vectors.select(*key, entries.alias("term", "term_count", "weight", *carried))
 
 
 def searched_collection(shared_collection: int | None) -> Column:
@@ -179,7 +180,7 @@ class PassageIndex:
 
         def index_passages() -> TermIndex:
             weighed = salted_join(counts, known, TERM, "number", counts=known.withColumn(GROUP_ROWS, F.col("df")))
-            entries = vector_entries(checkpoint(unit_vectors(weighed, DOCUMENT)), DOCUMENT)
+            entries = vector_entries(checkpoint(unit_vectors(weighed, DOCUMENT, ["df"])), DOCUMENT, ["df"])
             return TermIndex.build(numbered, entries, folder)
 
         def store(name: str, rows: DataFrame, by: list[str]) -> IndexTable:
@@ -200,9 +201,13 @@ class PassageIndex:
 
     def weights(self) -> DataFrame:
         """One row per passage and ``term``, with its ``term_count``, ``df`` and ``weight``."""
+        entries = self.passages.entries()
+        if "df" in entries.columns:
+            return entries
+        # An index saved by an earlier version has its frequencies only in the vocabulary.
         known = self.vocabulary.rows
         holders = known.withColumn(GROUP_ROWS, F.col("df"))
-        return salted_join(self.passages.entries(), known, TERM, "number", counts=holders)
+        return salted_join(entries, known, TERM, "number", counts=holders)
 
     def search(self, questions: DataFrame, k: int) -> DataFrame:
         """Each question's ``k`` passages with the greatest cosine ``score`` above 0, by ``rank``."""
