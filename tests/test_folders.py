@@ -161,3 +161,17 @@ def test_empty_and_hidden_files_load_from_a_file_system_that_only_spark_can_read
     loaded = knowledge.corpus_folder_load(spark, "unused", files_dir=mount(folder_of(tmp_path, files)))
     expected = [(1, "_faq.txt", "Open daily"), (2, ".notes/a b.txt", "é"), (2, "menu.txt", "Tea")]
     assert tuples(loaded, "collection_id", "file_name", "text") == expected
+
+
+def test_a_mounted_folder_is_listed_and_read_by_tasks(spark, tmp_path):
+    files = {"a b%20+.txt": "é", "1/_x": "hidden", "1/2/3/4/deep.txt": "deep", "1/empty": "", "1/gone.txt": "gone"}
+    root = folder_of(tmp_path, files | {"1/.gone.txt.crc": "sum", "_notes/left_out": "x"})
+    tree = FolderTree.open(spark, root, "folder", ["_notes"])
+    assert tree.files().inputFiles() == [] and (tree.total_bytes, tree.largest_bytes) == (10, 4)
+    assert dict(tuples(tree.files(), "path", "content")) == files
+
+    # Neither listing the names nor reading other files opens this one.
+    (tmp_path / "1/gone.txt").unlink()
+    assert tuples(tree.files().where("NOT is_listed"), "path") == [("1/_x",), ("1/empty",)]
+    assert tree.files().count() == len(files)
+    assert tuples(tree.files().where("length = 2"), "content") == [("é",)]
