@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import spread
+from tallyloom.frames import split_by_group_size, spread
 from tallyloom.functions.arrays import pack
 from tallyloom.functions.dates import clock_text
 from tallyloom.functions.numeric import denoise, fahrenheit
-from tallyloom.operators.cleaning import Rule, rule_label, stack_columns
+from tallyloom.operators.cleaning import Rule, rule_label, stack_columns, union_by_name
 from tallyloom.operators.metrics import regression_metrics
 from tallyloom.operators.profile import (
     DESCRIBE_FIGURES,
@@ -20,7 +20,7 @@ from tallyloom.operators.profile import (
 from tallyloom.plans.weather.archive import ARCHIVE_KEY, MEASURES, latest_readings, stored_replies, unfold_replies
 from tallyloom.sources.sinks import write_table
 from tallyloom.sources.tables import read_table
-from tallyloom.storage import output_folder
+from tallyloom.storage import checkpoint, output_folder
 
 # A day is good for running when it is mild, frost-free, nearly dry and not too windy.
 GOOD_FOR_RUNNING = (
@@ -34,7 +34,8 @@ GOOD_FOR_RUNNING = (
 
 def distinct_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast once, however often it was delivered."""
-    return read_table(spark, data_dir, "weather_forecasts").dropDuplicates(["forecast_id"])
+    parts = split_by_group_size(read_table(spark, data_dir, "weather_forecasts"), ["forecast_id"])
+    return union_by_name(part.dropDuplicates(["forecast_id"]) for part in parts)
 
 
 def running_day_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def measure_summary_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each forecast measure per location, with exact quartiles."""
-    forecasts = distinct_forecasts(spark, data_dir)
+    forecasts = checkpoint(distinct_forecasts(spark, data_dir).select("location_id", *MEASURES))
     return describe_columns(forecasts, MEASURES, ["location_id"], "measure").select(
         "location_id", "measure", "n", *(denoise(name).alias(name) for name in DESCRIBE_FIGURES)
     )
