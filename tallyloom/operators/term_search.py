@@ -44,6 +44,9 @@ _HITS = "collection_id bigint, number bigint, score double, cost double"
 _FAN_OUT = 32
 _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 _SUM_ERROR = 1e-12
+# Adding up one entry of a posting list takes about as long as this many steps of a matrix product.
+_PRODUCT_STEPS_PER_ENTRY = 256
+_MOST_DENSE_WEIGHTS = 1 << 21
 
 
 def number_documents(documents: DataFrame, ties: Sequence[str], greatest_wins: bool = False) -> DataFrame:
@@ -176,23 +179,41 @@ def _maxima_tree(postings: DataFrame, height: int) -> DataFrame:
 
 
 def _score_matrices(lists: pa.Table, holder: np.ndarray, questions: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """Runs of questions, each with its scores against all the holders of any list."""
+    """Runs of questions, each with its scores against all the holders of any list.
+
+    Long lists that many questions need, such as those of stop words, are scored together by one matrix product.
+    """
     terms, held_weights = questions["terms"].combine_chunks(), pc.list_flatten(lists["weight"]).to_numpy()
     asker, asked_weights = pc.list_parent_indices(terms).to_numpy(), pc.list_flatten(questions["weights"]).to_numpy()
     # A term without a list in this block gets the empty one at the end.
     sizes = np.append(pc.list_value_length(lists["number"]), 0)
     own_list = pc.index_in(terms.flatten(), lists["term"].combine_chunks()).fill_null(-1).to_numpy()
-    starts, lengths = (sizes.cumsum() - sizes)[own_list], sizes[own_list]
-
-    width = holder.max() + 1
-    for run in query_chunks(questions.num_rows, width + np.bincount(asker, lengths, questions.num_rows)):
+    firsts, width = sizes.cumsum() - sizes, holder.max() + 1
+    common = _common_lists(sizes * np.bincount(own_list % len(sizes), minlength=len(sizes)), questions.num_rows, width)
+    dense, dense_row = np.zeros((len(common), width)), np.full(len(sizes), -1)
+    for row, own in enumerate(common):
+        held = slice(firsts[own], firsts[own] + sizes[own])
+        dense[row], dense_row[own] = np.bincount(holder[held], held_weights[held], width), row
+    own_row = dense_row[own_list]
+    starts, lengths = firsts[own_list], np.where(own_row < 0, sizes[own_list], 0)
+
+    for run in query_chunks(questions.num_rows, width + len(common) + np.bincount(asker, lengths, questions.num_rows)):
         asked = np.arange(*np.searchsorted(asker, [run.start, run.stop]))
+        factors, in_product = np.zeros((run.stop - run.start, len(common))), asked[own_row[asked] >= 0]
+        np.add.at(factors, (asker[in_product] - run.start, own_row[in_product]), asked_weights[in_product])
+        totals = factors @ dense
         entry = np.repeat(asked, lengths[asked])
         place_in_list = np.arange(len(entry)) - np.repeat(lengths[asked].cumsum() - lengths[asked], lengths[asked])
         posting = starts[entry] + place_in_list
         slot = (asker[entry] - run.start) * width + holder[posting]
-        totals = np.bincount(slot, asked_weights[entry] * held_weights[posting], (run.stop - run.start) * width)
-        yield run, totals.astype(float, copy=False).reshape(-1, width)
+        np.add.at(totals.reshape(-1), slot, asked_weights[entry] * held_weights[posting])
+        yield run, totals
+
+
+def _common_lists(entries_read: np.ndarray, n_questions: int, width: int) -> np.ndarray:
+    """A bounded number of the lists that cost less as rows of a matrix than entry by entry."""
+    busiest = np.argsort(-entries_read, kind="stable")[: _MOST_DENSE_WEIGHTS // width]
+    return busiest[entries_read[busiest] * _PRODUCT_STEPS_PER_ENTRY > n_questions * width]
 
 
 def _best_in_block(lists: pa.Table, questions: pa.Table, k: int) -> pa.Table:
