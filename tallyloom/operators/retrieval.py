@@ -119,13 +119,13 @@ def smooth_idf(n_texts: Column | int) -> Column:
     return 1 + F.ln((1 + n_texts) / (1 + F.col("df")))
 
 
-def unit_vectors(counts: DataFrame, key: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+def unit_vectors(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Turn rows of ``term``, ``term_count`` and ``idf`` into one row per text, whose weights have length 1.
 
-    Its parallel arrays are ``terms``, ``term_counts``, ``weights`` and one for each ``carried`` column.
+    Its parallel arrays are ``terms``, ``term_counts`` and ``weights``.
     """
     raw = (F.col("term_count") * F.col("idf")).alias("raw")
-    entries = F.sort_array(F.collect_list(F.struct("term", "term_count", raw, *carried)))
+    entries = F.sort_array(F.collect_list(F.struct("term", "term_count", raw)))
     gathered = counts.groupBy(*key).agg(entries.alias("entries"))
     length = F.expr("sqrt(aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw))")
     return with_computed(gathered, length=length).selectExpr(
@@ -133,14 +133,13 @@ def unit_vectors(counts: DataFrame, key: Sequence[str], carried: Sequence[str] =
         "entries.term as terms",
         "entries.term_count as term_counts",
         "transform(entries.raw, raw -> raw / length) as weights",
-        *(f"entries.{name} as {name}" for name in carried),
     )
 
 
-def vector_entries(vectors: DataFrame, key: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+def vector_entries(vectors: DataFrame, key: Sequence[str]) -> DataFrame:
     """Turn :func:`unit_vectors` into one row per text and ``term``, with its ``term_count`` and ``weight``."""
-    entries = F.inline(F.arrays_zip("terms", "term_counts", "weights", *carried))
-    return vectors.select(*key, entries.alias("term", "term_count", "weight", *carried))
+    entries = F.inline(F.arrays_zip("terms", "term_counts", "weights"))
+    return vectors.select(*key, entries.alias("term", "term_count", "weight"))
 
 
 def searched_collection(shared_collection: int | None) -> Column:
@@ -180,8 +179,9 @@ class PassageIndex:
 
         def index_passages() -> TermIndex:
             weighed = salted_join(counts, known, TERM, "number", counts=known.withColumn(GROUP_ROWS, F.col("df")))
-            entries = vector_entries(checkpoint(unit_vectors(weighed, DOCUMENT, ["df"])), DOCUMENT, ["df"])
-            return TermIndex.build(numbered, entries, folder)
+            weight = (F.col("term_count") * F.col("idf")).alias("weight")
+            entries = weighed.select(*DOCUMENT, "term", "term_count", weight, "df")
+            return TermIndex.build(numbered, entries, folder, known.agg(F.sum("df")).first()[0] or 0, unit_length=True)
 
         def store(name: str, rows: DataFrame, by: list[str]) -> IndexTable:
             return IndexTable.write(rows, folder, name, by, rows.count())

@@ -16,6 +16,7 @@ Questions have an ``id``, a ``collection_id`` and the parallel arrays ``terms``
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,8 +26,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyloom.frames import broadcast_if_small
+from tallyloom.frames import broadcast_if_small, gathered
 from tallyloom.functions.numeric import TIE_DECIMALS, tie_key
 from tallyloom.operators.ranking import first_per_group, top_per_group
 from tallyloom.operators.running import Running, with_running
@@ -42,6 +44,7 @@ _QUESTION = ["id", "collection_id", "terms", "weights"]
 _TASK = ["collection_id", "block", "batch"]
 _HITS = "collection_id bigint, number bigint, score double, cost double"
 _FAN_OUT = 32
+_ENTRIES_AT_ONCE = 100_000
 _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 _SUM_ERROR = 1e-12
 # Adding up one entry of a posting list takes about as long as this many steps of a matrix product.
@@ -70,18 +73,18 @@ class TermIndex:
     height: int
 
     @classmethod
-    def build(cls, documents: DataFrame, entries: DataFrame, folder: str) -> TermIndex:
+    def build(
+        cls, documents: DataFrame, entries: DataFrame, folder: str, n_entries: int = 0, unit_length: bool = False
+    ) -> TermIndex:
         """Write the tables for documents from :func:`number_documents`.
 
         ``entries`` is a stored table with a document's ``collection_id`` and ``number``, a ``term`` and its
-        ``weight``. Any other columns are kept in the posting lists.
+        ``weight``. Any other columns are kept in the posting lists. It need not be stored if ``n_entries`` gives its
+        size. With ``unit_length`` the weights of each document, which should be short, are scaled to length 1.
         """
         spark = documents.sparkSession
-        block_size, n_entries = setting(spark, "shardRows"), entries.count()
-        entry = F.struct(*(name for name in entries.columns if name not in TERM))
-        lists = entries.groupBy(*TERM, F.expr(f"number div {block_size} as block")).agg(
-            F.max("weight").alias("peak"), F.collect_list(entry).alias("entries")
-        )
+        block_size, n_entries = setting(spark, "shardRows"), n_entries or entries.count()
+        lists = _posting_lists(entries, n_entries, block_size, unit_length)
         steps = [
             partial(IndexTable.write, documents, folder, "documents", DOCUMENT, n_entries),
             partial(IndexTable.write, lists, folder, "postings", TERM, n_entries, within=["block"]),
@@ -169,6 +172,40 @@ class TermIndex:
         return self.documents.attach_to(best, "id").drop("cost", *DOCUMENT)
 
 
+def _posting_lists(entries: DataFrame, n_entries: int, block_size: int, unit_length: bool) -> DataFrame:
+    """Per term and ``block``, its ``entries`` and their ``peak`` weight, from one shuffle into small shares.
+
+    A share holds whole lists, and whole blocks if their documents are to be scaled to ``unit_length``.
+    """
+    carried = [name for name in entries.columns if name not in TERM]
+    placed = entries.withColumn("block", F.expr(f"number div {block_size}"))
+    listed = placed.select(*TERM, "block", F.col("weight").alias("peak"), F.array(F.struct(*carried)).alias("entries"))
+    schema, shares = listed.schema.toNullable(), max(math.ceil(n_entries / _ENTRIES_AT_ONCE), 1)
+    share = F.pmod(F.hash(*(["collection_id"] if unit_length else TERM)) + F.col("block"), F.lit(shares))
+
+    def invert(rows: pa.Table) -> pa.Table:
+        (collection, term), number = (_ranks(rows[name]) for name in TERM), rows["number"].to_numpy()
+        order = np.lexsort((number, term, collection))
+        rows, collection, term, number = rows.take(order), collection[order], term[order], number[order]
+        fields, weight = {name: rows[name].combine_chunks() for name in carried}, rows["weight"].to_numpy()
+        if unit_length:
+            document = _ranks(pa.chunked_array([collection * (number.max() + 1) + number]))
+            fields["weight"] = weight = weight / np.sqrt(np.bincount(document, weight * weight))[document]
+        starts = np.flatnonzero(np.diff([collection, term, number // block_size], prepend=-1).any(axis=0))
+        lists = pa.ListArray.from_arrays(np.r_[starts, len(rows)], pa.StructArray.from_arrays(fields.values(), carried))
+        keys, peaks = rows.select([*TERM, "block"]).take(starts), np.maximum.reduceat(weight, starts)
+        return pa.table([*keys.columns, peaks, lists], schema.names).cast(to_arrow_schema(schema))
+
+    dealt = gathered(placed.withColumn("_share", share), ["_share"], n_entries)
+    return dealt.groupBy("_share").applyInArrow(invert, schema)
+
+
+def _ranks(values: pa.ChunkedArray) -> np.ndarray:
+    """Each value's place among the distinct ones in order."""
+    coded = values.combine_chunks().dictionary_encode("encode")
+    return np.argsort(pc.sort_indices(coded.dictionary).to_numpy())[coded.indices.to_numpy()]
+
+
 def _maxima_tree(postings: DataFrame, height: int) -> DataFrame:
     """Per term, ``level`` and ``node``, the term's ``peak`` in each ``child``. The children of level 0 are blocks."""
     above = F.array(*(F.expr(f"block div {_FAN_OUT**level}") for level in range(height)))

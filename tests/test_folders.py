@@ -175,3 +175,9 @@ def test_a_mounted_folder_is_listed_and_read_by_tasks(spark, tmp_path):
     assert tuples(tree.files().where("NOT is_listed"), "path") == [("1/_x",), ("1/empty",)]
     assert tree.files().count() == len(files)
     assert tuples(tree.files().where("length = 2"), "content") == [("é",)]
+
+
+def test_the_files_of_a_mounted_folder_are_not_taken_for_a_small_table(spark, tmp_path):
+    files = FolderTree.open(spark, folder_of(tmp_path, {"a.txt": "x"}), "folder").files()
+    joined = spark.range(10**9).join(files.withColumnRenamed("length", "id"), "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
