@@ -35,3 +35,10 @@ def test_running_sums_are_spread_over_tasks(rows):
     placed = with_position(rows.where("key IS NOT NULL"), ["id"], ["key"])
     assert tuples(placed, "id", "position") == [(at, at // 60 + 1) for at in range(2_400)]
     assert largest_share(placed.where("position > 0")) < 0.3
+
+
+def test_the_commonest_texts_of_many_groups_are_spread_over_tasks(rows):
+    summary = profile.describe_text(rows.withColumn("text", F.expr("if(id < 600, 'a', 'b')")), "text", ["key"])
+    expected = {key: [40, 2, "b", 30] for key in range(60)} | {None: [600, 1, "b", 600]}
+    assert {key: figures for key, *figures in summary.collect()} == expected and summary.count() == 61
+    assert largest_share(summary) < 0.3
