@@ -96,3 +96,18 @@ def test_a_lopsided_tree_fills_its_bundles_and_keeps_the_recall(spark):
 
     found = index.search(vectors(spark, points[:300])).toArrow().sort_by("id")["distance"].to_numpy().reshape(300, 5)
     assert (found <= np.sort(brute_force.distances(points[:300], points))[:, 4:5] + 1e-6).mean() >= 0.9
+
+
+def test_fitting_cells_takes_one_python_worker_for_a_task(spark, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.tallyloom.cellRows", 8)
+    session.conf.set("spark.tallyloom.tileRows", 500)
+    rows = vectors(session, np.random.default_rng(0).random((3_000, 4)))
+
+    def to_arrow(frame, original=type(rows).toArrow):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return original(frame)
+
+    monkeypatch.setattr(type(rows), "toArrow", to_arrow)
+    assert MetricTree(*NeighbourIndex.build(rows, 3).cells.trees.value[0]).nodes.max() >= FAN_OUT**2
+    assert max(plan.count("ArrowEvalPython") for plan in plans) <= 1
