@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyloom.functions.arrays import from_matrix
+from tallyloom.functions.arrays import from_matrix, pack_rows, to_matrix, unpack_rows
+from tallyloom.operators.metric_tree import MOST_PIVOTS, MetricTree
 from tallyloom.operators.tile_distances import nearest_in_tile
 
 
@@ -33,3 +34,23 @@ def test_a_full_tile_is_searched_exactly_in_little_memory(n_queries, width, n_ce
         nearest = np.square(points[own] - points[query]).sum(axis=1).argsort(kind="stable")[:15]
         assert found[query].tolist() == own[nearest].tolist()
     assert peak < 70 * 2**20
+
+
+def test_the_vectors_of_a_tile_are_unpacked_without_a_copy():
+    points = np.arange(40.0).reshape(10, 4)
+    packed = pack_rows(points)
+    unpacked = to_matrix(pa.chunked_array([from_matrix(unpack_rows(pa.chunked_array([packed[3:8]])))]))
+    assert unpacked.tolist() == points[3:8].tolist() and np.shares_memory(unpacked, points)
+    assert unpack_rows(pa.chunked_array([packed[7:], packed[:2]])).tolist() == points[[7, 8, 9, 0, 1]].tolist()
+
+
+def test_the_margins_of_a_batch_are_measured_in_little_memory():
+    points = np.random.default_rng(0).random((10_000, 64))
+    tree, homes = MetricTree.grow(points, leaf_rows=100)
+    tracemalloc.start()
+    try:
+        tree._replace(pivots=points[:MOST_PIVOTS]).measure(points, homes)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * 2**20
