@@ -37,3 +37,16 @@ def test_a_query_skips_the_far_rings_of_a_large_cell(spark):
     expected = np.square(points[:300, None] - points).sum(axis=2).argsort(kind="stable")[:, :5]
     assert hits["neighbour_id"].to_pylist() == expected.ravel().tolist()
     assert effort.finished.value < 300 * 10_000 / 5
+
+
+def test_a_task_copies_only_short_runs_of_its_queries_and_voters(spark):
+    class Watched(Projection):
+        def apply(self, vectors):
+            if len(vectors) > 5_000:
+                raise MemoryError(f"{len(vectors)} rows were projected at once.")
+            return Projection.apply(self, vectors)
+
+    columns = "id", "array(double(id div 2)) as vector", "int(id % 2) as fold", "int(id div 2 % 3) as label"
+    rows = spark.range(24_000, numPartitions=1).selectExpr(*columns)
+    votes = knn_classify(rows, rows, rows, [1], spaces=[Space(0, Watched(np.zeros(1), np.ones(1)))])
+    assert tuples(votes, "id", "predicted") == [(2 * at, at % 3) for at in range(12_000)]
