@@ -50,6 +50,8 @@ _SUM_ERROR = 1e-12
 # Adding up one entry of a posting list takes about as long as this many steps of a matrix product.
 _PRODUCT_STEPS_PER_ENTRY = 256
 _MOST_DENSE_WEIGHTS = 1 << 21
+# Scoring a run of questions holds about this many arrays of the entries that it reads.
+_WORKING_COPIES = 4
 
 
 def number_documents(documents: DataFrame, ties: Sequence[str], greatest_wins: bool = False) -> DataFrame:
@@ -225,7 +227,7 @@ def _score_matrices(lists: pa.Table, holder: np.ndarray, questions: pa.Table) ->
     # A term without a list in this block gets the empty one at the end.
     sizes = np.append(pc.list_value_length(lists["number"]), 0)
     own_list = pc.index_in(terms.flatten(), lists["term"].combine_chunks()).fill_null(-1).to_numpy()
-    firsts, width = sizes.cumsum() - sizes, holder.max() + 1
+    firsts, width = sizes.cumsum() - sizes, int(holder.max()) + 1
     common = _common_lists(sizes * np.bincount(own_list % len(sizes), minlength=len(sizes)), questions.num_rows, width)
     dense, dense_row = np.zeros((len(common), width)), np.full(len(sizes), -1)
     for row, own in enumerate(common):
@@ -234,7 +236,8 @@ def _score_matrices(lists: pa.Table, holder: np.ndarray, questions: pa.Table) ->
     own_row = dense_row[own_list]
     starts, lengths = firsts[own_list], np.where(own_row < 0, sizes[own_list], 0)
 
-    for run in query_chunks(questions.num_rows, width + len(common) + np.bincount(asker, lengths, questions.num_rows)):
+    entries = width + len(common) + _WORKING_COPIES * np.bincount(asker, lengths, questions.num_rows)
+    for run in query_chunks(questions.num_rows, entries):
         asked = np.arange(*np.searchsorted(asker, [run.start, run.stop]))
         factors, in_product = np.zeros((run.stop - run.start, len(common))), asked[own_row[asked] >= 0]
         np.add.at(factors, (asker[in_product] - run.start, own_row[in_product]), asked_weights[in_product])
@@ -253,8 +256,16 @@ def _common_lists(entries_read: np.ndarray, n_questions: int, width: int) -> np.
     return busiest[entries_read[busiest] * _PRODUCT_STEPS_PER_ENTRY > n_questions * width]
 
 
+def _holders(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers of a block's entries, and each entry's place among them. Their short range needs no sort."""
+    first = numbers.min()
+    offsets = numbers - first
+    is_held = np.bincount(offsets) > 0
+    return np.flatnonzero(is_held) + first, (is_held.cumsum(dtype=np.int32) - 1)[offsets]
+
+
 def _best_in_block(lists: pa.Table, questions: pa.Table, k: int) -> pa.Table:
-    numbers, holder = np.unique(pc.list_flatten(lists["number"]).to_numpy(), return_inverse=True)
+    numbers, holder = _holders(pc.list_flatten(lists["number"]).to_numpy())
     floors = questions["floor"].to_numpy()
 
     hits = []
